@@ -19,6 +19,9 @@ _ISO_DATE = rf"^{_YEAR}-\d\d-\d\d\z"
 _DAY_FIRST_DATE = rf"^(\d\d?)\.(\d\d?)\.({_YEAR})\z"
 _TIMESTAMP = rf"^{_YEAR}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
+# A character of a number's notation, or a column that gives it row by row.
+Mark = str | Column
+
 # What exports write in a cell that has no value.
 MISSING_MARKS = ("", "NA")
 
@@ -39,20 +42,19 @@ def squish(text: ColumnLike) -> Column:
     return F.nullif(F.trim(F.regexp_replace(as_column(text), r"\s+", " ")), F.lit(""))
 
 
-def standard_notation(text: ColumnLike, decimal: str = ".", grouping: str = "") -> Column:
-    """A number's text without its ``grouping`` mark and with a point as its decimal mark."""
+def parse_number(
+    text: ColumnLike, decimal: Mark | None = None, grouping: Mark | None = None
+) -> Column:
+    """A finite number: an optional sign, digits with one point at most, an optional exponent.
+
+    The ``grouping`` mark is dropped first, and the ``decimal`` mark stands for the point.
+    """
     text = as_column(text)
-    if grouping:
+    if grouping is not None:
         text = F.replace(text, F.lit(grouping))
-    if decimal != ".":
+    if decimal is not None:
         text = F.replace(text, F.lit(decimal), F.lit("."))
-    return text
-
-
-def parse_number(text: ColumnLike, decimal: str = ".", grouping: str = "") -> Column:
-    """A finite number: an optional sign, digits with one mark at most, an optional exponent."""
-    text = standard_notation(text, decimal, grouping)
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
 
 
 def parse_whole_number(text: ColumnLike) -> Column:

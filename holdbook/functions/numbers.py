@@ -16,7 +16,7 @@ NEGLIGIBLE = 1e-6
 def finite(value: ColumnLike) -> Column:
     """``value``, with NaN and the infinities as null. Spark sorts NaN above infinity."""
     value = as_column(value)
-    return F.when(F.abs(value) < math.inf, value)
+    return F.when((value > -math.inf) & (value < math.inf), value)
 
 
 def ratio(numerator: ColumnLike, divisor: ColumnLike, tolerance: float = NEGLIGIBLE) -> Column:

@@ -27,10 +27,15 @@ def scalar_members(parent: ColumnLike, path: str) -> Column:
     return scalars.cast("map<string, string>")
 
 
+def as_string(value: ColumnLike) -> Column:
+    """The variant's text if it is a JSON string."""
+    value = as_column(value)
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def string_member(parent: ColumnLike, path: str) -> Column:
     """The member at ``path`` if it is a JSON string."""
-    value = _member(parent, path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return as_string(_member(parent, path, "variant"))
 
 
 def number_member(parent: ColumnLike, path: str) -> Column:

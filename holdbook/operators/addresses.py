@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdbook.functions.cells import squish
+from holdbook.operators.joins import lookup_join
 from holdbook.operators.lookups import apply_overrides
 from holdbook.operators.rows import keep_first
 
@@ -71,6 +72,6 @@ def geocode(companies: DataFrame, gazetteer: DataFrame) -> DataFrame:
     places = keep_first(located_places(gazetteer), ["address"], "place_id").selectExpr(
         "address AS matched_address", "lon", "lat"
     )
-    found = address_candidates(companies).join(places, "matched_address")
+    found = lookup_join(address_candidates(companies), places, ["matched_address"], "inner")
     best = keep_first(found, ["ticker"], "candidate_no").select(*LOCATION_COLUMNS)
     return companies.join(best, "ticker", "left")

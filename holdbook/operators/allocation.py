@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdbook.functions.numbers import minor_units, plain_decimal, round_half_even
+from holdbook.operators.joins import lookup_join
 from holdbook.operators.ranking import number_rows
 
 BY_SECTOR = ("sector", "industry")
@@ -26,12 +27,13 @@ def _nodes(positions: DataFrame, hierarchy: Sequence[str]) -> DataFrame:
     """The total, every group and every security of each investor, from one aggregate."""
     path = ["investor_id", *hierarchy, "ticker"]
     levels = ["security", *reversed(hierarchy), "total"]
-    rolled_up = " + ".join(f"int(grouping({name}))" for name in path[1:])
-    sets = [path[:length] for length in range(1, len(path) + 1)]
+    rolled_up = F.expr(" + ".join(f"int(grouping({name}))" for name in path[1:]))
+    groups = [path[:length] for length in range(1, len(path))]
+    security = [*path, "display_name"]
     nodes = (
         _in_cents(positions)
-        .groupingSets([*sets[:-1], [*path, "display_name"]], *path, "display_name")
-        .agg(F.get(F.lit(levels), F.expr(rolled_up)).alias("node_level"), F.sum("cents").alias("cents"))
+        .groupingSets([*groups, security], *security)
+        .agg(F.get(F.lit(levels), rolled_up).alias("node_level"), F.expr("sum(cents) AS cents"))
     )
     return nodes.withColumns(
         {
@@ -51,8 +53,7 @@ def allocation(positions: DataFrame, hierarchy: Sequence[str]) -> DataFrame:
     gap = F.lit(LABEL_SEPARATOR)
     label = F.concat("node_name", gap, plain_decimal("amount_eur"), gap, plain_decimal("share_pct"))
     return (
-        _nodes(positions, hierarchy)
-        .join(totals, "investor_id")
+        lookup_join(_nodes(positions, hierarchy), totals, ["investor_id"])
         .withColumn("share_pct", round_half_even("try_divide(100 * cents, total_cents)", 2))
         .select(
             "investor_id",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdbook.functions.cells import parse_number
+from holdbook.operators.joins import lookup_join
 from holdbook.operators.positions import countable_trades
 from holdbook.operators.rows import keep_first, keep_last
 from holdbook.operators.timeseries import asof_join
@@ -166,7 +167,7 @@ def key_ratios(figures: DataFrame, positions: DataFrame) -> DataFrame:
         )
     )
     held = positions.select(*POSITION_KEY).distinct()
-    return held.join(ratios, "ticker").select(*POSITION_KEY, *scales)
+    return lookup_join(held, ratios, ["ticker"], "inner").select(*POSITION_KEY, *scales)
 
 
 def earnings_known_at_trades(ledger: DataFrame, earnings: DataFrame) -> DataFrame:

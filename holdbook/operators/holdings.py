@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdbook.functions.numbers import ratio
+from holdbook.operators.joins import lookup_join
 from holdbook.operators.market import Market
-from holdbook.operators.panel import build_panel, value_months
+from holdbook.operators.panel import build_panel, value_pieces, value_pieces_with_previous
 from holdbook.operators.performance import daily_totals
-from holdbook.operators.positions import cut_at_months
-from holdbook.operators.timeseries import in_date_order, pack_months, so_far
+from holdbook.operators.positions import cut_at_months, expand_days, mark_previous_days
+from holdbook.operators.timeseries import in_date_order, join_month, pack_months, so_far
 from holdbook.schemas import POSITION_KEY
 from holdbook.session import materialize
 
@@ -34,16 +35,15 @@ def position_weights(spans: DataFrame, market: Market) -> DataFrame:
     would shuffle the whole panel.
     """
     pieces = cut_at_months(materialize(spans))
-    totals = pack_months(
-        daily_totals(value_months(pieces, market)), ["investor_id"], "panel_date", ["total_value_eur"]
-    )
+    daily = daily_totals(value_pieces(pieces, market)).drop("trade_flow", "dividend_flow")
+    totals = pack_months(daily, ["investor_id"], "panel_date", "totals")
     return (
-        value_months(pieces.join(totals, ["investor_id", "month"], "left"), market)
+        value_pieces(join_month(pieces, totals, ["investor_id"], "month"), market)
         .selectExpr(
             *POSITION_KEY,
             "panel_date",
             "value_eur",
-            "total_value_eur_by_day[panel_date] AS total_value_eur",
+            "totals[panel_date].total_value_eur AS total_value_eur",
         )
         .withColumn("weight", ratio("value_eur", "total_value_eur"))
     )
@@ -102,52 +102,63 @@ def yearly_statement(panel: DataFrame) -> DataFrame:
     )
 
 
-def currency_effect(panel: DataFrame) -> DataFrame:
+def currency_effect(spans: DataFrame, market: Market) -> DataFrame:
     """Split each investor's monthly gain per currency into the rate's and the securities' part.
 
     A day counts when its position was held and priced overnight in one currency. The
     rate's part is what yesterday's value gained from the day's change in the rate alone.
     """
-    state = F.struct(
-        "panel_date", "transaction_currency", "quantity_cum", "market_exchange_rate", "value_eur"
-    )
-    overnight = panel.withColumn(
-        "eve", F.lag(state).over(in_date_order(POSITION_KEY, "panel_date"))
-    ).where(
-        "datediff(panel_date, eve.panel_date) = 1 AND eve.quantity_cum <> 0"
-        " AND transaction_currency = eve.transaction_currency"
-        " AND value_eur IS NOT NULL AND eve.value_eur IS NOT NULL"
-    )
-    rate_change = "try_divide(market_exchange_rate, eve.market_exchange_rate) - 1"
-    months = overnight.groupBy(
-        "investor_id", "transaction_currency", F.expr("trunc(panel_date, 'month') AS month_start")
-    ).agg(
-        F.expr("count(*) AS position_days"),
-        F.expr("sum(value_eur - eve.value_eur + trade_cash_eur + dividend_eur) AS gain_eur"),
-        F.expr(f"sum(eve.value_eur * ({rate_change})) AS currency_gain_eur"),
-    )
-    return months.selectExpr("*", "gain_eur - currency_gain_eur AS security_gain_eur")
-
-
-def total_exposure(panel: DataFrame) -> DataFrame:
-    """All investors' holdings per security and day, with the largest holder and their share."""
-    long = "quantity_cum > 0"
-    days = (
-        panel.where("quantity_cum <> 0")
+    overnight = value_pieces_with_previous(mark_previous_days(spans), market).where(
+        "datediff(panel_date, previous_date) = 1 AND previous_quantity <> 0"
+        " AND transaction_currency = previous_currency"
+    )
+    gains = overnight.selectExpr(
+        "investor_id",
+        "transaction_currency",
+        "trunc(panel_date, 'month') AS month_start",
+        "previous_quantity * previous_closing_price * previous_market_exchange_rate AS before",
+        "value_eur - before + trade_cash_eur + dividend_eur AS gain",
+        "before * (try_divide(market_exchange_rate, previous_market_exchange_rate) - 1) AS by_rate",
+    )
+    months = gains.groupBy("investor_id", "transaction_currency", "month_start").agg(
+        F.expr("count(gain) AS position_days"),
+        F.expr("sum(gain) AS gain_eur"),
+        F.expr("sum(by_rate) FILTER (WHERE gain IS NOT NULL) AS currency_gain_eur"),
+    )
+    return months.where("position_days > 0").selectExpr(
+        "*", "gain_eur - currency_gain_eur AS security_gain_eur"
+    )
+
+
+def total_exposure(spans: DataFrame, market: Market) -> DataFrame:
+    """All investors' holdings per security and day, with the largest holder and their share.
+
+    Picking the holder in the same aggregate would make Spark sort the panel. It finds only
+    the largest holding, whose holder is then sought among the few spans of that size.
+    """
+    pieces = cut_at_months(materialize(spans.where("quantity_cum <> 0")))
+    long = "FILTER (WHERE quantity_cum > 0)"
+    days = materialize(
+        value_pieces(pieces, market)
         .groupBy("ticker", "panel_date")
         .agg(
-            F.expr(f"count_if({long}) AS long_holders"),
-            F.expr("count_if(quantity_cum < 0) AS short_holders"),
+            F.expr(f"count(*) {long} AS long_holders"),
+            F.expr("count(*) FILTER (WHERE quantity_cum < 0) AS short_holders"),
             F.expr("sum(quantity_cum) AS net_quantity"),
             F.expr("sum(value_eur) AS net_value_eur"),
-            F.expr(f"sum(if({long}, quantity_cum, NULL)) AS long_quantity"),
-            F.expr(f"min(if({long}, struct(-quantity_cum AS negated, investor_id), NULL)) AS top"),
+            F.expr(f"max(quantity_cum) {long} AS quantity_cum"),
+            F.expr(f"max(quantity_cum) / sum(quantity_cum) {long} AS top_share"),
         )
     )
-    return days.selectExpr(
-        "* EXCEPT (long_quantity, top)",
-        "top.investor_id AS top_investor_id",
-        "-top.negated / long_quantity AS top_share",
+    holding = ["ticker", "panel_date", "quantity_cum"]
+    sizes = days.selectExpr("ticker", "trunc(panel_date, 'month') AS month", "quantity_cum")
+    holders = (
+        expand_days(lookup_join(pieces, sizes.distinct(), sizes.columns, "left_semi"))
+        .groupBy(*holding)
+        .agg(F.expr("min(investor_id) AS top_investor_id"))
+    )
+    return days.join(holders, holding, "left").selectExpr(
+        "* EXCEPT (quantity_cum, top_share)", "top_share"
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdbook.operators.joins import lookup_join
 from holdbook.operators.rows import keep_first
 from holdbook.session import materialize
 
@@ -57,7 +58,10 @@ def apply_overrides(rows: DataFrame, lookups: DataFrame, columns: Sequence[str])
 def benchmark_series(lookups: DataFrame) -> DataFrame:
     """The indices and commodities that are followed, each with its kind and name."""
     listed = _entries(lookups, *BENCHMARK_LISTS).selectExpr(
-        "lookup_key AS ticker", "list_name AS series_kind", "lookup_value AS series_name", "lookup_id"
+        "lookup_id",
+        "lookup_key AS ticker",
+        "list_name AS series_kind",
+        "lookup_value AS series_name",
     )
     return keep_first(listed, ["ticker"], "lookup_id").drop("lookup_id")
 
@@ -73,7 +77,7 @@ def follow_renames(lookups: DataFrame) -> DataFrame:
     renames = mapping(lookups, SYMBOL_MAP, "symbol", "reached")
     moving = renames.where("symbol <> reached").selectExpr("symbol AS reached", "true AS is_open")
     walks = materialize(
-        renames.join(moving, "reached", "left").selectExpr(
+        lookup_join(renames, moving, ["reached"]).selectExpr(
             "symbol",
             "reached",
             "bigint(symbol <> reached) AS hops",
@@ -83,10 +87,8 @@ def follow_renames(lookups: DataFrame) -> DataFrame:
     open_before, open_now = None, walks.where("is_open").count()
     while open_now not in (0, open_before):
         onward = walks.selectExpr("symbol AS reached", "struct(reached, hops, is_open) AS onward")
-        extended = (
-            walks.where("is_open")
-            .join(onward, "reached")
-            .selectExpr("symbol", "onward.reached", "hops + onward.hops AS hops", "onward.is_open")
+        extended = lookup_join(walks.where("is_open"), onward, ["reached"]).selectExpr(
+            "symbol", "onward.reached", "hops + onward.hops AS hops", "onward.is_open"
         )
         walks = materialize(walks.where("NOT is_open").unionByName(extended))
         open_before, open_now = open_now, walks.where("is_open").count()

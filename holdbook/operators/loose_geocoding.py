@@ -107,10 +107,10 @@ def _spellings(is_company: bool) -> Column:
         f"""array_distinct(concat(
             array(struct(xxhash64(street) AS spelling, 0 AS edits)),
             array(struct(xxhash64(street, {is_company}) AS spelling, 0 AS edits)),
-            transform({cuts}, at ->
-                struct(xxhash64(left(street, at) || '.', {not is_company}) AS spelling, 1 AS edits)),
-            transform({places}, at ->
-                struct(xxhash64(overlay(street, '', at, 1)) AS spelling, 2 AS edits))))"""
+            transform({cuts}, at -> struct(
+                xxhash64(left(street, at) || '.', {not is_company}) AS spelling, 1 AS edits)),
+            transform({places}, at -> struct(
+                xxhash64(overlay(street, '', at, 1)) AS spelling, 2 AS edits))))"""
     )
 
 
@@ -121,7 +121,9 @@ def _match_keys(parts: DataFrame, is_company: bool, *kept: str) -> DataFrame:
         return rows.selectExpr(*kept, "edits", stacked).where("match_key IS NOT NULL")
 
     streets = parts.where("street IS NOT NULL").select("*", F.inline(_spellings(is_company)))
-    areas = parts.withColumns({"edits": F.lit(0), "postal_code": F.expr("replace(postal_code, ' ')")})
+    areas = parts.withColumns(
+        {"edits": F.lit(0), "postal_code": F.expr("replace(postal_code, ' ')")}
+    )
     return stack([keys(streets, STREET_LEVELS), keys(areas, AREA_LEVELS)])
 
 
@@ -150,7 +152,8 @@ def geocode_loosely(companies: DataFrame, gazetteer: DataFrame) -> DataFrame:
     matches = _match_keys(_company_parts(companies), True, "ticker").join(
         places, ["level_no", "match_key"]
     )
-    best = keep_first(matches, ["ticker"], "level_no", "edits + place_edits", "place_id", "match_key")
+    precedence = ("level_no", "edits + place_edits", "place_id", "match_key")
+    best = keep_first(matches, ["ticker"], *precedence)
     named = best.join(gazetteer.selectExpr("place_id", "address AS matched_address"), "place_id")
     return (
         companies.select("ticker", "address")

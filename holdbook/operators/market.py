@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdbook.functions.dates import within
 from holdbook.functions.numbers import finite
 from holdbook.operators.rows import keep_first
-from holdbook.operators.timeseries import carry_daily
+from holdbook.operators.timeseries import carry_daily, pack_months
 from holdbook.schemas import BAR_KEY, CLOSES
 
 # The rate series to load. A symbol ends in the currency that it quotes per EUR.
@@ -44,8 +44,7 @@ def observed_rates(
 def daily_rates(rates: DataFrame, as_of: date) -> DataFrame:
     """Each currency's latest rate on every calendar day, with its ``observed_date``."""
     dated = rates.selectExpr("*", "rate_date AS observed_date")
-    carried = ["market_exchange_rate", "observed_date"]
-    return carry_daily(dated, ["currency"], "rate_date", carried, as_of)
+    return carry_daily(dated, ["currency"], "rate_date", as_of)
 
 
 def first_stored_bars(bars: DataFrame, id_column: str = "bar_id") -> DataFrame:
@@ -62,21 +61,32 @@ def observed_closes(bars: DataFrame, id_column: str = "bar_id") -> DataFrame:
 
 def daily_closes(closes: DataFrame, as_of: date) -> DataFrame:
     """Each ticker's latest closes on every calendar day, carried column by column."""
-    return carry_daily(closes, ["ticker"], "price_date", [*CLOSES, "close_date"], as_of)
+    return carry_daily(closes, ["ticker"], "price_date", as_of)
 
 
 @dataclass(frozen=True)
 class Market:
-    """What values positions: :func:`observed_closes` and :func:`observed_rates`."""
+    """The quotes that value positions through ``as_of``.
+
+    ``closes`` has the raw close of :func:`observed_closes` and whichever of its other
+    columns a report needs. ``rates`` come from :func:`observed_rates`.
+    """
 
     closes: DataFrame
     rates: DataFrame
     as_of: date
 
     @cached_property
-    def daily_closes(self) -> DataFrame:
-        return daily_closes(self.closes, self.as_of)
+    def price_columns(self) -> list[str]:
+        return [name for name in self.closes.columns if name not in BAR_KEY]
+
+    @cached_property
+    def price_months(self) -> DataFrame:
+        daily = daily_closes(self.closes, self.as_of)
+        return pack_months(daily, ["ticker"], "price_date", "prices")
 
     @cached_property
-    def daily_rates(self) -> DataFrame:
-        return daily_rates(self.rates, self.as_of)
+    def rate_months(self) -> DataFrame:
+        daily = carry_daily(self.rates, ["currency"], "rate_date", self.as_of)
+        # Rates exist only for the named symbols, so the calendar bounds this table.
+        return F.broadcast(pack_months(daily, ["currency"], "rate_date", "rates"))

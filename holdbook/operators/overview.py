@@ -24,7 +24,10 @@ def headline_figures(index: DataFrame, returns: DataFrame) -> DataFrame:
         returns.groupBy(*POSITION_KEY)
         .agg(F.expr("max_by(local_index, panel_date) - 100 AS final_pct"))
         .groupBy("investor_id")
-        .agg(F.expr("max(final_pct) AS best_return_pct"), F.expr("min(final_pct) AS worst_return_pct"))
+        .agg(
+            F.expr("max(final_pct) AS best_return_pct"),
+            F.expr("min(final_pct) AS worst_return_pct"),
+        )
     )
     trades = returns.groupBy("investor_id").agg(*trade_totals())
     rounded = ("best_return_pct", "worst_return_pct", "purchases_eur", "sales_eur")

@@ -1,4 +1,9 @@
-"""The panel: a row per position and calendar day, with prices, rates and EUR values."""
+"""The panel: a row per position and calendar day, with prices, rates and EUR values.
+
+The panel is by far the largest table, and is never shuffled to be built. Spans are cut at
+month ends and joined to a month of quotes each. Only then are they expanded into days, which
+look their quotes up in place. Joining by ticker and month also spreads a popular security.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +13,10 @@ from pyspark.sql import functions as F
 from holdbook.defaults import BASE_CURRENCY
 from holdbook.operators.market import Market
 from holdbook.operators.positions import cut_at_months, expand_days
-from holdbook.operators.timeseries import forward_fill, pack_months
-from holdbook.schemas import CLOSES, POSITION_KEY
+from holdbook.operators.timeseries import forward_fill, join_month, pack_months
+from holdbook.schemas import POSITION_KEY
 from holdbook.session import materialize
 
-_PRICES = (*CLOSES, "close_date")
 _RATE = "market_exchange_rate"
 
 # What an event's columns read on the later days of its span.
@@ -29,17 +33,44 @@ _BETWEEN_EVENTS = {
 def build_panel(spans: DataFrame, market: Market) -> DataFrame:
     """Value every day of ``spans`` at the latest price and rate known on that day.
 
-    Days without a price or rate stay, with a null value. Any further columns of the spans
-    are passed on, as is each day's ``month``.
+    Days without a price or rate stay, with a null value. Further columns of the spans are
+    passed on.
     """
-    return value_months(cut_at_months(spans), market)
+    return value_pieces(cut_at_months(spans), market)
 
 
-def value_months(pieces: DataFrame, market: Market) -> DataFrame:
+def value_pieces(pieces: DataFrame, market: Market) -> DataFrame:
     """:func:`build_panel` for spans that are already cut at month ends."""
-    rates = market.daily_rates.withColumnRenamed("currency", "transaction_currency")
-    days = _quoted_days(pieces, market.daily_closes, rates, ["transaction_currency"])
-    return _with_values(days)
+    return _with_values(_read_quotes(_expand(pieces, market), market))
+
+
+def value_pieces_with_previous(pieces: DataFrame, market: Market) -> DataFrame:
+    """:func:`value_pieces`, with each position's previous row in ``previous_`` columns.
+
+    The pieces come from :func:`.positions.mark_previous_days`. Within a piece the previous
+    row is simply the day before, so this is ``lag`` without a window over the panel.
+    """
+    eve = "date_sub(panel_date, 1)"
+    within_piece = {
+        "date": eve,
+        "currency": "transaction_currency",
+        "quantity": "quantity_cum",
+        **_quotes(market, eve, "transaction_currency"),
+    }
+    days = _expand(with_quotes(pieces, market, "previous"), market).withColumns(
+        {
+            f"previous_{name}": F.expr(f"if(panel_date = span_start, previous_{name}, {value})")
+            for name, value in within_piece.items()
+        }
+    )
+    return _with_values(_read_quotes(days, market))
+
+
+def with_quotes(spans: DataFrame, market: Market, mark: str) -> DataFrame:
+    """Add, as ``<mark>_`` columns, the quotes of ``<mark>_date`` in ``<mark>_currency``."""
+    day, currency = f"{mark}_date", f"{mark}_currency"
+    quotes = (f"{value} AS {mark}_{name}" for name, value in _quotes(market, day, currency).items())
+    return _with_months(spans, market, day, currency).selectExpr(*spans.columns, *quotes)
 
 
 def build_panel_from_held_days(spans: DataFrame, market: Market) -> DataFrame:
@@ -49,39 +80,48 @@ def build_panel_from_held_days(spans: DataFrame, market: Market) -> DataFrame:
     starts with the price it had when it closed. Rates follow the same rule over all of an
     investor's positions in a currency.
     """
-    pieces = materialize(cut_at_months(spans))
+    pieces = cut_at_months(materialize(spans))
     account = ["investor_id", "transaction_currency"]
     observed = market.rates.withColumnRenamed("currency", "transaction_currency")
     days_held = (
-        expand_days(pieces.where(F.col("transaction_currency") != BASE_CURRENCY))
+        expand_days(pieces.where(f"transaction_currency <> '{BASE_CURRENCY}'"))
         .selectExpr(*account, "panel_date AS rate_date")
         .distinct()
         .join(observed, ["transaction_currency", "rate_date"], "left")
     )
-    rates = forward_fill(days_held, account, "rate_date", [_RATE])
-    days = _quoted_days(pieces, market.closes, rates, account)
-    return _with_values(forward_fill(days, POSITION_KEY, "panel_date", _PRICES))
-
-
-def _quoted_days(
-    pieces: DataFrame, prices: DataFrame, rates: DataFrame, rate_keys: list[str]
-) -> DataFrame:
-    """Join a month of quotes to each piece of a span, and only then expand it into days."""
-    price_months = pack_months(prices, ["ticker"], "price_date", _PRICES)
-    rate_months = pack_months(rates, rate_keys, "rate_date", [_RATE])
-    quoted = pieces.join(price_months, ["ticker", "month"], "left").join(
-        rate_months, [*rate_keys, "month"], "left"
-    )
-    replaced = {"event_date", "span_start", "span_end", *_BETWEEN_EVENTS}
-    return expand_days(quoted).selectExpr(
-        *(name for name in pieces.columns if name not in replaced),
-        "panel_date",
+    seen_rates = forward_fill(days_held, account, "rate_date", [_RATE])
+    rates = pack_months(seen_rates, account, "rate_date", "rates")
+    prices = pack_months(market.closes, ["ticker"], "price_date", "prices")
+    priced = join_month(pieces, prices, ["ticker"], "month")
+    days = _read_quotes(expand_days(join_month(priced, rates, account, "month")), market)
+    return _with_values(forward_fill(days, POSITION_KEY, "panel_date", market.price_columns))
+
+
+def _with_months(spans: DataFrame, market: Market, day: str, currency: str) -> DataFrame:
+    priced = join_month(spans, market.price_months, ["ticker"], day)
+    return join_month(priced, market.rate_months, [currency], day)
+
+
+def _expand(pieces: DataFrame, market: Market) -> DataFrame:
+    return expand_days(_with_months(pieces, market, "month", "transaction_currency"))
+
+
+def _quotes(market: Market, day: str, currency: str) -> dict[str, str]:
+    """Expressions that read one day's quotes out of the joined months."""
+    prices = {name: f"prices[{day}].{name}" for name in market.price_columns}
+    return {**prices, _RATE: f"if({currency} = '{BASE_CURRENCY}', 1, rates[{day}].{_RATE})"}
+
+
+def _read_quotes(days: DataFrame, market: Market) -> DataFrame:
+    spent = {"event_date", "span_start", "span_end", "month", "prices", "rates", *_BETWEEN_EVENTS}
+    quotes = _quotes(market, "panel_date", "transaction_currency")
+    return days.selectExpr(
+        *(name for name in days.columns if name not in spent),
         *(
             f"if(panel_date = event_date, {name}, {otherwise}) AS {name}"
             for name, otherwise in _BETWEEN_EVENTS.items()
         ),
-        *(f"{name}_by_day[panel_date] AS {name}" for name in _PRICES),
-        f"if(transaction_currency = '{BASE_CURRENCY}', 1, {_RATE}_by_day[panel_date]) AS {_RATE}",
+        *(f"{value} AS {name}" for name, value in quotes.items()),
     )
 
 

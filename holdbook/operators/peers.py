@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdbook.functions.numbers import minor_units
+from holdbook.operators.joins import with_group_totals
 from holdbook.operators.ranking import number_rows
-from holdbook.operators.rows import with_group_totals
 from holdbook.session import materialize
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -18,6 +18,7 @@ PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 _PERCENTILE_ACCURACY = 1_000
 
 SEGMENT_COUNT = 5
+_MIN_TASKS = 4
 _INVESTORS_PER_TASK = 200_000
 
 
@@ -60,7 +61,9 @@ def _weight_vectors(amounts: DataFrame) -> DataFrame:
     )
 
 
-def segment_investors(amounts: DataFrame, segments: int = SEGMENT_COUNT, seed: int = 1) -> DataFrame:
+def segment_investors(
+    amounts: DataFrame, segments: int = SEGMENT_COUNT, seed: int = 1
+) -> DataFrame:
     """Cluster investors by their sector weights with k-means.
 
     Each gets a ``segment`` and the ``distance`` from its mean. K-means draws its start by
@@ -72,11 +75,12 @@ def segment_investors(amounts: DataFrame, segments: int = SEGMENT_COUNT, seed: i
         return amounts.selectExpr("investor_id", "0 AS segment", "0D AS distance")
     vectors = materialize(
         _weight_vectors(amounts)
-        .repartition(1 + investors // _INVESTORS_PER_TASK, "investor_id")
+        .repartition(_MIN_TASKS + investors // _INVESTORS_PER_TASK, "investor_id")
         .sortWithinPartitions("investor_id")
         .withColumn("features", array_to_vector(F.col("weights")))
     )
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6, predictionCol="segment").fit(vectors)
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6, predictionCol="segment")
+    model = k_means.fit(vectors)
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     squares = "zip_with(weights, centre, (own, mean) -> pow(own - mean, 2))"
     return with_group_totals(model.transform(vectors), ["segment"], centre).selectExpr(

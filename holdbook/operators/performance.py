@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from holdbook.defaults import DAYS_PER_YEAR
 from holdbook.functions.finance import annualized_pct
 from holdbook.functions.numbers import ratio
-from holdbook.operators.timeseries import in_date_order, so_far
+from holdbook.operators.timeseries import in_date_order, so_far, sum_by_day
 
 INVESTOR = ("investor_id",)
 INDEX_COLUMNS = ("total_value_eur", "balance", "external_flow", "twr_factor", "twr_index")
@@ -35,11 +35,12 @@ class Dividends(str, Enum):
 
 def daily_totals(panel: DataFrame, keys: Sequence[str] = INVESTOR) -> DataFrame:
     """Each account's market value, trade cash and dividends per day; unpriced rows add 0."""
-    return panel.groupBy(*keys, "panel_date").agg(
-        F.expr("coalesce(sum(value_eur), 0) AS total_value_eur"),
-        F.expr("coalesce(sum(trade_cash_eur), 0) AS trade_flow"),
-        F.expr("coalesce(sum(dividend_eur), 0) AS dividend_flow"),
-    )
+    terms = {
+        "total_value_eur": "value_eur",
+        "trade_flow": "trade_cash_eur",
+        "dividend_flow": "dividend_eur",
+    }
+    return sum_by_day(panel, keys, "panel_date", terms)
 
 
 def with_cumulative_flows(daily: DataFrame, keys: Sequence[str] = INVESTOR) -> DataFrame:

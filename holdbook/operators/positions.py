@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdbook.functions.dates import date_literal, within
 from holdbook.functions.numbers import finite
-from holdbook.operators.timeseries import each_day, forward_fill, in_date_order, so_far
+from holdbook.operators.joins import lookup_join
+from holdbook.operators.timeseries import forward_fill, in_date_order, so_far
 from holdbook.schemas import POSITION_KEY, TRADE_LABELS
 
 # Share counts are reported to this many places, and a position that rounds to 0 is closed.
@@ -98,7 +99,9 @@ def _with_carried_currency(events: DataFrame) -> DataFrame:
     return forward_fill(events, POSITION_KEY, "event_date", ["transaction_currency"])
 
 
-def scope_to_institutions(events: DataFrame, institutions: Sequence[str]) -> DataFrame:
+def scope_to_institutions(
+    events: DataFrame, institutions: Sequence[str]
+) -> DataFrame:
     """Events as if only the trades at ``institutions`` existed; none chosen means all.
 
     A position starts with its first trade there, so splits and dividends act only on the
@@ -166,7 +169,9 @@ def holding_spans(
     )
 
 
-def clip_spans(spans: DataFrame, start: date | None, end: date | None) -> DataFrame:
+def clip_spans(
+    spans: DataFrame, start: date | None, end: date | None
+) -> DataFrame:
     """The parts of spans inside a date range. What was built up earlier carries into it."""
     if start is not None:
         spans = spans.withColumn("span_start", F.greatest("span_start", date_literal(start)))
@@ -186,54 +191,73 @@ def cut_at_months(spans: DataFrame) -> DataFrame:
     )
 
 
-def first_and_last_days(spans: DataFrame) -> DataFrame:
-    """One-day spans for just the first and the last day of each position.
+def mark_first_days(spans: DataFrame) -> DataFrame:
+    """Add each position's ``first_date`` among ``spans``, and its ``first_currency`` then."""
+    earlier = so_far(in_date_order(POSITION_KEY, "event_date"))
+    return spans.withColumns(
+        {
+            "first_date": F.first("span_start").over(earlier),
+            "first_currency": F.first("transaction_currency").over(earlier),
+        }
+    )
+
+
+def mark_previous_days(spans: DataFrame) -> DataFrame:
+    """Cut spans at month ends, and describe the position's last day before each piece.
 
-    That is all a start-to-end return or a latest value needs to have priced.
+    That day, which may lie before a closed stretch, is in ``previous_date``,
+    ``previous_currency`` and ``previous_quantity``.
     """
-    history = in_date_order(POSITION_KEY, "event_date")
-    first = F.when(F.lag("event_date").over(history).isNull(), F.expr("span_start"))
-    last = F.when(F.lead("event_date").over(history).isNull(), F.expr("span_end"))
-    return (
-        spans.withColumns({"span_start": first, "span_end": last})
-        .withColumn("span_start", F.expr("explode(array(span_start, nullif(span_end, span_start)))"))
-        .where("span_start IS NOT NULL")
-        .withColumn("span_end", F.expr("span_start"))
-    )
+
+    def state(day: str) -> str:
+        return (
+            f"struct({day} AS previous_date, transaction_currency AS previous_currency,"
+            " quantity_cum AS previous_quantity)"
+        )
+
+    last_span = F.lag(F.expr(state("span_end"))).over(in_date_order(POSITION_KEY, "event_date"))
+    linked = spans.withColumns({"previous": last_span, "uncut_start": F.expr("span_start")})
+    before_piece = f"if(span_start = uncut_start, previous, {state('date_sub(span_start, 1)')})"
+    pieces = cut_at_months(linked).withColumn("previous", F.expr(before_piece))
+    return pieces.select(*spans.columns, "month", "previous.*")
+
+
+def last_days(spans: DataFrame) -> DataFrame:
+    """A one-day span for the last day of each position, which is all that many reports need."""
+    following = F.lead("event_date").over(in_date_order(POSITION_KEY, "event_date"))
+    last_day = F.when(following.isNull(), F.expr("span_end"))
+    return spans.withColumn("span_start", last_day).where("span_start IS NOT NULL")
 
 
 def expand_days(spans: DataFrame) -> DataFrame:
     """A row per span and ``panel_date``."""
-    days = each_day("span_start", "span_end")
-    return spans.withColumn("panel_date", days).drop("span_start", "span_end")
+    return spans.selectExpr("*", "explode(sequence(span_start, span_end)) AS panel_date")
 
 
-def split_eras(actions: DataFrame, as_of: date) -> DataFrame:
-    """Per ticker, the stretches before each split, with the product of all ratios after them."""
+def split_histories(actions: DataFrame, as_of: date) -> DataFrame:
+    """A row per ticker that has split, with its ``splits``: at most one per calendar day."""
     splits = action_days(actions, as_of).where("split_ratio IS NOT NULL")
-    backwards = Window.partitionBy("ticker").orderBy(F.desc("event_date"))
-    return splits.select(
-        F.expr("ticker AS split_ticker"),
-        F.lead("event_date").over(backwards).alias("era_start"),
-        F.expr("event_date AS split_date"),
-        F.product("split_ratio").over(so_far(backwards)).alias("later_splits"),
+    return splits.groupBy("ticker").agg(
+        F.expr("sort_array(collect_list(struct(event_date, split_ratio))) AS splits")
     )
 
 
-def current_holdings(ledger: DataFrame, eras: DataFrame, as_of: date) -> DataFrame:
-    """Each position's share count on ``as_of``, given the :func:`split_eras` of that day.
+def current_holdings(ledger: DataFrame, splits: DataFrame, as_of: date) -> DataFrame:
+    """Each position's share count on ``as_of``, given the :func:`split_histories` of that day.
 
     Every trade is first restated in today's shares. The holding is then a plain sum, which
     does not care about the order of trades and so works on a stream.
     """
-    in_era = F.expr(
-        "ticker = split_ticker AND transaction_date < split_date"
-        " AND (era_start IS NULL OR transaction_date >= era_start)"
+    later_splits = (
+        "aggregate(coalesce(splits, array()), 1D,"
+        " (ratio, s) -> ratio * if(s.event_date > transaction_date, s.split_ratio, 1))"
+    )
+    shares = F.try_divide(finite("quantity"), F.expr(later_splits))
+    trades = countable_trades(ledger, as_of).select(
+        "entry_id", *POSITION_KEY, "transaction_date", "quantity"
     )
-    shares = F.try_divide(finite("quantity"), F.expr("coalesce(later_splits, 1)"))
     return (
-        countable_trades(ledger, as_of)
-        .join(eras, in_era, "left")
+        lookup_join(trades, splits, ["ticker"])
         .groupBy(*POSITION_KEY)
         .agg(
             F.bround(F.coalesce(F.sum(shares), F.lit(0.0)), QUANTITY_PLACES).alias("quantity_cum"),

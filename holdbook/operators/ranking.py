@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdbook.operators.rows import with_group_totals
+from holdbook.operators.joins import with_group_totals
 from holdbook.session import materialize
 
 

@@ -1,8 +1,7 @@
 """Returns of single holdings and of groups of them, and their rankings.
 
-A holding's return runs from its first row in the panel that is passed in. The rankings
-need only each position's first and last day, so a panel thinned to those gives the same
-result as the whole one.
+A holding's return runs from its first day among the spans that are passed in, also across
+closed stretches. The market must quote both adjusted closes.
 """
 
 from __future__ import annotations
@@ -14,54 +13,61 @@ from pyspark.sql import functions as F
 
 from holdbook.functions.finance import annualized_pct, return_band
 from holdbook.functions.numbers import millionths, ratio, round_half_even
+from holdbook.operators.joins import lookup_join, with_group_totals
+from holdbook.operators.market import Market
+from holdbook.operators.panel import build_panel, value_pieces_with_previous, with_quotes
+from holdbook.operators.positions import last_days, mark_first_days, mark_previous_days
 from holdbook.operators.ranking import average_rank, number_rows
-from holdbook.operators.rows import keep_last, with_group_totals
-from holdbook.operators.securities import display_name
-from holdbook.operators.timeseries import in_date_order, so_far
+from holdbook.operators.securities import display_name, with_classes
+from holdbook.operators.timeseries import sum_by_day
 from holdbook.schemas import POSITION_KEY
 
-RETURN_COLUMNS = (
-    "local_index",
-    "daily_growth",
-    "total_return_eur",
-    "return_eur_pct",
-    "annualized_pct",
-)
 
-# The three prices that returns are measured on.
-_MEASURES = {
-    "total_local": "adjusted_dividends_price",
-    "total_eur": "adjusted_dividends_price * market_exchange_rate",
-    "price_eur": "closing_adjusted_price * market_exchange_rate",
-}
+def _with_returns(panel: DataFrame) -> DataFrame:
+    def in_eur(price: str) -> str:
+        rate = "market_exchange_rate"
+        return f"try_divide({price} * {rate}, first_{price} * first_{rate})"
+
+    local = "try_divide(adjusted_dividends_price, first_adjusted_dividends_price)"
+    return panel.withColumns(
+        {
+            "local_index": F.expr(f"100 * {local}"),
+            "total_return_eur": F.expr(f"{in_eur('adjusted_dividends_price')} - 1"),
+            "return_eur_pct": round_half_even(f"100 * ({in_eur('closing_adjusted_price')} - 1)", 2),
+            "annualized_pct": annualized_pct(local, "datediff(panel_date, first_date)"),
+        }
+    )
 
 
-def with_returns(panel: DataFrame) -> DataFrame:
-    """Add each holding's returns since its first row, also across closed stretches.
+def panel_with_returns(spans: DataFrame, market: Market, classes: DataFrame) -> DataFrame:
+    """The panel with each holding's classes and its returns so far.
 
-    ``local_index`` is the total return in the security's own currency, from 100, with its
-    ``daily_growth`` and ``annualized_pct``. ``total_return_eur`` is the total return in
-    EUR as a fraction, and ``return_eur_pct`` the rounded return of the adjusted close in EUR.
+    ``local_index`` is the total return in the security's own currency, from 100, and
+    ``annualized_pct`` its yearly rate. ``total_return_eur`` is the total return in EUR as a
+    fraction, and ``return_eur_pct`` the rounded return of the adjusted close in EUR.
     """
-    history = in_date_order(POSITION_KEY, "panel_date")
-    bases = {"first_date": "panel_date", **{f"first_{n}": v for n, v in _MEASURES.items()}}
-    earlier = {name: F.expr(f"first({v})").over(so_far(history)) for name, v in bases.items()}
-    earlier["previous_total_local"] = F.lag(_MEASURES["total_local"]).over(history)
-    growth = {name: f"try_divide({value}, first_{name})" for name, value in _MEASURES.items()}
-    days = "datediff(panel_date, first_date)"
-    returns = {
-        "local_index": F.expr(f"100 * {growth['total_local']}"),
-        "daily_growth": F.expr(f"try_divide({_MEASURES['total_local']}, previous_total_local)"),
-        "total_return_eur": F.expr(f"{growth['total_eur']} - 1"),
-        "return_eur_pct": round_half_even(f"100 * ({growth['price_eur']} - 1)", 2),
-        "annualized_pct": annualized_pct(growth["total_local"], days),
-    }
-    return panel.withColumns(earlier).withColumns(returns).drop(*earlier)
+    based = with_quotes(mark_first_days(spans), market, "first")
+    return _with_returns(build_panel(with_classes(based, classes), market))
+
+
+def final_returns(spans: DataFrame, market: Market) -> DataFrame:
+    """Each position's last row of :func:`panel_with_returns`, without building the others."""
+    ends = with_quotes(last_days(mark_first_days(spans)), market, "first")
+    return _with_returns(build_panel(ends, market))
 
 
-def final_returns(panel: DataFrame) -> DataFrame:
-    """Each position's last row, with its returns since its first."""
-    return keep_last(with_returns(panel), POSITION_KEY, "panel_date")
+def return_series(spans: DataFrame, market: Market) -> DataFrame:
+    """The returns of :func:`panel_with_returns`, and the ``daily_growth`` since the last row."""
+    pieces = with_quotes(mark_previous_days(mark_first_days(spans)), market, "first")
+    return _with_returns(value_pieces_with_previous(pieces, market)).selectExpr(
+        *POSITION_KEY,
+        "panel_date",
+        "local_index",
+        "try_divide(adjusted_dividends_price, previous_adjusted_dividends_price) AS daily_growth",
+        "total_return_eur",
+        "return_eur_pct",
+        "annualized_pct",
+    )
 
 
 def group_returns(returns: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -70,11 +76,15 @@ def group_returns(returns: DataFrame, labels: Sequence[str]) -> DataFrame:
     Only ``positions`` with both a value and a return count, so an unpriced one never
     blanks its group.
     """
-    weighted = "total_return_eur * value_eur"
-    weights = "sum(if(total_return_eur IS NULL, NULL, value_eur))"
-    return returns.groupBy("investor_id", *labels, "panel_date").agg(
-        F.expr(f"count({weighted}) AS positions"),
-        round_half_even(ratio(f"100 * sum({weighted})", weights), 2).alias("return_pct"),
+    group = ["investor_id", *labels]
+    terms = {
+        "positions": "int(total_return_eur * value_eur IS NOT NULL)",
+        "weighted": "total_return_eur * value_eur",
+        "weights": "if(total_return_eur IS NULL, NULL, value_eur)",
+    }
+    mean = round_half_even(ratio("100 * weighted", "weights"), 2)
+    return sum_by_day(returns, group, "panel_date", terms).select(
+        *group, "panel_date", "positions", mean.alias("return_pct")
     )
 
 
@@ -128,7 +138,7 @@ def top_movers(latest: DataFrame, count: int) -> DataFrame:
 
 def locate_returns(final: DataFrame, companies: DataFrame) -> DataFrame:
     """Each position of a located company, with its total return and that return's band."""
-    return final.join(companies.where("lon IS NOT NULL"), "ticker").select(
+    return lookup_join(final, companies.where("lon IS NOT NULL"), ["ticker"], "inner").select(
         *POSITION_KEY,
         "panel_date",
         display_name(),

@@ -46,17 +46,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
-def unseen(fresh: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fresh rows whose key no stored row has, with null matching null."""
-    seen = stored.selectExpr(*(f"{key} AS seen_{key}" for key in keys)).distinct()
-    matches = F.expr(" AND ".join(f"{key} <=> seen_{key}" for key in keys))
-    return fresh.join(seen, matches, "left_anti")
+def fence(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, but later filters on ``columns`` stay behind the step that computes them.
 
-
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: ColumnLike) -> DataFrame:
-    """Every row with aggregates of its group, whose keys must not be null.
-
-    A window would put a whole group into one task; here groups are reduced on the map
-    side and Spark splits hot keys in the join. ``rows`` is read twice.
+    Spark pushes a filter through a projection by copying the projection's expressions into
+    it, which would repeat costly parsing. It cannot push one through a generator.
     """
-    return rows.join(rows.groupBy(*keys).agg(*map(as_column, totals)), list(keys))
+    others = (name for name in rows.columns if name not in columns)
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdbook.operators.rows import stack, with_group_totals
+from holdbook.operators.joins import with_group_totals
+from holdbook.operators.rows import stack
 from holdbook.operators.timeseries import in_date_order
 from holdbook.session import materialize
 
@@ -121,7 +122,10 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     sectors = (
         predictions.where("known_sector IS NOT NULL")
         .groupBy("known_sector")
-        .agg(F.expr("count(*) AS size"), F.expr("count_if(predicted_sector = known_sector) AS hits"))
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("count_if(predicted_sector = known_sector) AS hits"),
+        )
     )
     return sectors.agg(
         F.expr("coalesce(sum(size), 0) AS labelled"),

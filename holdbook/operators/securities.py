@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdbook.defaults import FUND_HOUSE, GOLD_TICKER
 from holdbook.functions.columns import case_of
+from holdbook.operators.joins import lookup_join
 from holdbook.operators.lookups import ETFS, EXCHANGE_EXPORTS, benchmark_series, flag_listed
 
 MARKET, FUND, EXCHANGE, BULLION = "market", "fund", "exchange", "bullion"
@@ -51,7 +52,7 @@ def ticker_universe(ledger: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def on_route(rows: DataFrame, universe: DataFrame, route: str) -> DataFrame:
     """The rows whose ticker is traded and priced by ``route``."""
-    return rows.join(universe.where(f"route = '{route}'").select("ticker"), "ticker", "left_semi")
+    return lookup_join(rows, universe.where(f"route = '{route}'"), ["ticker"], "left_semi")
 
 
 def feed_requests(universe: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -91,5 +92,5 @@ def classify_securities(universe: DataFrame, companies: DataFrame, lookups: Data
 
 
 def with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Label rows by their ticker. Spark broadcasts the classes only while they are small."""
-    return rows.join(classes, "ticker", "left")
+    """Label rows by their ticker."""
+    return lookup_join(rows, classes, ["ticker"])

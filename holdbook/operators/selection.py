@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,24 +43,25 @@ class Selection:
 def select_spans(
     events: DataFrame, classes: DataFrame, selection: Selection, as_of: date
 ) -> DataFrame:
-    """The holding spans within a selection, labelled with their securities' classes.
+    """The holding spans within a selection.
 
     The order matters. Institutions decide which trades count, so they come before the
     share counts. The range comes after them, so earlier purchases carry into it. All of it
     happens before spans are expanded, so no unselected day is ever priced.
     """
-    spans = holding_spans(scope_to_institutions(events, selection.institutions), as_of)
-    selected = with_classes(clip_spans(spans, selection.start, selection.end), classes)
     lists = {
-        "transaction_currency": selection.currencies,
         "country": selection.countries,
         "sector": selection.sectors,
         "industry": selection.industries,
         "display_name": selection.securities,
     }
-    for column, allowed in lists.items():
-        if allowed:
-            selected = selected.where(F.col(column).isin(*allowed))
+    wanted = [F.col(column).isin(*allowed) for column, allowed in lists.items() if allowed]
+    spans = holding_spans(scope_to_institutions(events, selection.institutions), as_of)
+    selected = clip_spans(spans, selection.start, selection.end)
+    if selection.currencies:
+        selected = selected.where(F.col("transaction_currency").isin(*selection.currencies))
+    if wanted:
+        selected = selected.join(classes.where(reduce(and_, wanted)), "ticker", "left_semi")
     return selected
 
 

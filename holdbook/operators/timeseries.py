@@ -5,7 +5,7 @@ A series has at most one row per key and day, so the calendar bounds every windo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from holdbook.functions.columns import ColumnLike, as_column
 from holdbook.functions.dates import date_literal, within
-from holdbook.operators.rows import stack, with_group_totals
+from holdbook.operators.joins import lookup_join, with_group_totals
+from holdbook.operators.rows import stack
+
+_DAYS_PER_WEEK = 7
 
 
 def in_date_order(keys: Sequence[str], day: str) -> WindowSpec:
@@ -54,13 +57,12 @@ def forward_fill(
     return rows.withColumns({c: F.last(c, ignorenulls=True).over(earlier) for c in columns})
 
 
-def carry_daily(
-    observations: DataFrame, keys: Sequence[str], day: str, columns: Sequence[str], through: date
-) -> DataFrame:
+def carry_daily(observations: DataFrame, keys: Sequence[str], day: str, through: date) -> DataFrame:
     """A row per calendar day from each key's first observation, with its latest values.
 
     The window runs over the observations alone; each then repeats until the next.
     """
+    columns = [name for name in observations.columns if name not in (*keys, day)]
     series = in_date_order(keys, day)
     earlier = so_far(series)
     valid_until = F.coalesce(F.date_sub(F.lead(day).over(series), 1), date_literal(through))
@@ -73,20 +75,51 @@ def carry_daily(
     return filled.select(*keys, each_day(day, "valid_until").alias(day), *columns)
 
 
-def pack_months(
-    series: DataFrame, keys: Sequence[str], day: str, columns: Sequence[str]
+def pack_months(series: DataFrame, keys: Sequence[str], day: str, name: str) -> DataFrame:
+    """A row per key and month, whose column ``name`` maps each date to its other columns.
+
+    Date ranges can join these rows with :func:`join_month` before they are expanded into
+    days, so the many expanded rows look their values up and are not shuffled for a join.
+    """
+    values = ", ".join(column for column in series.columns if column not in (*keys, day))
+    packed_keys = (F.expr(f"{key} AS packed_key_{at}") for at, key in enumerate(keys))
+    return series.groupBy(*packed_keys, F.expr(f"trunc({day}, 'month') AS packed_month")).agg(
+        F.expr(f"map_from_entries(collect_list(struct({day}, struct({values})))) AS {name}")
+    )
+
+
+def join_month(rows: DataFrame, months: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Add the map of :func:`pack_months` for each row's key and the month of ``day``, if any."""
+    wanted = {f"packed_key_{at}": key for at, key in enumerate(keys)}
+    wanted["packed_month"] = f"trunc({day}, 'month')"
+    keyed = rows.selectExpr("*", *(f"{value} AS {packed}" for packed, value in wanted.items()))
+    return lookup_join(keyed, months, list(wanted)).drop(*wanted)
+
+
+def sum_by_day(
+    rows: DataFrame, keys: Sequence[str], day: str, terms: Mapping[str, str]
 ) -> DataFrame:
-    """A row per key and ``month``, with a map from date to value in ``<column>_by_day``.
+    """Per key and day, the sum of each named SQL term, with nulls counting as 0.
 
-    Date ranges can join these rows before they are expanded into days, so the many
-    expanded rows look their values up in place and are never shuffled for a join.
+    The rows of one key usually lie in many tasks, so a plain aggregate would combine little
+    and shuffle them nearly all. Consecutive days do lie together, so each week is summed
+    into one row of seven slots, and a seventh as many rows cross the shuffle.
     """
-    return series.groupBy(*keys, F.trunc(day, "month").alias("month")).agg(
-        *(
-            F.expr(f"map_from_entries(collect_list(struct({day}, {c}))) AS {c}_by_day")
-            for c in columns
+    slots = range(_DAYS_PER_WEEK)
+    sums = (f"sum({n}) FILTER (WHERE slot = {s}) AS {n}_{s}" for s in slots for n in terms)
+    weeks = (
+        rows.selectExpr(
+            *keys,
+            f"pmod(unix_date({day}), {_DAYS_PER_WEEK}) AS slot",
+            f"date_sub({day}, slot) AS week",
+            *(f"coalesce({term}, 0) AS {name}" for name, term in terms.items()),
         )
+        .groupBy(*keys, "week")
+        .agg(*map(F.expr, sums))
     )
+    days = (", ".join([f"date_add(week, {s})", *(f"{n}_{s}" for n in terms)]) for s in slots)
+    stacked = f"stack({len(slots)}, {', '.join(days)}) AS ({', '.join([day, *terms])})"
+    return weeks.selectExpr(*keys, stacked).where(f"{next(iter(terms))} IS NOT NULL")
 
 
 def asof_join(

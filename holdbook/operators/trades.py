@@ -23,6 +23,7 @@ from holdbook.defaults import (
 from holdbook.functions.columns import ColumnLike, case_of, recode
 from holdbook.functions.finance import per_troy_ounce, settlement, troy_ounces
 from holdbook.functions.numbers import ratio
+from holdbook.operators.joins import KeySet, lookup_join
 from holdbook.operators.lookups import SYMBOL_MAP, mapping
 from holdbook.schemas import TRADE_COLUMNS, TRADE_DAY_KEY, TRADE_FIGURES, TRADE_LABELS
 
@@ -213,7 +214,7 @@ def resolve_tickers(
     )
     ticker = F.coalesce("mapped", F.concat("ticker_raw", suffix), "ticker_raw")
     symbols = mapping(lookups, SYMBOL_MAP, "ticker_raw", "mapped")
-    return fills.join(symbols, "ticker_raw", "left").withColumn("ticker", ticker).drop("mapped")
+    return lookup_join(fills, symbols, ["ticker_raw"]).withColumn("ticker", ticker).drop("mapped")
 
 
 def unplaced_fills(fills: DataFrame) -> DataFrame:
@@ -255,13 +256,9 @@ def replace_days(ledger: DataFrame, fresh: DataFrame) -> DataFrame:
     added row has no id yet.
     """
     key = list(TRADE_DAY_KEY)
-    fresh_days = fresh.select(*key)
-    kept = ledger.join(fresh_days, key, "left_anti").selectExpr("*", "'kept' AS outcome")
-    inherited = (
-        ledger.join(fresh_days, key, "left_semi")
-        .groupBy(*key)
-        .agg(F.expr("max(entry_id) AS entry_id"))
-    )
+    fresh_days = KeySet(fresh, key)
+    kept = fresh_days.outside(ledger).selectExpr("*", "'kept' AS outcome")
+    inherited = fresh_days.inside(ledger).groupBy(*key).agg(F.expr("max(entry_id) AS entry_id"))
     arriving = fresh.join(inherited, key, "left").selectExpr(
         "*", "if(entry_id IS NULL, 'added', 'replaced') AS outcome"
     )

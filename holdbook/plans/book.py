@@ -80,9 +80,10 @@ class Book:
             return self.warehouse.read(schemas.FX_RATES)
         return observed_rates(self.landing.read(schemas.FX_SERIES), self.as_of)
 
-    @cached_property
-    def market(self) -> Market:
-        return Market(self.closes, self.rates, self.as_of)
+    def market(self, *more_prices: str) -> Market:
+        """Rates and raw closes, and the further columns of :attr:`closes` that are named."""
+        closes = self.closes.select(*schemas.BAR_KEY, "closing_price", *more_prices)
+        return Market(closes, self.rates, self.as_of)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -92,9 +93,8 @@ class Book:
     def spans(self) -> DataFrame:
         return positions.holding_spans(self.events, self.as_of)
 
-    @cached_property
-    def panel(self) -> DataFrame:
-        return build_panel(self.spans, self.market)
+    def panel(self, *more_prices: str) -> DataFrame:
+        return build_panel(self.spans, self.market(*more_prices))
 
     @cached_property
     def documents(self) -> DataFrame:

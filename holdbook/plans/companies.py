@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from holdbook import schemas
 from holdbook.defaults import VALUATION_DATE
 from holdbook.operators import addresses, fundamentals, sector_model
+from holdbook.operators.joins import KeySet
 from holdbook.operators.loose_geocoding import geocode_loosely
 from holdbook.operators.positions import clip_spans
-from holdbook.operators.rows import stack, unseen
-from holdbook.operators.securities import MARKET, on_route
+from holdbook.operators.rows import stack
+from holdbook.operators.securities import MARKET
 from holdbook.operators.selection import Selection, select_spans
 from holdbook.plans.book import Book
 from holdbook.plans.merging import append_unseen
@@ -67,8 +68,7 @@ def earnings_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _append_wide(store: TableStore, table: Table, fresh: DataFrame, keys: Sequence[str]) -> None:
-    stored = store.read(table)
-    store.append(table, unseen(fundamentals.widen(fresh, stored.columns), stored, keys))
+    append_unseen(store, table, fundamentals.widen(fresh, store.read(table).columns), keys)
 
 
 def _store_statements(store: TableStore, quarters: DataFrame, keys: Sequence[str]) -> None:
@@ -118,14 +118,15 @@ def _coverage(store: TableStore) -> DataFrame:
 def store_fundamentals(book: Book, history_key: Sequence[str] = fundamentals.PERIOD_KEY) -> None:
     """Parse the documents of traded shares once, and merge them into the six tables."""
     store = book.warehouse
-    fetched = on_route(book.landing.read_spread(schemas.FUNDAMENTALS_DOCS), book.universe, MARKET)
+    shares = KeySet(materialize(book.universe.where(F.col("route") == MARKET)), ["ticker"])
+    fetched = shares.inside(book.landing.read_spread(schemas.FUNDAMENTALS_DOCS))
     parsed = materialize(documents.parse_documents(fetched))
     profiles = fundamentals.profiles(parsed)
 
     def store_companies() -> None:
-        new = unseen(profiles, store.read(COMPANIES), ["ticker"])
-        with_parts = addresses.with_address_parts(new, book.lookups)
-        store.append(COMPANIES, addresses.geocode(with_parts, book.landing.read(GAZETTEER)))
+        with_parts = addresses.with_address_parts(profiles, book.lookups)
+        located = addresses.geocode(with_parts, book.landing.read(GAZETTEER))
+        append_unseen(store, COMPANIES, located, ["ticker"])
 
     def store_figures() -> None:
         figures = fundamentals.figure_rows(fundamentals.current_figures(parsed), profiles)
@@ -204,7 +205,8 @@ def sector_inference(
     book = Book(spark, data_dir, warehouse_dir)
     companies = book.companies.selectExpr("ticker", "sector_gic AS known_sector")
     features = materialize(sector_model.company_features(companies, book.figures, book.closes))
-    model = book.warehouse.publish("sector_model", sector_model.fit(features))
-    predictions = book.warehouse.publish("sector_predictions", sector_model.predict(model, features))
-    book.warehouse.publish("sector_model_accuracy", sector_model.held_out_accuracy(predictions))
+    store = book.warehouse
+    model = store.publish("sector_model", sector_model.fit(features))
+    predictions = store.publish("sector_predictions", sector_model.predict(model, features))
+    store.publish("sector_model_accuracy", sector_model.held_out_accuracy(predictions))
     return predictions

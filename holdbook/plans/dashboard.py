@@ -13,14 +13,13 @@ from holdbook.operators.allocation import BY_COUNTRY, BY_SECTOR, allocation
 from holdbook.operators.benchmarks import benchmark_levels, compare_to_benchmarks
 from holdbook.operators.overview import headline_figures
 from holdbook.operators.performance import Dividends
-from holdbook.operators.returns import group_returns, with_returns
+from holdbook.operators.returns import group_returns, panel_with_returns
 from holdbook.operators.securities import CLASS_COLUMNS
-from holdbook.operators.selection import Selection
+from holdbook.operators.selection import Selection, select_spans
 from holdbook.operators.timeseries import latest_rows
 from holdbook.plans.book import Book
 from holdbook.plans.performance import selection_index
-from holdbook.plans.positions import selected_panel
-from holdbook.schemas import POSITION_KEY
+from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY
 from holdbook.session import materialize, run_together
 
 _HOLDING_COLUMNS = (
@@ -59,8 +58,9 @@ def dashboard_overview(
     def publish(name: str, rows: DataFrame) -> DataFrame:
         return book.warehouse.publish(f"dashboard_{name}", rows)
 
-    panel = selected_panel(book, selection or Selection.recent(as_of))
-    holdings = publish("holdings", with_returns(panel).select(*_HOLDING_COLUMNS))
+    spans = select_spans(book.events, book.classes, selection or Selection.recent(as_of), as_of)
+    panel = panel_with_returns(spans, book.market(*ADJUSTED_CLOSES), book.classes)
+    holdings = publish("holdings", panel.select(*_HOLDING_COLUMNS))
 
     def publish_performance() -> DataFrame:
         index = publish("index", selection_index(book, holdings, dividends))

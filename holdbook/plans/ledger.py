@@ -12,10 +12,11 @@ from holdbook.operators.lookups import follow_renames
 from holdbook.operators.market import daily_rates
 from holdbook.operators.rows import stack
 from holdbook.plans.book import Book
-from holdbook.plans.merging import append_numbered, last_id, with_new_ids
+from holdbook.plans.merging import append_numbered, with_new_ids
 from holdbook.schemas import BROKER_EXPORTS, TRADE_DAY_KEY, TRADE_LEDGER, WORKBOOK_FILES
 from holdbook.session import materialize, run_together
 from holdbook.sources import exports, workbooks
+from holdbook.sources.store import last_id
 
 # What an insert-only merge takes to be the same ledger row.
 LEDGER_MERGE_KEY = (*TRADE_DAY_KEY, "financial_institution", "transaction_type")
@@ -76,7 +77,9 @@ def storage_fee_accrual(
     return storage_fees.accrue_fees(_typed_rows(Book(spark, data_dir), VAULT), as_of, annual_rate)
 
 
-def _fee_postings(book: Book, rates: DataFrame, annual_rate: float = GOLD_STORAGE_RATE) -> DataFrame:
+def _fee_postings(
+    book: Book, rates: DataFrame, annual_rate: float = GOLD_STORAGE_RATE
+) -> DataFrame:
     accruals = storage_fees.accrue_fees(_typed_rows(book, VAULT), book.as_of, annual_rate)
     return storage_fees.post_fees(accruals, book.benchmark_bars, rates, book.as_of)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from holdbook import schemas
 from holdbook.defaults import RUN_DATE, VALUATION_DATE
 from holdbook.operators import audits, prices
+from holdbook.operators.joins import lookup_join, mark_unseen
 from holdbook.operators.lookups import benchmark_series
 from holdbook.operators.market import (
     FX_HISTORY_START,
@@ -21,11 +22,11 @@ from holdbook.operators.market import (
 )
 from holdbook.operators.securities import MARKET, feed_requests, on_route
 from holdbook.plans.book import Book
-from holdbook.plans.merging import append_numbered, append_unseen, last_id, with_new_ids
+from holdbook.plans.merging import append_numbered, append_unseen, with_new_ids
 from holdbook.schemas import BAR_KEY, FEED_FILES, LIVE_QUOTES, PRICE_BARS
 from holdbook.session import materialize, run_together, scratch_folder
 from holdbook.sources import feeds, fetch, quotes
-from holdbook.sources.store import TableStore
+from holdbook.sources.store import TableStore, last_id
 
 ACTION_KEY = ("ticker", "transaction_date", "action_kind")
 
@@ -152,7 +153,7 @@ def benchmark_bars_refresh(
     """
     book = Book(spark, data_dir, warehouse_dir)
     series = benchmark_series(book.lookups)
-    files = book.landing.read(FEED_FILES).join(series, "ticker", "left_semi")
+    files = lookup_join(book.landing.read(FEED_FILES), series, ["ticker"], "left_semi")
     lines = prices.as_benchmark_lines(feeds.end_of_day_bars(files))
     fresh = prices.newest_lines(lines, *BAR_KEY).join(series, "ticker")
     written = append_numbered(book.warehouse, schemas.BENCHMARK_BARS, fresh, BAR_KEY)
@@ -198,10 +199,7 @@ def exchange_export_refresh(
     files = book.landing.read(FEED_FILES)
 
     def append_new_bars() -> DataFrame:
-        downloaded = materialize(feeds.exchange_bars(files))
-        known = book.bars.join(downloaded, list(BAR_KEY), "left_semi")
-        marks = known.selectExpr(*BAR_KEY, "false AS is_new").distinct()
-        marked = materialize(downloaded.join(marks, list(BAR_KEY), "left").fillna(True, ["is_new"]))
+        marked = materialize(mark_unseen(feeds.exchange_bars(files), book.bars, BAR_KEY))
         new = marked.where("is_new").withColumn("provisional", F.lit(False))
         newest = last_id(book.bars, PRICE_BARS)
         book.warehouse.append(PRICE_BARS, with_new_ids(new, PRICE_BARS, newest))

@@ -14,9 +14,9 @@ from holdbook.operators.money_weighted import money_weighted_returns
 from holdbook.operators.panel import build_panel
 from holdbook.operators.peers import index_percentiles
 from holdbook.operators.performance import INDEX_COLUMNS, Dividends
-from holdbook.operators.selection import Selection
+from holdbook.operators.selection import Selection, select_spans
 from holdbook.plans.book import Book
-from holdbook.plans.positions import home_markets, selected_panel
+from holdbook.plans.positions import home_markets
 from holdbook.schemas import POSITION_KEY
 from holdbook.session import materialize
 
@@ -24,7 +24,7 @@ _DAY_KEY = ("investor_id", "panel_date")
 
 
 def _daily_totals(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    return performance.daily_totals(Book(spark, data_dir, as_of=as_of).panel)
+    return performance.daily_totals(Book(spark, data_dir, as_of=as_of).panel())
 
 
 def daily_value_and_flows(
@@ -56,7 +56,16 @@ def time_weighted_return(
     return index.select(*_DAY_KEY, *INDEX_COLUMNS, *kept_dividends)
 
 
-def twr_price_only(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
+def twr_reinvested(
+    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+) -> DataFrame:
+    """The time-weighted return with dividends paid into cash that later purchases spend."""
+    return time_weighted_return(spark, data_dir, as_of=as_of, dividends=Dividends.REINVESTED)
+
+
+def twr_price_only(
+    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+) -> DataFrame:
     """The time-weighted return with dividends ignored."""
     return time_weighted_return(spark, data_dir, as_of=as_of, dividends=Dividends.IGNORED)
 
@@ -70,9 +79,8 @@ def twr_dividends_held(
 
 def selection_index(book: Book, panel: DataFrame, dividends: Dividends) -> DataFrame:
     """The return index of a part of the panel, in which cash and the index start afresh."""
-    index = performance.time_weighted_index(
-        performance.daily_totals(panel), dividends, inceptions=positions.inception_dates(book.ledger)
-    )
+    daily, inceptions = performance.daily_totals(panel), positions.inception_dates(book.ledger)
+    index = performance.time_weighted_index(daily, dividends, inceptions=inceptions)
     return index.select(*_DAY_KEY, *INDEX_COLUMNS)
 
 
@@ -86,7 +94,8 @@ def twr_selection(
 ) -> DataFrame:
     """The time-weighted return of a selection: holdings carry in, cash and the index restart."""
     book = Book(spark, data_dir, as_of=as_of)
-    return selection_index(book, selected_panel(book, selection or home_markets(as_of)), dividends)
+    spans = select_spans(book.events, book.classes, selection or home_markets(as_of), as_of)
+    return selection_index(book, build_panel(spans, book.market()), dividends)
 
 
 def twr_by_institution(
@@ -101,7 +110,7 @@ def twr_by_institution(
     account = ("investor_id", "scope")
     events = positions.scope_to_each_institution(book.events)
     spans = positions.holding_spans(events, as_of, keys=(*POSITION_KEY, "scope"))
-    daily = performance.daily_totals(build_panel(spans, book.market), account)
+    daily = performance.daily_totals(build_panel(spans, book.market()), account)
     index = performance.time_weighted_index(
         daily, dividends, account, positions.inception_dates(book.ledger)
     )

@@ -8,14 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdbook.defaults import BROKER, RUN_DATE, VALUATION_DATE, VAULT
-from holdbook.operators import audits, holdings, positions, selection as selections
+from holdbook.operators import audits, holdings, positions
+from holdbook.operators import selection as selections
+from holdbook.operators.joins import KeySet
 from holdbook.operators.panel import build_panel, build_panel_from_held_days
-from holdbook.operators.securities import CLASS_COLUMNS, ETF_LABEL, OTHER_LABEL
+from holdbook.operators.securities import CLASS_COLUMNS, ETF_LABEL, OTHER_LABEL, with_classes
 from holdbook.operators.selection import Selection
 from holdbook.plans.book import Book
 from holdbook.plans.ledger import fresh_ledger_rows, upsert_ledger
-from holdbook.schemas import POSITION_KEY, POSITION_PANEL
-from holdbook.session import run_together
+from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY, POSITION_PANEL
+from holdbook.session import materialize, run_together
 
 DIRECT_INSTITUTIONS = (BROKER, VAULT)
 
@@ -40,11 +42,6 @@ def home_markets(as_of: date) -> Selection:
     )
 
 
-def selected_panel(book: Book, selection: Selection) -> DataFrame:
-    spans = selections.select_spans(book.events, book.classes, selection, book.as_of)
-    return build_panel(spans, book.market)
-
-
 def position_events(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
 ) -> DataFrame:
@@ -61,7 +58,8 @@ def running_holdings(
 
 
 def store_panel(book: Book) -> DataFrame:
-    return book.warehouse.replace(POSITION_PANEL, book.panel.select(*POSITION_PANEL.columns))
+    panel = book.panel(*ADJUSTED_CLOSES)
+    return book.warehouse.replace(POSITION_PANEL, panel.select(*POSITION_PANEL.columns))
 
 
 def position_panel(
@@ -94,7 +92,7 @@ def position_panel_legacy(
     book = Book(spark, data_dir, as_of=as_of)
     spans = positions.holding_spans(book.events, as_of, compound_splits=compound_splits)
     build = build_panel_from_held_days if fill_from_held_days else build_panel
-    return build(spans, book.market).select(
+    return build(spans, book.market()).select(
         *_DAY_KEY,
         "quantity_cum",
         "transaction_currency",
@@ -125,11 +123,12 @@ def position_panel_increment(
         lambda: store.read(POSITION_PANEL) if store.has(POSITION_PANEL) else store_panel(book),
         lambda: fresh_ledger_rows(book.reopened(run_date)),
     )
-    touched = fresh.select(*POSITION_KEY).distinct()
-    trades = upsert_ledger(book, fresh).join(touched, list(POSITION_KEY), "left_semi")
+    touched = KeySet(fresh, POSITION_KEY)
+    trades = touched.inside(upsert_ledger(book, fresh))
     spans = positions.holding_spans(positions.position_events(trades, book.actions, as_of), as_of)
-    rebuilt = store.upsert(POSITION_PANEL, build_panel(spans, book.market), cleared=touched)
-    return audits.panel_changes(stored.join(touched, list(POSITION_KEY), "left_semi"), rebuilt)
+    panel = build_panel(spans, book.market(*ADJUSTED_CLOSES))
+    rebuilt = store.upsert(POSITION_PANEL, panel, cleared=fresh)
+    return audits.panel_changes(touched.inside(stored), rebuilt)
 
 
 def institution_panel(
@@ -142,7 +141,8 @@ def institution_panel(
     """The panel as if only the trades at ``institutions`` existed; none chosen means all."""
     book = Book(spark, data_dir, as_of=as_of)
     events = positions.scope_to_institutions(book.events, institutions)
-    return build_panel(positions.holding_spans(events, as_of), book.market).select(*_SCOPED_COLUMNS)
+    spans = positions.holding_spans(events, as_of)
+    return build_panel(spans, book.market()).select(*_SCOPED_COLUMNS)
 
 
 def position_selection(
@@ -153,7 +153,10 @@ def position_selection(
     selection: Selection | None = None,
 ) -> DataFrame:
     """The labelled panel rows that pass the dashboard's filters; see :func:`home_markets`."""
-    panel = selected_panel(Book(spark, data_dir, as_of=as_of), selection or home_markets(as_of))
+    book = Book(spark, data_dir, as_of=as_of)
+    classes = materialize(book.classes)
+    spans = selections.select_spans(book.events, classes, selection or home_markets(as_of), as_of)
+    panel = build_panel(with_classes(spans, classes), book.market())
     return panel.select(*_SCOPED_COLUMNS, *CLASS_COLUMNS)
 
 
@@ -168,7 +171,7 @@ def position_weights(
 ) -> DataFrame:
     """Every position's EUR value and its share of the investor's total, on every day."""
     book = Book(spark, data_dir, as_of=as_of)
-    return holdings.position_weights(book.spans, book.market)
+    return holdings.position_weights(book.spans, book.market())
 
 
 def holding_periods(
@@ -176,26 +179,30 @@ def holding_periods(
 ) -> DataFrame:
     """Each position's unbroken holding periods, with the money made or lost in each."""
     book = Book(spark, data_dir, as_of=as_of)
-    return holdings.holding_periods(book.spans, book.market)
+    return holdings.holding_periods(book.spans, book.market())
 
 
 def yearly_statement(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
 ) -> DataFrame:
     """Each investor's yearly purchases, sales, dividends, values and result per security."""
-    return holdings.yearly_statement(Book(spark, data_dir, as_of=as_of).panel)
+    return holdings.yearly_statement(Book(spark, data_dir, as_of=as_of).panel())
 
 
 def currency_effect(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
 ) -> DataFrame:
     """How much of each investor's monthly gain per currency the exchange rate caused."""
-    return holdings.currency_effect(Book(spark, data_dir, as_of=as_of).panel)
+    book = Book(spark, data_dir, as_of=as_of)
+    return holdings.currency_effect(book.spans, book.market())
 
 
-def total_exposure(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
+def total_exposure(
+    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+) -> DataFrame:
     """All investors' holdings per security and day, and how concentrated they are."""
-    return holdings.total_exposure(Book(spark, data_dir, as_of=as_of).panel)
+    book = Book(spark, data_dir, as_of=as_of)
+    return holdings.total_exposure(book.spans, book.market())
 
 
 def distinct_holders(
@@ -209,4 +216,4 @@ def valuation_coverage_audit(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
 ) -> DataFrame:
     """The positions valued on missing or stale prices, missing rates or negative holdings."""
-    return audits.valuation_issues(Book(spark, data_dir, as_of=as_of).panel)
+    return audits.valuation_issues(Book(spark, data_dir, as_of=as_of).panel("close_date"))

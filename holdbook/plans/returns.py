@@ -12,42 +12,48 @@ from holdbook.defaults import MARKET_INDEX, VALUATION_DATE
 from holdbook.functions.dates import within, year_start
 from holdbook.operators import allocation, benchmarks, peers, returns
 from holdbook.operators.panel import build_panel
-from holdbook.operators.positions import clip_spans, first_and_last_days
+from holdbook.operators.positions import clip_spans, last_days
 from holdbook.operators.securities import with_classes
 from holdbook.operators.timeseries import latest_rows
 from holdbook.plans.book import Book
-from holdbook.schemas import POSITION_KEY
+from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY
 from holdbook.session import materialize
 
 
 def _final_returns(book: Book, start: date | None = None) -> DataFrame:
-    """A row per position, on its last day. Only two days of each are ever priced."""
-    ends = first_and_last_days(clip_spans(book.spans, start, None))
-    return returns.final_returns(build_panel(ends, book.market))
+    spans = clip_spans(book.spans, start, None) if start else book.spans
+    return returns.final_returns(spans, book.market(*ADJUSTED_CLOSES))
 
 
-def _labelled_finals(book: Book, *columns: str, start: date | None = None) -> DataFrame:
-    """:func:`_final_returns` with classes, computed once for reports that read it twice."""
-    final = _final_returns(book, start).select(*POSITION_KEY, "panel_date", *columns)
-    return materialize(with_classes(final, book.classes))
+def _labelled(book: Book, final: DataFrame, *columns: str) -> DataFrame:
+    """Positions' last rows with their classes, computed once for reports that read them twice."""
+    narrow = final.select(*POSITION_KEY, "panel_date", *columns)
+    return materialize(with_classes(narrow, book.classes))
 
 
-def _latest(book: Book, *columns: str, start: date | None = None) -> DataFrame:
-    """The labelled positions on each investor's own latest day."""
-    return latest_rows(_labelled_finals(book, *columns, start=start), ["investor_id"], "panel_date")
+def _latest_returns(book: Book, *columns: str, start: date | None = None) -> DataFrame:
+    """The labelled positions on each investor's own latest day, with some of their returns."""
+    labelled = _labelled(book, _final_returns(book, start), *columns)
+    return latest_rows(labelled, ["investor_id"], "panel_date")
+
+
+def _latest_values(book: Book) -> DataFrame:
+    """The labelled positions on each investor's own latest day, with their values."""
+    labelled = _labelled(book, build_panel(last_days(book.spans), book.market()), "value_eur")
+    return latest_rows(labelled, ["investor_id"], "panel_date")
 
 
 def security_returns(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
 ) -> DataFrame:
     """Every holding's daily total return, growth, yearly rate and cumulative EUR returns."""
-    series = returns.with_returns(Book(spark, data_dir, as_of=as_of).panel)
-    return series.select(*POSITION_KEY, "panel_date", *returns.RETURN_COLUMNS)
+    book = Book(spark, data_dir, as_of=as_of)
+    return returns.return_series(book.spans, book.market(*ADJUSTED_CLOSES))
 
 
 def _group_returns(book: Book, *labels: str) -> DataFrame:
-    panel = build_panel(with_classes(book.spans, book.classes), book.market)
-    return returns.group_returns(returns.with_returns(panel), labels)
+    panel = returns.panel_with_returns(book.spans, book.market(*ADJUSTED_CLOSES), book.classes)
+    return returns.group_returns(panel, labels)
 
 
 def country_returns(
@@ -57,7 +63,9 @@ def country_returns(
     return _group_returns(Book(spark, data_dir, as_of=as_of), "country")
 
 
-def sector_returns(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
+def sector_returns(
+    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+) -> DataFrame:
     """Each investor's daily value-weighted cumulative EUR return by sector."""
     return _group_returns(Book(spark, data_dir, as_of=as_of), "sector")
 
@@ -74,7 +82,7 @@ def industry_return_ranking(
 ) -> DataFrame:
     """Each investor's industries, ranked by value-weighted EUR return on their latest day."""
     book = Book(spark, data_dir, as_of=as_of)
-    return returns.rank_industries(_latest(book, "value_eur", "total_return_eur"))
+    return returns.rank_industries(_latest_returns(book, "value_eur", "total_return_eur"))
 
 
 def security_return_ranking(
@@ -82,13 +90,15 @@ def security_return_ranking(
 ) -> DataFrame:
     """Each investor's latest securities ranked by local total return, with the EUR return."""
     book = Book(spark, data_dir, as_of=as_of)
-    return returns.rank_securities(_latest(book, "local_index", "return_eur_pct"))
+    return returns.rank_securities(_latest_returns(book, "local_index", "return_eur_pct"))
 
 
-def best_and_worst(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
+def best_and_worst(
+    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+) -> DataFrame:
     """Each investor's best and worst security by total return while held, ties included."""
     book = Book(spark, data_dir, as_of=as_of)
-    return returns.best_and_worst(_labelled_finals(book, "local_index"))
+    return returns.best_and_worst(_labelled(book, _final_returns(book), "local_index"))
 
 
 def top_movers(
@@ -96,7 +106,8 @@ def top_movers(
 ) -> DataFrame:
     """Each investor's best and worst current holdings by EUR return in the year to date."""
     book = Book(spark, data_dir, as_of=as_of)
-    return returns.top_movers(_latest(book, "return_eur_pct", start=year_start(as_of)), count)
+    latest = _latest_returns(book, "return_eur_pct", start=year_start(as_of))
+    return returns.top_movers(latest, count)
 
 
 def geo_returns(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
@@ -109,7 +120,7 @@ def sector_allocation(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
 ) -> DataFrame:
     """Each investor's latest value by sector, industry and security, as nodes of a treemap."""
-    latest = _latest(Book(spark, data_dir, as_of=as_of), "value_eur")
+    latest = _latest_values(Book(spark, data_dir, as_of=as_of))
     return allocation.allocation(latest, allocation.BY_SECTOR)
 
 
@@ -117,7 +128,7 @@ def country_allocation(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
 ) -> DataFrame:
     """Each investor's latest value by country and security, as nodes of a treemap."""
-    latest = _latest(Book(spark, data_dir, as_of=as_of), "value_eur")
+    latest = _latest_values(Book(spark, data_dir, as_of=as_of))
     return allocation.allocation(latest, allocation.BY_COUNTRY)
 
 
@@ -125,7 +136,7 @@ def allocation_ranking(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
 ) -> DataFrame:
     """Each investor's securities, and separately their industries, ranked by latest value."""
-    return allocation.rank_allocation(_latest(Book(spark, data_dir, as_of=as_of), "value_eur"))
+    return allocation.rank_allocation(_latest_values(Book(spark, data_dir, as_of=as_of)))
 
 
 def investor_segments(
@@ -141,7 +152,7 @@ def investor_segments(
     Each segment's size and mean weights go to the table ``segment_profiles``.
     """
     book = Book(spark, data_dir, warehouse_dir, as_of)
-    amounts = materialize(peers.sector_amounts(_latest(book, "value_eur")))
+    amounts = materialize(peers.sector_amounts(_latest_values(book)))
     segmented = book.warehouse.publish("investor_segments", peers.segment_investors(amounts, count))
     book.warehouse.publish("segment_profiles", peers.segment_profiles(amounts, segmented))
     return segmented

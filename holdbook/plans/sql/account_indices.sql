@@ -34,7 +34,8 @@ WITH RECURSIVE parts AS (
 ), factors AS (
     SELECT balances.*, least(0, lag(balance, 1, 0) OVER history + trade_flow) AS external_flow,
            lag(total_value_eur + balance + dividend_cum) OVER history AS capital_before,
-           coalesce(capital_before, if(panel_date = began, -external_flow, total_value_eur)) AS base,
+           coalesce(capital_before, if(panel_date = began, -external_flow, total_value_eur))
+               AS base,
            if(capital_before IS NULL, total_value_eur,
               total_value_eur + external_flow + balance + dividend_cum)
                / if(abs(base) > 1e-6, base, NULL) AS twr_factor

@@ -9,7 +9,8 @@ WITH parsed AS (
                 regexp_extract(address, '[[:space:]]([A-Z]{1,2}),', 1),
                 regexp_extract(address, ',([^,]*),[^,]*$', 1),
                 regexp_extract(address, '[^,]*$')],
-               lambda part: nullif(trim(regexp_replace(part, '[[:space:]]+', ' ', 'g'), ' '), '')) AS p
+               lambda part: nullif(trim(regexp_replace(part, '[[:space:]]+', ' ', 'g'), ' '), ''))
+                   AS p
     FROM company_profiles
 )
 SELECT ticker, p[1] AS street, p[2] AS house_number, p[3] AS city, p[4] AS state,

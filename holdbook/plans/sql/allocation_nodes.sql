@@ -9,9 +9,11 @@ WITH nodes AS (
            sum(round_even(round(value_eur * 1e6) / 1e4, 0)) / 100 AS amount_eur
     FROM labelled_returns WHERE on_latest_day AND value_eur IS NOT NULL
     GROUP BY investor_id, GROUPING SETS (
-        (), (country), (sector), (sector, industry), (country, sector, industry, ticker, display_name))
+        (), (country), (sector), (sector, industry),
+            (country, sector, industry, ticker, display_name))
 ), shares AS (
-    SELECT *, max(amount_eur) FILTER (node_level = 'total') OVER (PARTITION BY investor_id) AS whole,
+    SELECT *, max(amount_eur) FILTER (node_level = 'total') OVER (PARTITION BY investor_id)
+        AS whole,
            round_even(round(100 * amount_eur / nullif(whole, 0) * 1e6) / 1e4, 0) / 100 AS share_pct
     FROM nodes
 )

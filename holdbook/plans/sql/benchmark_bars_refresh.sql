@@ -11,5 +11,6 @@ WITH series AS (
 SELECT * EXCLUDE (series_bar_id), trading_volume * closing_price AS turnover, false AS is_new
 FROM benchmark_bars
 UNION ALL BY NAME
-SELECT * EXCLUDE (file_id, line_no) REPLACE (closing_price AS closing_adjusted_price), true AS is_new
+SELECT * EXCLUDE (file_id, line_no) REPLACE (closing_price AS closing_adjusted_price), true
+    AS is_new
 FROM fresh ANTI JOIN benchmark_bars USING (ticker, price_date)

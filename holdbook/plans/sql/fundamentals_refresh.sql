@@ -7,7 +7,8 @@ SELECT p.ticker, company_name, country, lon, lat,
        (SELECT count(*) FROM earnings_history WHERE ticker = p.ticker) AS earnings_periods,
        (SELECT count(*) FROM quarters WHERE ticker = p.ticker AND statement_name = 'Balance_Sheet')
            AS balance_periods,
-       (SELECT count(*) FROM quarters WHERE ticker = p.ticker AND statement_name = 'Income_Statement')
+       (SELECT count(*) FROM quarters
+           WHERE ticker = p.ticker AND statement_name = 'Income_Statement')
            AS income_periods,
        (SELECT count(*) FROM quarters WHERE ticker = p.ticker AND statement_name = 'Cash_Flow')
            AS cash_flow_periods

@@ -10,5 +10,6 @@ WITH sums AS (
              GROUPING SETS ((country), (sector), (sector, industry))
 )
 SELECT *, CASE WHEN abs(weights) > 1e-6
-               THEN round_even(round(100 * weighted / weights * 1e6) / 1e4, 0) / 100 END AS return_pct
+               THEN round_even(round(100 * weighted / weights * 1e6) / 1e4, 0) / 100 END
+                   AS return_pct
 FROM sums

@@ -24,10 +24,12 @@ WITH RECURSIVE carried AS (
     FROM counted c JOIN events e ON e.step = c.step + 1 AND NOT is_first
 ), days AS (
     SELECT investor_id, ticker, scope,
-           unnest(generate_series(entered_on, DATE '2024-12-31', INTERVAL 1 DAY))::DATE AS event_date
+           unnest(generate_series(entered_on, DATE '2024-12-31', INTERVAL 1 DAY))::DATE
+               AS event_date
     FROM scopes
 )
-SELECT scope, investor_id, ticker, event_date AS panel_date, financial_institution, transaction_type,
+SELECT scope, investor_id, ticker, event_date
+    AS panel_date, financial_institution, transaction_type,
        currency AS transaction_currency, coalesce(trade_quantity, 0) AS trade_quantity,
        coalesce(trade_cash_eur, 0) AS trade_cash_eur, split_ratio, dividend, quantity_cum
 FROM days

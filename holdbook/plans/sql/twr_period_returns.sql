@@ -13,5 +13,6 @@ WITH days AS (
 )
 SELECT * EXCLUDE (growth), 100 * (growth - 1) AS return_pct,
        CASE WHEN last_date - first_date >= 250 AND growth >= 0
-            THEN 100 * (pow(growth, 365.25 / (last_date - first_date + 1)) - 1) END AS annualized_pct
+            THEN 100 * (pow(growth, 365.25 / (last_date - first_date + 1)) - 1) END
+                AS annualized_pct
 FROM periods

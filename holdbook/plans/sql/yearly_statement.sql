@@ -16,4 +16,5 @@ SELECT y.* EXCLUDE (net_cash), if(o.ended IS NULL, 0, o.value_eur) AS opening_va
 FROM years y
 LEFT JOIN ends o
     ON o.investor_id = y.investor_id AND o.ticker = y.ticker AND o.ended = calendar_year - 1
-LEFT JOIN ends c ON c.investor_id = y.investor_id AND c.ticker = y.ticker AND c.ended = calendar_year
+LEFT JOIN ends c
+    ON c.investor_id = y.investor_id AND c.ticker = y.ticker AND c.ended = calendar_year

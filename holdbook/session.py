@@ -21,6 +21,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spans grow tenfold into days after their last shuffle, so a small partition is much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The panel is written into a few yearly folders, which then need no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Reports share most of their stages, whose generated code is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Streams keep a row per position or fill, which does not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -137,7 +137,9 @@ def statement_versions(parsed: DataFrame) -> DataFrame:
     numbers = F.transform_values(
         F.expr("try_cast(period AS map<string, string>)"), lambda _, text: parse_number(text)
     )
-    items = F.map_filter(numbers, lambda name, value: value.isNotNull() & ~name.isin(*PERIOD_LABELS))
+    items = F.map_filter(
+        numbers, lambda name, value: value.isNotNull() & ~name.isin(*PERIOD_LABELS)
+    )
     return _dated_periods(histories).select(
         "ticker",
         "statement_name",

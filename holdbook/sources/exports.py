@@ -15,9 +15,9 @@ from holdbook.functions.cells import (
     parse_iso_date,
     parse_number,
     parse_timestamp_date,
-    standard_notation,
 )
-from holdbook.functions.columns import case_of
+from holdbook.functions.columns import case_of, recode
+from holdbook.operators.rows import fence
 from holdbook.schemas import BROKER_EXPORTS, EXPORT_CELLS
 
 
@@ -46,24 +46,20 @@ def type_cells(rows: DataFrame, institutions: Sequence[str] = INSTITUTIONS) -> D
     for any that is not among ``institutions``. Other columns are passed on.
     """
     notations = {name: NOTATIONS[name] for name in institutions}
-
-    def number(field: str) -> Column:
-        texts = {
-            name: standard_notation(f"{field}_text", notation.decimal, notation.grouping)
-            for name, notation in notations.items()
-        }
-        return parse_number(case_of("institution", texts))
-
+    marks = {
+        "decimal_mark": recode("institution", {name: n.decimal for name, n in notations.items()}),
+        "grouping_mark": recode("institution", {name: n.grouping for name, n in notations.items()}),
+    }
     dates = {name: notation.read_date("date_text") for name, notation in notations.items()}
-    typed = rows.withColumns({cell: clean_cell(cell) for cell in EXPORT_CELLS}).withColumns(
+    typed = rows.withColumns({cell: clean_cell(cell) for cell in EXPORT_CELLS} | marks).withColumns(
         {
             "transaction_date": case_of("institution", dates),
-            **{field: number(field) for field in NUMBER_FIELDS},
+            **{name: parse_number(f"{name}_text", *map(F.expr, marks)) for name in NUMBER_FIELDS},
         }
     )
     parsed = {"date_text": "transaction_date", **{f"{f}_text": f for f in NUMBER_FIELDS}}
     failures = (f"int({cell} IS NOT NULL AND {field} IS NULL)" for cell, field in parsed.items())
-    return typed.selectExpr(
+    return fence(typed, "transaction_date", "total").selectExpr(
         *(name for name in rows.columns if name not in EXPORT_CELLS),
         "transaction_date",
         "symbol",
@@ -74,7 +70,9 @@ def type_cells(rows: DataFrame, institutions: Sequence[str] = INSTITUTIONS) -> D
     )
 
 
-def typed_rows(exports: DataFrame, institutions: Sequence[str] | None = None) -> DataFrame:
+def typed_rows(
+    exports: DataFrame, institutions: Sequence[str] | None = None
+) -> DataFrame:
     """The typed rows of all exports, or of some institutions', each counted once.
 
     A redelivered row repeats its export and place, so true equal fills both stay.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from holdbook.functions.cells import parse_day_first_date, parse_iso_date, parse_number, trim_cell
 from holdbook.functions.columns import case_of, recode
 from holdbook.functions.numbers import finite
-from holdbook.operators.rows import keep_last, with_group_totals
+from holdbook.operators.joins import with_group_totals
+from holdbook.operators.rows import keep_last
 from holdbook.operators.timeseries import in_date_order
 from holdbook.schemas import ADJUSTED_CLOSES, BAR_FIGURES, BAR_KEY
 

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from holdbook.operators.rows import fence
 
-def parse_json(rows: DataFrame, text: str, parsed: str) -> DataFrame:
-    """Add the variant column ``parsed``, which is null unless all of ``text`` is valid JSON.
 
-    Spark's parser stops after the first value and would accept anything behind it. The
+def parse_json(
+    rows: DataFrame, text: str, parsed: str, sql_type: str = "variant"
+) -> DataFrame:
+    """Add the column ``parsed``, which is null unless all of ``text`` is JSON of ``sql_type``.
+
+    Spark's parsers stop after the first value and would accept anything behind it. The
     text is therefore parsed as the head of an array whose second element is its own hash:
-    that is only found in place if the text was exactly one value. Passing the array
-    through ``explode`` keeps the optimiser from repeating the parse in later filters.
+    that is only found in place if the text was exactly one value.
 
     JSON allows an object to repeat a name, so the session is told to keep the last value.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS sealed"
     intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})"
-    return rows.selectExpr("*", f"explode(array({sealed})) AS sealed").selectExpr(
-        *rows.columns, f"explode(array(if({intact}, variant_get(sealed, '$[0]'), NULL))) AS {parsed}"
-    )
+    value = f"if({intact}, try_variant_get(sealed, '$[0]', '{sql_type}'), NULL) AS {parsed}"
+    return fence(rows.selectExpr("*", sealed).selectExpr(*rows.columns, value), parsed)

@@ -1,17 +1,18 @@
 """The landing folder, where raw input waits for the next run.
 
-Each kind of input is either a Parquet table or, failing that, loose files as delivered::
+Each kind of input is a Parquet table, loose files as delivered, or both::
 
     feeds/<feed>/<ticker>.csv                       eod, div and splits
     feeds/nav/<ticker>_exc.csv
-    feeds/<feed>/<ticker>/<any name>                several files of one ticker
+    feeds/<feed>/<ticker>/<any name>                several files, such as exchange downloads
     quotes/<ticker>.json, quotes/<ticker>/<any name>
     fundamentals/<ticker>.json, fundamentals/<ticker>/<any name>
     workbooks/<institution>/<investor id>/<any name>
     vault/<investor id>/<any name>                  the vault's header CSV
     fx/<any name>                                   header CSV of symbol, date and value
 
-Loose files are numbered in order of arrival, and read into the same columns as the tables.
+Loose files are read into the same columns as the tables, and numbered after a table's rows in
+their order of arrival.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 from holdbook import schemas
 from holdbook.defaults import VAULT
 from holdbook.functions.cells import clean_cell, parse_iso_date, parse_number
-from holdbook.operators.ranking import number_rows
 from holdbook.schemas import Table
-from holdbook.sources.folders import Folder
-from holdbook.sources.store import TableStore
+from holdbook.sources.feeds import EXCHANGE
+from holdbook.sources.files import scan_files
+from holdbook.sources.store import TableStore, last_id
 
 # The headers of the vault's CSV export, by the export cell that each one holds.
 VAULT_HEADERS = {
@@ -41,21 +42,6 @@ VAULT_HEADERS = {
 _CSV_CELL = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
-def _loose_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``: its ``arrival_no``, the ``steps`` of its path, its content."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    listing = files.select("modificationTime", "path")
-    arrivals = number_rows(listing, [], listing.columns, "arrival_no").drop("modificationTime")
-    depth = Folder(spark, folder).qualified_path().count("/") + 1
-    return files.join(arrivals, "path").selectExpr(
-        "bigint(arrival_no) AS arrival_no",
-        f"slice(split(path, '/'), {depth + 1}, length(path)) AS steps",
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS arrived_at",
-        "content",
-    )
-
-
 def _text() -> Column:
     """A file's content as text, without a byte order mark."""
     return F.regexp_replace(F.expr("make_valid_utf8(string(content))"), r"^\uFEFF", "")
@@ -93,7 +79,7 @@ def _csv_rows(files: DataFrame, headers: dict[str, str]) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    return _loose_files(spark, folder).select(
+    return scan_files(spark, folder, underscored_in=EXCHANGE).select(
         F.expr("arrival_no AS file_id"),
         F.expr("steps[0] AS feed"),
         _ticker(1).alias("ticker"),
@@ -105,18 +91,18 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = _loose_files(spark, folder).select("arrival_no", _ticker(0), "arrived_at", _text())
+    files = scan_files(spark, folder).select("arrival_no", _ticker(0), "arrived_at", _text())
     return files.toDF(*schemas.LIVE_QUOTES.columns)
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = _loose_files(spark, folder).select("arrival_no", _ticker(0), "arrived_at", _text())
+    files = scan_files(spark, folder).select("arrival_no", _ticker(0), "arrived_at", _text())
     return files.toDF(*schemas.FUNDAMENTALS_DOCS.columns)
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """A file outside an investor's folder belongs to nobody and is left alone."""
-    files = _loose_files(spark, folder).selectExpr(
+    files = scan_files(spark, folder).selectExpr(
         "arrival_no AS workbook_id",
         "try_cast(get(steps, 1) AS bigint) AS investor_id",
         "steps[0] AS institution",
@@ -129,7 +115,7 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_vault_files(spark: SparkSession, folder: str) -> DataFrame:
     """The vault's CSV exports as rows of ``broker_exports``, whatever their column order."""
-    rows = _csv_rows(_loose_files(spark, folder), VAULT_HEADERS).selectExpr(
+    rows = _csv_rows(scan_files(spark, folder), VAULT_HEADERS).selectExpr(
         "arrival_no AS export_id",
         "row_seq",
         "try_cast(steps[0] AS bigint) AS investor_id",
@@ -142,7 +128,7 @@ def read_vault_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_fx_files(spark: SparkSession, folder: str) -> DataFrame:
     headers = {"symbol": "symbol", "date_text": "date", "value_text": "value"}
-    rows = _csv_rows(_loose_files(spark, folder), headers).select(
+    rows = _csv_rows(scan_files(spark, folder), headers).select(
         F.expr("shiftleft(arrival_no, 32) + row_seq AS observation_id"),
         clean_cell("symbol").alias("symbol"),
         parse_iso_date(clean_cell("date_text")).alias("rate_date"),
@@ -169,15 +155,18 @@ class Landing:
         self.tables = TableStore(spark, root)
         if not self.tables.folder.exists():
             raise FileNotFoundError(root)
+        self._seen: dict[str, DataFrame] = {}
 
     def has(self, table: Table) -> bool:
         return self.tables.has(table) or self._has_loose_files(table)
 
-    def read(self, table: Table) -> DataFrame:
-        if self._has_loose_files(table) and not self.tables.has(table):
-            subfolder, reader = _LOOSE_READERS[table.name]
-            return reader(self.tables.spark, self.tables.folder.child(subfolder))
-        return self.tables.read(table)
+    def read(
+        self, table: Table
+    ) -> DataFrame:
+        """The input as it was when first asked for; later files wait for the next run."""
+        if table.name not in self._seen:
+            self._seen[table.name] = self._load(table)
+        return self._seen[table.name]
 
     def read_spread(self, table: Table) -> DataFrame:
         """:meth:`read` for rows that cost far more to parse than to scan.
@@ -187,7 +176,16 @@ class Landing:
         """
         rows = self.read(table)
         cores = self.tables.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+        return rows.repartition(cores, table.id_column) if len(rows.inputFiles()) < cores else rows
+
+    def _load(self, table: Table) -> DataFrame:
+        rows = self.tables.read(table)
+        if not self._has_loose_files(table):
+            return rows
+        subfolder, reader = _LOOSE_READERS[table.name]
+        loose = reader(self.tables.spark, self.tables.folder.child(subfolder))
+        later_id = F.col(table.id_column) + last_id(rows, table)
+        return rows.unionByName(loose.withColumn(table.id_column, later_id))
 
     def _has_loose_files(self, table: Table) -> bool:
         loose = _LOOSE_READERS.get(table.name)

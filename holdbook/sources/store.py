@@ -26,6 +26,11 @@ _COMMIT_PREFIX = "commit="
 MAX_PENDING_UPSERTS = 16
 
 
+def last_id(rows: DataFrame, table: Table) -> int:
+    """The highest id among the rows of a numbered table, or 0 if there are none."""
+    return rows.agg(F.max(table.id_column)).first()[0] or 0
+
+
 class _Commit(NamedTuple):
     path: str
     kind: str
@@ -57,7 +62,8 @@ class TableStore:
         if commits:
             rows = self._resolve(table, commits)
         elif self.folder.exists(plain := f"{table.name}.parquet"):
-            rows = self._with_partitions(table, self._reader(table).parquet(self.folder.child(plain)))
+            scan = self._reader(table).parquet(self.folder.child(plain))
+            rows = self._with_partitions(table, scan)
         elif self._seed is not None:
             return self._seed.read(table, partition_filter)
         else:
@@ -112,7 +118,7 @@ class TableStore:
         if not commits or sum(c.kind == _UPSERT for c in commits) >= MAX_PENDING_UPSERTS:
             self.compact(table)
         if cleared is not None:
-            removals = cleared.select(*table.key, F.lit(True).alias("removed"))
+            removals = cleared.selectExpr(*table.key, "true AS removed").distinct()
             rows = rows.unionByName(removals, allowMissingColumns=True)
         written = self._scan(table, [_Commit(self._commit(table, rows, _UPSERT), _UPSERT)])
         return written.where("removed IS NULL").select(*table.columns)

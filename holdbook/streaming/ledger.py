@@ -25,16 +25,21 @@ from holdbook.schemas import (
 from holdbook.session import materialize
 from holdbook.sources import exports
 from holdbook.sources.store import TableStore
-from holdbook.streaming.runner import REPLAY_BATCHES, replay, upsert_sink
+from holdbook.streaming.runner import REPLAY_BATCHES, batch_sink, replay, upsert_sink
 
 
 def track_ledger(rows: DataFrame, store: TableStore, lookups: DataFrame) -> list[DataStreamWriter]:
     """Merge broker, bank and fund export rows into ``live_ledger``, upserting changed days."""
     institutions = trades.SECURITY_INSTITUTIONS
     fills = trades.normalize_fills(exports.typed_rows(rows, institutions), institutions)
+
+    def set_aside(batch: DataFrame) -> None:
+        store.upsert(FILLS_SET_ASIDE, batch.distinct())
+
+    delivered = trades.normalize_fills(exports.type_cells(rows, institutions), institutions)
     return [
         upsert_sink(trades.consolidate(fills, lookups), store, LIVE_LEDGER),
-        upsert_sink(trades.unplaced_fills(fills), store, FILLS_SET_ASIDE),
+        batch_sink(trades.unplaced_fills(delivered), store, FILLS_SET_ASIDE, set_aside),
     ]
 
 
@@ -56,10 +61,10 @@ def stream_ledger_upsert(
 
 
 def track_holdings(
-    ledger: DataFrame, store: TableStore, split_eras: DataFrame, as_of: date
+    ledger: DataFrame, store: TableStore, splits: DataFrame, as_of: date
 ) -> list[DataStreamWriter]:
     """Keep each position's share count on ``as_of`` in ``live_holdings``."""
-    holdings = positions.current_holdings(ledger, split_eras, as_of)
+    holdings = positions.current_holdings(ledger, splits, as_of)
     return [upsert_sink(holdings, store, LIVE_HOLDINGS)]
 
 
@@ -73,7 +78,7 @@ def stream_holdings(
 ) -> DataFrame:
     """Each investor's current split-adjusted holdings, with back-dated trades counted too."""
     book = Book(spark, data_dir, warehouse_dir, as_of)
-    eras = materialize(positions.split_eras(book.actions, as_of))
-    job = partial(track_holdings, store=book.warehouse, split_eras=eras, as_of=as_of)
+    splits = materialize(positions.split_histories(book.actions, as_of))
+    job = partial(track_holdings, store=book.warehouse, splits=splits, as_of=as_of)
     replay(book, TRADE_LEDGER, "entry_id", LIVE_HOLDINGS, job, batches)
     return book.warehouse.read(LIVE_HOLDINGS)

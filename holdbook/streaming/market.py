@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from holdbook.defaults import VALUATION_DATE
 from holdbook.operators import prices
+from holdbook.operators.joins import lookup_join
 from holdbook.operators.panel import build_panel
 from holdbook.operators.positions import clip_spans
 from holdbook.operators.rows import keep_last
@@ -35,7 +36,7 @@ from holdbook.sources import feeds, quotes
 from holdbook.sources.store import TableStore
 from holdbook.streaming.runner import REPLAY_BATCHES, batch_sink, replay, upsert_sink
 
-MAX_QUOTE_DELAY = "24 hours"
+MAX_QUOTE_DELAY = timedelta(hours=24)
 
 _RECEIVED = "unix_micros(received_at)"
 
@@ -93,7 +94,7 @@ def stream_prices_append(
 
 
 def track_live_bars(
-    polls: DataFrame, store: TableStore, max_delay: str = MAX_QUOTE_DELAY
+    polls: DataFrame, store: TableStore, max_delay: timedelta = MAX_QUOTE_DELAY
 ) -> list[DataStreamWriter]:
     """Keep each ticker's newest quote of the day in ``live_bars``, the unusable ones aside.
 
@@ -101,16 +102,17 @@ def track_live_bars(
     batches end. The watermark has the same delay and only frees the state of finished
     days: while polls come in the order received, it never passes a quote that counts.
     """
+    allowed_micros = max_delay // timedelta(microseconds=1)
     reason = f"""CASE
         WHEN reason IS NOT NULL THEN reason
         WHEN quoted_at > received_at THEN 'stamped ahead'
-        WHEN quoted_at + INTERVAL {max_delay} < received_at THEN 'late'
+        WHEN {_RECEIVED} - unix_micros(quoted_at) > {allowed_micros} THEN 'late'
     END"""
     judged = quotes.parse_polls(polls).withColumn("reason", F.expr(reason))
     quote = F.struct("price_date", "quote_id", "quoted_at", *RAW_PRICES, "trading_volume")
     bars = (
         judged.where("reason IS NULL")
-        .withWatermark("quoted_at", max_delay)
+        .withWatermark("quoted_at", f"{allowed_micros} microseconds")
         .groupBy("ticker", F.window("quoted_at", "1 day"))
         .agg(
             F.max_by(quote, F.struct("quoted_at", "quote_id")).alias("newest"),
@@ -144,7 +146,7 @@ def stream_live_bars(
 def _valuations(positions: DataFrame, live_prices: DataFrame) -> DataFrame:
     live_value = "quantity_cum * market_exchange_rate * coalesce(live_price, closing_price)"
     return (
-        positions.join(live_prices, "ticker", "left")
+        lookup_join(positions, live_prices, ["ticker"])
         .groupBy("investor_id")
         .agg(
             F.expr("count(*) AS positions"),
@@ -172,8 +174,8 @@ def track_valuations(
 
     def revalue(batch: DataFrame) -> None:
         changed = store.upsert(LIVE_PRICES, batch)
-        holders = positions.join(changed, "ticker", "left_semi").select("investor_id").distinct()
-        affected = positions.join(holders, "investor_id", "left_semi")
+        holders = lookup_join(positions, changed, ["ticker"], "left_semi").select("investor_id")
+        affected = lookup_join(positions, holders.distinct(), ["investor_id"], "left_semi")
         store.upsert(LIVE_VALUATIONS, _valuations(affected, store.read(LIVE_PRICES)))
 
     priced = (
@@ -197,7 +199,7 @@ def stream_live_valuation(
     book = Book(spark, data_dir, warehouse_dir, as_of)
     held = clip_spans(book.spans, as_of, as_of).where("quantity_cum <> 0")
     needed = (*POSITION_KEY, "quantity_cum", "closing_price", "market_exchange_rate", "value_eur")
-    positions = materialize(build_panel(held, book.market).select(*needed))
+    positions = materialize(build_panel(held, book.market()).select(*needed))
     reset_valuations(book.warehouse, positions)
     job = partial(track_valuations, store=book.warehouse, positions=positions)
     replay(book, LIVE_QUOTES, "quote_id", LIVE_VALUATIONS, job, batches)

@@ -33,7 +33,9 @@ def upsert_sink(rows: DataFrame, store: TableStore, table: Table) -> DataStreamW
     return batch_sink(rows, store, table, lambda batch: store.upsert(table, batch))
 
 
-def catch_up(writers: Sequence[DataStreamWriter]) -> None:
+def catch_up(
+    writers: Sequence[DataStreamWriter]
+) -> None:
     """Process what has arrived since the writers last ran, then stop."""
     queries = []
     try:

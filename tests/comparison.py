@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from holdbook import sql
+from holdbook.defaults import VALUATION_DATE
 
 
 class SqlResults:
-    """The SQL definitions over one folder of tables, each evaluated at most once."""
+    """The SQL definitions over one folder of tables, each evaluated at most once.
 
-    def __init__(self, folder: str):
+    ``tables`` stand in for those of the folder, and ``through`` for the valuation date.
+    """
+
+    def __init__(self, folder: str, through: date = VALUATION_DATE, **tables: pa.Table):
         self.connection = duckdb.connect()
-        for path in Path(folder).glob("*.parquet"):
-            self.connection.read_parquet(str(path)).create_view(path.stem)
+        stored = {path.stem: pq.read_table(path) for path in Path(folder).glob("*.parquet")}
+        for name, rows in {**stored, **tables}.items():
+            self.connection.from_arrow(rows).create(name)
+        self._through = through
         self._evaluated: set[str] = set()
 
     def __getitem__(self, name: str) -> pa.Table:
         for step in sql.build_order(name):
             if step not in self._evaluated:
-                self.connection.execute(f"CREATE TABLE {step} AS {self.definition(step)}")
+                text = sql.definitions()[step].replace(str(VALUATION_DATE), str(self._through))
+                self.connection.execute(f"CREATE TABLE {step} AS {text}")
                 self._evaluated.add(step)
         return self.query(f"FROM {name}")
 
-    def definition(self, name: str) -> str:
-        return sql.definitions()[name]
-
     def query(self, text: str) -> pa.Table:
         return self.connection.sql(text).to_arrow_table()
 
