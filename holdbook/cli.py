@@ -64,9 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _with_selection(
-    options: dict[str, Any]
-) -> dict[str, Any]:
+def _with_selection(options: dict[str, Any]) -> dict[str, Any]:
     """Gather the filter options. A range that is not given is the dashboard's default one."""
     filters = {name: options[name] for name in _SELECTION_FIELDS if name in options}
     if not filters:

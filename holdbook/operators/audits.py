@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from holdbook.functions.dates import weekdays_between
 from holdbook.functions.numbers import NEGLIGIBLE
+from holdbook.operators.positions import countable_trades
 from holdbook.operators.rows import stack
 from holdbook.operators.timeseries import in_date_order
-from holdbook.schemas import BAR_KEY, POSITION_KEY
+from holdbook.schemas import BAR_KEY, POSITION_KEY, TRADE_COLUMNS, TRADE_DAY_KEY
 
 MAX_PRICE_AGE_DAYS = 7
+# Dividends move the adjusted close by less than this factor, and splits by more.
+MIN_SPLIT_JUMP = 1.2
 _SAME_PRICE = 1e-9
 
 
@@ -107,3 +110,47 @@ def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .selectExpr(*key, outcome, "quantity_before", "quantity_after", "cash_before", "cash_after")
         .where("outcome IS NOT NULL")
     )
+
+
+def repeated_trades(ledger: DataFrame) -> DataFrame:
+    """The trades that the ledger holds more than once, alike in everything but their id.
+
+    Each comes with its number of ``bookings``, and the shares and cash that the repeats add.
+    """
+    alike = countable_trades(ledger).groupBy(*TRADE_COLUMNS)
+    return (
+        alike.agg(F.expr("min(entry_id) AS first_entry_id"), F.expr("count(*) AS bookings"))
+        .where("bookings > 1")
+        .selectExpr(
+            "first_entry_id",
+            *TRADE_DAY_KEY,
+            "bookings",
+            "(bookings - 1) * quantity AS excess_quantity",
+            "(bookings - 1) * transaction_amount_eur AS excess_cash_eur",
+        )
+    )
+
+
+def unrecorded_splits(
+    closes: DataFrame, action_days: DataFrame, min_jump: float = MIN_SPLIT_JUMP
+) -> DataFrame:
+    """The bars at which a price behaves as if it had split, although no split is recorded.
+
+    A split moves the raw close but not the adjusted one. Where their ratio changes by
+    ``min_jump`` or more from one bar to the next, ``implied_ratio`` estimates the split.
+    """
+    bars = closes.where("closing_price > 0 AND closing_adjusted_price > 0").selectExpr(
+        *BAR_KEY, "closing_price / closing_adjusted_price AS scale"
+    )
+    series = in_date_order(["ticker"], "price_date")
+    jumps = bars.select(
+        "ticker",
+        F.lag("price_date").over(series).alias("bar_before"),
+        "price_date",
+        F.try_divide("scale", F.lag("scale").over(series)).alias("implied_ratio"),
+    ).where(f"implied_ratio >= {min_jump} OR implied_ratio * {min_jump} <= 1")
+    splits = action_days.where("split_ratio IS NOT NULL").selectExpr(
+        "ticker AS split_ticker", "event_date"
+    )
+    explains = F.expr("ticker = split_ticker AND event_date BETWEEN bar_before + 1 AND price_date")
+    return jumps.join(splits, explains, "left_anti")

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdbook.functions.numbers import ratio
-from holdbook.operators.joins import lookup_join
 from holdbook.operators.market import Market
 from holdbook.operators.panel import build_panel, value_pieces, value_pieces_with_previous
 from holdbook.operators.performance import daily_totals
-from holdbook.operators.positions import cut_at_months, expand_days, mark_previous_days
+from holdbook.operators.positions import cut_at_months, mark_previous_days
 from holdbook.operators.timeseries import in_date_order, join_month, pack_months, so_far
 from holdbook.schemas import POSITION_KEY
 from holdbook.session import materialize
@@ -130,36 +129,23 @@ def currency_effect(spans: DataFrame, market: Market) -> DataFrame:
     )
 
 
-def total_exposure(spans: DataFrame, market: Market) -> DataFrame:
-    """All investors' holdings per security and day, with the largest holder and their share.
-
-    Picking the holder in the same aggregate would make Spark sort the panel. It finds only
-    the largest holding, whose holder is then sought among the few spans of that size.
-    """
-    pieces = cut_at_months(materialize(spans.where("quantity_cum <> 0")))
+def total_exposure(panel: DataFrame) -> DataFrame:
+    """All investors' holdings per security and day, with the largest holder and their share."""
     long = "FILTER (WHERE quantity_cum > 0)"
-    days = materialize(
-        value_pieces(pieces, market)
+    return (
+        panel.where("quantity_cum <> 0")
         .groupBy("ticker", "panel_date")
         .agg(
             F.expr(f"count(*) {long} AS long_holders"),
             F.expr("count(*) FILTER (WHERE quantity_cum < 0) AS short_holders"),
             F.expr("sum(quantity_cum) AS net_quantity"),
             F.expr("sum(value_eur) AS net_value_eur"),
-            F.expr(f"max(quantity_cum) {long} AS quantity_cum"),
+            F.expr(f"min(struct(-quantity_cum, investor_id)) {long}")
+            .getField("investor_id")
+            .alias("top_investor_id"),
             F.expr(f"max(quantity_cum) / sum(quantity_cum) {long} AS top_share"),
         )
     )
-    holding = ["ticker", "panel_date", "quantity_cum"]
-    sizes = days.selectExpr("ticker", "trunc(panel_date, 'month') AS month", "quantity_cum")
-    holders = (
-        expand_days(lookup_join(pieces, sizes.distinct(), sizes.columns, "left_semi"))
-        .groupBy(*holding)
-        .agg(F.expr("min(investor_id) AS top_investor_id"))
-    )
-    return days.join(holders, holding, "left").selectExpr(
-        "* EXCEPT (quantity_cum, top_share)", "top_share"
-    )
 
 
 def holder_counts(spans: DataFrame) -> DataFrame:

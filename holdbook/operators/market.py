@@ -66,7 +66,7 @@ def daily_closes(closes: DataFrame, as_of: date) -> DataFrame:
 
 @dataclass(frozen=True)
 class Market:
-    """The quotes that value positions through ``as_of``.
+    """The quotes that value positions through ``as_of``, and from ``start`` if one is given.
 
     ``closes`` has the raw close of :func:`observed_closes` and whichever of its other
     columns a report needs. ``rates`` come from :func:`observed_rates`.
@@ -75,6 +75,7 @@ class Market:
     closes: DataFrame
     rates: DataFrame
     as_of: date
+    start: date | None = None
 
     @cached_property
     def price_columns(self) -> list[str]:
@@ -82,7 +83,7 @@ class Market:
 
     @cached_property
     def price_months(self) -> DataFrame:
-        daily = daily_closes(self.closes, self.as_of)
+        daily = daily_closes(self.closes, self.as_of).where(within("price_date", self.start, None))
         return pack_months(daily, ["ticker"], "price_date", "prices")
 
     @cached_property

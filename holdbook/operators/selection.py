@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdbook.functions.dates import months_before
+from holdbook.operators.joins import lookup_join
 from holdbook.operators.positions import clip_spans, holding_spans, scope_to_institutions
 from holdbook.operators.ranking import number_rows
 from holdbook.operators.securities import with_classes
@@ -34,38 +33,46 @@ class Selection:
     industries: Sequence[str] = ()
     securities: Sequence[str] = ()
 
+    @property
+    def labels(self) -> dict[str, Sequence[str]]:
+        """The lists that are set on a security's classes, by the column that each one filters."""
+        lists = {
+            "country": self.countries,
+            "sector": self.sectors,
+            "industry": self.industries,
+            "display_name": self.securities,
+        }
+        return {column: allowed for column, allowed in lists.items() if allowed}
+
     @classmethod
-    def recent(cls, as_of: date, **labels: Sequence[str]) -> Selection:
+    def recent(cls, as_of: date, **lists: Sequence[str]) -> Selection:
         """The range that the dashboard opens with: the three months through ``as_of``."""
-        return cls(months_before(as_of, DEFAULT_MONTHS), as_of, **labels)
+        return cls(months_before(as_of, DEFAULT_MONTHS), as_of, **lists)
 
 
-def select_spans(
-    events: DataFrame, classes: DataFrame, selection: Selection, as_of: date
-) -> DataFrame:
-    """The holding spans within a selection.
+def select_spans(events: DataFrame, selection: Selection, as_of: date) -> DataFrame:
+    """The holding spans at the selection's institutions, in its range and in its currencies.
 
     The order matters. Institutions decide which trades count, so they come before the
     share counts. The range comes after them, so earlier purchases carry into it. All of it
     happens before spans are expanded, so no unselected day is ever priced.
     """
-    lists = {
-        "country": selection.countries,
-        "sector": selection.sectors,
-        "industry": selection.industries,
-        "display_name": selection.securities,
-    }
-    wanted = [F.col(column).isin(*allowed) for column, allowed in lists.items() if allowed]
     spans = holding_spans(scope_to_institutions(events, selection.institutions), as_of)
-    selected = clip_spans(spans, selection.start, selection.end)
+    if selection.start or selection.end:
+        spans = clip_spans(spans, selection.start, selection.end)
     if selection.currencies:
-        selected = selected.where(F.col("transaction_currency").isin(*selection.currencies))
-    if wanted:
-        selected = selected.join(classes.where(reduce(and_, wanted)), "ticker", "left_semi")
-    return selected
+        spans = spans.where(F.col("transaction_currency").isin(*selection.currencies))
+    return spans
+
+
+def select_securities(spans: DataFrame, classes: DataFrame, selection: Selection) -> DataFrame:
+    """The spans whose security has one of the selected labels in every list that is set."""
+    for column, allowed in selection.labels.items():
+        classes = classes.where(F.col(column).isin(*allowed))
+    return lookup_join(spans, classes, ["ticker"], "left_semi")
 
 
-def filter_facets(spans: DataFrame, classes: DataFrame) -> DataFrame:
+def facet_values(spans: DataFrame, classes: DataFrame) -> DataFrame:
     """Each investor's sorted values for every filter, with the dates that each covers.
 
     An institution covers the days of its trades, and any other value the days held.

@@ -12,7 +12,8 @@ from holdbook.defaults import VALUATION_DATE
 from holdbook.operators import addresses, fundamentals, positions, securities
 from holdbook.operators.market import Market, observed_closes, observed_rates
 from holdbook.operators.panel import build_panel
-from holdbook.session import scratch_folder
+from holdbook.operators.selection import Selection, select_securities, select_spans
+from holdbook.session import materialize, scratch_folder
 from holdbook.sources import documents
 from holdbook.sources.landing import Landing
 from holdbook.sources.store import TableStore
@@ -32,9 +33,11 @@ class Book:
         data_dir: str,
         warehouse_dir: str | None = None,
         as_of: date = VALUATION_DATE,
+        selection: Selection | None = None,
     ):
         self.spark = spark
         self.as_of = as_of
+        self.selection = selection or Selection()
         self.landing = Landing(spark, data_dir)
         root = warehouse_dir or scratch_folder(spark, "warehouse")
         self.warehouse = TableStore(spark, root, seed=self.landing.tables)
@@ -42,7 +45,7 @@ class Book:
     def reopened(self, as_of: date | None = None) -> Book:
         """A book that sees what has been written since, optionally as of another day."""
         folders = (self.landing.tables.folder.path, self.warehouse.folder.path)
-        return Book(self.spark, *folders, as_of or self.as_of)
+        return Book(self.spark, *folders, as_of or self.as_of, self.selection)
 
     @cached_property
     def lookups(self) -> DataFrame:
@@ -83,7 +86,7 @@ class Book:
     def market(self, *more_prices: str) -> Market:
         """Rates and raw closes, and the further columns of :attr:`closes` that are named."""
         closes = self.closes.select(*schemas.BAR_KEY, "closing_price", *more_prices)
-        return Market(closes, self.rates, self.as_of)
+        return Market(closes, self.rates, self.as_of, self.selection.start)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -91,7 +94,11 @@ class Book:
 
     @cached_property
     def spans(self) -> DataFrame:
-        return positions.holding_spans(self.events, self.as_of)
+        """The holdings within the book's selection, from which every investor report starts."""
+        spans = select_spans(self.events, self.selection, self.as_of)
+        if self.selection.labels:
+            return select_securities(spans, self.classes, self.selection)
+        return spans
 
     def panel(self, *more_prices: str) -> DataFrame:
         return build_panel(self.spans, self.market(*more_prices))
@@ -127,4 +134,6 @@ class Book:
 
     @cached_property
     def classes(self) -> DataFrame:
-        return securities.classify_securities(self.universe, self.companies, self.lookups)
+        """Computed once if the selection filters by them, as reports also label by them."""
+        classes = securities.classify_securities(self.universe, self.companies, self.lookups)
+        return materialize(classes) if self.selection.labels else classes

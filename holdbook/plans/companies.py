@@ -14,10 +14,9 @@ from holdbook.defaults import VALUATION_DATE
 from holdbook.operators import addresses, fundamentals, sector_model
 from holdbook.operators.joins import KeySet
 from holdbook.operators.loose_geocoding import geocode_loosely
-from holdbook.operators.positions import clip_spans
 from holdbook.operators.rows import stack
 from holdbook.operators.securities import MARKET
-from holdbook.operators.selection import Selection, select_spans
+from holdbook.operators.selection import Selection
 from holdbook.plans.book import Book
 from holdbook.plans.merging import append_unseen
 from holdbook.schemas import COMPANIES, COMPANY_FIGURES, EARNINGS, GAZETTEER, STATEMENTS, Table
@@ -180,12 +179,8 @@ def key_ratios_view(
 
     They are those held within ``selection``, by default at any time in the last three months.
     """
-    book = Book(spark, data_dir, as_of=as_of)
-    if selection is None:
-        held = clip_spans(book.spans, Selection.recent(as_of).start, as_of)
-    else:
-        held = select_spans(book.events, book.classes, selection, as_of)
-    return fundamentals.key_ratios(book.figures, held)
+    book = Book(spark, data_dir, as_of=as_of, selection=selection or Selection.recent(as_of))
+    return fundamentals.key_ratios(book.figures, book.spans)
 
 
 def earnings_at_trade(spark: SparkSession, data_dir: str) -> DataFrame:

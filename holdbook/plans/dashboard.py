@@ -15,7 +15,7 @@ from holdbook.operators.overview import headline_figures
 from holdbook.operators.performance import Dividends
 from holdbook.operators.returns import group_returns, panel_with_returns
 from holdbook.operators.securities import CLASS_COLUMNS
-from holdbook.operators.selection import Selection, select_spans
+from holdbook.operators.selection import Selection
 from holdbook.operators.timeseries import latest_rows
 from holdbook.plans.book import Book
 from holdbook.plans.performance import selection_index
@@ -53,13 +53,12 @@ def dashboard_overview(
     comparison with ``benchmarks``, the returns and allocations by country and by sector, and
     the overview, each as a ``dashboard_`` table that a front end can serve as it is.
     """
-    book = Book(spark, data_dir, warehouse_dir, as_of)
+    book = Book(spark, data_dir, warehouse_dir, as_of, selection or Selection.recent(as_of))
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         return book.warehouse.publish(f"dashboard_{name}", rows)
 
-    spans = select_spans(book.events, book.classes, selection or Selection.recent(as_of), as_of)
-    panel = panel_with_returns(spans, book.market(*ADJUSTED_CLOSES), book.classes)
+    panel = panel_with_returns(book.spans, book.market(*ADJUSTED_CLOSES), book.classes)
     holdings = publish("holdings", panel.select(*_HOLDING_COLUMNS))
 
     def publish_performance() -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdbook.defaults import BANK, BROKER, FUND_HOUSE, GOLD_STORAGE_RATE, RUN_DATE, VAULT
-from holdbook.operators import storage_fees, trades
+from holdbook.operators import audits, storage_fees, trades
 from holdbook.operators.lookups import follow_renames
 from holdbook.operators.market import daily_rates
 from holdbook.operators.rows import stack
@@ -97,6 +97,23 @@ def storage_fee_postings(
     return postings.select(*trades.FILL_COLUMNS, "posted_grams")
 
 
+def storage_fee_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = RUN_DATE,
+    annual_rate: float = GOLD_STORAGE_RATE,
+) -> DataFrame:
+    """Each month's booked storage fee beside the one that the vault reports.
+
+    The ledger books computed fees in place of the reported ones. A gap means that the gold
+    in the ledger drifts from the gold in the vault, as after a change of tariff.
+    """
+    rows = _typed_rows(Book(spark, data_dir), VAULT)
+    accruals = storage_fees.accrue_fees(rows, as_of, annual_rate)
+    return storage_fees.reconcile_fees(rows, accruals, as_of)
+
+
 def _all_fills(book: Book) -> DataFrame:
     rates = daily_rates(book.rates, book.as_of)
     exported = trades.normalize_fills(_typed_rows(book, *trades.LAYOUTS), trades.LAYOUTS, rates)
@@ -151,6 +168,11 @@ def ledger_upsert(
     return upsert_ledger(book, fresh_ledger_rows(book)).drop("entry_id")
 
 
+def repeated_trade_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that are booked more than once, and so inflate holdings and cash flows."""
+    return audits.repeated_trades(Book(spark, data_dir).ledger)
+
+
 def _unpacked_workbooks(book: Book) -> DataFrame:
     files = book.landing.read_spread(WORKBOOK_FILES)
     return book.warehouse.publish("workbook_cells", workbooks.unpack_workbooks(files))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdbook import schemas
 from holdbook.defaults import RUN_DATE, VALUATION_DATE
+from holdbook.functions.dates import within
 from holdbook.operators import audits, prices
 from holdbook.operators.joins import lookup_join, mark_unseen
 from holdbook.operators.lookups import benchmark_series
@@ -20,6 +21,7 @@ from holdbook.operators.market import (
     daily_rates,
     observed_rates,
 )
+from holdbook.operators.positions import action_days
 from holdbook.operators.securities import MARKET, feed_requests, on_route
 from holdbook.plans.book import Book
 from holdbook.plans.merging import append_numbered, append_unseen, with_new_ids
@@ -226,3 +228,15 @@ def price_restatement_audit(
     """How fresh prices disagree with stored ones, to be read before history is restated."""
     book = Book(spark, data_dir, warehouse_dir)
     return audits.price_restatements(book.closes, _fresh_bars(book))
+
+
+def unrecorded_split_audit(
+    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+) -> DataFrame:
+    """Price jumps that look like a split for which no usable action is stored.
+
+    Until one is, the share counts of the ticker's holders are off by that split.
+    """
+    book = Book(spark, data_dir)
+    closes = book.closes.where(within("price_date", None, as_of))
+    return audits.unrecorded_splits(closes, action_days(book.actions, as_of))

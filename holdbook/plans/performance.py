@@ -14,7 +14,7 @@ from holdbook.operators.money_weighted import money_weighted_returns
 from holdbook.operators.panel import build_panel
 from holdbook.operators.peers import index_percentiles
 from holdbook.operators.performance import INDEX_COLUMNS, Dividends
-from holdbook.operators.selection import Selection, select_spans
+from holdbook.operators.selection import Selection
 from holdbook.plans.book import Book
 from holdbook.plans.positions import home_markets
 from holdbook.schemas import POSITION_KEY
@@ -93,9 +93,8 @@ def twr_selection(
     dividends: Dividends = Dividends.REINVESTED,
 ) -> DataFrame:
     """The time-weighted return of a selection: holdings carry in, cash and the index restart."""
-    book = Book(spark, data_dir, as_of=as_of)
-    spans = select_spans(book.events, book.classes, selection or home_markets(as_of), as_of)
-    return selection_index(book, build_panel(spans, book.market()), dividends)
+    book = Book(spark, data_dir, as_of=as_of, selection=selection or home_markets(as_of))
+    return selection_index(book, book.panel(), dividends)
 
 
 def twr_by_institution(

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdbook.defaults import BROKER, RUN_DATE, VALUATION_DATE, VAULT
 from holdbook.operators import audits, holdings, positions
-from holdbook.operators import selection as selections
 from holdbook.operators.joins import KeySet
 from holdbook.operators.panel import build_panel, build_panel_from_held_days
 from holdbook.operators.securities import CLASS_COLUMNS, ETF_LABEL, OTHER_LABEL, with_classes
-from holdbook.operators.selection import Selection
+from holdbook.operators.selection import Selection, facet_values
 from holdbook.plans.book import Book
 from holdbook.plans.ledger import fresh_ledger_rows, upsert_ledger
 from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY, POSITION_PANEL
-from holdbook.session import materialize, run_together
+from holdbook.session import run_together
 
 DIRECT_INSTITUTIONS = (BROKER, VAULT)
 
@@ -139,10 +138,8 @@ def institution_panel(
     institutions: Sequence[str] = DIRECT_INSTITUTIONS,
 ) -> DataFrame:
     """The panel as if only the trades at ``institutions`` existed; none chosen means all."""
-    book = Book(spark, data_dir, as_of=as_of)
-    events = positions.scope_to_institutions(book.events, institutions)
-    spans = positions.holding_spans(events, as_of)
-    return build_panel(spans, book.market()).select(*_SCOPED_COLUMNS)
+    book = Book(spark, data_dir, as_of=as_of, selection=Selection(institutions=institutions))
+    return book.panel().select(*_SCOPED_COLUMNS)
 
 
 def position_selection(
@@ -153,17 +150,15 @@ def position_selection(
     selection: Selection | None = None,
 ) -> DataFrame:
     """The labelled panel rows that pass the dashboard's filters; see :func:`home_markets`."""
-    book = Book(spark, data_dir, as_of=as_of)
-    classes = materialize(book.classes)
-    spans = selections.select_spans(book.events, classes, selection or home_markets(as_of), as_of)
-    panel = build_panel(with_classes(spans, classes), book.market())
+    book = Book(spark, data_dir, as_of=as_of, selection=selection or home_markets(as_of))
+    panel = build_panel(with_classes(book.spans, book.classes), book.market())
     return panel.select(*_SCOPED_COLUMNS, *CLASS_COLUMNS)
 
 
 def filter_facets(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
     """Each investor's sorted choices for every filter, with the dates that each has data for."""
     book = Book(spark, data_dir, as_of=as_of)
-    return selections.filter_facets(book.spans, book.classes)
+    return facet_values(book.spans, book.classes)
 
 
 def position_weights(
@@ -201,8 +196,7 @@ def total_exposure(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
 ) -> DataFrame:
     """All investors' holdings per security and day, and how concentrated they are."""
-    book = Book(spark, data_dir, as_of=as_of)
-    return holdings.total_exposure(book.spans, book.market())
+    return holdings.total_exposure(Book(spark, data_dir, as_of=as_of).panel())
 
 
 def distinct_holders(

@@ -1,4 +1,7 @@
-"""Returns and allocations of securities and groups of them, and of the markets."""
+"""Returns and allocations of securities and groups of them, and of the markets.
+
+A report that takes a ``selection`` covers each investor's whole history unless it is given one.
+"""
 
 from __future__ import annotations
 
@@ -12,17 +15,17 @@ from holdbook.defaults import MARKET_INDEX, VALUATION_DATE
 from holdbook.functions.dates import within, year_start
 from holdbook.operators import allocation, benchmarks, peers, returns
 from holdbook.operators.panel import build_panel
-from holdbook.operators.positions import clip_spans, last_days
+from holdbook.operators.positions import last_days
 from holdbook.operators.securities import with_classes
+from holdbook.operators.selection import Selection
 from holdbook.operators.timeseries import latest_rows
 from holdbook.plans.book import Book
 from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY
 from holdbook.session import materialize
 
 
-def _final_returns(book: Book, start: date | None = None) -> DataFrame:
-    spans = clip_spans(book.spans, start, None) if start else book.spans
-    return returns.final_returns(spans, book.market(*ADJUSTED_CLOSES))
+def _final_returns(book: Book) -> DataFrame:
+    return returns.final_returns(book.spans, book.market(*ADJUSTED_CLOSES))
 
 
 def _labelled(book: Book, final: DataFrame, *columns: str) -> DataFrame:
@@ -31,9 +34,9 @@ def _labelled(book: Book, final: DataFrame, *columns: str) -> DataFrame:
     return materialize(with_classes(narrow, book.classes))
 
 
-def _latest_returns(book: Book, *columns: str, start: date | None = None) -> DataFrame:
+def _latest_returns(book: Book, *columns: str) -> DataFrame:
     """The labelled positions on each investor's own latest day, with some of their returns."""
-    labelled = _labelled(book, _final_returns(book, start), *columns)
+    labelled = _labelled(book, _final_returns(book), *columns)
     return latest_rows(labelled, ["investor_id"], "panel_date")
 
 
@@ -44,10 +47,14 @@ def _latest_values(book: Book) -> DataFrame:
 
 
 def security_returns(
-    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = VALUATION_DATE,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """Every holding's daily total return, growth, yearly rate and cumulative EUR returns."""
-    book = Book(spark, data_dir, as_of=as_of)
+    book = Book(spark, data_dir, as_of=as_of, selection=selection)
     return returns.return_series(book.spans, book.market(*ADJUSTED_CLOSES))
 
 
@@ -57,47 +64,72 @@ def _group_returns(book: Book, *labels: str) -> DataFrame:
 
 
 def country_returns(
-    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = VALUATION_DATE,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """Each investor's daily value-weighted cumulative EUR return by country."""
-    return _group_returns(Book(spark, data_dir, as_of=as_of), "country")
+    return _group_returns(Book(spark, data_dir, as_of=as_of, selection=selection), "country")
 
 
 def sector_returns(
-    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = VALUATION_DATE,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """Each investor's daily value-weighted cumulative EUR return by sector."""
-    return _group_returns(Book(spark, data_dir, as_of=as_of), "sector")
+    return _group_returns(Book(spark, data_dir, as_of=as_of, selection=selection), "sector")
 
 
 def industry_returns(
-    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = VALUATION_DATE,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """Each investor's daily value-weighted cumulative EUR return by industry within sector."""
-    return _group_returns(Book(spark, data_dir, as_of=as_of), "sector", "industry")
+    book = Book(spark, data_dir, as_of=as_of, selection=selection)
+    return _group_returns(book, "sector", "industry")
 
 
 def industry_return_ranking(
-    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = VALUATION_DATE,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """Each investor's industries, ranked by value-weighted EUR return on their latest day."""
-    book = Book(spark, data_dir, as_of=as_of)
+    book = Book(spark, data_dir, as_of=as_of, selection=selection)
     return returns.rank_industries(_latest_returns(book, "value_eur", "total_return_eur"))
 
 
 def security_return_ranking(
-    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = VALUATION_DATE,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """Each investor's latest securities ranked by local total return, with the EUR return."""
-    book = Book(spark, data_dir, as_of=as_of)
+    book = Book(spark, data_dir, as_of=as_of, selection=selection)
     return returns.rank_securities(_latest_returns(book, "local_index", "return_eur_pct"))
 
 
 def best_and_worst(
-    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = VALUATION_DATE,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """Each investor's best and worst security by total return while held, ties included."""
-    book = Book(spark, data_dir, as_of=as_of)
+    book = Book(spark, data_dir, as_of=as_of, selection=selection)
     return returns.best_and_worst(_labelled(book, _final_returns(book), "local_index"))
 
 
@@ -105,38 +137,56 @@ def top_movers(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE, count: int = 3
 ) -> DataFrame:
     """Each investor's best and worst current holdings by EUR return in the year to date."""
-    book = Book(spark, data_dir, as_of=as_of)
-    latest = _latest_returns(book, "return_eur_pct", start=year_start(as_of))
-    return returns.top_movers(latest, count)
+    book = Book(spark, data_dir, as_of=as_of, selection=Selection(year_start(as_of)))
+    return returns.top_movers(_latest_returns(book, "return_eur_pct"), count)
 
 
-def geo_returns(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
+def geo_returns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = VALUATION_DATE,
+    selection: Selection | None = None,
+) -> DataFrame:
     """The points of each investor's map: every located company held, with its return and band."""
-    book = Book(spark, data_dir, as_of=as_of)
+    book = Book(spark, data_dir, as_of=as_of, selection=selection)
     return returns.locate_returns(_final_returns(book), book.located_companies)
 
 
 def sector_allocation(
-    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = VALUATION_DATE,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """Each investor's latest value by sector, industry and security, as nodes of a treemap."""
-    latest = _latest_values(Book(spark, data_dir, as_of=as_of))
+    latest = _latest_values(Book(spark, data_dir, as_of=as_of, selection=selection))
     return allocation.allocation(latest, allocation.BY_SECTOR)
 
 
 def country_allocation(
-    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = VALUATION_DATE,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """Each investor's latest value by country and security, as nodes of a treemap."""
-    latest = _latest_values(Book(spark, data_dir, as_of=as_of))
+    latest = _latest_values(Book(spark, data_dir, as_of=as_of, selection=selection))
     return allocation.allocation(latest, allocation.BY_COUNTRY)
 
 
 def allocation_ranking(
-    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = VALUATION_DATE,
+    selection: Selection | None = None,
 ) -> DataFrame:
     """Each investor's securities, and separately their industries, ranked by latest value."""
-    return allocation.rank_allocation(_latest_values(Book(spark, data_dir, as_of=as_of)))
+    latest = _latest_values(Book(spark, data_dir, as_of=as_of, selection=selection))
+    return allocation.rank_allocation(latest)
 
 
 def investor_segments(

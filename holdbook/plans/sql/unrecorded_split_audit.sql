@@ -1,0 +1,16 @@
+-- Price jumps that no stored split explains.
+-- Uses: first_price_bars, countable_actions
+WITH steps AS (
+    SELECT ticker, lag(price_date) OVER series AS bar_before, price_date,
+           closing_price / closing_adjusted_price
+               / lag(closing_price / closing_adjusted_price) OVER series AS implied_ratio
+    FROM first_price_bars
+    WHERE price_date <= DATE '2024-12-31' AND isfinite(closing_price) AND closing_price > 0
+      AND isfinite(closing_adjusted_price) AND closing_adjusted_price > 0
+    WINDOW series AS (PARTITION BY ticker ORDER BY price_date)
+)
+SELECT * FROM steps
+WHERE (implied_ratio >= 1.2 OR implied_ratio * 1.2 <= 1) AND NOT EXISTS (
+    SELECT 1 FROM countable_actions a
+    WHERE a.ticker = steps.ticker AND action_kind = 'split'
+      AND transaction_date > bar_before AND transaction_date <= price_date)

@@ -10,9 +10,9 @@ from dataclasses import dataclass, field
 class Table:
     """A named table.
 
-    ``types`` maps each column to its SQL type. ``key`` says which rows an upsert replaces.
-    ``partitions`` maps folder names to the SQL expressions that fill them. A ``wide``
-    table has further columns, which are named by its data.
+    ``types`` maps each column to its SQL type. Rows with the same ``key`` stand for the
+    same thing, and an upsert replaces them together. ``partitions`` maps folder names to the
+    SQL expressions that fill them. A ``wide`` table has further columns, named by its data.
     """
 
     name: str
@@ -86,6 +86,7 @@ BROKER_EXPORTS = Table(
         "landed_at": "timestamp",
         **_typed("string", *EXPORT_CELLS),
     },
+    key=("export_id", "row_seq"),
 )
 WORKBOOK_FILES = Table(
     "workbook_files",

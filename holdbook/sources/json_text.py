@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from holdbook.operators.rows import fence
 
 
-def parse_json(
-    rows: DataFrame, text: str, parsed: str, sql_type: str = "variant"
-) -> DataFrame:
+def parse_json(rows: DataFrame, text: str, parsed: str, sql_type: str = "variant") -> DataFrame:
     """Add the column ``parsed``, which is null unless all of ``text`` is JSON of ``sql_type``.
 
     Spark's parsers stop after the first value and would accept anything behind it. The

@@ -73,9 +73,15 @@ class TableStore:
             rows = rows.where(partition_filter)
         return rows.drop("commit", "removed", *table.partitions)
 
-    def read_stream(self, table: Table) -> DataFrame:
-        """The commits so far of a table that is only ever appended to, as a stream."""
-        names = ",".join(commit.path.rsplit("/", 1)[1] for commit in self._live_commits(table))
+    def read_stream(self, table: Table, upcoming: int = 0) -> DataFrame:
+        """A table that is only ever appended to, as a stream.
+
+        It covers the commits so far and the next ``upcoming`` ones, but no abandoned write.
+        """
+        first = self._next_number(table)
+        paths = [commit.path for commit in self._live_commits(table)]
+        paths += [self._commit_path(table, first + later) for later in range(upcoming)]
+        names = ",".join(path.rsplit("/", 1)[1] for path in paths)
         stream = self.spark.readStream.schema(table.ddl)
         return stream.parquet(self.folder.child(table.name, f"{{{names}}}"))
 
@@ -145,6 +151,9 @@ class TableStore:
             if name.startswith(_COMMIT_PREFIX)
         )
 
+    def _next_number(self, table: Table) -> int:
+        return max(self._commit_numbers(table), default=0) + 1
+
     def _live_commits(self, table: Table) -> list[_Commit]:
         live: list[_Commit] = []
         for number in reversed(self._commit_numbers(table)):
@@ -157,7 +166,7 @@ class TableStore:
         return live
 
     def _commit(self, table: Table, rows: DataFrame, kind: str) -> str:
-        number = max(self._commit_numbers(table), default=0) + 1
+        number = self._next_number(table)
         path = self._commit_path(table, number)
         self._with_partitions(table, rows).write.partitionBy(*table.partitions).parquet(path)
         self.folder.touch(table.name, f"{_COMMIT_PREFIX}{number}", kind)

@@ -12,10 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdbook.defaults import VALUATION_DATE
 from holdbook.operators import prices
 from holdbook.operators.joins import lookup_join
-from holdbook.operators.panel import build_panel
-from holdbook.operators.positions import clip_spans
 from holdbook.operators.rows import keep_last
 from holdbook.operators.securities import MARKET
+from holdbook.operators.selection import Selection
 from holdbook.plans.book import Book
 from holdbook.plans.merging import append_unseen
 from holdbook.schemas import (
@@ -196,10 +195,9 @@ def stream_live_valuation(
     batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Each investor's holdings of ``as_of``, valued at that day's closes and at live quotes."""
-    book = Book(spark, data_dir, warehouse_dir, as_of)
-    held = clip_spans(book.spans, as_of, as_of).where("quantity_cum <> 0")
+    book = Book(spark, data_dir, warehouse_dir, as_of, Selection(start=as_of))
     needed = (*POSITION_KEY, "quantity_cum", "closing_price", "market_exchange_rate", "value_eur")
-    positions = materialize(build_panel(held, book.market()).select(*needed))
+    positions = materialize(book.panel().where("quantity_cum <> 0").select(*needed))
     reset_valuations(book.warehouse, positions)
     job = partial(track_valuations, store=book.warehouse, positions=positions)
     replay(book, LIVE_QUOTES, "quote_id", LIVE_VALUATIONS, job, batches)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdbook.operators.joins import KeySet
 from holdbook.plans.book import Book
 from holdbook.schemas import Table
 from holdbook.sources.store import TableStore
@@ -33,9 +34,7 @@ def upsert_sink(rows: DataFrame, store: TableStore, table: Table) -> DataStreamW
     return batch_sink(rows, store, table, lambda batch: store.upsert(table, batch))
 
 
-def catch_up(
-    writers: Sequence[DataStreamWriter]
-) -> None:
+def catch_up(writers: Sequence[DataStreamWriter]) -> None:
     """Process what has arrived since the writers last ran, then stop."""
     queries = []
     try:
@@ -53,19 +52,24 @@ def replay(book: Book, source: Table, arrival: str, target: Table, job: Job, bat
 
     ``arrival`` is a whole-number SQL expression. Each delivery is committed to an inbox
     that the job reads as a stream, and the job is resumed from its checkpoint for each.
-    Only rows beyond the inbox's newest are delivered, so a later replay picks up what has
+    Only rows that the inbox lacks are delivered, so a later replay picks up what has
     landed since, or what a stopped one left over.
     """
     inbox = TableStore(book.spark, book.warehouse.folder.child("_inbox", target.name))
+    writers = job(inbox.read_stream(source, upcoming=batches))
     waiting = book.landing.read(source)
     if inbox.has(source):
-        catch_up(job(inbox.read_stream(source)))
-        delivered = inbox.read(source).agg(F.expr(f"max({arrival})")).first()[0]
-        waiting = waiting.where(f"{arrival} > {delivered}")
-    first, last = waiting.agg(F.expr(f"min({arrival})"), F.expr(f"max({arrival})")).first()
-    if first is None:
-        return
-    step = (last - first) // batches + 1
-    for start in range(first, last + 1, step):
-        inbox.append(source, waiting.where(f"{arrival} BETWEEN {start} AND {start + step - 1}"))
-        catch_up(job(inbox.read_stream(source)))
+        catch_up(writers)
+        waiting = KeySet(inbox.read(source), source.key or [source.id_column]).outside(waiting)
+    for end in _delivery_ends(waiting, arrival, batches):
+        inbox.append(source, waiting.where(f"{arrival} <= {end}"))
+        catch_up(writers)
+        waiting = waiting.where(f"{arrival} > {end}")
+
+
+def _delivery_ends(rows: DataFrame, arrival: str, batches: int) -> list[int]:
+    """The arrivals that cut ``rows`` into about equal parts, the last arrival included."""
+    value = F.expr(arrival)
+    quantiles = F.percentile_approx(value, [part / batches for part in range(1, batches + 1)])
+    first, last, cuts = rows.agg(F.min(value), F.max(value), quantiles).first()
+    return [] if first is None else sorted({last, *(cut for cut in cuts if first <= cut < last)})

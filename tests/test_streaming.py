@@ -75,6 +75,13 @@ def test_statements_do_not_depend_on_the_order_of_arrival(
     assert_same_rows(items, expected["stream_statement_upsert"])
 
 
+def test_a_later_replay_picks_up_rows_that_landed_out_of_order(spark, make_tables, warehouse):
+    trades = [{**trade(1, quantity), "entry_id": quantity} for quantity in (5, 1, 9)]
+    for landed in (trades[:1], trades):
+        holdings = ledger.stream_holdings(spark, make_tables(trade_ledger=landed), warehouse)
+    assert values(holdings, "quantity_cum", "trade_count") == [(15, 3)]
+
+
 def test_a_file_cannot_fill_what_an_earlier_one_skipped(spark, make_tables):
     files = [eod_file({1: 1, 2: 1, 4: 1}), eod_file({3: 2, 4: 2, 5: 2})]
     folder = make_tables(trade_ledger=[trade(2, 1)], feed_files=files)
