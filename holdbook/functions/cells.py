@@ -6,6 +6,8 @@ are damage. Each reader therefore checks the written form before it casts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,8 +35,7 @@ def trim_cell(text: ColumnLike) -> Column:
 
 def clean_cell(text: ColumnLike) -> Column:
     """A trimmed cell, or null when it is marked as missing."""
-    trimmed = trim_cell(text)
-    return F.when(~trimmed.isin(*MISSING_MARKS), trimmed)
+    return reduce(F.nullif, map(F.lit, MISSING_MARKS), trim_cell(text))
 
 
 def squish(text: ColumnLike) -> Column:

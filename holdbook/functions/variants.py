@@ -13,15 +13,10 @@ def _member(parent: ColumnLike, path: str, sql_type: str) -> Column:
     return F.try_variant_get(as_column(parent), f"$.{path}", sql_type)
 
 
-def members(parent: ColumnLike, path: str) -> Column:
-    """The object at ``path`` as a map from member names to variants."""
-    return _member(parent, path, "map<string, variant>")
-
-
-def scalar_members(parent: ColumnLike, path: str) -> Column:
-    """The object at ``path`` as a map of texts, without its nulls, objects and arrays."""
+def scalar_members(members: ColumnLike) -> Column:
+    """A map of variants as a map of texts, without its nulls, objects and arrays."""
     scalars = F.map_filter(
-        members(parent, path),
+        as_column(members),
         lambda _, value: ~F.schema_of_variant(value).rlike("^(?:VOID|OBJECT|ARRAY)"),
     )
     return scalars.cast("map<string, string>")

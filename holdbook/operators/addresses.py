@@ -9,6 +9,7 @@ from holdbook.functions.cells import squish
 from holdbook.operators.joins import lookup_join
 from holdbook.operators.lookups import apply_overrides
 from holdbook.operators.rows import keep_first
+from holdbook.session import materialize
 
 # The forms of an address that are looked up, from the most exact to the loosest. Stored
 # profiles record a form's number, so the repeated one keeps its place.
@@ -59,17 +60,15 @@ def address_candidates(companies: DataFrame) -> DataFrame:
     )
 
 
-def located_places(gazetteer: DataFrame) -> DataFrame:
-    return gazetteer.where("lon IS NOT NULL AND lat IS NOT NULL")
-
-
 def geocode(companies: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Each company with the coordinates of its first candidate found in the gazetteer.
 
     The gazetteer is first reduced to one place per address, so an address that many
     companies and many places share never multiplies rows.
     """
-    places = keep_first(located_places(gazetteer), ["address"], "place_id").selectExpr(
+    companies = materialize(companies)
+    located = gazetteer.where("lon IS NOT NULL AND lat IS NOT NULL")
+    places = keep_first(located, ["address"], "place_id").selectExpr(
         "address AS matched_address", "lon", "lat"
     )
     found = lookup_join(address_candidates(companies), places, ["matched_address"], "inner")

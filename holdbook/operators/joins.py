@@ -6,19 +6,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from holdbook.functions.columns import ColumnLike, as_column
 from holdbook.session import materialize
 
 MAX_BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_ROW = 64
+_BYTES_PER_ROW = 48
 _STREAM_SALTS = 64
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are small enough to copy to every executor. This runs a job."""
-    size = F.expr(f"coalesce(sum(octet_length(string(struct(*))) + {_BYTES_PER_ROW}), 0)")
-    return rows.agg(size).first()[0] <= MAX_BROADCAST_BYTES
+    sizes = [
+        f"coalesce(octet_length(string({field.name})), 0)"
+        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
+        else "8"
+        for field in rows.schema
+    ]
+    total = rows.agg(F.expr(f"sum({' + '.join(sizes)} + {_BYTES_PER_ROW})")).first()[0]
+    return (total or 0) <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdbook.functions.cells import squish
 from holdbook.functions.columns import ColumnLike, as_column
 from holdbook.functions.numbers import finite
-from holdbook.operators.rows import keep_first, stack
+from holdbook.operators.rows import fence, keep_first, stack
 
 # The parts that must agree at each level, from the most precise to the loosest.
 STREET_LEVELS = {
@@ -53,13 +53,12 @@ def _with_fields(rows: DataFrame) -> DataFrame:
         inner_part = (at > 0) & field.rlike(_PART_OF_BUILDING)
         return ~(field.rlike(_POSTAL_CODE) | field.rlike(_STATE) | inner_part)
 
+    kinds = {
+        "names": F.filter("fields", is_name),
+        "codes": F.filter("fields", lambda field: field.rlike(_POSTAL_CODE)),
+    }
     fields = rows.withColumn("fields", F.split(_folded("address"), " ?, ?"))
-    return fields.withColumns(
-        {
-            "names": F.filter("fields", is_name),
-            "codes": F.filter("fields", lambda field: field.rlike(_POSTAL_CODE)),
-        }
-    )
+    return fence(fields.withColumns(kinds), *kinds)
 
 
 def _place_parts(gazetteer: DataFrame) -> DataFrame:

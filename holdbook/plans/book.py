@@ -14,7 +14,7 @@ from holdbook.operators.market import Market, observed_closes, observed_rates
 from holdbook.operators.panel import build_panel
 from holdbook.operators.selection import Selection, select_securities, select_spans
 from holdbook.session import materialize, scratch_folder
-from holdbook.sources import documents
+from holdbook.sources.documents import FIGURE_SECTIONS, parse_documents
 from holdbook.sources.landing import Landing
 from holdbook.sources.store import TableStore
 
@@ -103,16 +103,16 @@ class Book:
     def panel(self, *more_prices: str) -> DataFrame:
         return build_panel(self.spans, self.market(*more_prices))
 
-    @cached_property
-    def documents(self) -> DataFrame:
-        return documents.parse_documents(self.landing.read_spread(schemas.FUNDAMENTALS_DOCS))
+    def documents(self, *sections: str) -> DataFrame:
+        """The landed company documents, with their general section and those named."""
+        return parse_documents(self.landing.read_spread(schemas.FUNDAMENTALS_DOCS), sections)
 
     @cached_property
     def companies(self) -> DataFrame:
         """Company profiles with the parts of their addresses."""
         if self.warehouse.has(schemas.COMPANIES):
             return self.warehouse.read(schemas.COMPANIES)
-        return addresses.with_address_parts(fundamentals.profiles(self.documents), self.lookups)
+        return addresses.with_address_parts(fundamentals.profiles(self.documents()), self.lookups)
 
     @cached_property
     def located_companies(self) -> DataFrame:
@@ -124,13 +124,13 @@ class Book:
     def figures(self) -> DataFrame:
         if self.warehouse.has(schemas.COMPANY_FIGURES):
             return fundamentals.stored_figures(self.warehouse.read(schemas.COMPANY_FIGURES))
-        return fundamentals.current_figures(self.documents)
+        return fundamentals.current_figures(self.documents(*FIGURE_SECTIONS))
 
     @cached_property
     def earnings(self) -> DataFrame:
         if self.warehouse.has(schemas.EARNINGS):
             return self.warehouse.read(schemas.EARNINGS)
-        return fundamentals.earnings(self.documents)
+        return fundamentals.earnings(self.documents("Earnings"))
 
     @cached_property
     def classes(self) -> DataFrame:

@@ -33,7 +33,7 @@ _PERIOD_COUNTS = {
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's name, address and classification, from its first usable document."""
-    return fundamentals.profiles(Book(spark, data_dir).documents)
+    return fundamentals.profiles(Book(spark, data_dir).documents())
 
 
 def address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def address_fuzzy_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row per company and current figure, whatever figures its document holds."""
-    return fundamentals.current_figures(Book(spark, data_dir).documents)
+    return fundamentals.current_figures(Book(spark, data_dir).documents(*documents.FIGURE_SECTIONS))
 
 
 def earnings_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def statement_history(
     ``balance_sheet``, ``income_statement`` and ``cash_flow``.
     """
     book = Book(spark, data_dir, warehouse_dir)
-    quarters = materialize(fundamentals.statement_quarters(book.documents))
+    quarters = materialize(fundamentals.statement_quarters(book.documents("Financials")))
     _store_statements(book.warehouse, quarters, fundamentals.PERIOD_KEY)
     return fundamentals.line_items(quarters)
 

@@ -31,9 +31,9 @@ def export_rows_validate(
     that someone can ask for a clean export.
     """
     book = Book(spark, data_dir, warehouse_dir)
-    received = book.landing.read(BROKER_EXPORTS)
-    book.warehouse.publish("export_rows_to_review", exports.rows_to_review(received))
-    return exports.typed_rows(received)
+    unreadable = exports.rows_to_review(book.landing.read_spread(BROKER_EXPORTS))
+    book.warehouse.publish("export_rows_to_review", unreadable)
+    return exports.typed_rows(book.landing.read(BROKER_EXPORTS))
 
 
 def _typed_rows(book: Book, *institutions: str) -> DataFrame:

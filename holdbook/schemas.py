@@ -34,6 +34,10 @@ class Table:
         """In a numbered table, the column that gives the order of arrival."""
         return self.columns[0]
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        return self.key or (self.id_column,)
+
 
 def _typed(sql_type: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, sql_type)

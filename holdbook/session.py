@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,13 +51,34 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+@contextmanager
+def partitions_for_streams(spark: SparkSession) -> Iterator[None]:
+    """Within it, a local session that sets no number of shuffle partitions uses its cores.
+
+    A stream keeps a state store per partition and cannot merge small ones, and Spark's
+    default of 200 is far too many for one machine.
+    """
+    untuned = _is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None
+    if untuned:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if untuned:
+            spark.conf.unset(_PARTITIONS_SETTING)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without one."""
     context = spark.sparkContext
     active = context.getCheckpointDir()
     root = spark.conf.get(CHECKPOINT_SETTING, None) or active
     if root is None:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="holdbook-")
     if active is None:

@@ -1,24 +1,20 @@
 """Reading the nested JSON documents that describe companies.
 
-Each document is parsed once into a variant. The readers then cut small rows out of it on
-the map side, so whole documents are never shuffled.
+Each document is parsed once. The readers then cut small rows out of it on the map side,
+before anything is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdbook.functions.cells import parse_iso_date, parse_number, parse_whole_number
-from holdbook.functions.variants import (
-    date_member,
-    members,
-    number_member,
-    scalar_members,
-    string_member,
-)
+from holdbook.functions.variants import date_member, number_member, scalar_members, string_member
 from holdbook.schemas import STATEMENT_NAMES
-from holdbook.sources.json_text import parse_json
+from holdbook.sources.json_text import parse_json, struct_type
 
 # The members of a document's "General" section, by the profile column that they fill.
 PROFILE_TEXTS = {
@@ -52,17 +48,29 @@ EARNINGS_NUMBERS = {
 # The members of a statement's period that describe it; all others are line items.
 PERIOD_LABELS = ("date", "filing_date", "currency_symbol")
 
+# The declared type of each section. A part that is not an object reads as null.
+_OBJECT = "map<string, variant>"
+SECTION_TYPES = {
+    **dict.fromkeys(("General", *FIGURE_SECTIONS), _OBJECT),
+    "Earnings": struct_type({"History": _OBJECT}),
+    "Financials": struct_type(dict.fromkeys(STATEMENT_NAMES, struct_type({"quarterly": _OBJECT}))),
+}
 
-def parse_documents(fetched: DataFrame) -> DataFrame:
-    """Every fetched body as a ``document``, with a ``reason`` if it cannot be used."""
-    reason = (
-        F.when(F.expr("body IS NULL"), "fetch failed")
-        .when(F.expr("document IS NULL"), "not JSON")
-        .when(members("document", "General").isNull(), "no general section")
-    )
-    return parse_json(fetched, "body", "document").select(
-        "ticker", "document_id", "document", reason.alias("reason")
-    )
+
+def parse_documents(fetched: DataFrame, sections: Iterable[str] = SECTION_TYPES) -> DataFrame:
+    """Every fetched body as a ``document``, with a ``reason`` if it cannot be used.
+
+    The document keeps its general section and those that are named.
+    """
+    kept = struct_type({name: SECTION_TYPES[name] for name in ("General", *sections)})
+    reason = """CASE
+        WHEN NOT has_body THEN 'fetch failed'
+        WHEN document IS NULL THEN 'not a JSON object'
+        WHEN document.General IS NULL THEN 'no general section'
+    END AS reason"""
+    marked = fetched.selectExpr("*", "body IS NOT NULL AS has_body")
+    parsed = parse_json(marked, "body", "document", kept)
+    return parsed.selectExpr("ticker", "document_id", "document", reason)
 
 
 def rejected_documents(parsed: DataFrame) -> DataFrame:
@@ -76,7 +84,7 @@ def _usable(parsed: DataFrame) -> DataFrame:
 def profile_versions(parsed: DataFrame) -> DataFrame:
     """The company profile in each usable document."""
     general = _usable(parsed).select(
-        "ticker", "document_id", scalar_members("document", "General").alias("general")
+        "ticker", "document_id", scalar_members("document.General").alias("general")
     )
     return general.select(
         "ticker",
@@ -89,7 +97,7 @@ def profile_versions(parsed: DataFrame) -> DataFrame:
 
 def figure_versions(parsed: DataFrame) -> DataFrame:
     """Each usable document's ``sections``: maps of figure texts, in order of precedence."""
-    sections = {name: scalar_members("document", name) for name in FIGURE_SECTIONS}
+    sections = {name: scalar_members(f"document.{name}") for name in FIGURE_SECTIONS}
     sections["Technicals"] = F.map_filter(
         sections["Technicals"], lambda name, _: ~name.isin(*IGNORED_TECHNICALS)
     )
@@ -110,8 +118,8 @@ def _dated_periods(histories: DataFrame) -> DataFrame:
 
 def earnings_versions(parsed: DataFrame) -> DataFrame:
     """Every earnings period of every usable document, also those not yet reported."""
-    histories = _usable(parsed).select(
-        "ticker", "document_id", members("document", "Earnings.History").alias("periods")
+    histories = _usable(parsed).selectExpr(
+        "ticker", "document_id", "document.Earnings.History AS periods"
     )
     return _dated_periods(histories).select(
         "ticker",
@@ -126,14 +134,9 @@ def earnings_versions(parsed: DataFrame) -> DataFrame:
 
 def statement_versions(parsed: DataFrame) -> DataFrame:
     """Every quarter of every statement in every usable document, with its numeric ``items``."""
-    statements = (
-        F.struct(
-            F.lit(name).alias("statement_name"),
-            members("document", f"Financials.{name}.quarterly").alias("periods"),
-        )
-        for name in STATEMENT_NAMES
-    )
-    histories = _usable(parsed).select("ticker", "document_id", F.inline(F.array(*statements)))
+    quarters = ", ".join(f"'{s}', document.Financials.{s}.quarterly" for s in STATEMENT_NAMES)
+    statements = f"stack({len(STATEMENT_NAMES)}, {quarters}) AS (statement_name, periods)"
+    histories = _usable(parsed).selectExpr("ticker", "document_id", statements)
     numbers = F.transform_values(
         F.expr("try_cast(period AS map<string, string>)"), lambda _, text: parse_number(text)
     )

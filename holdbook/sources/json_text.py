@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from holdbook.operators.rows import fence
 
 
-def parse_json(rows: DataFrame, text: str, parsed: str, sql_type: str = "variant") -> DataFrame:
+def struct_type(members: Mapping[str, str]) -> str:
+    """The SQL type of an object with the given members and their types."""
+    fields = ", ".join(f"{name}: {sql_type}" for name, sql_type in members.items())
+    return f"struct<{fields}>"
+
+
+def parse_json(rows: DataFrame, text: str, parsed: str, sql_type: str) -> DataFrame:
     """Add the column ``parsed``, which is null unless all of ``text`` is JSON of ``sql_type``.
 
     Spark's parsers stop after the first value and would accept anything behind it. The

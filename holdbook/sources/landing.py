@@ -148,6 +148,15 @@ _LOOSE_READERS = {
 }
 
 
+def spread(rows: DataFrame, table: Table) -> DataFrame:
+    """Deal rows from fewer files than there are cores out to all of them.
+
+    A larger input is already parallel, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *table.identity) if len(rows.inputFiles()) < cores else rows
+
+
 class Landing:
     """The raw input under ``root``. Input that has not been delivered reads as empty."""
 
@@ -167,14 +176,8 @@ class Landing:
         return self._seen[table.name]
 
     def read_spread(self, table: Table) -> DataFrame:
-        """:meth:`read` for rows that cost far more to parse than to scan.
-
-        A table of fewer files than there are cores is dealt out to all of them. A larger
-        one is already parallel, and is not shuffled.
-        """
-        rows = self.read(table)
-        cores = self.tables.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, table.id_column) if len(rows.inputFiles()) < cores else rows
+        """:meth:`read` for rows that cost far more to parse than to scan."""
+        return spread(self.read(table), table)
 
     def _load(self, table: Table) -> DataFrame:
         rows = self.tables.read(table)

@@ -23,7 +23,7 @@ def track_statements(fetched: DataFrame, store: TableStore) -> list[DataStreamWr
     """
 
     def replace_quarters(batch: DataFrame) -> None:
-        offered = statement_quarters(parse_documents(batch), newest=True)
+        offered = statement_quarters(parse_documents(batch, ["Financials"]), newest=True)
         stored = store.read(LIVE_STATEMENTS).selectExpr(*QUARTER_KEY, "document_id AS stored_id")
         newer = offered.join(stored, list(QUARTER_KEY), "left").where(
             "stored_id IS NULL OR document_id > stored_id"

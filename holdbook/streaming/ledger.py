@@ -76,7 +76,11 @@ def stream_holdings(
     as_of: date = VALUATION_DATE,
     batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """Each investor's current split-adjusted holdings, with back-dated trades counted too."""
+    """Each investor's current split-adjusted holdings, with back-dated trades counted too.
+
+    Rows are only ever added to the sums. When ledger rows have been replaced or splits have
+    changed, start again in a new warehouse.
+    """
     book = Book(spark, data_dir, warehouse_dir, as_of)
     splits = materialize(positions.split_histories(book.actions, as_of))
     job = partial(track_holdings, store=book.warehouse, splits=splits, as_of=as_of)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdbook.operators.joins import KeySet
 from holdbook.plans.book import Book
 from holdbook.schemas import Table
+from holdbook.session import partitions_for_streams
+from holdbook.sources.landing import spread
 from holdbook.sources.store import TableStore
 
 Job = Callable[[DataFrame], Sequence[DataStreamWriter]]
@@ -34,12 +36,13 @@ def upsert_sink(rows: DataFrame, store: TableStore, table: Table) -> DataStreamW
     return batch_sink(rows, store, table, lambda batch: store.upsert(table, batch))
 
 
-def catch_up(writers: Sequence[DataStreamWriter]) -> None:
+def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
     """Process what has arrived since the writers last ran, then stop."""
     queries = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+        with partitions_for_streams(spark):
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -59,11 +62,11 @@ def replay(book: Book, source: Table, arrival: str, target: Table, job: Job, bat
     writers = job(inbox.read_stream(source, upcoming=batches))
     waiting = book.landing.read(source)
     if inbox.has(source):
-        catch_up(writers)
-        waiting = KeySet(inbox.read(source), source.key or [source.id_column]).outside(waiting)
+        catch_up(book.spark, writers)
+        waiting = KeySet(inbox.read(source), source.identity).outside(waiting)
     for end in _delivery_ends(waiting, arrival, batches):
-        inbox.append(source, waiting.where(f"{arrival} <= {end}"))
-        catch_up(writers)
+        inbox.append(source, spread(waiting.where(f"{arrival} <= {end}"), source))
+        catch_up(book.spark, writers)
         waiting = waiting.where(f"{arrival} > {end}")
 
 

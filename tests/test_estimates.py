@@ -7,6 +7,7 @@ import math
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
@@ -141,3 +142,17 @@ def test_only_companies_without_an_exact_match_are_matched_loosely(loosely_locat
 @pytest.mark.parametrize("address", LOOSE_MATCHES)
 def test_loose_match(loosely_located, address):
     assert loosely_located[address] == LOOSE_MATCHES[address]
+
+
+def test_loose_matching_recovers_places_whose_spelling_is_changed(spark, data_root, make_tables):
+    folder = data_root / "sf0.1"
+    names = ("fundamentals_docs", "ticker_lookups", "gazetteer")
+    tables = {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in names}
+    for place in tables["gazetteer"]:
+        place["address"] = place["address"].upper().replace("Ä", "A")
+    true = companies.address_geocode(spark, str(folder)).toPandas().dropna().set_index("ticker")
+    found = companies.address_fuzzy_geocode(spark, make_tables(**tables)).toPandas()
+    found = found.set_index("ticker").loc[true.index]
+    degrees_off = np.hypot(found.lon - true.lon, found.lat - true.lat)
+    assert len(true) > 100
+    assert (degrees_off < 0.1).mean() >= 0.95

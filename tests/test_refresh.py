@@ -104,7 +104,7 @@ def test_ids_stay_unique(spark, loaded):
 def test_unusable_input_is_recorded(spark, loaded):
     expected = {
         "unplaced_fills": {"no ticker", "no date"},
-        "rejected_documents": {"not JSON", "no general section"},
+        "rejected_documents": {"not a JSON object", "no general section"},
         "rejected_polls": {"poll failed", "no opening price", "no timestamp"},
         "feed_file_problems": {"fetch failed", "unexpected header", "unexpected file name"},
     }

@@ -70,7 +70,7 @@ def test_statements_do_not_depend_on_the_order_of_arrival(
     stream = spark.readStream.schema(schemas.FUNDAMENTALS_DOCS.ddl).parquet(str(inbox))
     for name, part in [("newer", documents.slice(20)), ("all", documents)]:
         pq.write_table(part, inbox / f"{name}.parquet")
-        catch_up(companies.track_statements(stream, store))
+        catch_up(spark, companies.track_statements(stream, store))
     items = companies.line_items(store.read(schemas.LIVE_STATEMENTS))
     assert_same_rows(items, expected["stream_statement_upsert"])
 

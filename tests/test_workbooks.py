@@ -101,7 +101,7 @@ def test_workbooks_give_the_trades_of_the_same_export_rows(spark, make_tables):
         if institution == "bank":
             columns += [("Valuutta", "symbol"), ("", "symbol"), ("Viesti", "symbol")]
             columns += [("Valuutta", "currency")]
-        body = ([row[cell] for _, cell in columns] for row in rows)
+        body = ([row.get(cell) for _, cell in columns] for row in rows)
         files.append(upload(workbook([header for header, _ in columns], *body), institution))
     folder = make_tables(broker_exports=exports, workbook_files=files)
     jobs = (ledger.broker_trades, ledger.bank_trades, ledger.fund_trades)
