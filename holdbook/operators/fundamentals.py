@@ -117,12 +117,12 @@ def line_items(quarters: DataFrame) -> DataFrame:
     )
 
 
-def widen(rows: DataFrame, stored_columns: Sequence[str] = ()) -> DataFrame:
+def widen(rows: DataFrame, stored_columns: Sequence[str], reserved: Sequence[str]) -> DataFrame:
     """Give each name in the ``items`` map its own column, beside those already stored.
 
-    The names come from outside, and not every text can name a column: it may hold odd
-    characters, differ from another only in case, or be one too many. Such items stay in
-    the map ``other_items``, so nothing is lost and only a bounded list is collected.
+    The names come from outside, and not every text can name a column: it may be ``reserved``,
+    hold odd characters, differ from another only in case, or be one too many. Such items stay
+    in the map ``other_items``, so nothing is lost and only a bounded list is collected.
     """
     fixed = [*(name for name in rows.columns if name != "items"), "other_items"]
     seen = (
@@ -133,11 +133,11 @@ def widen(rows: DataFrame, stored_columns: Sequence[str] = ()) -> DataFrame:
         .orderBy(F.desc("count"), "name")
         .take(MAX_WIDE_COLUMNS)
     )
-    columns = {name.lower(): name for name in (*fixed, *stored_columns)}
+    columns = {name.lower(): name for name in (*fixed, *reserved, *stored_columns)}
     for row in seen:
         if len(columns) < MAX_WIDE_COLUMNS:
             columns.setdefault(row.name.lower(), row.name)
-    names = sorted(set(columns.values()) - set(fixed))
+    names = sorted(set(columns.values()) - {*fixed, *reserved})
     spread = F.expr(f"array({', '.join(map(repr, names))})").cast("array<string>")
     rest = F.map_filter("items", lambda name, _: ~F.array_contains(spread, name))
     return rows.withColumn("other_items", rest).selectExpr(

@@ -14,7 +14,13 @@ from holdbook.operators.market import Market
 from holdbook.operators.panel import build_panel, value_pieces, value_pieces_with_previous
 from holdbook.operators.performance import daily_totals
 from holdbook.operators.positions import cut_at_months, mark_previous_days
-from holdbook.operators.timeseries import in_date_order, join_month, pack_months, so_far
+from holdbook.operators.timeseries import (
+    in_date_order,
+    in_each_period,
+    join_month,
+    pack_months,
+    so_far,
+)
 from holdbook.schemas import POSITION_KEY
 from holdbook.session import materialize
 
@@ -162,11 +168,7 @@ def holder_counts(spans: DataFrame) -> DataFrame:
             F.expr("sum(datediff(span_end, span_start) + 1) AS days"),
         )
     )
-    periods = months.selectExpr(
-        "*",
-        "stack(3, 'month', month, 'year', trunc(month, 'year'), 'all', NULL)"
-        " AS (period_kind, period_start)",
-    )
+    periods = in_each_period(months)
     period = ("ticker", "period_kind", "period_start")
     holders = periods.groupBy("investor_id", *period).agg(
         F.expr("min(first_day) AS first_day"), F.expr("sum(days) AS days")
@@ -176,6 +178,5 @@ def holder_counts(spans: DataFrame) -> DataFrame:
         F.expr("sum(days) AS position_days"),
         F.expr("count(*) AS holders"),
     )
-    return counted.withColumn("period_start", F.coalesce("period_start", "first_day")).drop(
-        "first_day"
-    )
+    start = F.coalesce("period_start", "first_day")
+    return counted.withColumn("period_start", start).drop("first_day")

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from holdbook.functions.columns import ColumnLike, as_column
 from holdbook.session import materialize
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 48
 _STREAM_SALTS = 64
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from holdbook.defaults import DAYS_PER_YEAR
 from holdbook.functions.finance import annualized_pct
 from holdbook.functions.numbers import ratio
-from holdbook.operators.timeseries import in_date_order, so_far, sum_by_day
+from holdbook.operators.timeseries import in_date_order, in_each_period, so_far, sum_by_day
 
 INVESTOR = ("investor_id",)
 INDEX_COLUMNS = ("total_value_eur", "balance", "external_flow", "twr_factor", "twr_index")
@@ -130,11 +130,7 @@ def period_returns(index: DataFrame) -> DataFrame:
         F.expr("max_by(total_value_eur, panel_date) AS end_value_eur"),
         _product_or_null("twr_factor").alias("growth"),
     )
-    periods = months.selectExpr(
-        "*",
-        "stack(3, 'month', month, 'year', trunc(month, 'year'), 'all', NULL)"
-        " AS (period_kind, period_start)",
-    )
+    periods = in_each_period(months)
     chained = periods.groupBy("investor_id", "period_kind", "period_start").agg(
         F.expr("min(first_date) AS first_date"),
         F.expr("max(last_date) AS last_date"),

@@ -143,3 +143,9 @@ def asof_join(
         .select(*keys, fact_day, "answer.*")
     )
     return facts.join(answered, [*keys, fact_day], "left")
+
+
+def in_each_period(months: DataFrame) -> DataFrame:
+    """Each row under its ``month``, its ``year`` and ``all``, which has a null ``period_start``."""
+    periods = "stack(3, 'month', month, 'year', trunc(month, 'year'), 'all', NULL)"
+    return months.selectExpr("*", f"{periods} AS (period_kind, period_start)")

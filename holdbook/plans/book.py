@@ -20,7 +20,7 @@ from holdbook.sources.store import TableStore
 
 
 class Book:
-    """Lazy views of one data folder and warehouse as of one day.
+    """Views of one data folder and warehouse, as of one day and within one selection.
 
     Where a refresh has stored a derived table, such as rates or companies, the stored one
     is used; otherwise it is derived from landed input. Each view is built once, so a book
@@ -50,8 +50,9 @@ class Book:
     @cached_property
     def lookups(self) -> DataFrame:
         """The landed lists, or else the copy that the last refresh kept."""
-        source = self.landing if self.landing.has(schemas.TICKER_LOOKUPS) else self.warehouse
-        return source.read(schemas.TICKER_LOOKUPS)
+        if self.landing.has(schemas.TICKER_LOOKUPS):
+            return self.landing.read(schemas.TICKER_LOOKUPS)
+        return self.warehouse.read(schemas.LOADED_LOOKUPS)
 
     @cached_property
     def ledger(self) -> DataFrame:

@@ -22,7 +22,7 @@ from holdbook.plans.merging import append_unseen
 from holdbook.schemas import COMPANIES, COMPANY_FIGURES, EARNINGS, GAZETTEER, STATEMENTS, Table
 from holdbook.session import materialize, run_together
 from holdbook.sources import documents
-from holdbook.sources.store import TableStore
+from holdbook.sources.store import RESERVED_COLUMNS, TableStore
 
 _PERIOD_COUNTS = {
     "Balance_Sheet": "balance_periods",
@@ -67,7 +67,8 @@ def earnings_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _append_wide(store: TableStore, table: Table, fresh: DataFrame, keys: Sequence[str]) -> None:
-    append_unseen(store, table, fundamentals.widen(fresh, store.read(table).columns), keys)
+    wide = fundamentals.widen(fresh, store.read(table).columns, RESERVED_COLUMNS)
+    append_unseen(store, table, wide, keys)
 
 
 def _store_statements(store: TableStore, quarters: DataFrame, keys: Sequence[str]) -> None:

@@ -181,6 +181,7 @@ CORPORATE_ACTIONS = Table(
     },
     partitions={"kind": "action_kind"},
 )
+LOADED_LOOKUPS = Table("loaded_lookups", TICKER_LOOKUPS.types)
 FX_RATES = Table(
     "fx_rates", {"currency": "string", "rate_date": "date", "market_exchange_rate": "double"}
 )

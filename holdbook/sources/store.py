@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from holdbook.schemas import Table
@@ -22,6 +22,9 @@ from holdbook.sources.folders import Folder
 _FULL, _APPEND, _UPSERT = "_COMMITTED_FULL", "_COMMITTED_APPEND", "_COMMITTED_UPSERT"
 _COMMIT_PREFIX = "commit="
 
+# The columns that the store adds for its own use, and that no table may have.
+RESERVED_COLUMNS = ("commit", "removed")
+
 # Readers pay an anti-join for pending upserts, so this many are folded into a full commit.
 MAX_PENDING_UPSERTS = 16
 
@@ -71,7 +74,7 @@ class TableStore:
             rows = self._with_partitions(table, self.spark.range(1).limit(0).selectExpr(*nulls))
         if partition_filter:
             rows = rows.where(partition_filter)
-        return rows.drop("commit", "removed", *table.partitions)
+        return rows.drop(*RESERVED_COLUMNS, *table.partitions)
 
     def read_stream(self, table: Table, upcoming: int = 0) -> DataFrame:
         """A table that is only ever appended to, as a stream.
@@ -106,6 +109,7 @@ class TableStore:
         return self.spark.read.parquet(commits[-1].path)
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add ``rows``, leaving the stored ones where they are."""
         if self._live_commits(table):
             self._commit(table, self._conform(table, rows), _APPEND)
         else:
@@ -172,7 +176,7 @@ class TableStore:
         self.folder.touch(table.name, f"{_COMMIT_PREFIX}{number}", kind)
         return path
 
-    def _reader(self, table: Table, *extra_fields: str):
+    def _reader(self, table: Table, *extra_fields: str) -> DataFrameReader:
         if table.wide:
             return self.spark.read.option("mergeSchema", True)
         return self.spark.read.schema(", ".join((table.ddl, *extra_fields)))

@@ -224,12 +224,12 @@ def test_histories_merge_by_period_or_by_ticker(spark, make_tables, warehouse, e
 
 
 def test_line_items_that_cannot_be_columns_are_kept_in_a_map(spark, make_tables, warehouse):
-    items = {"Cash": 1, "cash": 2, "ticker": 3, "a.b": 4, "debt": "5", "junk": "n/a"}
+    items = {"Cash": 1, "cash": 2, "ticker": 3, "a.b": 4, "debt": "5", "commit": 6, "junk": "n/a"}
     folder = make_tables(fundamentals_docs=[quarter_document("2024-03-31", **items)])
     companies.statement_history(spark, folder, warehouse)
     row = TableStore(spark, warehouse).read(schemas.STATEMENTS["Cash_Flow"]).first()
-    assert (row.ticker, row.item_count, row.Cash, row.debt) == ("A", 5, 1, 5)
-    assert row.other_items == {"cash": 2, "ticker": 3, "a.b": 4}
+    assert (row.ticker, row.item_count, row.Cash, row.debt) == ("A", 6, 1, 5)
+    assert row.other_items == {"cash": 2, "ticker": 3, "a.b": 4, "commit": 6}
 
 
 def test_an_updated_panel_equals_a_rebuilt_one(spark, awkward_dir, warehouse):

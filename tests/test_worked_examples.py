@@ -54,6 +54,15 @@ def test_a_later_range_keeps_holdings_but_restarts_the_index(spark, six_days):
     assert (len(levels), levels[0], levels[-1]) == (4, 100, approx(107.4230, abs=1e-4))
 
 
+def test_returns_and_allocations_follow_the_selected_range(spark, six_days):
+    chosen = {"as_of": day(6), "selection": Selection(day(2), day(3))}
+    series = returns.security_returns(spark, six_days, **chosen)
+    growth = values(series, "local_index", "daily_growth")
+    assert growth == [(100, None), (approx(1200 / 11), approx(12 / 11))]
+    nodes = returns.country_allocation(spark, six_days, **chosen)
+    assert values(nodes, "amount_eur") == [(60,)] * 3
+
+
 def test_dashboard_writes_every_view(spark, six_days, warehouse):
     overview = dashboard.dashboard_overview(
         spark, six_days, warehouse, as_of=day(6), dividends=Dividends.IGNORED
