@@ -10,7 +10,6 @@ from datetime import date
 from typing import Any
 
 from holdbook.catalog import JOBS
-from holdbook.defaults import VALUATION_DATE
 from holdbook.operators.performance import Dividends
 from holdbook.operators.selection import Selection
 from holdbook.session import build_session
@@ -23,8 +22,8 @@ _SWITCH = {"action": argparse.BooleanOptionalAction}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "warehouse_dir": {"help": "the warehouse; without it, writes go to a scratch folder"},
     "landing_dir": {"help": "where fetched files are landed"},
-    "as_of": {**_DATE, "help": "the last day to cover"},
-    "run_date": {**_DATE, "help": "the day on which the exports are loaded"},
+    "as_of": {**_DATE, "required": True, "help": "the last day to cover"},
+    "run_date": {**_DATE, "required": True, "help": "the day on which the exports are loaded"},
     "start": {**_DATE, "help": "the first day of the range"},
     "end": {**_DATE, "help": "the last day of the range"},
     "dividends": {"type": Dividends, "choices": [mode.value for mode in Dividends]},
@@ -35,6 +34,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "count": {"type": int},
     "index": {"metavar": "TICKER"},
     **dict.fromkeys(("compound_splits", "fill_from_held_days", "extend_histories"), _SWITCH),
+    **dict.fromkeys(("with_workbooks", "with_json"), _SWITCH),
     **dict.fromkeys(("institutions", "currencies", "countries", "sectors", "industries"), _LIST),
     **dict.fromkeys(("securities", "benchmarks", "symbols", "series_names"), _LIST),
 }
@@ -69,7 +69,7 @@ def _with_selection(options: dict[str, Any]) -> dict[str, Any]:
     filters = {name: options[name] for name in _SELECTION_FIELDS if name in options}
     if not filters:
         return options
-    default = Selection.recent(filters.get("end") or options.get("as_of", VALUATION_DATE))
+    default = Selection.recent(filters.get("end") or options["as_of"])
     others = {name: value for name, value in options.items() if name not in filters}
     return {**others, "selection": dataclasses.replace(default, **filters)}
 

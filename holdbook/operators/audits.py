@@ -131,26 +131,40 @@ def repeated_trades(ledger: DataFrame) -> DataFrame:
     )
 
 
-def unrecorded_splits(
-    closes: DataFrame, action_days: DataFrame, min_jump: float = MIN_SPLIT_JUMP
-) -> DataFrame:
-    """The bars at which a price behaves as if it had split, although no split is recorded.
+def check_splits(closes: DataFrame, actions: DataFrame, jump: float = MIN_SPLIT_JUMP) -> DataFrame:
+    """The steps from one bar to the next across which a split is recorded or prices show one.
 
-    A split moves the raw close but not the adjusted one. Where their ratio changes by
-    ``min_jump`` or more from one bar to the next, ``implied_ratio`` estimates the split.
+    ``actions`` are :func:`.positions.action_days`. A split moves the raw close but not the
+    adjusted one, so the change in their ratio is its ``implied_ratio``. The ``finding`` is
+    ``confirmed`` if that is within a factor of ``jump`` of the ``recorded_ratio``, and
+    otherwise ``contradicted``, or ``unrecorded`` if there is none.
     """
     bars = closes.where("closing_price > 0 AND closing_adjusted_price > 0").selectExpr(
         *BAR_KEY, "closing_price / closing_adjusted_price AS scale"
     )
-    series = in_date_order(["ticker"], "price_date")
-    jumps = bars.select(
-        "ticker",
-        F.lag("price_date").over(series).alias("bar_before"),
-        "price_date",
-        F.try_divide("scale", F.lag("scale").over(series)).alias("implied_ratio"),
-    ).where(f"implied_ratio >= {min_jump} OR implied_ratio * {min_jump} <= 1")
-    splits = action_days.where("split_ratio IS NOT NULL").selectExpr(
-        "ticker AS split_ticker", "event_date"
+    splits = actions.where("split_ratio IS NOT NULL").selectExpr(
+        "ticker", "event_date AS price_date", "split_ratio"
     )
-    explains = F.expr("ticker = split_ticker AND event_date BETWEEN bar_before + 1 AND price_date")
-    return jumps.join(splits, explains, "left_anti")
+    earlier = (
+        Window.partitionBy("ticker")
+        .orderBy("price_date", F.asc_nulls_first("scale"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    timeline = stack([bars, splits]).withColumns(
+        {
+            "bar_before": F.expr("max(if(scale IS NULL, NULL, price_date))").over(earlier),
+            "change": F.try_divide("scale", F.last("scale", ignorenulls=True).over(earlier)),
+        }
+    )
+    steps = timeline.groupBy("ticker", "bar_before").agg(
+        F.expr("max(price_date) AS price_date"),
+        F.expr("max(change) AS implied_ratio"),
+        F.product("split_ratio").alias("recorded_ratio"),
+    )
+    agrees = f"abs(ln(try_divide(implied_ratio, coalesce(recorded_ratio, 1)))) < ln({jump})"
+    finding = (
+        f"CASE WHEN recorded_ratio IS NULL THEN 'unrecorded' WHEN {agrees} THEN 'confirmed'"
+        " ELSE 'contradicted' END AS finding"
+    )
+    notable = f"implied_ratio IS NOT NULL AND (recorded_ratio IS NOT NULL OR NOT {agrees})"
+    return steps.where(notable).selectExpr("*", finding)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +57,12 @@ def on_route(rows: DataFrame, universe: DataFrame, route: str) -> DataFrame:
     return lookup_join(rows, universe.where(f"route = '{route}'"), ["ticker"], "left_semi")
 
 
-def feed_requests(universe: DataFrame, lookups: DataFrame) -> DataFrame:
+def feed_requests(
+    universe: DataFrame, lookups: DataFrame, more_market_feeds: Sequence[str] = ()
+) -> DataFrame:
     """What a run must fetch: each traded ticker's feeds, and prices for every benchmark."""
-    feeds = case_of("route", {route: F.lit(names) for route, names in ROUTE_FEEDS.items()})
+    wanted = {**ROUTE_FEEDS, MARKET: [*ROUTE_FEEDS[MARKET], *more_market_feeds]}
+    feeds = case_of("route", {route: F.lit(names) for route, names in wanted.items()})
     traded = universe.select("ticker", F.explode(feeds).alias("feed"))
     benchmarks = benchmark_series(lookups).selectExpr("ticker", "'eod' AS feed")
     return traded.unionByName(benchmarks).distinct()

@@ -51,6 +51,9 @@ _SUMMED = tuple(
 )
 _ZERO_QUANTITY = 1e-9
 
+# Within an institution, export rows have no workbook and so come before those of workbooks.
+_STACKING_ORDER = ("source_rank", "workbook_id", "export_id", "row_seq")
+
 
 class Layout(NamedTuple):
     """One institution's rules: a row's side, whether it is kept, and its other columns."""
@@ -237,9 +240,10 @@ def consolidate(fills: DataFrame, lookups: DataFrame) -> DataFrame:
         "ticker_raw IS NOT NULL AND transaction_date IS NOT NULL"
     )
     labels = F.struct(*TRADE_LABELS, "transaction_exchange_rate")
+    place = F.struct(*(name for name in _STACKING_ORDER if name in fills.columns))
     priced_quantity = "sum(if(transaction_price IS NULL, NULL, quantity))"
     days = placed.groupBy(*TRADE_DAY_KEY).agg(
-        F.max_by(labels, F.struct("source_rank", "export_id", "row_seq")).alias("last_fill"),
+        F.max_by(labels, place).alias("last_fill"),
         ratio("sum(quantity * transaction_price)", priced_quantity, _ZERO_QUANTITY).alias(
             "transaction_price"
         ),

@@ -126,9 +126,10 @@ def trades_consolidate(spark: SparkSession, data_dir: str, *, as_of: date = RUN_
     return trades.consolidate(_all_fills(book), book.lookups)
 
 
-def fresh_ledger_rows(book: Book) -> DataFrame:
+def fresh_ledger_rows(book: Book, with_workbooks: bool = False) -> DataFrame:
     """The consolidated exports, computed once. Fills without ticker or date are set aside."""
-    fills = materialize(_all_fills(book))
+    imported = [_import_workbooks(book)] if with_workbooks else []
+    fills = materialize(stack([_all_fills(book), *imported]))
     fresh, _ = run_together(
         book.spark,
         lambda: materialize(trades.consolidate(fills, book.lookups)),
@@ -138,16 +139,23 @@ def fresh_ledger_rows(book: Book) -> DataFrame:
 
 
 def ledger_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    as_of: date = RUN_DATE,
+    with_workbooks: bool = False,
 ) -> DataFrame:
     """Append unseen exported trades to the ledger, and return it with ``is_new``.
 
     No stored row ever changes. The price is that a corrected day is ignored, and a day whose
     last institution or side has changed is booked twice; :func:`ledger_upsert` avoids both.
-    Fills without a ticker or date go to the table ``unplaced_fills``.
+    Fills without a ticker or date go to the table ``unplaced_fills``. ``with_workbooks`` also
+    loads the trades of uploaded workbooks.
     """
     book = Book(spark, data_dir, warehouse_dir, as_of)
-    return append_numbered(book.warehouse, TRADE_LEDGER, fresh_ledger_rows(book), LEDGER_MERGE_KEY)
+    fresh = fresh_ledger_rows(book, with_workbooks)
+    return append_numbered(book.warehouse, TRADE_LEDGER, fresh, LEDGER_MERGE_KEY)
 
 
 def upsert_ledger(book: Book, fresh: DataFrame) -> DataFrame:
@@ -158,14 +166,20 @@ def upsert_ledger(book: Book, fresh: DataFrame) -> DataFrame:
 
 
 def ledger_upsert(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    as_of: date = RUN_DATE,
+    with_workbooks: bool = False,
 ) -> DataFrame:
     """Merge exported trades into the ledger so that a re-exported day replaces the stored one.
 
     Returns the written ledger with each row's ``outcome``: ``kept``, ``replaced`` or ``added``.
+    ``with_workbooks`` also loads the trades of uploaded workbooks.
     """
     book = Book(spark, data_dir, warehouse_dir, as_of)
-    return upsert_ledger(book, fresh_ledger_rows(book)).drop("entry_id")
+    return upsert_ledger(book, fresh_ledger_rows(book, with_workbooks)).drop("entry_id")
 
 
 def repeated_trade_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,6 +192,19 @@ def _unpacked_workbooks(book: Book) -> DataFrame:
     return book.warehouse.publish("workbook_cells", workbooks.unpack_workbooks(files))
 
 
+def _import_workbooks(book: Book) -> DataFrame:
+    unpacked = _unpacked_workbooks(book)
+    fills = trades.normalize_fills(
+        workbooks.typed_sheet_rows(unpacked), trades.SECURITY_INSTITUTIONS, upload="workbook_id"
+    )
+    imported, _ = run_together(
+        book.spark,
+        lambda: book.warehouse.publish("workbook_trades", fills),
+        lambda: book.warehouse.publish("workbook_problems", workbooks.import_problems(unpacked)),
+    )
+    return imported
+
+
 def workbook_cells_read(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -198,17 +225,7 @@ def workbook_trades_import(
 
     Workbooks that are unreadable or lack a needed header are listed in ``workbook_problems``.
     """
-    book = Book(spark, data_dir, warehouse_dir)
-    unpacked = _unpacked_workbooks(book)
-    fills = trades.normalize_fills(
-        workbooks.typed_sheet_rows(unpacked), trades.SECURITY_INSTITUTIONS, upload="workbook_id"
-    )
-    imported, _ = run_together(
-        spark,
-        lambda: book.warehouse.publish("workbook_trades", fills.drop("source_rank")),
-        lambda: book.warehouse.publish("workbook_problems", workbooks.import_problems(unpacked)),
-    )
-    return imported
+    return _import_workbooks(Book(spark, data_dir, warehouse_dir)).drop("source_rank")
 
 
 def symbol_map_closure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,16 +46,20 @@ def feed_fetch_outcomes(
     address_template: str | None = None,
     fetcher: fetch.Fetcher | None = None,
     connections: int = 8,
+    with_json: bool = False,
 ) -> DataFrame:
     """Fetch every feed that a run needs, and report how each request went.
 
     Requests go to ``address_template`` through ``fetcher``, on the executors. Without a
     template they are answered from the files in ``data_dir``, which replays an earlier
     fetch. All answers, failures too, are appended to ``feed_files`` in ``landing_dir``.
+    ``with_json`` also asks for every traded share's ``quote`` and ``fundamentals``, which
+    land in ``live_quotes`` and ``fundamentals_docs``.
     """
     book = Book(spark, data_dir)
     landing = TableStore(spark, landing_dir or scratch_folder(spark, "landing"))
-    requests = materialize(feed_requests(book.universe, book.lookups))
+    json_feeds = fetch.JSON_FEEDS if with_json else {}
+    requests = materialize(feed_requests(book.universe, book.lookups, list(json_feeds)))
     if address_template is None:
         answers = fetch.replay(requests, book.landing.read(FEED_FILES))
     else:
@@ -64,7 +68,11 @@ def feed_fetch_outcomes(
             requests, address_template, fetcher or fetch.url_fetcher(), connections, first_id
         )
     answers = materialize(answers)
-    append_unseen(landing, FEED_FILES, answers, ["file_id"])
+    files = answers.where(~F.col("feed").isin(*fetch.JSON_FEEDS))
+    append_unseen(landing, FEED_FILES, files, ["file_id"])
+    for feed, table in json_feeds.items():
+        newest = last_id(landing.read(table), table)
+        landing.append(table, fetch.as_json_rows(answers, feed, newest))
     return fetch.fetch_outcomes(requests, answers)
 
 
@@ -230,13 +238,11 @@ def price_restatement_audit(
     return audits.price_restatements(book.closes, _fresh_bars(book))
 
 
-def unrecorded_split_audit(
-    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
-) -> DataFrame:
-    """Price jumps that look like a split for which no usable action is stored.
+def split_audit(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
+    """Stored splits beside the jumps that prices show.
 
-    Until one is, the share counts of the ticker's holders are off by that split.
+    A split that is missing or wrong puts the share counts of all the ticker's holders off.
     """
     book = Book(spark, data_dir)
     closes = book.closes.where(within("price_date", None, as_of))
-    return audits.unrecorded_splits(closes, action_days(book.actions, as_of))
+    return audits.check_splits(closes, action_days(book.actions, as_of))

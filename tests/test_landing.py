@@ -113,3 +113,16 @@ def test_fetches_are_numbered_on_and_keep_addresses_out_of_errors(spark, make_ta
     attempts = Landing(spark, str(tmp_path)).read(schemas.FEED_FILES)
     error = "PermissionError: refused <address>"
     assert values(attempts, "file_id", "fetch_error") == [(1, error), (2, error)]
+
+
+def test_quotes_and_documents_land_in_their_own_tables(spark, make_tables, tmp_path):
+    answers = {
+        "quote/A": '{"code": "A", "timestamp": 0, "open": 3}',
+        "fundamentals/A": '{"General": {"Name": "Alpha"}}',
+    }
+    options = {"address_template": "{feed}/{ticker}", "fetcher": answers.get, "with_json": True}
+    landing = str(tmp_path)
+    market.feed_fetch_outcomes(spark, make_tables(trade_ledger=[trade(1, 1)]), landing, **options)
+    assert values(market.live_quotes_read(spark, landing), "ticker", "opening_price") == [("A", 3)]
+    assert values(companies.company_profiles(spark, landing), "company_name") == [("Alpha",)]
+    assert Landing(spark, landing).read(schemas.FEED_FILES).count() == 3

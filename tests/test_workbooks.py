@@ -127,3 +127,13 @@ def test_typed_cells_keep_their_values_and_problems_are_reported(spark, make_tab
         (3, "unknown institution"),
         (4, "BadZipFile: File is not a zip file"),
     ]
+
+
+def test_workbook_trades_can_enter_the_ledger_beside_export_rows(spark, make_tables):
+    sheet = workbook(list(SHEET_HEADERS["fund_house"]), [date(2024, 5, 6), "f", -1, 12])
+    order = {"date_text": "2024-05-06", "symbol": "f", "quantity_text": "3", "total_text": "-30"}
+    export = {"export_id": 7, "row_seq": 1, "investor_id": 1, "institution": "fund_house", **order}
+    folder = make_tables(workbook_files=[upload(sheet)], broker_exports=[export])
+    merged = ledger.ledger_upsert(spark, folder, with_workbooks=True)
+    columns = ("ticker", "transaction_type", "quantity", "transaction_amount_eur")
+    assert values(merged, *columns) == [("f", "sell", 2, -18)]

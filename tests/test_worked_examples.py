@@ -10,7 +10,7 @@ from pytest import approx
 
 from holdbook.operators.performance import Dividends
 from holdbook.operators.selection import Selection
-from holdbook.plans import companies, dashboard, ledger, performance, positions, returns
+from holdbook.plans import companies, dashboard, ledger, market, performance, positions, returns
 from holdbook.sources.store import TableStore
 from tests.comparison import assert_same_rows
 from tests.tables import action, bar, day, lookup, trade, usd_rate, values
@@ -214,6 +214,16 @@ def test_long_rename_chains_end_and_circles_are_flagged(spark, make_tables):
     }
 
 
+def test_splits_are_checked_against_prices(spark, make_tables):
+    closes = {1: 80, 3: 40, 4: 20, 5: 20, 6: 20}
+    folder = make_tables(
+        price_bars=[bar(on, close, closing_adjusted_price=20) for on, close in closes.items()],
+        corporate_actions=[action(on, "split", 0.5) for on in (2, 5, 9)],
+    )
+    findings = values(market.split_audit(spark, folder), "price_date", "finding")
+    assert findings == [(day(3), "confirmed"), (day(4), "unrecorded"), (day(5), "contradicted")]
+
+
 def test_macro_view_takes_a_range_and_names(spark, make_tables):
     folder = make_tables(
         benchmark_bars=[
