@@ -46,6 +46,7 @@ def _parameters(job: str) -> list[str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A sub-command per job, with the options that its parameters call for."""
     parser = argparse.ArgumentParser(prog="holdbook", description="Run one job or report.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -75,6 +76,7 @@ def _with_selection(options: dict[str, Any]) -> dict[str, Any]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and write or show its result."""
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output", None)
     if "selection" in _parameters(job):

@@ -98,14 +98,15 @@ def _spellings(is_company: bool) -> Column:
 
     Two names are one typing error apart when leaving a letter out of one or both makes
     them equal. A name that ends in a point is an abbreviation, and meets the other side's
-    whole name cut short in the same place; two whole names never meet by their cuts.
+    whole name cut short in the same place; cuts are hashed with the side that they seek,
+    so two whole names never meet by theirs.
     """
     places = f"if(length(street) < {_MIN_VARIED_LENGTH}, array(), sequence(1, length(street)))"
     cuts = f"filter({places}, at -> at >= {_MIN_VARIED_LENGTH})"
     return F.expr(
         f"""array_distinct(concat(
-            array(struct(xxhash64(street) AS spelling, 0 AS edits)),
-            array(struct(xxhash64(street, {is_company}) AS spelling, 0 AS edits)),
+            array(struct(xxhash64(street) AS spelling, 0 AS edits),
+                  struct(xxhash64(street, {is_company}) AS spelling, 0 AS edits)),
             transform({cuts}, at -> struct(
                 xxhash64(left(street, at) || '.', {not is_company}) AS spelling, 1 AS edits)),
             transform({places}, at -> struct(
@@ -137,7 +138,7 @@ def geocode_loosely(companies: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """
     centre_lon = "degrees(atan2(sum(sin(radians(lon))), sum(cos(radians(lon)))))"
     places = (
-        _match_keys(_place_parts(gazetteer), False, "place_id", "address", "country", "lon", "lat")
+        _match_keys(_place_parts(gazetteer), False, "place_id", "country", "lon", "lat")
         .groupBy("level_no", "match_key", F.expr("edits AS place_edits"))
         .agg(
             F.expr("min(place_id) AS place_id"),

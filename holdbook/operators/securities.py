@@ -69,6 +69,7 @@ def feed_requests(
 
 
 def display_name() -> Column:
+    """The company's name, or the ticker where there is none."""
     return F.expr("coalesce(company_name, ticker) AS display_name")
 
 

@@ -57,6 +57,7 @@ def running_holdings(
 
 
 def store_panel(book: Book) -> DataFrame:
+    """Replace the stored panel, and return it as written."""
     panel = book.panel(*ADJUSTED_CLOSES)
     return book.warehouse.replace(POSITION_PANEL, panel.select(*POSITION_PANEL.columns))
 

@@ -36,6 +36,7 @@ class Table:
 
     @property
     def identity(self) -> tuple[str, ...]:
+        """The columns by which a row that is delivered again is recognised."""
         return self.key or (self.id_column,)
 
 

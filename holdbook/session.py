@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -93,8 +96,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once onto shared storage, where they survive the loss of executors."""
-    _checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _materialized:
+        _checkpoint_root(rows.sparkSession)
+        rows = rows.checkpoint()
+        _materialized.add(rows)
+    return rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

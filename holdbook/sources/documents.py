@@ -30,7 +30,6 @@ PROFILE_TEXTS = {
     "industry_gic": "GicIndustry",
     "subindustry_gic": "GicSubIndustry",
 }
-PROFILE_COLUMNS = ("ticker", "document_id", *PROFILE_TEXTS, "employees", "updated_at")
 
 # The sections that hold current figures, in order of precedence, and the short-interest
 # figures that are taken from "SharesStats" only.
@@ -74,6 +73,7 @@ def parse_documents(fetched: DataFrame, sections: Iterable[str] = SECTION_TYPES)
 
 
 def rejected_documents(parsed: DataFrame) -> DataFrame:
+    """The documents that are set aside, with their reason."""
     return parsed.where("reason IS NOT NULL").select("document_id", "ticker", "reason")
 
 

@@ -79,6 +79,7 @@ def _csv_rows(files: DataFrame, headers: dict[str, str]) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed files as rows of ``feed_files``, each tagged with its feed and ticker."""
     return scan_files(spark, folder, underscored_in=EXCHANGE).select(
         F.expr("arrival_no AS file_id"),
         F.expr("steps[0] AS feed"),
@@ -91,17 +92,19 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON quotes, one per file, as rows of ``live_quotes``."""
     files = scan_files(spark, folder).select("arrival_no", _ticker(0), "arrived_at", _text())
     return files.toDF(*schemas.LIVE_QUOTES.columns)
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Company documents, one per file, as rows of ``fundamentals_docs``."""
     files = scan_files(spark, folder).select("arrival_no", _ticker(0), "arrived_at", _text())
     return files.toDF(*schemas.FUNDAMENTALS_DOCS.columns)
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A file outside an investor's folder belongs to nobody and is left alone."""
+    """Workbooks as rows of ``workbook_files``. One outside an investor's folder is left out."""
     files = scan_files(spark, folder).selectExpr(
         "arrival_no AS workbook_id",
         "try_cast(get(steps, 1) AS bigint) AS investor_id",
@@ -127,6 +130,7 @@ def read_vault_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_fx_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated lines of rate pulls as rows of ``fx_series``."""
     headers = {"symbol": "symbol", "date_text": "date", "value_text": "value"}
     rows = _csv_rows(scan_files(spark, folder), headers).select(
         F.expr("shiftleft(arrival_no, 32) + row_seq AS observation_id"),
@@ -148,13 +152,13 @@ _LOOSE_READERS = {
 }
 
 
-def spread(rows: DataFrame, table: Table) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal rows from fewer files than there are cores out to all of them.
 
     A larger input is already parallel, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *table.identity) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
 class Landing:
@@ -177,7 +181,7 @@ class Landing:
 
     def read_spread(self, table: Table) -> DataFrame:
         """:meth:`read` for rows that cost far more to parse than to scan."""
-        return spread(self.read(table), table)
+        return spread(self.read(table))
 
     def _load(self, table: Table) -> DataFrame:
         rows = self.tables.read(table)

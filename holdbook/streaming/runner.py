@@ -65,7 +65,7 @@ def replay(book: Book, source: Table, arrival: str, target: Table, job: Job, bat
         catch_up(book.spark, writers)
         waiting = KeySet(inbox.read(source), source.identity).outside(waiting)
     for end in _delivery_ends(waiting, arrival, batches):
-        inbox.append(source, spread(waiting.where(f"{arrival} <= {end}"), source))
+        inbox.append(source, spread(waiting.where(f"{arrival} <= {end}")))
         catch_up(book.spark, writers)
         waiting = waiting.where(f"{arrival} > {end}")
 
