@@ -161,7 +161,7 @@ def holding_spans(
     )
     return (
         spans.withColumn("quantity_cum", F.bround(held, QUANTITY_PLACES))
-        .where("quantity_cum <> 0 OR transaction_type IS NOT NULL")
+        .where("transaction_type IS NOT NULL OR quantity_cum <> 0")
         .withColumn("span_end", F.expr("if(quantity_cum = 0, span_start, span_end)"))
         .drop("basis")
     )

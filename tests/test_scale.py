@@ -105,3 +105,12 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "trial")
+
+
+def test_a_local_session_may_go_without_a_shared_folder():
+    chosen: list[str] = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = session.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "trial")
+    assert folder.startswith(f"{chosen[0]}/trial-")

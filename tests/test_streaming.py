@@ -109,3 +109,24 @@ def test_a_redelivered_fill_is_set_aside_once(spark, make_tables, warehouse):
     assert values(ledger.stream_ledger_upsert(spark, folder, warehouse, batches=2)) == []
     set_aside = TableStore(spark, warehouse).read(schemas.FILLS_SET_ASIDE)
     assert values(set_aside, "ticker_raw", "reason") == [("f", "no date")]
+
+
+def test_a_running_stream_follows_polls_as_they_land(spark, warehouse, tmp_path):
+    inbox, store = tmp_path / "polls", TableStore(spark, warehouse)
+    inbox.mkdir()
+    polls = spark.readStream.schema(schemas.LIVE_QUOTES.ddl).json(str(inbox))
+    bars, _ = market.track_live_bars(polls, store)
+    query = bars.trigger(processingTime="100 milliseconds").start()
+    try:
+        for number in (1, 2):
+            quote = {"code": "A", "timestamp": FIRST_ARRIVAL.timestamp(), "open": number}
+            poll = {"quote_id": number, "received_at": FIRST_ARRIVAL.isoformat()}
+            # A file must appear whole, so it is written elsewhere first.
+            draft = tmp_path / f"{number}.json"
+            draft.write_text(json.dumps({**poll, "payload": json.dumps(quote)}))
+            (inbox / draft.name).hardlink_to(draft)
+            query.processAllAvailable()
+            current = values(store.read(schemas.LIVE_BARS), "opening_price", "quote_count")
+            assert current == [(number, number)]
+    finally:
+        query.stop()
