@@ -153,12 +153,17 @@ _LOOSE_READERS = {
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows from fewer files than there are cores out to all of them.
+    """Deal a small input that lies in few files out to all cores.
 
-    A larger input is already parallel, and is not shuffled.
+    An input with a file or a full scan partition for each core is already parallel, and is not
+    shuffled. Neither is one whose size Spark cannot tell.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    scan_partitions = size / spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    parallel = max(len(rows.inputFiles()), scan_partitions) >= cores
+    return rows if parallel else rows.repartition(cores)
 
 
 class Landing:
