@@ -21,7 +21,12 @@ from holdbook.llm.arrays import balanced, bounds_of, byte_strings, byte_view, li
 
 BATCH_BYTES = 4 * 2**20
 _REMEMBERED_BYTES = 40 * 2**20
-_PIECES_PER_CALL = 128
+_PORTION_BYTES = 2**15
+_PIECES_PER_CALL = 64
+
+# Byte-level vocabularies write the bytes that are not visible as the letters from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if chr(byte).isspace() or not chr(byte).isprintable()]
+_BYTE_LEVEL_LETTERS = [256 + _INVISIBLE.index(b) if b in _INVISIBLE else b for b in range(256)]
 
 # Boundaries lie before white space that follows other text, and before punctuation that follows
 # a letter. These pairs of such bytes are tried in turn, and the first that is safe is used.
@@ -58,6 +63,12 @@ def _id_lists(rows: list[list[int]]) -> pa.Array:
     return lists(ids, bounds_of(np.fromiter(map(len, rows), np.int64)))
 
 
+def _is_word(piece: str) -> bool:
+    """Whether a piece is a space at most and then Latin, Greek or Cyrillic letters."""
+    letters = piece.removeprefix(" ")
+    return letters.isalpha() and (letters.isascii() or max(letters) < "\u0530")
+
+
 class _Tokenizers:
     """A ``.json`` vocabulary. Special strings inside texts become their tokens, as by default."""
 
@@ -65,27 +76,46 @@ class _Tokenizers:
 
     def __init__(self, content: bytes):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_buffer(content)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._added = self._tokenizer.get_added_tokens_decoder()
-
-    def whole(self, texts: list[str]) -> pa.Array:
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._added, self._tokenize = tokenizer.get_added_tokens_decoder(), tokenizer.model.tokenize
+        splitter = tokenizer.pre_tokenizer
+        self._passes_words_on = (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and not splitter.add_prefix_space
+            and not any(token.content.isalpha() for token in self._added.values())
+        )
+
+    def whole(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return _id_lists([encoding.ids for encoding in encodings])
+        return [encoding.ids for encoding in encodings]
+
+    def pieces(self, texts: list[str]) -> list[list[int]]:
+        """Words that would reach the model unchanged skip the costly steps before it."""
+        direct = [self._passes_words_on and _is_word(text) for text in texts]
+        rest = [text for text, is_direct in zip(texts, direct) if not is_direct]
+        calls = (rest[at : at + _PIECES_PER_CALL] for at in range(0, len(rest), _PIECES_PER_CALL))
+        encoded = chain.from_iterable(map(self._joined, calls))
+        return [self._word(text) if plain else next(encoded) for text, plain in zip(texts, direct)]
+
+    def _word(self, text: str) -> list[int]:
+        spelled = text.encode().decode("latin-1").translate(_BYTE_LEVEL_LETTERS)
+        return [token.id for token in self._tokenize(spelled)]
 
-    def pieces(self, texts: list[str]) -> pa.Array:
+    def _joined(self, texts: list[str]) -> list[list[int]]:
         """Pieces joined by a special token stay apart, and cost half as much as single calls."""
-        for divider, token in self._added.items():
-            ids = self.whole([token.content.join(texts)]).values.to_numpy()
-            gaps = np.flatnonzero(ids == divider)
-            if len(gaps) != len(texts) - 1:
-                break
-            ends = np.append(gaps, len(ids)) - np.arange(len(texts))
-            return lists(ids[ids != divider], np.append(0, ends))
+        if self._added:
+            divider, token = next(iter(self._added.items()))
+            [ids] = self.whole([token.content.join(texts)])
+            gaps = [at for at, found in enumerate(ids) if found == divider]
+            if len(gaps) == len(texts) - 1:
+                return [ids[gap + 1 : end] for gap, end in zip([-1, *gaps], [*gaps, None])]
         return self.whole(texts)
 
     def keeps_apart(self, pieces: list[str], cut_before: bytes) -> bool:
@@ -117,12 +147,12 @@ class _SentencePiece:
 
         self._processor = SentencePieceProcessor(model_proto=content)
 
-    def whole(self, texts: list[str]) -> pa.Array:
-        return _id_lists([self._processor.encode(text) for text in texts])
+    def whole(self, texts: list[str]) -> list[list[int]]:
+        return [self._processor.encode(text) for text in texts]
 
-    def pieces(self, texts: list[str]) -> pa.Array:
+    def pieces(self, texts: list[str]) -> list[list[int]]:
         encode, space = self._processor.encode, [self._processor.piece_to_id("▁")]
-        return _id_lists([space if text == " " else encode(text[1:]) for text in texts])
+        return [space if text == " " else encode(text[1:]) for text in texts]
 
     def keeps_apart(self, pieces: list[str], cut_before: bytes) -> bool:
         """Whether only spaces are cut at, and no token has one after another character."""
@@ -189,7 +219,7 @@ class Encoder:
             pieces = _decoded(byte_strings(data, [0, *_boundaries(data, *boundaries), len(data)]))
             if not library.keeps_apart(pieces, b"".join(boundaries)):
                 return False
-            if library.pieces(pieces).flatten() != library.whole([probe]).flatten():
+            if [list(chain.from_iterable(library.pieces(pieces)))] != library.whole([probe]):
                 return False
         return True
 
@@ -236,8 +266,8 @@ class Encoder:
         places[places < 0] = len(self._known) + np.arange(len(fresh))
 
         encode = self._library.pieces if self.boundaries else self._library.whole
-        calls = range(0, len(fresh), _PIECES_PER_CALL)
-        encoded = [encode(_decoded(fresh.slice(at, _PIECES_PER_CALL))) for at in calls]
+        portions = balanced(byte_view(fresh)[1], _PORTION_BYTES)
+        encoded = [_id_lists(encode(_decoded(fresh[first:end]))) for first, end in portions]
         self._known = pa.concat_arrays([self._known, fresh])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         self._sizes = self._ids.value_lengths().to_numpy().astype(np.int64)

@@ -22,7 +22,7 @@ from tests.llm.corpora import documents, prose, with_clashes
 
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 AWKWARD = [*" \n\t\r.,!:'sStΣ1é東▁\0", "\u00a0", "\u2003", "\u0301", "\x85", "\x1c", "the", "  "]
-AWKWARD += ["<|endoftext|>", "<|startoftext|>", "</s>", "🙂"]
+AWKWARD += ["<|endoftext|>", "<|startoftext|>", "</s>", "🙂", *"íªß²жʰ"]
 
 
 def library(vocabulary: Vocabulary):
