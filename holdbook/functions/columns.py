@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,16 @@ def as_column(value: ColumnLike) -> Column:
     return F.expr(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, whatever dots or quotes it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def look_up(values: Iterable[int], place: Column) -> Column:
+    """``values[place]``, where the values become a single constant of the plan."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")[place]
+
+
 def case_of(selector: ColumnLike, branches: Mapping[str, ColumnLike]) -> Column:
     """The branch whose key equals ``selector``, or null when there is none."""
     selector = as_column(selector)

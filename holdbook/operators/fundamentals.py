@@ -6,8 +6,6 @@ and periods but never change one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from holdbook.operators.joins import lookup_join
 from holdbook.operators.positions import countable_trades
 from holdbook.operators.rows import keep_first, keep_last
 from holdbook.operators.timeseries import asof_join
+from holdbook.operators.wide import narrow
 from holdbook.schemas import COMPANY_FIGURES, POSITION_KEY
 from holdbook.sources import documents
 
@@ -49,9 +48,6 @@ KEY_PERCENTAGES = {
     "operating_margin": "OperatingMarginTTM",
 }
 
-# A wide table stops gaining columns here; further items are kept in its "other_items" map.
-MAX_WIDE_COLUMNS = 500
-
 
 def profiles(parsed: DataFrame) -> DataFrame:
     """Each ticker's profile, from its first usable document."""
@@ -117,43 +113,11 @@ def line_items(quarters: DataFrame) -> DataFrame:
     )
 
 
-def widen(rows: DataFrame, stored_columns: Sequence[str], reserved: Sequence[str]) -> DataFrame:
-    """Give each name in the ``items`` map its own column, beside those already stored.
-
-    The names come from outside, and not every text can name a column: it may be ``reserved``,
-    hold odd characters, differ from another only in case, or be one too many. Such items stay
-    in the map ``other_items``, so nothing is lost and only a bounded list is collected.
-    """
-    fixed = [*(name for name in rows.columns if name != "items"), "other_items"]
-    seen = (
-        rows.selectExpr("explode(map_keys(items)) AS name")
-        .where(F.col("name").rlike(r"^\w{1,128}\z"))
-        .groupBy("name")
-        .count()
-        .orderBy(F.desc("count"), "name")
-        .take(MAX_WIDE_COLUMNS)
-    )
-    columns = {name.lower(): name for name in (*fixed, *reserved, *stored_columns)}
-    for row in seen:
-        if len(columns) < MAX_WIDE_COLUMNS:
-            columns.setdefault(row.name.lower(), row.name)
-    names = sorted(set(columns.values()) - {*fixed, *reserved})
-    spread = F.expr(f"array({', '.join(map(repr, names))})").cast("array<string>")
-    rest = F.map_filter("items", lambda name, _: ~F.array_contains(spread, name))
-    return rows.withColumn("other_items", rest).selectExpr(
-        *fixed, *(f"items['{name}'] AS `{name}`" for name in names)
-    )
-
-
 def stored_figures(wide: DataFrame) -> DataFrame:
     """The stored figures in long form again, with a null value for those that are text."""
-    names = [name for name in wide.columns if name not in COMPANY_FIGURES.types]
-    columns = ", ".join(f"'{name}', `{name}`" for name in names)
-    filled = f"map_filter(CAST(map({columns}) AS map<string, double>), (_, v) -> v IS NOT NULL)"
     texts = "transform_values(text_figures, (_, text) -> double(NULL))"
-    return wide.selectExpr(
-        "ticker",
-        f"explode(map_concat({filled}, other_items, {texts})) AS (figure_name, figure_value)",
+    return narrow(wide, COMPANY_FIGURES.columns).selectExpr(
+        "ticker", f"explode(map_concat(items, {texts})) AS (figure_name, figure_value)"
     )
 
 

@@ -28,7 +28,7 @@ AREA_LEVELS = {
 LEVELS = (*STREET_LEVELS, *AREA_LEVELS)
 
 _ACCENTED, _UNACCENTED = "àáâãäåçèéêëìíîïñòóôõöøšùúûüýž", "aaaaaaceeeeiiiinoooooosuuuuyz"
-_HOUSE_NUMBER = r"^\d{1,4}[a-z]?\z"
+_HOUSE_NUMBER = r"^\d+[a-z]?\z"
 _POSTAL_CODE = r"^(?!.*\p{L}{4}).*\d"
 _STATE = r"^[a-z]{0,2}\z"
 _PART_OF_BUILDING = r"\b(?:floor|suite|unit|level|room|building)\b"
@@ -62,13 +62,14 @@ def _with_fields(rows: DataFrame) -> DataFrame:
 
 
 def _place_parts(gazetteer: DataFrame) -> DataFrame:
+    """The house number comes before the postal code. A lone code may be either, and is both."""
     located = gazetteer.where(finite("lon").isNotNull() & finite("lat").isNotNull())
     numbered = F.expr("size(names) > 2") & F.get("codes", 0).rlike(_HOUSE_NUMBER)
     return _with_fields(located).withColumns(
         {
             "street": F.expr("if(size(names) > 2, names[0], NULL)"),
             "house_number": F.when(numbered, F.get("codes", 0)),
-            "postal_code": F.get("codes", numbered.cast("int")),
+            "postal_code": F.expr("try_element_at(codes, -1)"),
             "city": F.expr("try_element_at(names, -2)"),
             "lone_city": F.expr("try_element_at(names, -2)"),
             "country": F.expr("try_element_at(names, -1)"),
@@ -81,7 +82,7 @@ def _company_parts(companies: DataFrame) -> DataFrame:
     has_postal_code = _folded("postal_code").rlike(_POSTAL_CODE)
     last_name = F.expr("if(size(names) > 1, element_at(names, -1), NULL)")
     street = F.expr("if(size(names) > 2, names[0], NULL)")
-    own_number = r"(?:^| )(\d{1,4}[a-z]?)(?= |\z)"
+    own_number = r"(?:^| )(\d+[a-z]?)(?= |\z)"
     return _with_fields(companies).select(
         "ticker",
         squish(F.regexp_replace(street, own_number, "")).alias("street"),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from holdbook import schemas
 from holdbook.defaults import VALUATION_DATE
-from holdbook.operators import addresses, fundamentals, sector_model
-from holdbook.operators.joins import KeySet
+from holdbook.operators import addresses, fundamentals, sector_model, wide
+from holdbook.operators.joins import KeySet, unseen
 from holdbook.operators.loose_geocoding import geocode_loosely
 from holdbook.operators.rows import stack
 from holdbook.operators.securities import MARKET
@@ -67,8 +67,22 @@ def earnings_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _append_wide(store: TableStore, table: Table, fresh: DataFrame, keys: Sequence[str]) -> None:
-    wide = fundamentals.widen(fresh, store.read(table).columns, RESERVED_COLUMNS)
-    append_unseen(store, table, wide, keys)
+    """Append the unseen rows of ``fresh``, with a column for each of their ``items``.
+
+    Rows are merged while their items are still a map, whose names can clash with nothing. The
+    table is rewritten only if a new item takes over the column name of a stored one.
+    """
+    stored = store.read(table)
+    if store.has(table):
+        fresh = materialize(unseen(fresh, stored, keys))
+    known = wide.item_columns(stored, table.columns)
+    taken = [*table.columns, *RESERVED_COLUMNS]
+    columns = wide.column_names([*known, *wide.item_names(fresh)], taken)
+    if known.items() <= columns.items():
+        store.append(table, wide.widen(fresh, columns))
+    else:
+        rows = wide.narrow(stored, table.columns).unionByName(fresh)
+        store.replace(table, wide.widen(rows, columns))
 
 
 def _store_statements(store: TableStore, quarters: DataFrame, keys: Sequence[str]) -> None:

@@ -37,7 +37,7 @@ class Table:
     @property
     def identity(self) -> tuple[str, ...]:
         """The columns by which a row that is delivered again is recognised."""
-        return self.key or (self.id_column,)
+        return self.key if self.id_column in self.key else (self.id_column,)
 
 
 def _typed(sql_type: str, *names: str) -> dict[str, str]:
@@ -141,6 +141,9 @@ TICKER_LOOKUPS = Table(
     "ticker_lookups",
     {"lookup_id": "bigint", **_typed("string", "list_name", "lookup_key", "lookup_value")},
 )
+LOOKUP_WORKBOOKS = Table(
+    "lookup_workbooks", {"workbook_id": "bigint", "list_name": "string", "file_bytes": "binary"}
+)
 
 # The warehouse.
 
@@ -150,7 +153,14 @@ TRADE_TYPES = {
     **_typed("string", "ticker", *TRADE_LABELS),
     **_typed("double", *TRADE_FIGURES),
 }
-TRADE_LEDGER = Table("trade_ledger", {"entry_id": "bigint", **TRADE_TYPES})
+_BY_PRICE_YEAR = {"price_year": "year(price_date)"}
+
+TRADE_LEDGER = Table(
+    "trade_ledger",
+    {"entry_id": "bigint", **TRADE_TYPES},
+    key=TRADE_DAY_KEY,
+    partitions={"trade_year": "year(transaction_date)"},
+)
 PRICE_BARS = Table(
     "price_bars",
     {
@@ -160,6 +170,8 @@ PRICE_BARS = Table(
         **_typed("double", *BAR_FIGURES),
         "provisional": "boolean",
     },
+    key=BAR_KEY,
+    partitions=_BY_PRICE_YEAR,
 )
 BENCHMARK_BARS = Table(
     "benchmark_bars",
@@ -200,6 +212,7 @@ POSITION_PANEL = Table(
     key=POSITION_KEY,
     partitions={"panel_year": "year(panel_date)"},
 )
+PANEL_END = Table("position_panel_end", {"as_of": "date"})
 COMPANIES = Table(
     "companies",
     {
@@ -218,12 +231,7 @@ COMPANIES = Table(
 )
 COMPANY_FIGURES = Table(
     "company_figures",
-    {
-        "ticker": "string",
-        "figure_count": "bigint",
-        "text_figures": "map<string, string>",
-        "other_items": "map<string, double>",
-    },
+    {"ticker": "string", "figure_count": "bigint", "text_figures": "map<string, string>"},
     wide=True,
 )
 EARNINGS = Table(
@@ -247,7 +255,6 @@ STATEMENTS = {
             "filing_date": "date",
             "currency_symbol": "string",
             "item_count": "int",
-            "other_items": "map<string, double>",
         },
         wide=True,
     )
@@ -262,8 +269,13 @@ _DELIVERED_BAR_TYPES = {
     "file_id": "bigint",
     **_typed("double", *BAR_FIGURES),
 }
-INGESTED_BARS = Table("ingested_bars", {**_DELIVERED_BAR_TYPES, "turnover": "double"})
-ACCEPTED_BARS = Table("accepted_bars", _DELIVERED_BAR_TYPES)
+INGESTED_BARS = Table(
+    "ingested_bars", {**_DELIVERED_BAR_TYPES, "turnover": "double"}, partitions=_BY_PRICE_YEAR
+)
+ACCEPTED_BARS = Table("accepted_bars", _DELIVERED_BAR_TYPES, partitions=_BY_PRICE_YEAR)
+ACCEPTED_MARKS = Table(
+    "accepted_marks", {"ticker": "string", "newest_accepted": "date"}, key=("ticker",)
+)
 LIVE_BARS = Table(
     "live_bars",
     {

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from holdbook.functions.columns import named
 from holdbook.schemas import Table
 from holdbook.sources.folders import Folder
 
@@ -27,6 +28,8 @@ RESERVED_COLUMNS = ("commit", "removed")
 
 # Readers pay an anti-join for pending upserts, so this many are folded into a full commit.
 MAX_PENDING_UPSERTS = 16
+# Readers look into every commit, so this many of any kind are folded too.
+MAX_LIVE_COMMITS = 64
 
 
 def last_id(rows: DataFrame, table: Table) -> int:
@@ -56,6 +59,10 @@ class TableStore:
             return True
         return self._seed is not None and self._seed.has(table)
 
+    def has_written(self, table: Table) -> bool:
+        """Whether the table has commits of its own, rather than being a plain file or a seed."""
+        return bool(self._live_commits(table))
+
     def read(self, table: Table, partition_filter: str | None = None) -> DataFrame:
         """The table's current rows under its declared schema; none if it is missing.
 
@@ -74,6 +81,9 @@ class TableStore:
             rows = self._with_partitions(table, self.spark.range(1).limit(0).selectExpr(*nulls))
         if partition_filter:
             rows = rows.where(partition_filter)
+        if table.wide:
+            further = sorted(name for name in rows.columns if name not in table.types)
+            rows = rows.select(*table.columns, *map(named, further))
         return rows.drop(*RESERVED_COLUMNS, *table.partitions)
 
     def read_stream(self, table: Table, upcoming: int = 0) -> DataFrame:
@@ -108,9 +118,13 @@ class TableStore:
             raise FileNotFoundError(self.folder.child(name))
         return self.spark.read.parquet(commits[-1].path)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows``, leaving the stored ones where they are."""
-        if self._live_commits(table):
+    def append(self, table: Table, rows: DataFrame, *, streamed: bool = False) -> None:
+        """Add ``rows``, leaving the stored ones where they are until the commits grow many.
+
+        Those of a table that is ``streamed`` are never folded, as a stream would read them again.
+        """
+        commits = self._live_commits(table)
+        if commits and (streamed or len(commits) < MAX_LIVE_COMMITS):
             self._commit(table, self._conform(table, rows), _APPEND)
         else:
             seeded = self.read(table).unionByName(self._conform(table, rows), table.wide)

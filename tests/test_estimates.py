@@ -102,6 +102,8 @@ PLACES = [
     ("Harbour Park W., 3, Alby, Freedonia", 3),
     ("4, Granite Lane, 33333, Corwick, XY, Freedonia", 4),
     ("QX1 2AB, Corwick, , Sylvania", 5),
+    ("Long Parade, 10500, 55555, Farview, Freedonia", 6),
+    ("Long Parade, 55555, 10500, Farview, Freedonia", 8),
     ("Date Line, 1, 44444, Edge, Oceana", 179),
     ("Date Line, 2, 44444, Edge, Oceana", -177),
 ]
@@ -110,6 +112,8 @@ LOOSE_MATCHES = {
     "3 Harbour Park Way, Floor 9, Alby, XY, Freedonia, 99999": ("house", 3),
     "4 Granite La., Corwick, XY, Freedonia, 99999": ("house", 4),
     "4 Grnaite Lane, Corwick, XY, Freedonia, 99999": ("house", 4),
+    "10500 Long Parade, Farview, XY, Freedonia, 99999": ("house", 6),
+    "PO Box 1, Nowhere, Freedonia, 10500": ("postal_code", 8),
     "90 Granite Lane, Corwick, Freedonia, 99999": ("street", 4),
     "4 Granite Avenue, Corwick, Freedonia, 99999": ("city", 4),
     "PO Box 5, Elsewhere, Sylvania, qx12ab": ("postal_code", 5),

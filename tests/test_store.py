@@ -91,3 +91,12 @@ def test_pending_upserts_are_compacted_and_nothing_is_deleted(store, notes, monk
     obsolete = store.obsolete_paths(NOTES)
     assert len(obsolete) == 3
     assert all(Path(path).exists() for path in obsolete)
+
+
+@pytest.mark.parametrize(("streamed", "obsolete"), [(False, 2), (True, 0)])
+def test_many_appends_are_folded_unless_streamed(store, notes, monkeypatch, streamed, obsolete):
+    monkeypatch.setattr(stores, "MAX_LIVE_COMMITS", 2)
+    for level in range(4):
+        store.append(NOTES, notes(("a", level)), streamed=streamed)
+    assert values(store.read(NOTES)) == [("a", level) for level in range(4)]
+    assert len(store.obsolete_paths(NOTES)) == obsolete
