@@ -21,7 +21,7 @@ _SWITCH = {"action": argparse.BooleanOptionalAction}
 # How each job parameter is given. One that is left out keeps the job's own default.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "warehouse_dir": {"help": "the warehouse; without it, writes go to a scratch folder"},
-    "landing_dir": {"help": "where fetched files are landed"},
+    "landing_dir": {"help": "the folder for fetched files, or with the lists' workbooks"},
     "as_of": {**_DATE, "required": True, "help": "the last day to cover"},
     "run_date": {**_DATE, "required": True, "help": "the day on which the exports are loaded"},
     "start": {**_DATE, "help": "the first day of the range"},
@@ -36,7 +36,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     **dict.fromkeys(("compound_splits", "fill_from_held_days", "extend_histories"), _SWITCH),
     **dict.fromkeys(("with_workbooks", "with_json"), _SWITCH),
     **dict.fromkeys(("institutions", "currencies", "countries", "sectors", "industries"), _LIST),
-    **dict.fromkeys(("securities", "benchmarks", "symbols", "series_names"), _LIST),
+    **dict.fromkeys(("securities", "benchmarks", "symbols", "series_names", "charted"), _LIST),
 }
 _SELECTION_FIELDS = [field.name for field in dataclasses.fields(Selection)]
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from holdbook.functions.finance import annualized_pct
 from holdbook.functions.numbers import finite
 from holdbook.operators.market import first_stored_bars
+from holdbook.operators.ranking import number_rows
 from holdbook.operators.rows import stack
 from holdbook.operators.timeseries import date_bounds, each_day, in_date_order, so_far
+from holdbook.session import materialize
 
 OWN_SERIES = "own"
 MIN_BETA_OBSERVATIONS = 30
@@ -28,6 +30,23 @@ def benchmark_levels(bars: DataFrame) -> DataFrame:
     )
 
 
+def series_choices(bars: DataFrame) -> DataFrame:
+    """Each kind's series names in sorted order with their dates, and the dates of all indices."""
+    series = materialize(date_bounds(bars, ["series_kind", "series_name"], "price_date"))
+    indices = series.where("series_kind = 'index'")
+    first, last = date_bounds(indices, [], "first_date", "last_date").first()
+    named = series.where("series_name IS NOT NULL")
+    return number_rows(named, ["series_kind"], ["series_name"], "sort_position").select(
+        "series_kind",
+        "series_name",
+        "sort_position",
+        "first_date",
+        "last_date",
+        F.lit(first).cast("date").alias("range_min"),
+        F.lit(last).cast("date").alias("range_max"),
+    )
+
+
 def rebase(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Restate each series from 100 on its first day, with the days since and a yearly rate."""
     since_start = so_far(in_date_order(keys, "price_date"))
@@ -47,15 +66,27 @@ def compare_to_benchmarks(index: DataFrame, levels: DataFrame, tickers: Sequence
     in its own currency. ``index`` is read twice.
     """
     ranges = date_bounds(index, ["investor_id"], "panel_date")
-    days = ranges.select("investor_id", each_day("first_date", "last_date").alias("price_date"))
-    # A row per named ticker and calendar day at most, however large the tables grow.
-    chosen = F.broadcast(levels.where(F.col("ticker").isin(*tickers)))
-    benchmarks = rebase(days.join(chosen, "price_date"), ["investor_id", "ticker"]).selectExpr(
-        "investor_id",
-        "ticker AS series_code",
-        "price_date AS series_date",
-        "series_name",
-        "index_level",
+    days = ranges.select("*", each_day("first_date", "last_date").alias("price_date"))
+    series = in_date_order(["ticker"], "price_date")
+    after_previous = F.coalesce(F.date_add(F.lag("price_date").over(series), 1), "price_date")
+    chosen = levels.where(F.col("ticker").isin(*tickers)).withColumns(
+        {"series_start": F.first("price_date").over(so_far(series)), "since": after_previous}
+    )
+    bases = chosen.select(
+        "ticker", each_day("since", "price_date").alias("base_date"), F.expr("level AS base")
+    )
+    # Each has a row per named ticker and calendar day at most, however large the tables grow.
+    benchmarks = (
+        days.join(F.broadcast(chosen), "price_date")
+        .withColumn("base_date", F.greatest("first_date", "series_start"))
+        .join(F.broadcast(bases), ["ticker", "base_date"])
+        .selectExpr(
+            "investor_id",
+            "ticker AS series_code",
+            "price_date AS series_date",
+            "series_name",
+            "try_divide(level, base) * 100 AS index_level",
+        )
     )
     own = index.selectExpr(
         "investor_id",

@@ -6,6 +6,8 @@ shuffled.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,12 +82,14 @@ def holding_periods(spans: DataFrame, market: Market) -> DataFrame:
     return totals.selectExpr("*", "trade_cash_eur + dividend_eur + end_value_eur AS profit_eur")
 
 
-def yearly_statement(panel: DataFrame) -> DataFrame:
+def yearly_statement(panel: DataFrame, as_of: date) -> DataFrame:
     """Per position and year: purchases, sales, dividends, both year-end values and the result.
 
-    A year-end value is 0 when nothing is held, and null when the holding has no price.
+    A year-end value is 0 when nothing is held, and null when the holding has no price. A year
+    that is not over closes on ``as_of``, the panel's last day.
     """
-    held_at_year_end = "quantity_cum <> 0 AND year(date_add(panel_date, 1)) > year(panel_date)"
+    year_end = f"least(make_date(year(panel_date), 12, 31), DATE '{as_of}')"
+    held_at_year_end = f"quantity_cum <> 0 AND panel_date = {year_end}"
     years = panel.groupBy(*POSITION_KEY, F.expr("year(panel_date) AS calendar_year")).agg(
         *trade_totals(),
         F.expr("sum(trade_cash_eur) AS net_cash_eur"),

@@ -64,12 +64,13 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: ColumnLike)
 class KeySet:
     """The distinct keys of a delivery, for sifting tables that are far larger. Null matches null.
 
-    The keys are measured once. If they fit, they are broadcast and the large table is only
-    scanned; otherwise it is shuffled.
+    The keys are computed and measured once. If they fit, they are broadcast and the large table
+    is only scanned; otherwise it is shuffled.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        wanted = rows.selectExpr(*(f"{key} AS wanted_{key}" for key in keys)).distinct()
+        renamed = rows.selectExpr(*(f"{key} AS wanted_{key}" for key in keys))
+        wanted = materialize(renamed.distinct())
         self._wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
         self._matches = F.expr(" AND ".join(f"{key} <=> wanted_{key}" for key in keys))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdbook.operators.joins import lookup_join
+from holdbook.operators.joins import lookup_join, with_group_totals
 from holdbook.operators.rows import keep_first
 from holdbook.session import materialize
 
@@ -29,6 +29,26 @@ def mapping(lookups: DataFrame, list_name: str, key: str, value: str) -> DataFra
     )
 
 
+def replace_lists(lookups: DataFrame, replacements: DataFrame) -> DataFrame:
+    """All entries of ``replacements``, and those of the lists that it has none of."""
+    replaced = replacements.select("list_name").distinct()
+    return lookup_join(lookups, replaced, ["list_name"], "left_anti").unionByName(replacements)
+
+
+def mark_effective(entries: DataFrame) -> DataFrame:
+    """The entries with a key, and whether each is the one that counts for its list and key.
+
+    That is the first, or in the symbol map the first with a value.
+    """
+    usable = f"list_name <> '{SYMBOL_MAP}' OR lookup_value IS NOT NULL"
+    keyed = with_group_totals(
+        entries.where("lookup_key IS NOT NULL"),
+        ["list_name", "lookup_key"],
+        f"min(if({usable}, lookup_id, NULL)) AS effective_id",
+    )
+    return keyed.selectExpr(*entries.columns, "lookup_id <=> effective_id AS is_effective")
+
+
 def flag_listed(rows: DataFrame, lookups: DataFrame, list_name: str, flag: str) -> DataFrame:
     """Add a column that says whether the row's ticker is on a list."""
     listed = _entries(lookups, list_name).selectExpr("lookup_key AS ticker", f"true AS {flag}")

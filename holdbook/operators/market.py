@@ -83,11 +83,11 @@ class Market:
 
     @cached_property
     def price_months(self) -> DataFrame:
-        daily = daily_closes(self.closes, self.as_of).where(within("price_date", self.start, None))
+        daily = carry_daily(self.closes, ["ticker"], "price_date", self.as_of, self.start)
         return pack_months(daily, ["ticker"], "price_date", "prices")
 
     @cached_property
     def rate_months(self) -> DataFrame:
-        daily = carry_daily(self.rates, ["currency"], "rate_date", self.as_of)
+        daily = carry_daily(self.rates, ["currency"], "rate_date", self.as_of, self.start)
         # Rates exist only for the named symbols, so the calendar bounds this table.
         return F.broadcast(pack_months(daily, ["currency"], "rate_date", "rates"))

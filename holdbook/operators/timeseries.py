@@ -57,12 +57,22 @@ def forward_fill(
     return rows.withColumns({c: F.last(c, ignorenulls=True).over(earlier) for c in columns})
 
 
-def carry_daily(observations: DataFrame, keys: Sequence[str], day: str, through: date) -> DataFrame:
+def carry_daily(
+    observations: DataFrame, keys: Sequence[str], day: str, through: date, start: date | None = None
+) -> DataFrame:
     """A row per calendar day from each key's first observation, with its latest values.
 
-    The window runs over the observations alone; each then repeats until the next.
+    The window runs over the observations alone; each then repeats until the next. With a
+    ``start``, all up to that day are first reduced to one, so no earlier day is ever made.
     """
     columns = [name for name in observations.columns if name not in (*keys, day)]
+    if start is not None:
+        latest = (F.expr(f"max_by({c}, if({c} IS NULL, NULL, {day})) AS {c}") for c in columns)
+        observations = (
+            observations.where(within(day, None, through))
+            .groupBy(*keys, F.greatest(day, date_literal(start)).alias(day))
+            .agg(*latest)
+        )
     series = in_date_order(keys, day)
     earlier = so_far(series)
     valid_until = F.coalesce(F.date_sub(F.lead(day).over(series), 1), date_literal(through))

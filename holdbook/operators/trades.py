@@ -252,18 +252,17 @@ def consolidate(fills: DataFrame, lookups: DataFrame) -> DataFrame:
     return days.select("*", "last_fill.*").select(*TRADE_COLUMNS)
 
 
-def replace_days(ledger: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The ledger with each fresh row in place of all stored rows of its investor, day and ticker.
+def replace_days(ledger: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fresh rows, each in place of all stored rows of its day, and the stored rows that stay.
 
-    Every row gets an ``outcome``: ``kept``, ``replaced`` or ``added``. A replacement
+    Every row gets an ``outcome``: ``replaced`` or ``added``, or else ``kept``. A replacement
     inherits the id of the last row it replaces, so applying it again changes nothing; an
     added row has no id yet.
     """
-    key = list(TRADE_DAY_KEY)
+    key, columns = list(TRADE_DAY_KEY), ("entry_id", *TRADE_COLUMNS)
     fresh_days = KeySet(fresh, key)
-    kept = fresh_days.outside(ledger).selectExpr("*", "'kept' AS outcome")
     inherited = fresh_days.inside(ledger).groupBy(*key).agg(F.expr("max(entry_id) AS entry_id"))
     arriving = fresh.join(inherited, key, "left").selectExpr(
-        "*", "if(entry_id IS NULL, 'added', 'replaced') AS outcome"
+        *columns, "if(entry_id IS NULL, 'added', 'replaced') AS outcome"
     )
-    return kept.unionByName(arriving).select("entry_id", *TRADE_COLUMNS, "outcome")
+    return arriving, fresh_days.outside(ledger).selectExpr(*columns, "'kept' AS outcome")

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdbook import schemas
 from holdbook.defaults import VALUATION_DATE
 from holdbook.operators import addresses, fundamentals, positions, securities
+from holdbook.operators.joins import KeySet
+from holdbook.operators.lookups import replace_lists
 from holdbook.operators.market import Market, observed_closes, observed_rates
 from holdbook.operators.panel import build_panel
 from holdbook.operators.selection import Selection, select_securities, select_spans
-from holdbook.session import materialize, scratch_folder
+from holdbook.session import allow_repeated_json_names, materialize, scratch_folder
 from holdbook.sources.documents import FIGURE_SECTIONS, parse_documents
-from holdbook.sources.landing import Landing
+from holdbook.sources.landing import LOOSE_IDS_ABOVE, Landing, WithFetched
 from holdbook.sources.store import TableStore
 
 
@@ -30,45 +33,62 @@ class Book:
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: str | WithFetched,
         warehouse_dir: str | None = None,
         as_of: date = VALUATION_DATE,
         selection: Selection | None = None,
     ):
+        allow_repeated_json_names(spark)
         self.spark = spark
+        self.data_dir = data_dir
         self.as_of = as_of
         self.selection = selection or Selection()
-        self.landing = Landing(spark, data_dir)
-        root = warehouse_dir or scratch_folder(spark, "warehouse")
-        self.warehouse = TableStore(spark, root, seed=self.landing.tables)
-
-    def reopened(self, as_of: date | None = None) -> Book:
-        """A book that sees what has been written since, optionally as of another day."""
-        folders = (self.landing.tables.folder.path, self.warehouse.folder.path)
-        return Book(self.spark, *folders, as_of or self.as_of, self.selection)
+        register = TableStore(spark, warehouse_dir) if warehouse_dir else None
+        self.landing = Landing(spark, data_dir, register)
+        self._stored, self._opening = self.landing.tables, Lock()
+        if warehouse_dir:
+            self._stored = TableStore(spark, warehouse_dir, seed=self.landing.tables)
+
+    @property
+    def warehouse(self) -> TableStore:
+        """Where jobs write. Without a named one, a scratch folder is taken on first use."""
+        with self._opening:
+            if self._stored is self.landing.tables:
+                root = scratch_folder(self.spark, "warehouse")
+                self._stored = TableStore(self.spark, root, seed=self.landing.tables)
+        return self._stored
+
+    def reopened(self, as_of: date | None = None, selection: Selection | None = None) -> Book:
+        """A book that sees what has been written since, optionally of another day or selection."""
+        folders = (self.data_dir, self.warehouse.folder.path)
+        return Book(self.spark, *folders, as_of or self.as_of, selection or self.selection)
 
     @cached_property
     def lookups(self) -> DataFrame:
-        """The landed lists, or else the copy that the last refresh kept."""
-        if self.landing.has(schemas.TICKER_LOOKUPS):
-            return self.landing.read(schemas.TICKER_LOOKUPS)
-        return self.warehouse.read(schemas.LOADED_LOOKUPS)
+        """The landed lists, or else the stored ones. A list imported from a workbook prevails."""
+        stored = self._stored.read(schemas.LOADED_LOOKUPS)
+        if not self.landing.has(schemas.TICKER_LOOKUPS):
+            return stored
+        landed = self.landing.read(schemas.TICKER_LOOKUPS)
+        if not self._stored.has(schemas.LOADED_LOOKUPS):
+            return landed
+        return replace_lists(landed, stored.where(f"lookup_id > {LOOSE_IDS_ABOVE}"))
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self.warehouse.read(schemas.TRADE_LEDGER)
+        return self._stored.read(schemas.TRADE_LEDGER)
 
     @cached_property
     def actions(self) -> DataFrame:
-        return self.warehouse.read(schemas.CORPORATE_ACTIONS)
+        return self._stored.read(schemas.CORPORATE_ACTIONS)
 
     @cached_property
     def bars(self) -> DataFrame:
-        return self.warehouse.read(schemas.PRICE_BARS)
+        return self._stored.read(schemas.PRICE_BARS)
 
     @cached_property
     def benchmark_bars(self) -> DataFrame:
-        return self.warehouse.read(schemas.BENCHMARK_BARS)
+        return self._stored.read(schemas.BENCHMARK_BARS)
 
     @cached_property
     def universe(self) -> DataFrame:
@@ -80,14 +100,21 @@ class Book:
 
     @cached_property
     def rates(self) -> DataFrame:
-        if self.warehouse.has(schemas.FX_RATES):
-            return self.warehouse.read(schemas.FX_RATES)
+        if self._stored.has(schemas.FX_RATES):
+            return self._stored.read(schemas.FX_RATES)
         return observed_rates(self.landing.read(schemas.FX_SERIES), self.as_of)
 
-    def market(self, *more_prices: str) -> Market:
-        """Rates and raw closes, and the further columns of :attr:`closes` that are named."""
-        closes = self.closes.select(*schemas.BAR_KEY, "closing_price", *more_prices)
-        return Market(closes, self.rates, self.as_of, self.selection.start)
+    def market(self, *more_prices: str, held: DataFrame | None = None) -> Market:
+        """Rates and raw closes in the selected range, and the named columns of :attr:`closes`.
+
+        With ``held``, prices are prepared only for the tickers of those rows.
+        """
+        closes = self.closes
+        if held is not None:
+            closes = observed_closes(KeySet(held, ["ticker"]).inside(self.bars))
+        closes = closes.select(*schemas.BAR_KEY, "closing_price", *more_prices)
+        end = min(self.as_of, self.selection.end or self.as_of)
+        return Market(closes, self.rates, end, self.selection.start)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -111,26 +138,26 @@ class Book:
     @cached_property
     def companies(self) -> DataFrame:
         """Company profiles with the parts of their addresses."""
-        if self.warehouse.has(schemas.COMPANIES):
-            return self.warehouse.read(schemas.COMPANIES)
+        if self._stored.has(schemas.COMPANIES):
+            return self._stored.read(schemas.COMPANIES)
         return addresses.with_address_parts(fundamentals.profiles(self.documents()), self.lookups)
 
     @cached_property
     def located_companies(self) -> DataFrame:
-        if self.warehouse.has(schemas.COMPANIES):
+        if self._stored.has(schemas.COMPANIES):
             return self.companies
         return addresses.geocode(self.companies, self.landing.read(schemas.GAZETTEER))
 
     @cached_property
     def figures(self) -> DataFrame:
-        if self.warehouse.has(schemas.COMPANY_FIGURES):
-            return fundamentals.stored_figures(self.warehouse.read(schemas.COMPANY_FIGURES))
+        if self._stored.has(schemas.COMPANY_FIGURES):
+            return fundamentals.stored_figures(self._stored.read(schemas.COMPANY_FIGURES))
         return fundamentals.current_figures(self.documents(*FIGURE_SECTIONS))
 
     @cached_property
     def earnings(self) -> DataFrame:
-        if self.warehouse.has(schemas.EARNINGS):
-            return self.warehouse.read(schemas.EARNINGS)
+        if self._stored.has(schemas.EARNINGS):
+            return self._stored.read(schemas.EARNINGS)
         return fundamentals.earnings(self.documents("Earnings"))
 
     @cached_property

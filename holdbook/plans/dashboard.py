@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdbook.defaults import COMPARISON_INDICES, VALUATION_DATE
-from holdbook.operators.allocation import BY_COUNTRY, BY_SECTOR, allocation
+from holdbook.functions.dates import year_start
+from holdbook.operators import returns
+from holdbook.operators.allocation import BY_COUNTRY, BY_SECTOR, allocation, rank_allocation
 from holdbook.operators.benchmarks import benchmark_levels, compare_to_benchmarks
+from holdbook.operators.joins import lookup_join
 from holdbook.operators.overview import headline_figures
 from holdbook.operators.performance import Dividends
-from holdbook.operators.returns import group_returns, panel_with_returns
-from holdbook.operators.securities import CLASS_COLUMNS
+from holdbook.operators.securities import CLASS_COLUMNS, with_classes
 from holdbook.operators.selection import Selection
 from holdbook.operators.timeseries import latest_rows
 from holdbook.plans.book import Book
 from holdbook.plans.performance import selection_index
+from holdbook.plans.positions import home_markets
+from holdbook.plans.returns import movers
 from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY
 from holdbook.session import materialize, run_together
 
@@ -36,6 +41,11 @@ _HOLDING_COLUMNS = (
 )
 
 
+def _spans_and_classes(book: Book) -> list[DataFrame]:
+    """Each computed once. The spans then also tell which tickers need prices."""
+    return run_together(book.spark, *(partial(materialize, v) for v in (book.spans, book.classes)))
+
+
 def dashboard_overview(
     spark: SparkSession,
     data_dir: str,
@@ -58,7 +68,8 @@ def dashboard_overview(
     def publish(name: str, rows: DataFrame) -> DataFrame:
         return book.warehouse.publish(f"dashboard_{name}", rows)
 
-    panel = panel_with_returns(book.spans, book.market(*ADJUSTED_CLOSES), book.classes)
+    spans, classes = _spans_and_classes(book)
+    panel = returns.panel_with_returns(spans, book.market(*ADJUSTED_CLOSES, held=spans), classes)
     holdings = publish("holdings", panel.select(*_HOLDING_COLUMNS))
 
     def publish_performance() -> DataFrame:
@@ -78,7 +89,7 @@ def dashboard_overview(
         publish("country_allocation", allocation(latest, BY_COUNTRY))
 
     def publish_returns(label: str) -> None:
-        publish(f"{label}_returns", group_returns(holdings, [label]))
+        publish(f"{label}_returns", returns.group_returns(holdings, [label]))
 
     overview, *_ = run_together(
         spark,
@@ -88,3 +99,68 @@ def dashboard_overview(
         partial(publish_returns, "sector"),
     )
     return overview
+
+
+def main_view_publish(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    as_of: date = VALUATION_DATE,
+    selection: Selection | None = None,
+    charted: Sequence[str] = (),
+) -> DataFrame:
+    """Write the main view's series, rankings, allocation and map, all from one selection.
+
+    The selection, by default :func:`.positions.home_markets`, is applied once, so the six
+    ``main_view_`` tables agree. Daily series are written for the ``charted`` tickers or names, or
+    else for each investor's top movers of the year. Returns a row per selected position with
+    what those tables say about it.
+    """
+    book = Book(spark, data_dir, warehouse_dir, as_of, selection or home_markets(as_of))
+    key = list(POSITION_KEY)
+    spans, classes = _spans_and_classes(book)
+    market = book.market(*ADJUSTED_CLOSES, held=spans)
+    final = with_classes(returns.final_returns(spans, market), classes)
+    final = materialize(final.select(*_HOLDING_COLUMNS))
+    latest = materialize(latest_rows(final, ["investor_id"], "panel_date"))
+
+    def charted_series() -> DataFrame:
+        if charted:
+            chosen = final.where(F.col("ticker").isin(*charted) | final.display_name.isin(*charted))
+        else:
+            chosen = movers(book.reopened(selection=Selection(year_start(as_of))))
+        return returns.return_series(spans.join(chosen, key, "left_semi"), market)
+
+    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return book.warehouse.publish(f"main_view_{name}", build())
+
+    outputs = {
+        "series": charted_series,
+        "security_ranking": lambda: returns.rank_securities(latest),
+        "industry_ranking": lambda: returns.rank_industries(latest),
+        "allocation": lambda: allocation(latest, BY_SECTOR),
+        "allocation_ranking": lambda: rank_allocation(latest),
+        "map": lambda: returns.locate_returns(final, book.located_companies),
+    }
+    series, securities, industries, nodes, amounts, points = run_together(
+        spark, *(partial(publish, *output) for output in outputs.items())
+    )
+    industry = ["investor_id", "sector", "industry"]
+    industry_ranks = industries.selectExpr(*industry, "ranking AS industry_rank")
+    return (
+        lookup_join(final, industry_ranks, industry)
+        .join(securities.selectExpr(*key, "ranking AS return_rank"), key, "left")
+        .join(amounts.selectExpr(*key, "ranking AS value_rank"), key, "left")
+        .join(nodes.select(*key, "amount_eur", "share_pct"), key, "left")
+        .join(points.select(*key, "lon", "lat", "band_floor"), key, "left")
+        .join(series.selectExpr(*key, "true AS is_charted").distinct(), key, "left")
+        .selectExpr(
+            *key,
+            "panel_date AS last_date",
+            "local_index - 100 AS return_local_pct",
+            "return_eur_pct",
+            *("return_rank", "industry_rank", "value_rank", "amount_eur", "share_pct"),
+            *("lon", "lat", "band_floor", "is_charted IS NOT NULL AS is_charted"),
+        )
+    )

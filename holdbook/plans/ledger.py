@@ -5,22 +5,36 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdbook.defaults import BANK, BROKER, FUND_HOUSE, GOLD_STORAGE_RATE, RUN_DATE, VAULT
+from holdbook.functions.columns import recode
 from holdbook.operators import audits, storage_fees, trades
-from holdbook.operators.lookups import follow_renames
+from holdbook.operators.lookups import follow_renames, mark_effective, replace_lists
 from holdbook.operators.market import daily_rates
 from holdbook.operators.rows import stack
 from holdbook.plans.book import Book
-from holdbook.plans.merging import append_numbered, with_new_ids
-from holdbook.schemas import BROKER_EXPORTS, TRADE_DAY_KEY, TRADE_LEDGER, WORKBOOK_FILES
+from holdbook.plans.merging import append_numbered, upsert_changes
+from holdbook.schemas import (
+    BROKER_EXPORTS,
+    LOADED_LOOKUPS,
+    LOOKUP_WORKBOOKS,
+    TRADE_DAY_KEY,
+    TRADE_LEDGER,
+    WORKBOOK_FILES,
+)
 from holdbook.session import materialize, run_together
 from holdbook.sources import exports, workbooks
-from holdbook.sources.store import last_id
+from holdbook.sources.landing import LOOSE_IDS_ABOVE
 
 # What an insert-only merge takes to be the same ledger row.
 LEDGER_MERGE_KEY = (*TRADE_DAY_KEY, "financial_institution", "transaction_type")
 
+# An imported entry's id is its row in the sheet, counted on from the first id of its list.
+_FIRST_LIST_IDS = {
+    name: LOOSE_IDS_ABOVE + number * 10**9 for number, name in enumerate(workbooks.LIST_HEADERS, 1)
+}
+
 
 def export_rows_validate(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -127,7 +141,12 @@ def trades_consolidate(spark: SparkSession, data_dir: str, *, as_of: date = RUN_
 
 
 def fresh_ledger_rows(book: Book, with_workbooks: bool = False) -> DataFrame:
-    """The consolidated exports, computed once. Fills without ticker or date are set aside."""
+    """The consolidated exports, computed once.
+
+    Fills without ticker or date are set aside, as are vault files that belong to no investor.
+    """
+    if book.landing.has_loose_files(BROKER_EXPORTS):
+        book.warehouse.publish("misplaced_vault_files", book.landing.misplaced_vault_files())
     imported = [_import_workbooks(book)] if with_workbooks else []
     fills = materialize(stack([_all_fills(book), *imported]))
     fresh, _ = run_together(
@@ -159,10 +178,8 @@ def ledger_refresh(
 
 
 def upsert_ledger(book: Book, fresh: DataFrame) -> DataFrame:
-    """Rewrite the ledger with ``fresh`` in place of the stored rows of the same days."""
-    merged = trades.replace_days(book.ledger, fresh)
-    numbered = with_new_ids(merged, TRADE_LEDGER, last_id(book.ledger, TRADE_LEDGER))
-    return book.warehouse.replace(TRADE_LEDGER, numbered)
+    """Write ``fresh`` in place of the stored rows of the same days, and return the ledger."""
+    return upsert_changes(book.warehouse, TRADE_LEDGER, *trades.replace_days(book.ledger, fresh))
 
 
 def ledger_upsert(
@@ -228,6 +245,48 @@ def workbook_trades_import(
     return _import_workbooks(Book(spark, data_dir, warehouse_dir)).drop("source_rank")
 
 
+def import_lists(book: Book, files: DataFrame) -> DataFrame:
+    """Replace stored lists by their readable workbooks in ``files``; return all imported entries.
+
+    A list's row 0 is stored too. Having no key it is no entry, but it lets an empty list prevail.
+    """
+    rows = materialize(workbooks.list_sheet_rows(files))
+    problems = rows.where("reason IS NOT NULL").select("list_name", "reason")
+    problems = book.warehouse.publish("lookup_workbook_problems", problems)
+    first_id = recode("list_name", _FIRST_LIST_IDS)
+    imported = (
+        rows.where("row_seq = 0 OR lookup_key IS NOT NULL")
+        .join(problems, "list_name", "left_anti")
+        .withColumn("lookup_id", first_id + F.col("row_seq"))
+        .select(*LOADED_LOOKUPS.columns)
+    )
+    written = book.warehouse.replace(LOADED_LOOKUPS, replace_lists(book.lookups, imported))
+    return mark_effective(written.where(F.col("lookup_id") > first_id)).select(
+        "list_name",
+        (F.col("lookup_id") - first_id).cast("int").alias("row_seq"),
+        "lookup_key",
+        "lookup_value",
+        "is_effective",
+    )
+
+
+def lookup_workbooks_import(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Load the hand-kept symbol map and commodity list from their workbooks.
+
+    These lie under ``lookups`` in ``landing_dir``, by default the data folder. From then on they
+    take the place of those lists in every job on the warehouse; other lists stay. So does a list
+    whose workbook is unreadable or lacks a header, which ``lookup_workbook_problems`` reports.
+    Returns the imported entries, with ``is_effective`` for the one that counts for each key.
+    """
+    files = Book(spark, landing_dir or data_dir, warehouse_dir).landing.read(LOOKUP_WORKBOOKS)
+    return import_lists(Book(spark, data_dir, warehouse_dir), files)
+
+
 def symbol_map_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow chains of renamed symbols to their current ticker, and flag circles.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,14 @@ from holdbook.operators.market import (
     observed_rates,
 )
 from holdbook.operators.positions import action_days
+from holdbook.operators.rows import stack
 from holdbook.operators.securities import MARKET, feed_requests, on_route
 from holdbook.plans.book import Book
-from holdbook.plans.merging import append_numbered, append_unseen, with_new_ids
+from holdbook.plans.merging import append_numbered, append_unseen, upsert_changes, with_new_ids
 from holdbook.schemas import BAR_KEY, FEED_FILES, LIVE_QUOTES, PRICE_BARS
 from holdbook.session import materialize, run_together, scratch_folder
 from holdbook.sources import feeds, fetch, quotes
+from holdbook.sources.landing import Landing
 from holdbook.sources.store import TableStore, last_id
 
 ACTION_KEY = ("ticker", "transaction_date", "action_kind")
@@ -38,6 +41,34 @@ def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return Book(spark, data_dir).universe
 
 
+def fetch_into(
+    landing: TableStore,
+    requests: DataFrame,
+    source: fetch.Remote | Landing,
+    json_feeds: Sequence[str] = (),
+) -> DataFrame:
+    """Have ``requests`` answered, remotely or from what has landed earlier; return their outcomes.
+
+    The answers are appended to their tables in ``landing``. ``json_feeds`` names those of
+    :data:`holdbook.sources.fetch.JSON_FEEDS` that are among the requests.
+    """
+    requests, tables = materialize(requests), {feed: fetch.JSON_FEEDS[feed] for feed in json_feeds}
+    if isinstance(source, Landing):
+        earlier = (fetch.as_answers(source.read(table), feed) for feed, table in tables.items())
+        answers = fetch.replay(requests, stack([source.read(FEED_FILES), *earlier]))
+    else:
+        newest = max(last_id(landing.read(t), t) for t in (FEED_FILES, *tables.values()))
+        answers = fetch.fetch_remote(requests, source, newest + 1)
+    answers = materialize(answers)
+    landed = [(table, fetch.as_json_rows(answers, feed)) for feed, table in tables.items()]
+    landed.append((FEED_FILES, answers.where(~F.col("feed").isin(*fetch.JSON_FEEDS))))
+    run_together(
+        landing.spark,
+        *(partial(append_unseen, landing, table, rows, table.identity) for table, rows in landed),
+    )
+    return fetch.fetch_outcomes(requests, answers)
+
+
 def feed_fetch_outcomes(
     spark: SparkSession,
     data_dir: str,
@@ -50,30 +81,18 @@ def feed_fetch_outcomes(
 ) -> DataFrame:
     """Fetch every feed that a run needs, and report how each request went.
 
-    Requests go to ``address_template`` through ``fetcher``, on the executors. Without a
-    template they are answered from the files in ``data_dir``, which replays an earlier
+    Requests go to ``address_template`` through ``fetcher``, on the executors. Without
+    either they are answered from the files in ``data_dir``, which replays an earlier
     fetch. All answers, failures too, are appended to ``feed_files`` in ``landing_dir``.
     ``with_json`` also asks for every traded share's ``quote`` and ``fundamentals``, which
     land in ``live_quotes`` and ``fundamentals_docs``.
     """
     book = Book(spark, data_dir)
     landing = TableStore(spark, landing_dir or scratch_folder(spark, "landing"))
-    json_feeds = fetch.JSON_FEEDS if with_json else {}
-    requests = materialize(feed_requests(book.universe, book.lookups, list(json_feeds)))
-    if address_template is None:
-        answers = fetch.replay(requests, book.landing.read(FEED_FILES))
-    else:
-        first_id = last_id(landing.read(FEED_FILES), FEED_FILES) + 1
-        answers = fetch.fetch_remote(
-            requests, address_template, fetcher or fetch.url_fetcher(), connections, first_id
-        )
-    answers = materialize(answers)
-    files = answers.where(~F.col("feed").isin(*fetch.JSON_FEEDS))
-    append_unseen(landing, FEED_FILES, files, ["file_id"])
-    for feed, table in json_feeds.items():
-        newest = last_id(landing.read(table), table)
-        landing.append(table, fetch.as_json_rows(answers, feed, newest))
-    return fetch.fetch_outcomes(requests, answers)
+    json_feeds = list(fetch.JSON_FEEDS) if with_json else []
+    requests = feed_requests(book.universe, book.lookups, json_feeds)
+    remote = fetch.Remote.of(address_template, fetcher, connections)
+    return fetch_into(landing, requests, remote or book.landing, json_feeds)
 
 
 def feed_bars_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +112,7 @@ def exchange_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed feed files from which nothing can be read, each with a reason to act on."""
-    return feeds.file_problems(Book(spark, data_dir).landing.read(FEED_FILES))
+    return feeds.file_problems(Book(spark, data_dir).landing.read_spread(FEED_FILES))
 
 
 def _quoted_bars(book: Book) -> DataFrame:
@@ -105,11 +124,11 @@ def live_quotes_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quoted_bars(Book(spark, data_dir))
 
 
-def _fresh_bars(book: Book) -> DataFrame:
+def _fresh_bars(book: Book, universe: DataFrame) -> DataFrame:
     files = book.landing.read(FEED_FILES)
     spread = book.landing.read_spread(FEED_FILES)
     return prices.combine_sources(
-        book.universe,
+        universe,
         end_of_day=feeds.end_of_day_bars(spread),
         quotes=_quoted_bars(book),
         navs=feeds.fund_navs(spread),
@@ -121,7 +140,8 @@ def fresh_price_bars(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """One fresh bar per traded ticker and day, out of all five price sources."""
-    return _fresh_bars(Book(spark, data_dir, warehouse_dir))
+    book = Book(spark, data_dir, warehouse_dir)
+    return _fresh_bars(book, book.universe)
 
 
 def daily_prices(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
@@ -188,13 +208,13 @@ def security_prices_refresh(
 ) -> DataFrame:
     """Extend the stored prices, finalise provisional bars and restate adjusted closes.
 
-    A dividend restates a ticker's whole history, so the table is rewritten. Returns it with
-    each bar's ``outcome``: ``kept``, ``replaced`` or ``added``.
+    Only the bars that change are written. Returns the whole table with each bar's ``outcome``:
+    ``kept``, ``replaced`` or ``added``.
     """
     book = Book(spark, data_dir, warehouse_dir)
-    merged = prices.merge_prices(book.bars, _fresh_bars(book), book.universe)
-    numbered = with_new_ids(merged, PRICE_BARS, last_id(book.bars, PRICE_BARS))
-    return book.warehouse.replace(PRICE_BARS, numbered).drop("bar_id")
+    universe = materialize(book.universe)
+    merged = prices.merge_prices(book.bars, _fresh_bars(book, universe), universe)
+    return upsert_changes(book.warehouse, PRICE_BARS, *merged).drop("bar_id")
 
 
 def exchange_export_refresh(
@@ -235,7 +255,7 @@ def price_restatement_audit(
 ) -> DataFrame:
     """How fresh prices disagree with stored ones, to be read before history is restated."""
     book = Book(spark, data_dir, warehouse_dir)
-    return audits.price_restatements(book.closes, _fresh_bars(book))
+    return audits.price_restatements(book.closes, _fresh_bars(book, book.universe))
 
 
 def split_audit(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:

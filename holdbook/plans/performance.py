@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdbook.defaults import COMPARISON_INDICES, VALUATION_DATE
-from holdbook.operators import performance, positions
+from holdbook.operators import attribution, performance, positions, risk
 from holdbook.operators.benchmarks import benchmark_levels, compare_to_benchmarks
 from holdbook.operators.money_weighted import money_weighted_returns
 from holdbook.operators.panel import build_panel
@@ -143,6 +143,28 @@ def twr_risk_figures(
     return performance.risk_figures(time_weighted_return(spark, data_dir, as_of=as_of))
 
 
+def return_attribution(
+    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+) -> DataFrame:
+    """The percentage points that each security added to each investor's yearly return."""
+    book = Book(spark, data_dir, as_of=as_of)
+    spans, market = materialize(book.spans), book.market()
+    index = performance.time_weighted_index(performance.daily_totals(build_panel(spans, market)))
+    return attribution.yearly_contributions(index, spans, market)
+
+
+def value_at_risk(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
+    """Each investor's one-day value at risk and expected shortfall, at 95% and at 99%.
+
+    Every past weekday's price and currency moves are replayed on the holdings of ``as_of``.
+    """
+    today = Book(spark, data_dir, as_of=as_of, selection=Selection(start=as_of)).panel()
+    valued = today.where("quantity_cum <> 0 AND value_eur IS NOT NULL")
+    held = materialize(valued.select(*POSITION_KEY, "transaction_currency", "value_eur"))
+    history = Book(spark, data_dir, as_of=as_of).market("adjusted_dividends_price", held=held)
+    return risk.value_at_risk(held, history)
+
+
 def money_weighted_return(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
 ) -> DataFrame:

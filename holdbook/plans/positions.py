@@ -8,15 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdbook.defaults import BROKER, RUN_DATE, VALUATION_DATE, VAULT
-from holdbook.operators import audits, holdings, positions
+from holdbook.operators import audits, holdings, lots, positions
 from holdbook.operators.joins import KeySet
 from holdbook.operators.panel import build_panel, build_panel_from_held_days
 from holdbook.operators.securities import CLASS_COLUMNS, ETF_LABEL, OTHER_LABEL, with_classes
 from holdbook.operators.selection import Selection, facet_values
 from holdbook.plans.book import Book
 from holdbook.plans.ledger import fresh_ledger_rows, upsert_ledger
-from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY, POSITION_PANEL
+from holdbook.schemas import ADJUSTED_CLOSES, PANEL_END, POSITION_KEY, POSITION_PANEL
 from holdbook.session import run_together
+from holdbook.sources.store import TableStore
 
 DIRECT_INSTITUTIONS = (BROKER, VAULT)
 
@@ -57,9 +58,21 @@ def running_holdings(
 
 
 def store_panel(book: Book) -> DataFrame:
-    """Replace the stored panel, and return it as written."""
+    """Replace the stored panel and note the day that it ends on; return it as written."""
     panel = book.panel(*ADJUSTED_CLOSES)
-    return book.warehouse.replace(POSITION_PANEL, panel.select(*POSITION_PANEL.columns))
+    written = book.warehouse.replace(POSITION_PANEL, panel.select(*POSITION_PANEL.columns))
+    book.warehouse.replace(PANEL_END, book.spark.sql(f"SELECT DATE '{book.as_of}' AS as_of"))
+    return written
+
+
+def _panel_end(store: TableStore, expected: date | None) -> date | None:
+    """The day through which the stored panel was built, or none if there is no whole one."""
+    if not store.has(PANEL_END):
+        return None
+    end = store.read(PANEL_END).first().as_of
+    if expected not in (None, end):
+        raise ValueError(f"the stored panel ends on {end}; rebuild it to move that to {expected}")
+    return end
 
 
 def position_panel(
@@ -107,26 +120,30 @@ def position_panel_increment(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    as_of: date = VALUATION_DATE,
+    as_of: date | None = None,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Load the exports of ``run_date``, and rebuild the panel only for positions they touch.
 
-    ``as_of`` is the day that the stored panel ends on; a missing panel is built first.
-    Returns the position days that were added, removed or changed in shares or cash, which
-    are the ones whose statements must be sent again.
+    They are rebuilt through the day that the stored panel ends on, and any other ``as_of`` is
+    refused. A missing panel is built first, through ``as_of``. Returns the position days that
+    were added, removed or changed in shares or cash, which are the ones whose statements must be
+    sent again.
     """
-    book = Book(spark, data_dir, warehouse_dir, as_of)
-    store = book.warehouse
+    loading = Book(spark, data_dir, warehouse_dir, run_date)
+    store = loading.warehouse
+    stored_end = _panel_end(store, as_of)
+    as_of = stored_end or as_of or VALUATION_DATE
+    book = loading.reopened(as_of)
     stored, fresh = run_together(
         spark,
-        lambda: store.read(POSITION_PANEL) if store.has(POSITION_PANEL) else store_panel(book),
-        lambda: fresh_ledger_rows(book.reopened(run_date)),
+        lambda: store.read(POSITION_PANEL) if stored_end else store_panel(book),
+        lambda: fresh_ledger_rows(loading),
     )
     touched = KeySet(fresh, POSITION_KEY)
     trades = touched.inside(upsert_ledger(book, fresh))
     spans = positions.holding_spans(positions.position_events(trades, book.actions, as_of), as_of)
-    panel = build_panel(spans, book.market(*ADJUSTED_CLOSES))
+    panel = build_panel(spans, book.market(*ADJUSTED_CLOSES, held=fresh))
     rebuilt = store.upsert(POSITION_PANEL, panel, cleared=fresh)
     return audits.panel_changes(touched.inside(stored), rebuilt)
 
@@ -182,7 +199,14 @@ def yearly_statement(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
 ) -> DataFrame:
     """Each investor's yearly purchases, sales, dividends, values and result per security."""
-    return holdings.yearly_statement(Book(spark, data_dir, as_of=as_of).panel())
+    return holdings.yearly_statement(Book(spark, data_dir, as_of=as_of).panel(), as_of)
+
+
+def realized_gains(
+    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+) -> DataFrame:
+    """Every sale matched to its purchases, first in, first out, and the lots still open."""
+    return lots.match_lots(Book(spark, data_dir, as_of=as_of).events)
 
 
 def currency_effect(

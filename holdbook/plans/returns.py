@@ -23,6 +23,8 @@ from holdbook.plans.book import Book
 from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY
 from holdbook.session import materialize
 
+MOVERS_PER_END = 3
+
 
 def _final_returns(book: Book) -> DataFrame:
     return returns.final_returns(book.spans, book.market(*ADJUSTED_CLOSES))
@@ -133,12 +135,16 @@ def best_and_worst(
     return returns.best_and_worst(_labelled(book, _final_returns(book), "local_index"))
 
 
+def movers(book: Book, count: int = MOVERS_PER_END) -> DataFrame:
+    """Each investor's best and worst current holdings by EUR return within the book's selection."""
+    return returns.top_movers(_latest_returns(book, "return_eur_pct"), count)
+
+
 def top_movers(
-    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE, count: int = 3
+    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE, count: int = MOVERS_PER_END
 ) -> DataFrame:
     """Each investor's best and worst current holdings by EUR return in the year to date."""
-    book = Book(spark, data_dir, as_of=as_of, selection=Selection(year_start(as_of)))
-    return returns.top_movers(_latest_returns(book, "return_eur_pct"), count)
+    return movers(Book(spark, data_dir, as_of=as_of, selection=Selection(year_start(as_of))), count)
 
 
 def geo_returns(
@@ -208,6 +214,15 @@ def investor_segments(
     return segmented
 
 
+def benchmark_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indices and commodities to choose from, sorted, and the dates that each covers.
+
+    ``range_min`` and ``range_max`` are the dates that any index covers, which limit the range of
+    :func:`macro_view`.
+    """
+    return benchmarks.series_choices(Book(spark, data_dir).benchmark_bars)
+
+
 def macro_view(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 from weakref import WeakSet
 
@@ -15,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # JSON allows an object to repeat a name, and the last value counts.
+    _REPEATED_NAMES_SETTING: "true",
     # A popular security or a very large investor makes one join key hot. Splitting it
     # is worth an extra exchange after the join.
     "spark.sql.adaptive.enabled": "true",
@@ -42,6 +46,7 @@ SESSION_SETTINGS = {
 }
 
 _materialized: WeakSet[DataFrame] = WeakSet()
+_choosing_root = Lock()
 
 
 def build_session(
@@ -54,6 +59,15 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def allow_repeated_json_names(spark: SparkSession) -> None:
+    """Give a session from elsewhere the one setting that results depend on, unless it has chosen.
+
+    Spark reads it when a plan runs, and has no such option for a single expression.
+    """
+    if spark.conf.get(_REPEATED_NAMES_SETTING, None) is None:
+        spark.conf.set(_REPEATED_NAMES_SETTING, "true")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
@@ -77,15 +91,15 @@ def partitions_for_streams(spark: SparkSession) -> Iterator[None]:
 
 def _checkpoint_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without one."""
-    context = spark.sparkContext
-    active = context.getCheckpointDir()
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or active
-    if root is None:
-        if not _is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="holdbook-")
-    if active is None:
-        context.setCheckpointDir(root)
+    with _choosing_root:
+        active = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get(CHECKPOINT_SETTING, None) or active
+        if root is None:
+            if not _is_local(spark):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="holdbook-")
+        if active is None:
+            spark.sparkContext.setCheckpointDir(root)
     return root
 
 

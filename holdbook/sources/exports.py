@@ -77,7 +77,11 @@ def typed_rows(exports: DataFrame, institutions: Sequence[str] | None = None) ->
     """
     if institutions is not None:
         exports = exports.where(F.col("institution").isin(*institutions))
-    return type_cells(exports.drop("landed_at").distinct(), institutions or INSTITUTIONS)
+    rows = exports.drop("landed_at")
+    # A stream remembers what it compares, so it compares only the key. In a batch, comparing
+    # whole rows is the cheaper plan.
+    once = rows.dropDuplicates(list(BROKER_EXPORTS.key)) if rows.isStreaming else rows.distinct()
+    return type_cells(once, institutions or INSTITUTIONS)
 
 
 def rows_to_review(exports: DataFrame) -> DataFrame:

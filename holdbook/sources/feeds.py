@@ -13,7 +13,7 @@ from holdbook.functions.cells import parse_day_first_date, parse_iso_date, parse
 from holdbook.functions.columns import case_of, recode
 from holdbook.functions.numbers import finite
 from holdbook.operators.joins import with_group_totals
-from holdbook.operators.rows import keep_last
+from holdbook.operators.rows import keep_last, stack
 from holdbook.operators.timeseries import in_date_order
 from holdbook.schemas import ADJUSTED_CLOSES, BAR_FIGURES, BAR_KEY
 
@@ -127,6 +127,12 @@ def _download_date() -> Column:
     return parse_iso_date(F.regexp_extract("file_name", _EXCHANGE_FILE_NAME, 1))
 
 
+def _has_its_name() -> Column:
+    """Whether a file is named as its feed requires, or null if the feed has no rule."""
+    is_nav_name = F.col("file_name").endswith(NAV_FILE_ENDING)
+    return case_of("feed", {NAV: is_nav_name, EXCHANGE: _download_date().isNotNull()})
+
+
 def exchange_versions(files: DataFrame) -> DataFrame:
     """Which of a ticker's exchange downloads is the oldest, the newest or superseded.
 
@@ -160,44 +166,53 @@ def open_from_previous_close(bars: DataFrame) -> DataFrame:
     return bars.withColumn("opening_price", previous_close).where("opening_price IS NOT NULL")
 
 
+def _exchange_lines(files: DataFrame) -> DataFrame:
+    downloads = files.where((F.col("feed") == EXCHANGE) & _has_its_name())
+    lines = _split_lines(downloads, _LINES, 0, ";")
+    typed = lines.where("line_no > 2").select(
+        "file_id",
+        "line_no",
+        "ticker",
+        parse_iso_date(_cell(1)).alias("price_date"),
+        parse_number(_cell(2), decimal=",").alias("highest_price"),
+        parse_number(_cell(3), decimal=",").alias("lowest_price"),
+        parse_number(_cell(4), decimal=",").alias("closing_price"),
+        parse_number(trim_cell("replace(get(cells, 5), ',')")).alias("trading_volume"),
+    )
+    return typed.where("price_date IS NOT NULL")
+
+
 def exchange_bars(files: DataFrame) -> DataFrame:
     """A bar per date of each ticker's newest exchange download, which states no open."""
     newest = exchange_versions(files).where("is_newest").select("file_id")
-    downloads = files.where(F.col("feed") == EXCHANGE).join(newest, "file_id", "left_semi")
-    lines = (
-        _split_lines(downloads, _LINES, 0, ";")
-        .where("line_no > 2")
-        .select(
-            "ticker",
-            "line_no",
-            parse_iso_date(_cell(1)).alias("price_date"),
-            parse_number(_cell(2), decimal=",").alias("highest_price"),
-            parse_number(_cell(3), decimal=",").alias("lowest_price"),
-            parse_number(_cell(4), decimal=",").alias("closing_price"),
-            parse_number(trim_cell("replace(get(cells, 5), ',')")).alias("trading_volume"),
-        )
-    )
-    days = keep_last(lines.where("price_date IS NOT NULL"), BAR_KEY, "line_no")
-    bars = open_from_previous_close(days).selectExpr("*", *_CLOSE_AS_ADJUSTED)
-    return bars.select(*BAR_KEY, *BAR_FIGURES)
+    lines = _exchange_lines(files.join(newest, "file_id", "left_semi"))
+    bars = open_from_previous_close(keep_last(lines, BAR_KEY, "line_no"))
+    return bars.selectExpr("*", *_CLOSE_AS_ADJUSTED).select(*BAR_KEY, *BAR_FIGURES)
 
 
 def file_problems(files: DataFrame) -> DataFrame:
-    """The files from which nothing can be read, each with a ``reason``."""
-    well_formed = case_of(
-        "feed",
-        {
-            NAV: F.col("file_name").endswith(NAV_FILE_ENDING),
-            EXCHANGE: _download_date().isNotNull(),
-        },
-    )
+    """The files from which their reader gets nothing, each with a ``reason``.
+
+    A complete dividend or split file without data lines only says that there were none, and is
+    no problem.
+    """
+    readers = (end_of_day_bars, announced_actions, fund_navs, _exchange_lines)
+    readable = stack(read(files).select("file_id") for read in readers).distinct()
+    body = F.col("body")
+    has_data_line = body.rlike(r"\n[ \t]*[^\s][^\n]*\n(?!\z)")
+    lacks_trailer = body.rlike(r"\A[^\n]*\s*\z|\n\d{4}-[^\n]*\s*\z")
     reason = (
-        F.when(F.expr("body IS NULL"), "fetch failed")
+        F.when(body.isNull(), "fetch failed")
         .when(~F.col("feed").isin(*HEADERS, NAV, EXCHANGE), "unknown feed")
+        .when(~body.rlike(r"\S"), "empty file")
         .when(~_has_its_header(), "unexpected header")
-        .when(~well_formed, "unexpected file name")
-        .when(well_formed & ~F.col("body").rlike(r"(?m)^[ \t]*\d[\d.-]+[ \t]*;"), "no dated line")
+        .when(~_has_its_name(), "unexpected file name")
+        .when(F.col("feed").isin(NAV, EXCHANGE), "no dated line")
+        .when(lacks_trailer & ~has_data_line, "cut off")
+        .when(F.col("feed") == EOD, "no dated line")
+        .when(has_data_line, "no usable line")
     )
-    return files.select(
+    described = files.select(
         "file_id", "feed", "ticker", "file_name", "fetch_error", reason.alias("reason")
-    ).where("reason IS NOT NULL")
+    )
+    return described.where("reason IS NOT NULL").join(readable, "file_id", "left_anti")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from threading import Lock
 from urllib.parse import quote
 
 import pandas as pd
@@ -12,56 +13,112 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdbook.operators.ranking import number_rows
+from holdbook.schemas import Table
+from holdbook.session import materialize
 from holdbook.sources.folders import Folder
+from holdbook.sources.store import TableStore, last_id
+
+# A file that is written again counts as a new delivery.
+_DELIVERY_TYPES = {"inner_path": "string", "arrived_at": "timestamp", "length": "bigint"}
+_DELIVERY = list(_DELIVERY_TYPES)
+
+# The steps of one run read the same folders side by side, but a register takes one writer.
+_registering = Lock()
 
 
 def scan_files(spark: SparkSession, folder: str, underscored_in: str | None = None) -> DataFrame:
-    """Every file below ``folder``: its ``arrival_no``, the ``steps`` of its path, its content.
+    """Every file below ``folder``, even an empty one, with the ``steps`` of its ``inner_path``.
 
     Spark takes a name that starts with an underscore for a hidden file. Below the sub-folder
     ``underscored_in``, such files are read all the same.
     """
     root = Folder(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = files.select("path", "modificationTime", "content")
+    files = files.unionByName(_empty_files(files))
     if underscored_in and root.exists(underscored_in):
         files = files.unionByName(_underscored_files(spark, root.child(underscored_in)))
-    listing = files.select("modificationTime", "path")
-    arrivals = number_rows(listing, [], listing.columns, "arrival_no").drop("modificationTime")
-    depth = root.qualified_path().count("/") + 1
-    return files.join(arrivals, "path").selectExpr(
-        "bigint(arrival_no) AS arrival_no",
-        f"slice(split(path, '/'), {depth + 1}, length(path)) AS steps",
+    return files.selectExpr(
+        f"substring(path, {len(root.qualified_path()) + 2}) AS inner_path",
+        "split(inner_path, '/') AS steps",
         "substring_index(path, '/', -1) AS file_name",
         "modificationTime AS arrived_at",
+        "length",
         "content",
     )
 
 
+def number_files(files: DataFrame, name: str, register: TableStore | None) -> DataFrame:
+    """Give :func:`scan_files` their ``arrival_no``, in the order in which they were written.
+
+    A ``register`` remembers the numbers under ``name``. A delivery then keeps its own for good,
+    and a new one is numbered above all earlier ones, even if it is back-dated or has replaced
+    another file.
+    """
+    table = Table(f"landed_{name}", {"arrival_no": "bigint", **_DELIVERY_TYPES})
+    deliveries = files.select(*_DELIVERY)
+
+    def numbered(new: DataFrame, after: int) -> DataFrame:
+        ordered = number_rows(new, [], ["arrived_at", "inner_path"], "arrival_no")
+        return ordered.withColumn("arrival_no", F.col("arrival_no").cast("bigint") + after)
+
+    if register is None:
+        return files.join(numbered(deliveries, 0), _DELIVERY)
+    with _registering:
+        known = register.read(table)
+        new = deliveries.join(known, _DELIVERY, "left_anti")
+        if not new.isEmpty():
+            register.append(table, numbered(new, last_id(known, table)))
+        return files.join(register.read(table), _DELIVERY)
+
+
+def _empty_files(scanned: DataFrame) -> DataFrame:
+    """The files that Spark has listed but makes no row of. Their time is not known."""
+    spark, jvm = scanned.sparkSession, scanned.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.Encoders.STRING()).toDF()
+    nothing = ("timestamp_millis(0) AS modificationTime", "0L AS length", "X'' AS content")
+    return (
+        DataFrame(listed, spark)
+        .selectExpr("url_decode(replace(replace(value, '+', '%2B'), ':///', ':/')) AS path")
+        .join(scanned, "path", "left_anti")
+        .selectExpr("path", *nothing)
+    )
+
+
 def _underscored_files(spark: SparkSession, folder: str) -> DataFrame:
     """What Spark's scan hides in the sub-folders of ``folder``, listed and read in tasks."""
     place = Folder(spark, folder)
     base = place.qualified_path()
     address = quote(re.sub("^s3a:", "s3:", base), safe="/:@")
 
+    def list_folders(_: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, root = fs.FileSystem.from_uri(address)
+        entries = files.get_file_info(fs.FileSelector(root))
+        yield pd.DataFrame({"name": [e.base_name for e in entries if not e.is_file]}, dtype=object)
+
     def list_hidden(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = fs.FileSystem.from_uri(address)
         for name in (name for batch in batches for name in batch["name"]):
-            if files.get_file_info(f"{root}/{name}").is_file:
-                continue
             found = files.get_file_info(fs.FileSelector(f"{root}/{name}", recursive=True))
             hidden = [file for file in found if file.is_file and file.base_name.startswith("_")]
             if hidden:
-                yield pd.DataFrame((f.path.removeprefix(root), f.mtime_ns // 10**6) for f in hidden)
+                yield pd.DataFrame(
+                    (file.path.removeprefix(root), file.mtime_ns // 10**6, file.size)
+                    for file in hidden
+                )
 
     @F.pandas_udf("binary")
     def read(inner_paths: pd.Series) -> pd.Series:
         files, root = fs.FileSystem.from_uri(address)
         return inner_paths.map(lambda inner: files.open_input_file(root + inner).read())
 
-    entries = spark.createDataFrame([(name,) for name in place.entries()], "name string")
-    return entries.mapInPandas(list_hidden, "inner_path string, millis bigint").select(
+    folders = spark.range(0, 1, numPartitions=1).mapInPandas(list_folders, "name string")
+    hidden_files = folders.repartition(spark.sparkContext.defaultParallelism).mapInPandas(
+        list_hidden, "inner_path string, millis bigint, length bigint"
+    )
+    return materialize(hidden_files).select(
         F.concat(F.lit(base), "inner_path").alias("path"),
         F.expr("timestamp_millis(millis) AS modificationTime"),
+        "length",
         read("inner_path").alias("content"),
     )

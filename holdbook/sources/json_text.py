@@ -22,9 +22,9 @@ def parse_json(rows: DataFrame, text: str, parsed: str, sql_type: str) -> DataFr
     text is therefore parsed as the head of an array whose second element is its own hash:
     that is only found in place if the text was exactly one value.
 
-    JSON allows an object to repeat a name, so the session is told to keep the last value.
+    An object that repeats a name is read only in a session that allows it, as
+    :func:`holdbook.session.allow_repeated_json_names` arranges.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS sealed"
     intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})"
     value = f"if({intact}, try_variant_get(sealed, '$[0]', '{sql_type}'), NULL) AS {parsed}"

@@ -10,13 +10,16 @@ Each kind of input is a Parquet table, loose files as delivered, or both::
     workbooks/<institution>/<investor id>/<any name>
     vault/<investor id>/<any name>                  the vault's header CSV
     fx/<any name>                                   header CSV of symbol, date and value
+    lookups/<list>.xlsx, lookups/<list>/<any name>  symbol_map and commodity
 
-Loose files are read into the same columns as the tables, and numbered after a table's rows in
-their order of arrival.
+Loose files are read into the same columns as the tables. They are numbered in their order of
+arrival, from a fixed id above those of any table, so that a table that grows moves none of them.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +28,8 @@ from holdbook.defaults import VAULT
 from holdbook.functions.cells import clean_cell, parse_iso_date, parse_number
 from holdbook.schemas import Table
 from holdbook.sources.feeds import EXCHANGE
-from holdbook.sources.files import scan_files
-from holdbook.sources.store import TableStore, last_id
+from holdbook.sources.files import number_files, scan_files
+from holdbook.sources.store import TableStore
 
 # The headers of the vault's CSV export, by the export cell that each one holds.
 VAULT_HEADERS = {
@@ -38,6 +41,9 @@ VAULT_HEADERS = {
     "total_text": "Currency change total (€)",
 }
 
+LOOSE_IDS_ABOVE = 4 * 10**18
+NO_INVESTOR = "outside an investor's folder"
+
 # One CSV cell with the comma before it: quoted, with doubled quotes inside, or bare.
 _CSV_CELL = r',("(?:[^"]++|"")*+"|[^,]*)'
 
@@ -49,10 +55,15 @@ def _text() -> Column:
 
 def _ticker(level: int) -> Column:
     """The folder at ``level`` of a file's path, or its name without the ending."""
-    stem = F.regexp_replace("file_name", r"(?:_exc)?\.(?:csv|json)\z", "")
+    stem = F.regexp_replace("file_name", r"(?:_exc)?\.(?:csv|json|xlsx?)\z", "")
     return F.when(F.size("steps") > level + 1, F.col("steps")[level]).otherwise(stem)
 
 
+def _investor(level: int) -> str:
+    """The id that names the folder at ``level`` of a file's path, if there is such a folder."""
+    return f"if(size(steps) > {level + 1}, try_cast(steps[{level}] AS bigint), NULL)"
+
+
 def _csv_cells(line: str) -> Column:
     cells = F.regexp_extract_all(F.expr(f"',' || {line}"), F.lit(_CSV_CELL))
     return F.transform(cells, lambda cell: F.regexp_replace(cell, r'^"|"\z|"(")', "$1"))
@@ -78,9 +89,9 @@ def _csv_rows(files: DataFrame, headers: dict[str, str]) -> DataFrame:
     return lines.select("arrival_no", "steps", "arrived_at", "row_seq", *cells)
 
 
-def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_feed_files(files: DataFrame) -> DataFrame:
     """Feed files as rows of ``feed_files``, each tagged with its feed and ticker."""
-    return scan_files(spark, folder, underscored_in=EXCHANGE).select(
+    return files.select(
         F.expr("arrival_no AS file_id"),
         F.expr("steps[0] AS feed"),
         _ticker(1).alias("ticker"),
@@ -91,37 +102,41 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_quote_files(files: DataFrame) -> DataFrame:
     """JSON quotes, one per file, as rows of ``live_quotes``."""
-    files = scan_files(spark, folder).select("arrival_no", _ticker(0), "arrived_at", _text())
-    return files.toDF(*schemas.LIVE_QUOTES.columns)
+    rows = files.select("arrival_no", _ticker(0), "arrived_at", _text())
+    return rows.toDF(*schemas.LIVE_QUOTES.columns)
 
 
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_document_files(files: DataFrame) -> DataFrame:
     """Company documents, one per file, as rows of ``fundamentals_docs``."""
-    files = scan_files(spark, folder).select("arrival_no", _ticker(0), "arrived_at", _text())
-    return files.toDF(*schemas.FUNDAMENTALS_DOCS.columns)
+    rows = files.select("arrival_no", _ticker(0), "arrived_at", _text())
+    return rows.toDF(*schemas.FUNDAMENTALS_DOCS.columns)
 
 
-def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Workbooks as rows of ``workbook_files``. One outside an investor's folder is left out."""
-    files = scan_files(spark, folder).selectExpr(
+def read_workbook_files(files: DataFrame) -> DataFrame:
+    """Workbooks as rows of ``workbook_files``. One outside an investor's folder has no owner."""
+    return files.selectExpr(
         "arrival_no AS workbook_id",
-        "try_cast(get(steps, 1) AS bigint) AS investor_id",
+        f"{_investor(1)} AS investor_id",
         "steps[0] AS institution",
         "file_name",
         "arrived_at AS landed_at",
         "content AS file_bytes",
     )
-    return files.where("investor_id IS NOT NULL")
 
 
-def read_vault_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_lookup_workbooks(files: DataFrame) -> DataFrame:
+    """The workbooks of hand-kept lists, each named after its list or in a folder that is."""
+    return files.select("arrival_no", _ticker(0), "content").toDF(*schemas.LOOKUP_WORKBOOKS.columns)
+
+
+def read_vault_files(files: DataFrame) -> DataFrame:
     """The vault's CSV exports as rows of ``broker_exports``, whatever their column order."""
-    rows = _csv_rows(scan_files(spark, folder), VAULT_HEADERS).selectExpr(
+    rows = _csv_rows(files, VAULT_HEADERS).selectExpr(
         "arrival_no AS export_id",
         "row_seq",
-        "try_cast(steps[0] AS bigint) AS investor_id",
+        f"{_investor(0)} AS investor_id",
         f"'{VAULT}' AS institution",
         "arrived_at AS landed_at",
         *(c if c in VAULT_HEADERS else f"string(NULL) AS {c}" for c in schemas.EXPORT_CELLS),
@@ -129,10 +144,10 @@ def read_vault_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where("investor_id IS NOT NULL")
 
 
-def read_fx_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_fx_files(files: DataFrame) -> DataFrame:
     """The dated lines of rate pulls as rows of ``fx_series``."""
     headers = {"symbol": "symbol", "date_text": "date", "value_text": "value"}
-    rows = _csv_rows(scan_files(spark, folder), headers).select(
+    rows = _csv_rows(files, headers).select(
         F.expr("shiftleft(arrival_no, 32) + row_seq AS observation_id"),
         clean_cell("symbol").alias("symbol"),
         parse_iso_date(clean_cell("date_text")).alias("rate_date"),
@@ -149,6 +164,7 @@ _LOOSE_READERS = {
     schemas.WORKBOOK_FILES.name: ("workbooks", read_workbook_files),
     schemas.BROKER_EXPORTS.name: ("vault", read_vault_files),
     schemas.FX_SERIES.name: ("fx", read_fx_files),
+    schemas.LOOKUP_WORKBOOKS.name: ("lookups", read_lookup_workbooks),
 }
 
 
@@ -166,17 +182,36 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if parallel else rows.repartition(cores)
 
 
+class WithFetched(NamedTuple):
+    """A data folder whose tables give way to those that a run has fetched into another."""
+
+    data_dir: str
+    landing_dir: str
+
+
 class Landing:
-    """The raw input under ``root``. Input that has not been delivered reads as empty."""
+    """The raw input under ``root``. Input that has not been delivered reads as empty.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.tables = TableStore(spark, root)
-        if not self.tables.folder.exists():
-            raise FileNotFoundError(root)
+    ``register`` keeps the numbers of loose files from run to run; see :func:`.files.number_files`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str | WithFetched, register: TableStore | None = None
+    ):
+        data_dir, landing_dir = root if isinstance(root, WithFetched) else (root, None)
+        given = TableStore(spark, data_dir)
+        if not given.folder.exists():
+            raise FileNotFoundError(data_dir)
+        self.tables = TableStore(spark, landing_dir, seed=given) if landing_dir else given
+        self._folder, self._register = given.folder, register
         self._seen: dict[str, DataFrame] = {}
 
     def has(self, table: Table) -> bool:
-        return self.tables.has(table) or self._has_loose_files(table)
+        return self.tables.has(table) or self.has_loose_files(table)
+
+    def has_loose_files(self, table: Table) -> bool:
+        loose = _LOOSE_READERS.get(table.name)
+        return loose is not None and self._folder.exists(loose[0])
 
     def read(self, table: Table) -> DataFrame:
         """The input as it was when first asked for; later files wait for the next run."""
@@ -188,15 +223,21 @@ class Landing:
         """:meth:`read` for rows that cost far more to parse than to scan."""
         return spread(self.read(table))
 
+    def misplaced_vault_files(self) -> DataFrame:
+        """The loose vault exports that cannot be loaded, because their folder names no investor."""
+        files = self._scan(schemas.BROKER_EXPORTS).where(f"{_investor(0)} IS NULL")
+        return files.select("inner_path", F.lit(NO_INVESTOR).alias("reason"))
+
+    def _scan(self, table: Table) -> DataFrame:
+        folder = self._folder.child(_LOOSE_READERS[table.name][0])
+        underscored_in = EXCHANGE if table is schemas.FEED_FILES else None
+        return scan_files(self.tables.spark, folder, underscored_in)
+
     def _load(self, table: Table) -> DataFrame:
         rows = self.tables.read(table)
-        if not self._has_loose_files(table):
+        if not self.has_loose_files(table):
             return rows
         subfolder, reader = _LOOSE_READERS[table.name]
-        loose = reader(self.tables.spark, self.tables.folder.child(subfolder))
-        later_id = F.col(table.id_column) + last_id(rows, table)
+        loose = reader(number_files(self._scan(table), subfolder, self._register))
+        later_id = F.col(table.id_column) + LOOSE_IDS_ABOVE
         return rows.unionByName(loose.withColumn(table.id_column, later_id))
-
-    def _has_loose_files(self, table: Table) -> bool:
-        loose = _LOOSE_READERS.get(table.name)
-        return loose is not None and self.tables.folder.exists(loose[0])

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdbook.operators.fundamentals import QUARTER_KEY, line_items, statement_quarters
+from holdbook.operators.joins import KeySet
 from holdbook.plans.book import Book
 from holdbook.schemas import FUNDAMENTALS_DOCS, LIVE_STATEMENTS
+from holdbook.session import materialize
 from holdbook.sources.documents import parse_documents
 from holdbook.sources.store import TableStore
 from holdbook.streaming.runner import REPLAY_BATCHES, batch_sink, replay
@@ -19,12 +21,15 @@ def track_statements(fetched: DataFrame, store: TableStore) -> list[DataStreamWr
     """Replace a quarter in ``live_statements`` whenever a newer document states it.
 
     A quarter is one row with a map of its items, so a replacement also removes the items
-    that it no longer has. The table itself is the state.
+    that it no longer has. The table itself is the state, and only its rows for the batch's
+    quarters are shuffled.
     """
 
     def replace_quarters(batch: DataFrame) -> None:
-        offered = statement_quarters(parse_documents(batch, ["Financials"]), newest=True)
+        parsed = parse_documents(batch, ["Financials"])
+        offered = materialize(statement_quarters(parsed, newest=True))
         stored = store.read(LIVE_STATEMENTS).selectExpr(*QUARTER_KEY, "document_id AS stored_id")
+        stored = KeySet(offered, QUARTER_KEY).inside(stored)
         newer = offered.join(stored, list(QUARTER_KEY), "left").where(
             "stored_id IS NULL OR document_id > stored_id"
         )

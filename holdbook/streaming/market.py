@@ -16,9 +16,10 @@ from holdbook.operators.rows import keep_last
 from holdbook.operators.securities import MARKET
 from holdbook.operators.selection import Selection
 from holdbook.plans.book import Book
-from holdbook.plans.merging import append_unseen
+from holdbook.plans.merging import append_unseen_bars
 from holdbook.schemas import (
     ACCEPTED_BARS,
+    ACCEPTED_MARKS,
     BAR_KEY,
     FEED_FILES,
     INGESTED_BARS,
@@ -44,7 +45,7 @@ def ingest_bars(files: DataFrame, store: TableStore) -> list[DataStreamWriter]:
     """Append the bars of end-of-day files to ``ingested_bars``, unless it has their date."""
 
     def append(lines: DataFrame) -> None:
-        append_unseen(store, INGESTED_BARS, prices.first_delivered_bars(lines), BAR_KEY)
+        append_unseen_bars(store, INGESTED_BARS, prices.first_delivered_bars(lines))
 
     return [batch_sink(feeds.end_of_day_bars(files), store, INGESTED_BARS, append)]
 
@@ -64,11 +65,18 @@ def stream_bar_ingest(
 
 
 def extend_prices(files: DataFrame, store: TableStore, limits: DataFrame) -> list[DataStreamWriter]:
-    """Append to ``accepted_bars`` what lies beyond ``limits`` and all that it already holds."""
+    """Append to ``accepted_bars`` what lies beyond ``limits`` and all that it already holds.
+
+    How far each series has come is kept in ``accepted_marks``. The marks move after the bars are
+    written, so a batch that is repeated accepts the same bars, and finds them stored.
+    """
 
     def append(lines: DataFrame) -> None:
-        current = prices.advance_limits(limits, store.read(ACCEPTED_BARS))
-        store.append(ACCEPTED_BARS, prices.extending_bars(lines, current))
+        current = prices.advance_limits(limits, store.read(ACCEPTED_MARKS))
+        accepted = materialize(prices.extending_bars(lines, current))
+        append_unseen_bars(store, ACCEPTED_BARS, accepted)
+        newest = F.expr("max(price_date) AS newest_accepted")
+        store.upsert(ACCEPTED_MARKS, accepted.groupBy("ticker").agg(newest))
 
     return [batch_sink(feeds.end_of_day_bars(files), store, ACCEPTED_BARS, append)]
 
@@ -98,8 +106,8 @@ def track_live_bars(
     """Keep each ticker's newest quote of the day in ``live_bars``, the unusable ones aside.
 
     A quote is late by its own two timestamps, so the result does not depend on where
-    batches end. The watermark has the same delay and only frees the state of finished
-    days: while polls come in the order received, it never passes a quote that counts.
+    batches end. A timely quote may still land long after later ones, as from a poller that was
+    cut off, so there is no watermark. The state is one small row per ticker and day.
     """
     allowed_micros = max_delay // timedelta(microseconds=1)
     reason = f"""CASE
@@ -108,16 +116,15 @@ def track_live_bars(
         WHEN {_RECEIVED} - unix_micros(quoted_at) > {allowed_micros} THEN 'late'
     END"""
     judged = quotes.parse_polls(polls).withColumn("reason", F.expr(reason))
-    quote = F.struct("price_date", "quote_id", "quoted_at", *RAW_PRICES, "trading_volume")
+    quote = F.struct("quote_id", "quoted_at", *RAW_PRICES, "trading_volume")
     bars = (
         judged.where("reason IS NULL")
-        .withWatermark("quoted_at", f"{allowed_micros} microseconds")
-        .groupBy("ticker", F.window("quoted_at", "1 day"))
+        .groupBy(*BAR_KEY)
         .agg(
             F.max_by(quote, F.struct("quoted_at", "quote_id")).alias("newest"),
             F.expr("count(*) AS quote_count"),
         )
-        .select("ticker", "newest.*", "quote_count")
+        .select(*BAR_KEY, "newest.*", "quote_count")
     )
     return [
         upsert_sink(bars, store, LIVE_BARS),

@@ -65,14 +65,18 @@ def replay(book: Book, source: Table, arrival: str, target: Table, job: Job, bat
         catch_up(book.spark, writers)
         waiting = KeySet(inbox.read(source), source.identity).outside(waiting)
     for end in _delivery_ends(waiting, arrival, batches):
-        inbox.append(source, spread(waiting.where(f"{arrival} <= {end}")))
+        inbox.append(source, spread(waiting.where(f"{arrival} <= {end}")), streamed=True)
         catch_up(book.spark, writers)
         waiting = waiting.where(f"{arrival} > {end}")
 
 
 def _delivery_ends(rows: DataFrame, arrival: str, batches: int) -> list[int]:
     """The arrivals that cut ``rows`` into about equal parts, the last arrival included."""
-    value = F.expr(arrival)
-    quantiles = F.percentile_approx(value, [part / batches for part in range(1, batches + 1)])
-    first, last, cuts = rows.agg(F.min(value), F.max(value), quantiles).first()
-    return [] if first is None else sorted({last, *(cut for cut in cuts if first <= cut < last)})
+    first, last = rows.selectExpr(f"min({arrival})", f"max({arrival})").first()
+    if first is None:
+        return []
+    # Quantiles are taken in floating point, which tells large ids apart only by their distances.
+    distance = F.expr(f"double({arrival} - CAST({first} AS decimal(20)))")
+    shares = [part / batches for part in range(1, batches + 1)]
+    cuts = (first + int(cut) for cut in rows.agg(F.percentile_approx(distance, shares)).first()[0])
+    return sorted({last, *(cut for cut in cuts if cut < last)})

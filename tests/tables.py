@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
@@ -62,6 +63,13 @@ def write_tables(folder: Path, **tables: list[Row]) -> str:
     return str(folder)
 
 
+def land(path: Path, content: str | bytes, arrival: int = 0) -> None:
+    """Write a loose file that arrived the given seconds after the first arrival."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+    os.utime(path, (FIRST_ARRIVAL.timestamp() + arrival,) * 2)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as tuples, sorted by their columns from left to right."""
     chosen = rows.select(*columns) if columns else rows

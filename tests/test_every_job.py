@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from holdbook import sql
@@ -14,6 +15,7 @@ from tests.comparison import SqlResults, assert_same_rows
 
 DEFINED = [name for name in JOBS if name in sql.definitions()]
 UNDEFINED = [name for name in JOBS if name not in DEFINED]
+WITHOUT_SAMPLE_INPUT = ["lookup_workbooks_import"]
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -40,8 +42,13 @@ def results(request, spark, folder: str) -> Iterator[dict[str, Future[pa.Table]]
 
 
 @pytest.mark.parametrize("job", UNDEFINED)
-def test_job_without_definition_runs(results, job):
-    assert results[job].result().num_columns > 0
+def test_job_without_definition_has_distinct_rows_if_it_has_input(results, sample_dir, folder, job):
+    rows = results[job].result()
+    assert rows.group_by(rows.column_names).aggregate([]).num_rows == rows.num_rows
+    if folder == sample_dir and job not in WITHOUT_SAMPLE_INPUT:
+        assert rows.num_rows > 0
+    if not pq.read_metadata(f"{folder}/trade_ledger.parquet").num_rows:
+        assert rows.num_rows == 0
 
 
 @pytest.mark.parametrize("job", DEFINED)

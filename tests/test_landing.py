@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,15 +10,10 @@ from pytest import approx
 
 from holdbook import schemas
 from holdbook.plans import companies, ledger, market
-from holdbook.sources.landing import Landing
+from holdbook.sources.landing import LOOSE_IDS_ABOVE, NO_INVESTOR, Landing
+from holdbook.sources.store import TableStore
 from tests.comparison import assert_same_rows
-from tests.tables import day, eod_file, lookup, trade, values
-
-
-def land(path: Path, content: str | bytes, arrival: int = 0) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content.encode() if isinstance(content, str) else content)
-    os.utime(path, (1_700_000_000 + arrival,) * 2)
+from tests.tables import day, eod_file, land, lookup, trade, values
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +55,7 @@ def test_loose_files_follow_the_rows_of_the_table(spark, make_tables):
     folder = make_tables(feed_files=[{**eod_file({1: 1}), "file_id": 40}])
     land(Path(folder) / "feeds/eod/KORI X.HE.csv", "\ufeff" + eod_file({2: 2})["body"])
     bars = values(market.feed_bars_read(spark, folder), "file_id", "ticker", "price_date")
-    assert bars == [(40, "A", day(1)), (41, "KORI X.HE", day(2))]
+    assert bars == [(40, "A", day(1)), (LOOSE_IDS_ABOVE + 1, "KORI X.HE", day(2))]
 
 
 def test_vault_and_rate_files_are_read_by_their_headers(spark, tmp_path):
@@ -78,6 +72,32 @@ def test_vault_and_rate_files_are_read_by_their_headers(spark, tmp_path):
     assert fill.transaction_price == approx(60 * 31.1034768 * 2)
 
 
+def test_a_file_keeps_its_id_and_a_new_delivery_gets_a_higher_one(spark, tmp_path, warehouse):
+    def ids() -> list:
+        landing = Landing(spark, str(tmp_path / "in"), TableStore(spark, warehouse))
+        return values(landing.read(schemas.FEED_FILES), "file_id", "body")
+
+    land(tmp_path / "in/feeds/eod/A.csv", "a", 10)
+    land(tmp_path / "in/feeds/eod/B+ ä%.csv", "b", 20)
+    (a, _), (b, _) = before = ids()
+    assert ids() == before
+    land(tmp_path / "in/feeds/eod/A.csv", "a again", 10)
+    land(tmp_path / "in/feeds/eod/C.csv", "back-dated", 0)
+    assert a < b and ids() == [(b, "b"), (b + 1, "back-dated"), (b + 2, "a again")]
+
+
+def test_empty_and_misplaced_files_are_recorded(spark, tmp_path, warehouse):
+    root, store = tmp_path / "in", TableStore(spark, warehouse)
+    for place in ("workbooks/bank/stray.xlsx", "vault/stray.csv", "vault/7/fine.csv"):
+        land(root / place, "text")
+    land(root / "feeds/splits/A B.csv", "")
+    problems = market.feed_file_problems(spark, str(root))
+    assert values(problems, "feed", "ticker", "reason") == [("splits", "A B", "empty file")]
+    ledger.ledger_upsert(spark, str(root), warehouse, with_workbooks=True)
+    assert values(store.published("workbook_problems"), "reason") == [(NO_INVESTOR,)]
+    assert values(store.published("misplaced_vault_files")) == [("stray.csv", NO_INVESTOR)]
+
+
 def test_a_mistyped_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         market.ticker_universe(spark, str(tmp_path / "nowhere"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ from holdbook.plans import companies, ledger, market, performance, positions, re
 from holdbook.sources.store import TableStore
 from tests.awkward import awkward_tables
 from tests.comparison import SqlResults, assert_same_rows
-from tests.tables import bar, day, eod_file, feed_file, trade, usd_rate, values
+from tests.tables import EOD_HEADER, bar, day, eod_file, feed_file, lookup, trade, usd_rate, values
 
 FUNDAMENTALS = (
     schemas.COMPANIES,
@@ -55,7 +56,7 @@ def merged_in_sql(folder: str, steps: list[str]) -> dict[str, pa.Table]:
 
 def snapshot(spark, warehouse: str, tables) -> list[pa.Table]:
     store = TableStore(spark, warehouse)
-    return [(rows := store.read(table)).select(sorted(rows.columns)).toArrow() for table in tables]
+    return [store.read(table).toArrow() for table in tables]
 
 
 def assert_same_tables(actual: list[pa.Table], expected: list[pa.Table]) -> None:
@@ -177,6 +178,15 @@ def test_unreadable_feed_files_are_listed(spark, make_tables):
         feed_file("nav", "f", "<html>Gone</html>", "f_exc.csv"),
         feed_file("exchange", "X", "sep=;\n\n2024-01-01;1", "download.tmp"),
         feed_file("news", "A", "text"),
+        feed_file("splits", "A", 'Date,"Stock Splits"\n2024-01-02,2:1\n2024-01-03,1/0\nend\n'),
+        feed_file("splits", "A", 'Date,"Stock Splits"\r\n\r\nend\r\n'),
+        feed_file("splits", "A", 'Date,"Stock Splits"\n2024-01-02,2/1\n2024-01-03,0/1\nend'),
+        feed_file("div", "A", "Date,Dividends\n2024-01-02,0."),
+        feed_file("eod", "A", f"{EOD_HEADER}\n2024-01-02,1,1"),
+        feed_file("eod", "A", f"{EOD_HEADER}\n2.1.2024,1,1,1,1,1,1\nend"),
+        feed_file("nav", "f", "2024-01-02;1", "f_exc.csv"),
+        feed_file("exchange", "X", "sep=;\n\n2024-13-01;1", "_SSE1_2024-01-02.csv"),
+        feed_file("nav", "f", "", "f_exc.csv"),
     ]
     problems = market.feed_file_problems(spark, make_tables(feed_files=files))
     assert values(problems, "file_id", "reason") == [
@@ -185,6 +195,13 @@ def test_unreadable_feed_files_are_listed(spark, make_tables):
         (5, "no dated line"),
         (6, "unexpected file name"),
         (7, "unknown feed"),
+        (8, "no usable line"),
+        (11, "cut off"),
+        (12, "cut off"),
+        (13, "no dated line"),
+        (14, "no dated line"),
+        (15, "no dated line"),
+        (16, "empty file"),
     ]
 
 
@@ -223,13 +240,132 @@ def test_histories_merge_by_period_or_by_ticker(spark, make_tables, warehouse, e
     assert values(stored, "cash_flow_periods") == [(periods,)]
 
 
-def test_line_items_that_cannot_be_columns_are_kept_in_a_map(spark, make_tables, warehouse):
-    items = {"Cash": 1, "cash": 2, "ticker": 3, "a.b": 4, "debt": "5", "commit": 6, "junk": "n/a"}
-    folder = make_tables(fundamentals_docs=[quarter_document("2024-03-31", **items)])
-    companies.statement_history(spark, folder, warehouse)
-    row = TableStore(spark, warehouse).read(schemas.STATEMENTS["Cash_Flow"]).first()
-    assert (row.ticker, row.item_count, row.Cash, row.debt) == ("A", 6, 1, 5)
-    assert row.other_items == {"cash": 2, "ticker": 3, "a.b": 4, "commit": 6}
+def test_every_line_item_gets_a_column_whatever_the_order_of_loading(spark, make_tables, tmp_path):
+    plain = ["net income", "myynti_ä€", "a.b`c'", "is_new", "items", *(f"n{n}" for n in range(600))]
+    columns = {name: name for name in plain} | {"cash": "cash~1", "cash~1": "cash~1~0", "": "~1"}
+    columns |= {"ticker": "ticker~1", "commit": "commit~1"}
+    documents = [
+        quarter_document("2024-03-31", **{name: at for at, name in enumerate(columns)}, junk="n/a"),
+        {**quarter_document("2024-06-30", Cash=-1), "document_id": 2},
+        {**quarter_document("2024-09-30", Assets=-2), "document_id": 3},
+    ]
+    at_once, in_turn = str(tmp_path / "at_once"), str(tmp_path / "in_turn")
+    runs = [(at_once, documents), *((in_turn, [one]) for one in documents), (in_turn, documents)]
+    for warehouse, part in runs:
+        companies.statement_history(spark, make_tables(fundamentals_docs=part), warehouse)
+
+    table = schemas.STATEMENTS["Cash_Flow"]
+    stored, other = (TableStore(spark, place).read(table) for place in (at_once, in_turn))
+    first, second, third = (row.asDict() for row in stored.orderBy("period_date").collect())
+    assert set(stored.columns) == {*table.columns, *columns.values(), "Cash", "Assets"}
+    assert [first[column] for column in columns.values()] == list(range(len(columns)))
+    assert (second["Cash"], third["Assets"]) == (-1, -2)
+    assert first["Cash"] is None and second["cash~1"] is None
+    assert_same_rows(other, stored)
+
+
+def fund_order(on: int, units: int, symbol: str = "A") -> dict:
+    cells = {"date_text": str(day(on)), "quantity_text": str(units), "total_text": str(-units)}
+    return {"row_seq": 1, "investor_id": 1, "institution": "fund_house", "symbol": symbol, **cells}
+
+
+def newest_commit(spark, warehouse: str, table: schemas.Table):
+    commits = (Path(warehouse) / table.name).glob("commit=*")
+    return spark.read.parquet(str(max(commits, key=lambda path: int(path.name.split("=")[1]))))
+
+
+def test_a_small_delivery_writes_only_its_ledger_rows_with_the_next_ids(
+    spark, make_tables, warehouse
+):
+    seed = make_tables(trade_ledger=[trade(on, 1) for on in range(50)])
+    ledger.ledger_upsert(spark, seed, warehouse)
+    delivery = make_tables(broker_exports=[fund_order(3, 7), fund_order(60, 8)])
+    merged = ledger.ledger_upsert(spark, delivery, warehouse)
+    outcomes = merged.groupBy("outcome").count()
+    assert values(outcomes) == [("added", 1), ("kept", 49), ("replaced", 1)]
+    written = values(newest_commit(spark, warehouse, schemas.TRADE_LEDGER), "quantity", "entry_id")
+    assert written in ([(7, 4), (8, 51)], [(7, 4), (8, 52)])
+    stored = TableStore(spark, warehouse).read(schemas.TRADE_LEDGER)
+    assert_same_rows(stored.drop("entry_id"), merged.drop("outcome"))
+
+
+def test_a_whole_price_history_writes_only_the_bars_that_it_changes(spark, make_tables, warehouse):
+    closes = dict.fromkeys(range(-9, 30), 10)
+    seed = make_tables(trade_ledger=[trade(1, 1)], price_bars=[bar(on, 10) for on in [*closes, 5]])
+    market.security_prices_refresh(spark, seed, warehouse)
+    delivery = make_tables(
+        trade_ledger=[trade(1, 1)], feed_files=[eod_file(closes | {7: 11, 30: 12})]
+    )
+    merged = market.security_prices_refresh(spark, delivery, warehouse)
+    written = newest_commit(spark, warehouse, schemas.PRICE_BARS)
+    assert values(written, "price_date", *schemas.CLOSES) == [
+        (day(7), 10, 11, 11),
+        (day(30), 12, 12, 12),
+    ]
+    stored = TableStore(spark, warehouse).read(schemas.PRICE_BARS)
+    assert stored.count() == 40
+    assert_same_rows(stored.drop("bar_id"), merged.drop("outcome"))
+
+
+def test_an_increment_keeps_the_end_date_of_the_stored_panel(spark, make_tables, warehouse):
+    stored = {"trade_ledger": [trade(360, 1), trade(360, 1, ticker="B")], "price_bars": [bar(1, 5)]}
+    refresh.warehouse_refresh(spark, make_tables(**stored), warehouse)
+    delivery = make_tables(broker_exports=[fund_order(362, 2)])
+    with pytest.raises(ValueError, match=str(RUN_DATE)):
+        positions.position_panel_increment(spark, delivery, warehouse, as_of=day(366))
+    changes = positions.position_panel_increment(spark, delivery, warehouse)
+    through_the_end = [(day(on), "changed") for on in range(362, 377)]
+    assert values(changes, "panel_date", "outcome") == through_the_end
+    updated = TableStore(spark, warehouse).read(schemas.POSITION_PANEL)
+    assert_same_rows(updated, positions.position_panel(spark, delivery, warehouse, as_of=RUN_DATE))
+
+
+def test_a_ticker_first_traded_today_is_fetched_and_priced_today(spark, make_tables, warehouse):
+    # The vendor's answers are made up for the test. Any other request fails.
+    answers = {
+        "eod/A": eod_file({1: 10, 2: 11})["body"],
+        "div/A": "Date,Dividends\n2024-01-02,0.5\nend",
+        "fundamentals/A": '{"General": {"Name": "Alpha"}}',
+        "nav/new": "2.1.2024;3,5\n3.1.2024;4",
+        "eod/I.INDX": eod_file({1: 100})["body"],
+    }
+    folder = make_tables(
+        trade_ledger=[trade(1, 1)],
+        price_bars=[bar(1, 10)],
+        broker_exports=[fund_order(2, 10, "new")],
+        ticker_lookups=[lookup("index", "I.INDX", "Index")],
+        feed_files=[eod_file({3: 99})],
+    )
+    options = {"as_of": day(3), "fetcher": answers.__getitem__}
+    assert values(refresh.warehouse_fetch_run(spark, folder, warehouse, **options)) == [
+        ("A", "market", False, 5, 3, 1, 1, day(2), True),
+        ("new", "fund", True, 1, 1, 2, 0, day(3), False),
+    ]
+    store, tables = TableStore(spark, warehouse), (*MERGED.values(), schemas.POSITION_PANEL)
+    last_day = store.read(schemas.POSITION_PANEL).where(f"panel_date = '{day(3)}'")
+    assert values(last_day, "ticker", "value_eur") == [("A", 11), ("new", 40)]
+    assert values(store.read(schemas.BENCHMARK_BARS), "series_name") == [("Index",)]
+    failed = store.published("fetch_outcomes").where("outcome = 'failed'")
+    assert values(failed, "feed") == [("quote",), ("splits",)]
+
+    before = snapshot(spark, warehouse, tables)
+    refresh.warehouse_fetch_run(spark, folder, warehouse, **options)
+    assert_same_tables(snapshot(spark, warehouse, tables), before)
+
+
+def test_a_replayed_run_sees_only_the_newest_answer_to_each_request(spark, make_tables):
+    def poll(on: int) -> dict:
+        quote = {"code": "A", "timestamp": 1_704_067_200 + 86_400 * (on - 1), "open": 1}
+        return {"polled_ticker": "A", "payload": json.dumps(quote)}
+
+    folder = make_tables(
+        trade_ledger=[trade(1, 1)],
+        feed_files=[eod_file({1: 1, 2: 1, 3: 1}), eod_file({1: 2}), feed_file("div", "A", None)],
+        live_quotes=[poll(9), poll(5)],
+        fundamentals_docs=[quarter_document("2024-03-31"), {"ticker": "A", "body": "cut off"}],
+    )
+    report = refresh.warehouse_fetch_run(spark, folder)
+    assert values(report) == [("A", "market", False, 5, 3, 2, 0, day(5), False)]
 
 
 def test_an_updated_panel_equals_a_rebuilt_one(spark, awkward_dir, warehouse):

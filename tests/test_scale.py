@@ -13,8 +13,11 @@ from holdbook import session
 from holdbook.catalog import JOBS
 from holdbook.operators import joins
 from holdbook.operators.ranking import number_rows
+from holdbook.operators.selection import Selection
+from holdbook.plans.book import Book
+from holdbook.sources.landing import spread
 from tests.comparison import assert_same_rows
-from tests.tables import values
+from tests.tables import bar, day, trade, values
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -95,6 +98,38 @@ def test_prices_are_prepared_once_for_several_lookups(cluster, sample_dir):
     assert plan.count("price_bars.parquet") == 1
 
 
+def test_prices_are_prepared_only_for_the_selected_days_and_held_tickers(spark, make_tables):
+    bars = [bar(1, 5), bar(2, None, adjusted_dividends_price=6), bar(11, 7), bar(30, 8)]
+    folder = make_tables(price_bars=[*bars, bar(1, 1, "B")], trade_ledger=[trade(1, 1)])
+    book = Book(spark, folder, selection=Selection(day(10), day(12)))
+    months = book.market("adjusted_dividends_price", held=book.spans).price_months
+    assert values(months.selectExpr("packed_key_0", "explode(prices)")) == [
+        ("A", day(10), (5, 6)),
+        ("A", day(11), (7, 7)),
+        ("A", day(12), (7, 7)),
+    ]
+    # No filter follows the step that makes the days, so it has made no others.
+    assert "Filter" not in executed_plan(months).split("Generate explode")[0]
+
+
+def test_benchmarks_are_rebased_without_shuffling_investors_days(cluster, sample_dir):
+    plan = executed_plan(JOBS["twr_vs_benchmarks"](cluster, sample_dir))
+    assert "Generate explode" in plan.split("ShuffleQueryStage")[0]
+
+
+def test_a_report_that_writes_nothing_needs_no_shared_folder(spark, sample_dir, monkeypatch):
+    monkeypatch.delattr(session, "_checkpoint_root")
+    assert JOBS["macro_view"](spark, sample_dir).count() > 0
+
+
+def test_only_small_inputs_are_spread(spark, sample_dir):
+    tight = spark.newSession()
+    tight.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    small, large = (own.read.parquet(f"{sample_dir}/price_bars.parquet") for own in (spark, tight))
+    assert spread(large) is large
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     folder = session.scratch_folder(spark, "trial")
     configured = spark.conf.get(session.CHECKPOINT_SETTING, None)

@@ -17,7 +17,7 @@ from holdbook.sources.store import TableStore
 from holdbook.streaming import companies, ledger, market
 from holdbook.streaming.runner import catch_up
 from tests.comparison import SqlResults, assert_same_rows
-from tests.tables import FIRST_ARRIVAL, day, eod_file, trade, values
+from tests.tables import FIRST_ARRIVAL, day, eod_file, land, trade, values
 
 TARGETS = {
     "stream_bar_ingest": schemas.INGESTED_BARS,
@@ -103,6 +103,51 @@ def test_untimely_quotes_are_set_aside(spark, make_tables, warehouse):
     assert values(set_aside, "quote_id", "reason") == reasons
 
 
+def quote(seconds: int, close: float, code: str = "A") -> str:
+    stamp = FIRST_ARRIVAL.timestamp() + seconds
+    return json.dumps({"code": code, "timestamp": stamp, "open": 1, "close": close})
+
+
+def statement(cash: float) -> str:
+    quarters = {"quarterly": {"q": {"date": "2024-03-31", "cash": cash}}}
+    return json.dumps({"General": {}, "Financials": {"Cash_Flow": quarters}})
+
+
+# For each kind of file: where it lands, A's first and second content, and B's.
+BAR_FILES = ("feeds/eod/{}.csv", *(eod_file(c)["body"] for c in ({1: 1}, {1: 1, 2: 2}, {1: 3})))
+QUOTE_FILES = ("quotes/{}.json", quote(0, 1), quote(1, 2), quote(0, 3, "B"))
+DOCUMENT_FILES = ("fundamentals/{}.json", *map(statement, (1, 2, 3)))
+REDELIVERIES = {
+    "stream_bar_ingest": (BAR_FILES, ["closing_price"], [(1,), (2,), (3,)]),
+    "stream_prices_append": (BAR_FILES, ["closing_price"], [(1,), (2,), (3,)]),
+    "stream_live_bars": (QUOTE_FILES, ["closing_price", "quote_count"], [(2, 2), (3, 1)]),
+    "stream_live_valuation": (QUOTE_FILES, ["live_value_eur"], [(2 + 30,)]),
+    "stream_statement_upsert": (DOCUMENT_FILES, ["item_value"], [(2,), (3,)]),
+}
+
+
+@pytest.mark.parametrize("job", REDELIVERIES)
+def test_an_overwritten_and_a_back_dated_file_each_count_once(spark, make_tables, warehouse, job):
+    (place, first, second, other), columns, wanted = REDELIVERIES[job]
+    folder = make_tables(trade_ledger=[trade(1, 1), trade(1, 10, ticker="B")])
+    land(Path(folder, place.format("A")), first, 100)
+    JOBS[job](spark, folder, warehouse, batches=1)
+    land(Path(folder, place.format("A")), second, 200)
+    land(Path(folder, place.format("B")), other, 50)
+    assert values(JOBS[job](spark, folder, warehouse, batches=2), *columns) == wanted
+
+
+def test_a_timely_quote_counts_however_late_it_lands(spark, make_tables, warehouse):
+    def poll(seconds: int) -> dict:
+        received_at = FIRST_ARRIVAL + timedelta(seconds=seconds)
+        return {"polled_ticker": "A", "received_at": received_at, "payload": quote(seconds, 1)}
+
+    polls = [poll(0), poll(3 * 86_400), poll(6 * 86_400), poll(60)]
+    for landed in (polls[:3], polls):
+        bars = market.stream_live_bars(spark, make_tables(live_quotes=landed), warehouse)
+    assert values(bars, "quote_id", "quote_count") == [(2, 1), (3, 1), (4, 2)]
+
+
 def test_a_redelivered_fill_is_set_aside_once(spark, make_tables, warehouse):
     fill = {"export_id": 1, "row_seq": 1, "investor_id": 1, "institution": "fund_house"}
     folder = make_tables(broker_exports=[{**fill, "symbol": "f"}] * 3)

@@ -5,16 +5,18 @@ from __future__ import annotations
 import io
 import zipfile
 from datetime import date
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 from holdbook.operators.rows import stack
-from holdbook.plans import ledger
+from holdbook.plans import ledger, market
+from holdbook.schemas import LOADED_LOOKUPS
 from holdbook.sources.store import TableStore
 from holdbook.sources.workbooks import SHEET_HEADERS
 from holdbook.sources.xlsx import first_sheet_cells
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows
-from tests.tables import values
+from tests.tables import eod_file, land, lookup, values
 
 STYLES = """<numFmts><numFmt numFmtId="164" formatCode="d.m.yyyy"/>
     <numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts>
@@ -137,3 +139,37 @@ def test_workbook_trades_can_enter_the_ledger_beside_export_rows(spark, make_tab
     merged = ledger.ledger_upsert(spark, folder, with_workbooks=True)
     columns = ("ticker", "transaction_type", "quantity", "transaction_amount_eur")
     assert values(merged, *columns) == [("f", "sell", 2, -18)]
+
+
+def test_lists_are_imported_by_header_and_used_by_the_refreshes(spark, make_tables, warehouse):
+    order = {"row_seq": 1, "investor_id": 1, "institution": "fund_house", "symbol": "old"}
+    folder = make_tables(
+        ticker_lookups=[lookup("symbol_map", "old", "stale"), lookup("etf", "E")],
+        broker_exports=[{**order, "date_text": "2024-01-02", "total_text": "-5"}],
+        feed_files=[eod_file({1: 7}, "OIL")],
+    )
+    renames = [["note", "correct", "orig"], ["x", None, "old"], [], [None, " new\t", "old"]]
+    renames += [[None, "no key"], [None, "too late", "old"], [None, "7203.T", 7203]]
+    land(Path(folder, "lookups/symbol_map.xlsx"), workbook(*renames))
+    land(Path(folder, "lookups/commodity/1.xlsx"), workbook(["ticker", "name"], ["GAS", "Gas"]), 1)
+    land(Path(folder, "lookups/commodity/2.xlsx"), workbook(["ticker", "name"], ["OIL"]), 2)
+    imported = [
+        ("commodity", 1, "OIL", None, True),
+        ("symbol_map", 1, "old", None, False),
+        ("symbol_map", 3, "old", "new", True),
+        ("symbol_map", 5, "old", "too late", False),
+        ("symbol_map", 6, "7203", "7203.T", True),
+    ]
+    assert values(ledger.lookup_workbooks_import(spark, folder, warehouse)) == imported
+    assert values(ledger.ledger_upsert(spark, folder, warehouse), "ticker") == [("new",)]
+    assert values(market.benchmark_bars_refresh(spark, folder, warehouse), "ticker") == [("OIL",)]
+
+    land(Path(folder, "lookups/symbol_map.xlsx"), workbook(["orig", "right"], ["a", "b"]), 3)
+    land(Path(folder, "lookups/commodity/3.xlsx"), "not a workbook", 3)
+    assert values(ledger.lookup_workbooks_import(spark, folder, warehouse)) == imported
+    store = TableStore(spark, warehouse)
+    assert values(store.published("lookup_workbook_problems")) == [
+        ("commodity", "BadZipFile: File is not a zip file"),
+        ("symbol_map", "missing headers: correct"),
+    ]
+    assert store.read(LOADED_LOOKUPS).where("list_name = 'etf'").count() == 1
