@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +13,6 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
-def look_up(values: Iterable[int], place: Column) -> Column:
-    """``values[place]``, where the values become a single constant of the plan."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")[place]
-
-
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by the hash of ``key`` and so the same in every run.
 

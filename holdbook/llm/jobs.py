@@ -162,6 +162,5 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
         group=F.col("text_hash"),
         shards=shards,
     )
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    place = ("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr("doc_id", "size", "text_crc32", *place)

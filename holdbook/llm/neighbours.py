@@ -233,7 +233,7 @@ def search(
 
     The score is the exact inner product of the original vectors, in double precision. Ties go to
     the smaller id, and a query never finds its own. If there are fewer than ``k`` candidates, all
-    are returned. ``queries`` has the columns of :func:`build_index`, and the same rows are unusable.
+    are returned. ``queries`` is read by the rules of :func:`build_index`.
 
     Enough lists are probed to hold the share ``recall`` of the true neighbours of ``trials``
     queries. Each test wrongly gives a neighbour up with a chance of at most ``significance``.

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from holdbook.functions.columns import named
 from holdbook.llm.arrays import (
     balanced,
     bounds_of,
@@ -346,7 +347,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     rows = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.col("text").cast("binary").alias("bytes"),
-        *(F.col(f"`{name.replace('`', '``')}`").alias(new) for name, new in zip(names, carried)),
+        *(named(name).alias(new) for name, new in zip(names, carried)),
     )
     schema = StructType(
         rows.select(carried).schema.fields + DataType.fromDDL(f"spans {_SPANS}, kept binary").fields

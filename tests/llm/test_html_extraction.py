@@ -27,7 +27,7 @@ from holdbook.llm.html_extraction import (
 from tests.llm.corpora import table, with_clashes
 
 TITLE = "Why the ferry was late"
-FIRST = "The morning ferry left the harbour an hour late on Tuesday, after fog had closed the sound."
+FIRST = "The morning ferry left the harbour an hour late on Tuesday, after fog closed the sound."
 SECOND = "Passengers were given tea & biscuits while they waited, and most said they did not mind."
 STORY = f"<p>{FIRST}</p><h2>Tea</h2><p>{html.escape(SECOND)}</p>"
 REMARK = "I was on that boat, and I have to say that the biscuits were really rather stale."
@@ -87,7 +87,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
         def score(labels, crf=crf, chain=chain):
             return sum(
-                crf.transitions[link][before][label] + label * sum(crf.weights.get(n, 0) for n in names)
+                crf.transitions[link][before][label]
+                + label * sum(crf.weights.get(name, 0) for name in names)
                 for (names, link), before, label in zip(chain, (0, *labels), labels)
             )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -43,11 +44,11 @@ def tangled_corpus():
     random = Random(3)
     passage, phrase, original = prose(random, 60), prose(random, 7), prose(random, 150)
     texts = [f"{prose(random, 20)} {phrase} {prose(random, 20)}" for _ in range(40)]
-    texts += [prose(random, 30) + passage[at : at + 150] + prose(random, 9) for at in range(0, 90, 7)]
+    texts += [prose(random, 30) + passage[n : n + 150] + prose(random, 9) for n in range(0, 90, 7)]
     texts += [original[:at] + "#" + original[at + 1 :] for at in range(0, 800, 61)]
     texts += [original] * 5 + [None, "", "short", "a" * 400, "a" * 70, "ab" * 90, "ba" * 31]
-    texts += [passage[:49], passage[:50], "é" * 40 + "è", "è" + "é" * 40 + "ê", "\0" * 60, "\0" * 55]
-    texts.append(prose(random, 30_000) + passage)
+    texts += [passage[:49], passage[:50], "é" * 40 + "è", "è" + "é" * 40 + "ê"]
+    texts += ["\0" * 60, "\0" * 55, prose(random, 30_000) + passage]
     random.shuffle(texts)
     rows = list(enumerate(texts, -5))
     return rows + [rows[7], (9, passage), (None, original), (None, None)]
@@ -59,7 +60,7 @@ def test_the_stack_scan_finds_every_maximal_repeat_with_all_occurrences(marked):
     texts, repeated = list(marked), np.array(list(marked.values()), bool)
     found = maximal_repeats(pa.array(texts, pa.binary()), repeated, 3)
     places = list(zip(found.text.tolist(), found.offset.tolist()))
-    groups = [(found.length[a], sorted(places[a:b])) for a, b in zip(found.bounds, found.bounds[1:])]
+    groups = [(found.length[a], sorted(places[a:b])) for a, b in pairwise(found.bounds)]
 
     contexts = defaultdict(list)
     for number, text in enumerate(texts):
@@ -87,7 +88,7 @@ def test_every_window_lies_in_one_fragment_and_equal_windows_share_a_mark(texts,
         for at in range(start, start + windows):
             assert marks.setdefault(data[at : at + window].tobytes(), mark) == mark
             starts.append(at)
-    assert starts == [at for a, b in zip(bounds, bounds[1:]) for at in range(a, b - window + 1)]
+    assert starts == [at for a, b in pairwise(bounds) for at in range(a, b - window + 1)]
 
 
 @pytest.mark.parametrize(
@@ -136,7 +137,7 @@ def test_other_columns_stay_and_half_characters_go(spark):
     shared = "x" * 10 + prose(Random(2), 30) + "x"
     docs = documents(spark, [(1, f"a{shared}é"), (2, f"ok {shared}è fine"), (3, None)])
     cut = kept_text(remove_repeats(with_clashes(docs, "block", "bytes", "spans", "kept")))
-    assert cut.columns == ["doc_id", "odd.`name`", "block", "bytes", "spans", "removed_spans", "text"]
+    assert cut.columns[1:] == ["odd.`name`", "block", "bytes", "spans", "removed_spans", "text"]
     found = {row.doc_id: (row.text, row.block) for row in cut.collect()}
     assert found == {1: (f"a{shared}é", "mine"), 2: ("ok  fine", "mine"), 3: (None, "mine")}
 

@@ -70,7 +70,7 @@ def test_a_hot_source_and_a_huge_group_leave_shards_even(spark):
 
 
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
-    rows = [(1, 10, 1.0, "a", "t"), (1, 10, 1.0, "a", "t"), (None,) * 5, (2, 0, float("inf"), "", "")]
+    rows = [(1, 10, 1.0, "a", "t")] * 2 + [(None,) * 5, (2, 0, float("inf"), "", "")]
     rows += [(3, 10**9, -1e308, "b", "long"), (4, 5, 1e308, "b", "u")]
     docs = with_clashes(metadata(spark, rows), "shard", "keys", "row", "cell", "weight", "group")
     placed = place(docs, ["x", "source"], shards=4)

@@ -49,9 +49,9 @@ def test_groups_equal_those_of_all_pairs(spark):
     random = Random(5)
     texts = [prose(random, 400) for _ in range(6)]
     texts += [f"{text} {prose(random, n)}" for text in texts for n in (0, 1, 2, 5, 9)]
-    texts += [None, "", " \t\n", "One", "one", "É b c", "é b c", "a\u00a0b\x0bc d e", texts[0].upper()]
-    texts += [prose(random, 45_000), "x" * 300_000 + " y"]
-    rows = [*enumerate(texts), (3, texts[3]), (4, "another text"), (None, texts[1]), (None, "alone")]
+    texts += [None, "", " \t\n", "One", "one", "É b c", "é b c", "a\u00a0b\x0bc d e"]
+    texts += [texts[0].upper(), prose(random, 45_000), "x" * 300_000 + " y"]
+    rows = [*enumerate(texts), (3, texts[3]), (4, "other text"), (None, texts[1]), (None, "alone")]
 
     prints = [plain_fingerprint(text) for _, text in rows]
     roots = plain_components(prints, close_pairs(set(prints)))
