@@ -40,13 +40,20 @@ class _Level(NamedTuple):
     cuts: list[int]
 
 
-def _key(axes: list[int]) -> Column:
-    return F.col("keys")[look_up(axes, F.col("cell"))]
+def _with_cells(points: DataFrame, levels: list[_Level]) -> DataFrame:
+    """Walk each point down ``levels``. As a loop, the expression does not grow with their number.
 
+    Nodes are numbered as in a heap, and the ``cell`` is counted from the first one below them.
+    """
+    axes = [axis for level in levels for axis in level.axes]
+    cuts = [cut for level in levels for cut in level.cuts]
+
+    def descend(node: Column, _: Column) -> Column:
+        goes_right = F.col("keys")[look_up(axes, node)] > look_up(cuts, node)
+        return 2 * node + 1 + goes_right.cast("int")
 
-def _descend(points: DataFrame, level: _Level) -> DataFrame:
-    goes_right = _key(level.axes) > look_up(level.cuts, F.col("cell"))
-    return points.withColumn("cell", 2 * F.col("cell") + goes_right.cast("int"))
+    reached = F.aggregate(F.array_repeat(F.lit(0), len(levels)), F.lit(0), descend)
+    return points.withColumn("cell", reached - len(axes))
 
 
 def _widest_ranges(points: DataFrame, dimensions: int) -> dict[int, tuple[int, int, int]]:
@@ -63,7 +70,8 @@ def _median_bins(
     points: DataFrame, axes: list[int], ranges: list[tuple[int, int]], quotas: list[int]
 ) -> DataFrame:
     """Per cell, the bin of its range of keys in which the left half reaches its due weight."""
-    cell, key = F.col("cell"), _key(axes)
+    cell = F.col("cell")
+    key = F.col("keys")[look_up(axes, cell)]
     low = look_up((low for low, _ in ranges), cell)
     width = look_up(((high - low) // _BINS + 1 for low, high in ranges), cell)
     bin_no = F.when(key < low, -1).when(key > look_up((high for _, high in ranges), cell), _BINS)
@@ -161,16 +169,15 @@ def assign_shards(
         "doc_id",
         "weight",
         F.array(*(F.shiftleft(place, _TIE_BITS) + tie for place in coordinates)).alias("keys"),
-        F.lit(0).alias("cell"),
     )
 
-    points, quotas = materialize(located.drop("row", "doc_id")), [shards]
+    points, levels, quotas = materialize(located.drop("row", "doc_id")), [], [shards]
+    slack = _PRECISION * total / shards
     while max(quotas) > 1:
-        level = _split_level(points, len(dimensions), quotas, _PRECISION * total / shards)
-        points, located = _descend(points, level), _descend(located, level)
+        levels.append(_split_level(_with_cells(points, levels), len(dimensions), quotas, slack))
         quotas = [half for quota in quotas for half in (quota // 2, quota - quota // 2)]
     first_shards = accumulate(quotas, initial=0)
-    sharded = located.select(
+    sharded = _with_cells(located, levels).select(
         "row", "doc_id", "keys", look_up(first_shards, F.col("cell")).cast("int").alias("shard")
     )
     numbered = number_rows(sharded, ["shard"], ["doc_id", "keys"], "slot")
