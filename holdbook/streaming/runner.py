@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,8 @@ def replay(book: Book, source: Table, arrival: str, target: Table, job: Job, bat
     landed since, or what a stopped one left over.
     """
     inbox = TableStore(book.spark, book.warehouse.folder.child("_inbox", target.name))
+    waiting, source = book.landing.read(source), replace(source, partitions={})
     writers = job(inbox.read_stream(source, upcoming=batches))
-    waiting = book.landing.read(source)
     if inbox.has(source):
         catch_up(book.spark, writers)
         waiting = KeySet(inbox.read(source), source.identity).outside(waiting)
