@@ -21,12 +21,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -364,15 +365,15 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
 def kept_text(cut: DataFrame) -> DataFrame:
     """The result of :func:`remove_repeats` with ``text`` again, less any half characters."""
+    kept, unknown = F.col("kept").cast("string"), "\N{REPLACEMENT CHARACTER}"
 
-    @F.arrow_udf("string")
-    def whole_characters(broken: pa.Array) -> pa.Array:
-        texts = (None if b is None else b.decode(errors="ignore") for b in broken.to_pylist())
-        return pa.array(texts, pa.string())
+    def replaced(text: Column, *swaps: tuple[str, str]) -> Column:
+        return reduce(lambda so_far, swap: F.replace(so_far, *map(F.lit, swap)), swaps, text)
 
-    valid = F.try_validate_utf8(F.col("kept").cast("string"))
-    mended = whole_characters(F.when(valid.isNull(), F.col("kept")))
-    return cut.withColumn("text", F.coalesce(valid, mended)).drop("kept")
+    # Spark turns broken bytes into replacement characters. Those that the text had are set aside.
+    repaired = F.make_valid_utf8(replaced(kept, ("~", "~0"), (unknown, "~1")))
+    mended = replaced(repaired, (unknown, ""), ("~1", unknown), ("~0", "~"))
+    return cut.withColumn("text", F.coalesce(F.try_validate_utf8(kept), mended)).drop("kept")
 
 
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:

@@ -135,11 +135,11 @@ def test_groups_hold_equal_bytes_and_explain_all_that_is_removed(spark):
 
 def test_other_columns_stay_and_half_characters_go(spark):
     shared = "x" * 10 + prose(Random(2), 30) + "x"
-    docs = documents(spark, [(1, f"a{shared}é"), (2, f"ok {shared}è fine"), (3, None)])
+    docs = documents(spark, [(1, f"a{shared}é"), (2, f"ok {shared}è ~1\ufffd"), (3, None)])
     cut = kept_text(remove_repeats(with_clashes(docs, "block", "bytes", "spans", "kept")))
     assert cut.columns[1:] == ["odd.`name`", "block", "bytes", "spans", "removed_spans", "text"]
     found = {row.doc_id: (row.text, row.block) for row in cut.collect()}
-    assert found == {1: (f"a{shared}é", "mine"), 2: ("ok  fine", "mine"), 3: (None, "mine")}
+    assert found == {1: (f"a{shared}é", "mine"), 2: ("ok  ~1\ufffd", "mine"), 3: (None, "mine")}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, prose(Random(0), 40))]])
