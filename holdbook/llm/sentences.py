@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from holdbook.llm.arrays import bounds_of, byte_strings, byte_view, ranges
+from holdbook.llm.arrays import balanced, bounds_of, byte_strings, byte_view, ranges
 
+BATCH_BYTES = 2**20
 _STOPS = list(b".!?")
 _PAUSES = list(b".!?,;:")
 
@@ -44,6 +45,19 @@ def split_sentences(texts: pa.Array) -> tuple[Sentences, np.ndarray]:
     space. A word is the letters between white space, in lower case, so ``Fo.o-l`` is ``fool``.
     Single characters in a row, as in ``f o o l``, are one word too. Null has no sentences.
     """
+    batches = list(balanced(byte_view(texts)[1], BATCH_BYTES))
+    if len(batches) <= 1:
+        return _split(texts)
+    parts, text_bounds = zip(*(_split(texts[first:end]) for first, end in batches))
+    merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+    places = np.split(merged.indices.to_numpy(), np.cumsum([len(p.vocabulary) for p in parts]))
+    words = np.concatenate([own[part.words] for own, part in zip(places, parts)])
+    bounds = bounds_of(np.concatenate([np.diff(part.bounds) for part in parts]))
+    sentence_counts = np.concatenate([np.diff(own) for own in text_bounds])
+    return Sentences(merged.dictionary, words, bounds), bounds_of(sentence_counts)
+
+
+def _split(texts: pa.Array) -> tuple[Sentences, np.ndarray]:
     lines = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", ". ")
     split = pc.utf8_split_whitespace(lines)
     tokens = split.flatten()

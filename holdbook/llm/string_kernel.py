@@ -30,7 +30,8 @@ _SLOT_BITS = 20
 _GAP_BITS = 2
 _MIXER = np.uint32(0x9E3779B1)
 _WORDS_AT_ONCE = 512
-_SENTENCE_WORDS_AT_ONCE = 2**14
+_SENTENCE_WORDS_AT_ONCE = 2**12
+_SUPPORT_PARTS = 8
 _NEWTON_STEPS = 30
 
 
@@ -88,11 +89,8 @@ class Landmarks:
 
     def sentence_kernel(self, sentences: Sentences) -> np.ndarray:
         """The kernel matrix of ``sentences`` and the landmarks."""
-        rows = np.empty((len(sentences.bounds) - 1, len(self.words)), np.float32)
-        for first, end in balanced(sentences.bounds, _SENTENCE_WORDS_AT_ONCE):
-            vocabulary, words, bounds = sentences.take(np.arange(first, end))
-            rows[first:end] = sums_of(np.concatenate([*self.kernel(vocabulary)])[words], bounds)
-        return rows
+        vocabulary, words, bounds = sentences
+        return sums_of(np.concatenate([*self.kernel(vocabulary)])[words], bounds)
 
     def whitening(self) -> np.ndarray:
         """The Nyström map: kernel rows times it are features whose products give the kernel."""
@@ -119,17 +117,22 @@ def fit_svm(
     """Minimise the squared hinge loss over Nyström features by Newton's method."""
     whitening = landmarks.whitening()
     features = np.ones((len(labels), whitening.shape[1] + 1), np.float32)
-    features[:, :-1] = landmarks.sentence_kernel(sentences) @ whitening
-    features[~labels] *= -1
+    batches = [np.arange(*batch) for batch in balanced(sentences.bounds, _SENTENCE_WORDS_AT_ONCE)]
+    for batch in batches:
+        features[batch, :-1] = landmarks.sentence_kernel(sentences.take(batch)) @ whitening
+    features *= np.where(labels, 1, -1).astype(np.float32)[:, None]
 
     def loss(normal: np.ndarray) -> float:
         return normal @ normal / 2 + cost * np.sum(np.maximum(0, 1 - features @ normal) ** 2)
 
     normal = np.zeros(features.shape[1], np.float32)
     for _ in range(_NEWTON_STEPS):
-        support = features[features @ normal < 1]
-        curvature = support.T @ support + np.eye(len(normal)) / (2 * cost)
-        step = np.linalg.solve(curvature, support.sum(axis=0)).astype(np.float32) - normal
+        curvature, pull = np.eye(len(normal)) / (2 * cost), np.zeros(len(normal))
+        for rows in np.array_split(np.flatnonzero(features @ normal < 1), _SUPPORT_PARTS):
+            support = features[rows]
+            curvature += support.T @ support
+            pull += support.sum(axis=0)
+        step = np.linalg.solve(curvature, pull).astype(np.float32) - normal
         better = min((normal + step / 2**halvings for halvings in range(6)), key=loss)
         if loss(better) >= 0.999 * loss(normal):
             break

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from holdbook.llm.arrays import balanced, byte_view, owners_of, run_bounds, sums_of
 from holdbook.llm.frames import bounded_sample
-from holdbook.llm.sentences import Sentences, split_sentences
+from holdbook.llm.sentences import BATCH_BYTES, Sentences, split_sentences
 from holdbook.llm.string_kernel import Landmarks, SentenceSvm, fit_svm
 from holdbook.operators.joins import lookup_join
 from holdbook.session import materialize
@@ -41,7 +41,6 @@ _HARMLESS_MARGIN = -0.5
 _MOST_ABUSE = 2.0
 _SOFTNESS = 0.03
 
-_BATCH_BYTES = 2 * 2**20
 _REMEMBERED_WORDS = 400_000
 
 
@@ -109,27 +108,43 @@ def _highest(values: np.ndarray, count: int) -> np.ndarray:
     return best[values[best] > 0]
 
 
+def _evidence(
+    sentences: Sentences, sentence_text: np.ndarray, toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per word, the toxic texts that blame it and the clean ones with it; the abusive sentences."""
+    vocabulary, words, bounds = sentences
+    size = max(len(vocabulary), 1)
+    pairs = np.repeat(sentence_text * size, np.diff(bounds))
+    pairs += words
+    pairs.sort()
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    text, word = (pairs // size).astype(np.int32), (pairs % size).astype(np.int32)
+    blamed = _suspects(text, word, toxic)
+    blames = np.bincount(word[blamed], minlength=len(vocabulary))
+
+    places = np.flatnonzero((blames > 0)[words])
+    sentence = np.searchsorted(bounds, places, "right") - 1
+    abusive = np.zeros(len(sentence_text), bool)
+    abusive[sentence[np.isin(sentence_text[sentence] * size + words[places], pairs[blamed])]] = True
+    return blames, np.bincount(word[~toxic[text]], minlength=len(vocabulary)), abusive
+
+
 def fit_model(texts: pa.Array, toxic: np.ndarray, landmarks: int = 512) -> ToxicityModel:
     """Train on texts in memory. Half the landmarks are insults, half their harmless look-alikes."""
     sentences, text_bounds = split_sentences(texts)
+    # The rest is done in NumPy, which cannot use what Arrow's allocator holds on to.
+    pa.default_memory_pool().release_unused()
     vocabulary, words, bounds = sentences
-    random, size = np.random.default_rng(0), max(len(vocabulary), 1)
-    sentence_text = owners_of(np.diff(text_bounds))
-    uses = np.repeat(sentence_text, np.diff(bounds)) * size + words
-    pairs = np.sort(uses)
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    text, word = np.divmod(pairs, size)
-    blamed = _suspects(text, word, toxic)
+    random, sentence_text = np.random.default_rng(0), owners_of(np.diff(text_bounds))
+    blames, clean_uses, abusive = _evidence(sentences, sentence_text, toxic)
 
-    insults = vocabulary.take(_highest(np.bincount(word[blamed]), landmarks // 2)).to_pylist()
+    insults = vocabulary.take(_highest(blames, landmarks // 2)).to_pylist()
     kernel = Landmarks(insults).kernel(vocabulary)
     likeness = np.concatenate([rows.max(axis=1, initial=0) for rows in kernel])
-    clean_uses = np.bincount(word, ~toxic[text], len(vocabulary))
     look_alikes = _highest(likeness * np.sqrt(clean_uses), landmarks - len(insults))
     chosen = Landmarks(sorted({*insults, *vocabulary.take(look_alikes).to_pylist()}))
 
     # Half the clean sentences are drawn at random, and half are those most like an insult.
-    abusive = sums_of(np.isin(uses, pairs[blamed]).astype(int), bounds) > 0
     lots, hardness = random.random(len(abusive)), sums_of(likeness[words] ** 2, bounds)
     positive = _highest(lots * abusive, _SENTENCES_PER_LABEL)
     clean, half = ~toxic[sentence_text], _SENTENCES_PER_LABEL // 2
@@ -174,7 +189,7 @@ def score_texts(model: ToxicityModel, batches: Iterator[pa.Array]) -> Iterator[p
     known: dict[str, float] = {}
     for texts in batches:
         scores = np.empty(len(texts))
-        for first, end in balanced(byte_view(texts)[1], _BATCH_BYTES):
+        for first, end in balanced(byte_view(texts)[1], BATCH_BYTES):
             sentences, text_bounds = split_sentences(texts.slice(first, end - first))
             spelled = sentences.vocabulary.to_numpy(zero_copy_only=False)
             word_scores = np.fromiter(map(known.get, spelled, repeat(np.nan)), float, len(spelled))
