@@ -68,11 +68,9 @@ def carry_daily(
     columns = [name for name in observations.columns if name not in (*keys, day)]
     if start is not None:
         latest = (F.expr(f"max_by({c}, if({c} IS NULL, NULL, {day})) AS {c}") for c in columns)
-        observations = (
-            observations.where(within(day, None, through))
-            .groupBy(*keys, F.greatest(day, date_literal(start)).alias(day))
-            .agg(*latest)
-        )
+        carried_in = observations.where(within(day, None, start)).groupBy(*keys).agg(*latest)
+        later = observations.where(F.col(day) > date_literal(start))
+        observations = later.unionByName(carried_in.withColumn(day, date_literal(start)))
     series = in_date_order(keys, day)
     earlier = so_far(series)
     valid_until = F.coalesce(F.date_sub(F.lead(day).over(series), 1), date_literal(through))

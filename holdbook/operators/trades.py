@@ -23,7 +23,7 @@ from holdbook.defaults import (
 from holdbook.functions.columns import ColumnLike, case_of, recode
 from holdbook.functions.finance import per_troy_ounce, settlement, troy_ounces
 from holdbook.functions.numbers import ratio
-from holdbook.operators.joins import KeySet, lookup_join
+from holdbook.operators.joins import lookup_join
 from holdbook.operators.lookups import SYMBOL_MAP, mapping
 from holdbook.schemas import TRADE_COLUMNS, TRADE_DAY_KEY, TRADE_FIGURES, TRADE_LABELS
 
@@ -252,17 +252,14 @@ def consolidate(fills: DataFrame, lookups: DataFrame) -> DataFrame:
     return days.select("*", "last_fill.*").select(*TRADE_COLUMNS)
 
 
-def replace_days(ledger: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The fresh rows, each in place of all stored rows of its day, and the stored rows that stay.
+def replace_days(superseded: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The fresh rows, each in place of the ``superseded`` rows of its investor, day and ticker.
 
-    Every row gets an ``outcome``: ``replaced`` or ``added``, or else ``kept``. A replacement
-    inherits the id of the last row it replaces, so applying it again changes nothing; an
-    added row has no id yet.
+    Every row gets an ``outcome``: ``replaced`` or ``added``. A replacement inherits the id of the
+    last row it replaces, so applying it again changes nothing; an added row has no id yet.
     """
-    key, columns = list(TRADE_DAY_KEY), ("entry_id", *TRADE_COLUMNS)
-    fresh_days = KeySet(fresh, key)
-    inherited = fresh_days.inside(ledger).groupBy(*key).agg(F.expr("max(entry_id) AS entry_id"))
-    arriving = fresh.join(inherited, key, "left").selectExpr(
-        *columns, "if(entry_id IS NULL, 'added', 'replaced') AS outcome"
+    key = list(TRADE_DAY_KEY)
+    inherited = superseded.groupBy(*key).agg(F.expr("max(entry_id) AS entry_id"))
+    return fresh.join(inherited, key, "left").selectExpr(
+        "entry_id", *TRADE_COLUMNS, "if(entry_id IS NULL, 'added', 'replaced') AS outcome"
     )
-    return arriving, fresh_days.outside(ledger).selectExpr(*columns, "'kept' AS outcome")

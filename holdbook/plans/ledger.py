@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdbook.defaults import BANK, BROKER, FUND_HOUSE, GOLD_STORAGE_RATE, RUN_DATE, VAULT
 from holdbook.functions.columns import recode
 from holdbook.operators import audits, storage_fees, trades
+from holdbook.operators.joins import KeySet
 from holdbook.operators.lookups import follow_renames, mark_effective, replace_lists
 from holdbook.operators.market import daily_rates
 from holdbook.operators.rows import stack
@@ -179,7 +180,10 @@ def ledger_refresh(
 
 def upsert_ledger(book: Book, fresh: DataFrame) -> DataFrame:
     """Write ``fresh`` in place of the stored rows of the same days, and return the ledger."""
-    return upsert_changes(book.warehouse, TRADE_LEDGER, *trades.replace_days(book.ledger, fresh))
+    days = KeySet(fresh, TRADE_DAY_KEY)
+    changes = trades.replace_days(days.inside(book.ledger), fresh)
+    others = days.outside(book.ledger)
+    return upsert_changes(book.warehouse, TRADE_LEDGER, changes, lambda _: others)
 
 
 def ledger_upsert(

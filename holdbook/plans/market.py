@@ -213,8 +213,9 @@ def security_prices_refresh(
     """
     book = Book(spark, data_dir, warehouse_dir)
     universe = materialize(book.universe)
-    merged = prices.merge_prices(book.bars, _fresh_bars(book, universe), universe)
-    return upsert_changes(book.warehouse, PRICE_BARS, *merged).drop("bar_id")
+    changes = prices.price_changes(book.bars, _fresh_bars(book, universe), universe)
+    others = partial(prices.unchanged_bars, book.bars)
+    return upsert_changes(book.warehouse, PRICE_BARS, changes, others).drop("bar_id")
 
 
 def exchange_export_refresh(
