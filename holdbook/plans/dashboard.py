@@ -41,11 +41,6 @@ _HOLDING_COLUMNS = (
 )
 
 
-def _spans_and_classes(book: Book) -> list[DataFrame]:
-    """Each computed once. The spans then also tell which tickers need prices."""
-    return run_together(book.spark, *(partial(materialize, v) for v in (book.spans, book.classes)))
-
-
 def dashboard_overview(
     spark: SparkSession,
     data_dir: str,
@@ -68,8 +63,9 @@ def dashboard_overview(
     def publish(name: str, rows: DataFrame) -> DataFrame:
         return book.warehouse.publish(f"dashboard_{name}", rows)
 
-    spans, classes = _spans_and_classes(book)
-    panel = returns.panel_with_returns(spans, book.market(*ADJUSTED_CLOSES, held=spans), classes)
+    spans = materialize(book.spans)
+    market = book.market(*ADJUSTED_CLOSES, held=spans)
+    panel = returns.panel_with_returns(spans, market, book.classes)
     holdings = publish("holdings", panel.select(*_HOLDING_COLUMNS))
 
     def publish_performance() -> DataFrame:
@@ -119,9 +115,9 @@ def main_view_publish(
     """
     book = Book(spark, data_dir, warehouse_dir, as_of, selection or home_markets(as_of))
     key = list(POSITION_KEY)
-    spans, classes = _spans_and_classes(book)
+    spans = materialize(book.spans)
     market = book.market(*ADJUSTED_CLOSES, held=spans)
-    final = with_classes(returns.final_returns(spans, market), classes)
+    final = with_classes(returns.final_returns(spans, market), book.classes)
     final = materialize(final.select(*_HOLDING_COLUMNS))
     latest = materialize(latest_rows(final, ["investor_id"], "panel_date"))
 
