@@ -13,7 +13,7 @@ from holdbook import schemas
 from holdbook.defaults import RUN_DATE, VALUATION_DATE
 from holdbook.functions.dates import within
 from holdbook.operators import audits, prices
-from holdbook.operators.joins import lookup_join, mark_unseen
+from holdbook.operators.joins import fits_broadcast, lookup_join, mark_unseen
 from holdbook.operators.lookups import benchmark_series
 from holdbook.operators.market import (
     FX_HISTORY_START,
@@ -124,11 +124,11 @@ def live_quotes_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quoted_bars(Book(spark, data_dir))
 
 
-def _fresh_bars(book: Book, universe: DataFrame) -> DataFrame:
+def landed_bars(book: Book) -> DataFrame:
+    """Every bar in the landed feeds and quotes, whether or not its ticker is traded."""
     files = book.landing.read(FEED_FILES)
     spread = book.landing.read_spread(FEED_FILES)
-    return prices.combine_sources(
-        universe,
+    return prices.candidate_bars(
         end_of_day=feeds.end_of_day_bars(spread),
         quotes=_quoted_bars(book),
         navs=feeds.fund_navs(spread),
@@ -136,12 +136,15 @@ def _fresh_bars(book: Book, universe: DataFrame) -> DataFrame:
     )
 
 
+def _fresh_bars(book: Book) -> DataFrame:
+    return prices.combine_sources(landed_bars(book), book.universe)
+
+
 def fresh_price_bars(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """One fresh bar per traded ticker and day, out of all five price sources."""
-    book = Book(spark, data_dir, warehouse_dir)
-    return _fresh_bars(book, book.universe)
+    return _fresh_bars(Book(spark, data_dir, warehouse_dir))
 
 
 def daily_prices(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
@@ -203,6 +206,15 @@ def corporate_actions_refresh(
     return append_numbered(book.warehouse, schemas.CORPORATE_ACTIONS, fresh, ACTION_KEY)
 
 
+def store_prices(book: Book, landed: DataFrame) -> DataFrame:
+    """Merge the :func:`landed_bars` of traded tickers into the stored prices, and return those."""
+    universe = materialize(book.universe)
+    routes = F.broadcast(universe) if fits_broadcast(universe) else universe
+    changes = prices.price_changes(book.bars, prices.combine_sources(landed, routes), universe)
+    others = partial(prices.unchanged_bars, book.bars)
+    return upsert_changes(book.warehouse, PRICE_BARS, changes, others).drop("bar_id")
+
+
 def security_prices_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -212,10 +224,7 @@ def security_prices_refresh(
     ``kept``, ``replaced`` or ``added``.
     """
     book = Book(spark, data_dir, warehouse_dir)
-    universe = materialize(book.universe)
-    changes = prices.price_changes(book.bars, _fresh_bars(book, universe), universe)
-    others = partial(prices.unchanged_bars, book.bars)
-    return upsert_changes(book.warehouse, PRICE_BARS, changes, others).drop("bar_id")
+    return store_prices(book, landed_bars(book))
 
 
 def exchange_export_refresh(
@@ -256,7 +265,7 @@ def price_restatement_audit(
 ) -> DataFrame:
     """How fresh prices disagree with stored ones, to be read before history is restated."""
     book = Book(spark, data_dir, warehouse_dir)
-    return audits.price_restatements(book.closes, _fresh_bars(book, book.universe))
+    return audits.price_restatements(book.closes, _fresh_bars(book))
 
 
 def split_audit(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:

@@ -73,7 +73,7 @@ def loaded(spark, awkward_dir, tmp_path_factory) -> str:
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(market, "security_prices_refresh", stop)
+        patch.setattr(market, "store_prices", stop)
         refresh.warehouse_refresh(spark, awkward_dir, warehouse)
     refresh.warehouse_refresh(spark, awkward_dir, warehouse)
     return warehouse
