@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import suppress
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -66,6 +65,9 @@ _REGION_OF_WORD = {word: region for region, words in REGION_WORDS.items() for wo
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_TAG = re.compile("<[A-Za-z/!?]")
+_COMMENT = re.compile("<!--(?:-?>|.*?--!?>)", re.DOTALL)
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _CONTENT = frozenset(("article", "main"))
 
 # How a block lies to the one before it.
@@ -142,6 +144,15 @@ class _BlockParser(HTMLParser):
             if closed.tag == tag:
                 break
 
+    def parse_comment(self, start: int) -> int:
+        """Where a comment ends for a browser, which also accepts ``<!-->`` and ``--!>``."""
+        comment = _COMMENT.match(self.rawdata, start)
+        return comment.end() if comment else -1
+
+    def parse_html_declaration(self, start: int) -> int:
+        """Anything else after ``<!`` ends at the next ``>``, however malformed it is."""
+        return self.parse_bogus_comment(start)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" and not self._top.hidden:
             self._chunks.append(" ")
@@ -177,12 +188,9 @@ class _BlockParser(HTMLParser):
 def leaf_blocks(html: str | None) -> list[Block]:
     """The blocks in page order, with references decoded and white space made single spaces."""
     parser = _BlockParser()
-    # The parser gives up on some malformed declarations and absurd character references. What
-    # came before them still counts.
-    with suppress(AssertionError, ValueError):
-        parser.feed(html or "")
-        if not _UNFINISHED_TAG.match(parser.rawdata):
-            parser.close()
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html or ""))
+    if not _UNFINISHED_TAG.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.blocks
 

@@ -82,8 +82,8 @@ def with_main_text(pages: DataFrame, model: Crf) -> DataFrame:
     """Every row with ``text``: the main blocks of its whole ``html``, one to a line.
 
     Character references are decoded, and white space inside a block becomes one space. A null
-    or empty page, or one without main text, gives the empty string. Broken markup is read as
-    far as it goes, repeated rows each get their text, and a column named ``text`` is replaced.
+    or empty page, or one without main text, gives the empty string. Reading goes on after
+    broken markup, repeated rows each get their text, and a column named ``text`` is replaced.
     """
 
     @F.arrow_udf("string")

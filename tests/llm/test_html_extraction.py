@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from holdbook.llm import jobs
 from holdbook.llm.crf import Crf, fit_crf
@@ -79,6 +81,33 @@ def test_leaf_blocks(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks
 
 
+# The broken markup in these two tests is made up for them.
+@pytest.mark.parametrize(
+    ("broken", "shown"),
+    [
+        ("<![bogus]>", ""),
+        ("<![ x]>", ""),
+        ("<![CDATA[ never closed >", ""),
+        ("<!-->", ""),
+        ("<!--->", ""),
+        ("<!-- a > b --!>", ""),
+        (f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
+        (f"&#{'0' * 5000}65;", "A"),
+        (f"<a title='&#{'9' * 5000};'>link</a>", "link"),
+    ],
+    ids=range(9),
+)
+def test_the_page_goes_on_after_broken_markup(broken, shown):
+    blocks = leaf_blocks(f"<p>before ({broken})</p><p>after</p>")
+    assert [block.text for block in blocks] == [f"before ({shown})", "after"]
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from([*"<>![]-/?&#;='\" \0x9", "<!", "<p", "</", "<br>", "CDATA"])))
+def test_no_markup_costs_the_text_before_it(pieces):
+    assert leaf_blocks("<p>before</p>" + "".join(pieces))[0].text == "before"
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     random = np.random.default_rng(0)
     for length in range(8):
