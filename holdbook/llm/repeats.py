@@ -290,6 +290,11 @@ class _Bucket:
         return _reply(self.mail, seen=lists(pa.array(seen), window_bounds[self.letters]))
 
 
+def block_number(blocks: int) -> Column:
+    """A row's block. Its ``bytes`` have a say, so that texts under one ``doc_id`` scatter too."""
+    return F.pmod(F.xxhash64("doc_id", "bytes"), F.lit(blocks))
+
+
 def _exchange(
     rows: DataFrame,
     search: RepeatSearch,
@@ -303,7 +308,7 @@ def _exchange(
     """
     size = rows.selectExpr("sum(length(bytes) + 64)").first()[0] or 1
     count = math.ceil(size / search.block_bytes)
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).groupBy("block")
+    blocks = rows.withColumn("block", block_number(count)).groupBy("block")
 
     def visit(mail: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         return blocks.cogroup(mail.groupBy("address")).applyInArrow(

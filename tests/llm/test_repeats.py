@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 
 from holdbook.llm.arrays import byte_view
 from holdbook.llm.fragments import cut_fragments
-from holdbook.llm.repeats import RepeatSearch, kept_text, remove_repeats, repeat_groups
+from holdbook.llm.repeats import (
+    RepeatSearch,
+    block_number,
+    kept_text,
+    remove_repeats,
+    repeat_groups,
+)
 from holdbook.llm.suffix_array import maximal_repeats
 from tests.llm.corpora import documents, prose, with_clashes
 
@@ -103,6 +109,20 @@ def test_removal_equals_a_plain_loop(spark, search):
     assert found == Counter(plain_removal(rows, search.min_length))
 
 
+def test_texts_under_one_id_scatter_over_blocks_and_take_nothing_from_each_other(spark):
+    random = Random(4)
+    early, own = prose(random, 20), prose(random, 20)
+    rows = [(5, f"{(early, own)[n % 2]} {prose(random, 20)}") for n in range(200)]
+    rows += [(1, early), (9, own)]
+    docs = documents(spark, rows)
+    blocks = docs.selectExpr("doc_id", "binary(text) AS bytes").groupBy(block_number(10)).count()
+    assert max(size for _, size in blocks.collect()) < len(rows) / 5
+
+    cut = remove_repeats(docs, RepeatSearch(block_bytes=6_000)).collect()
+    found = Counter((row.doc_id, tuple(map(tuple, row.removed_spans)), row.kept) for row in cut)
+    assert found == Counter(plain_removal(rows, 50))
+
+
 def test_a_group_is_a_whole_passage_with_all_its_occurrences(spark):
     random = Random(1)
     passage = prose(random, 80)
