@@ -3,7 +3,8 @@
 Items and documents are normalised alike: A to Z become lower case, and a *word* is a run of
 ASCII letters, digits and characters beyond ASCII. A *window* is any ``window_words`` consecutive
 words of an item, or all words of a shorter item. One automaton holds every window, so a document
-is scanned once however large the benchmark is, and the corpus is never shuffled.
+is scanned once for all items, and the corpus is never shuffled. Only a benchmark too large for a
+task's memory takes further scans; see :func:`with_benchmark_hits`.
 """
 
 from __future__ import annotations
