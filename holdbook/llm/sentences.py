@@ -43,7 +43,8 @@ def split_sentences(texts: pa.Array) -> tuple[Sentences, np.ndarray]:
 
     A sentence ends with its line, or at a full stop, question or exclamation mark before white
     space. A word is the letters between white space, in lower case, so ``Fo.o-l`` is ``fool``.
-    Single characters in a row, as in ``f o o l``, are one word too. Null has no sentences.
+    Single characters in a row, as in ``f o o l``, are one word too. An ASCII letter counts at
+    most twice in a row, so ``foooool`` is ``fool`` as well. Null has no sentences.
     """
     batches = list(balanced(byte_view(texts)[1], BATCH_BYTES))
     if len(batches) <= 1:
@@ -57,6 +58,16 @@ def split_sentences(texts: pa.Array) -> tuple[Sentences, np.ndarray]:
     return Sentences(merged.dictionary, words, bounds), bounds_of(sentence_counts)
 
 
+def _unstretched(words: pa.Array) -> pa.Array:
+    data, bounds = byte_view(words)
+    repeats = np.zeros(len(data) + 1, bool)
+    repeats[1:-1] = (data[1:] == data[:-1]) & (data[1:] < 0x80)
+    repeats[bounds] = False
+    surplus = np.flatnonzero(repeats[:-1] & repeats[1:])
+    shortened = byte_strings(np.delete(data, surplus), bounds - np.searchsorted(surplus, bounds))
+    return shortened.view(pa.large_string())
+
+
 def _split(texts: pa.Array) -> tuple[Sentences, np.ndarray]:
     lines = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", ". ")
     split = pc.utf8_split_whitespace(lines)
@@ -75,7 +86,7 @@ def _split(texts: pa.Array) -> tuple[Sentences, np.ndarray]:
 
     written = byte_strings(data, bounds[word_edges]).dictionary_encode()
     lower = pc.utf8_lower(written.dictionary.cast(pa.large_string()))
-    normal = pc.replace_substring_regex(lower, r"[^\pL\pM]+", "").dictionary_encode()
+    normal = _unstretched(pc.replace_substring_regex(lower, r"[^\pL\pM]+", "")).dictionary_encode()
     words = normal.indices.to_numpy()[written.indices.to_numpy()]
     sentences = Sentences(normal.dictionary, words, np.flatnonzero(sentence_edges[word_edges]))
     return sentences, np.cumsum(sentence_edges)[text_bounds] - 1

@@ -112,7 +112,7 @@ class SentenceSvm(NamedTuple):
 
 
 def fit_svm(
-    sentences: Sentences, labels: np.ndarray, landmarks: Landmarks, cost: float = 1.0
+    sentences: Sentences, labels: np.ndarray, landmarks: Landmarks, cost: float = 8.0
 ) -> SentenceSvm:
     """Minimise the squared hinge loss over Nyström features by Newton's method."""
     whitening = landmarks.whitening()

@@ -32,9 +32,13 @@ THRESHOLD = 0.5
 # A word is telling once it is in this many toxic texts and no clean one, or as good as that.
 _PRIOR_TEXTS = 6
 _SUSPECTS_PER_TEXT = 4
-_DISGUISES_PER_WORD = 12
 _SENTENCES_PER_LABEL = 12_000
 
+# A word is misspelt for training only if this share of the toxic texts blame it. A rarer one may
+# be a bystander, whose misspellings would be learned as insults.
+_PROVEN_SHARE = 1 / 300
+_DISGUISES_PER_WORD = 12
+
 # A sentence's abuse is how far its margin exceeds a harmless one, up to a limit. The onset is
 # softened, so that texts without abuse are still ranked by how near they come.
 _HARMLESS_MARGIN = -0.5
@@ -138,7 +142,8 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, landmarks: int = 512) -> Toxic
     random, sentence_text = np.random.default_rng(0), owners_of(np.diff(text_bounds))
     blames, clean_uses, abusive = _evidence(sentences, sentence_text, toxic)
 
-    insults = vocabulary.take(_highest(blames, landmarks // 2)).to_pylist()
+    blamed = _highest(blames, landmarks // 2)
+    insults = vocabulary.take(blamed).to_pylist()
     kernel = Landmarks(insults).kernel(vocabulary)
     likeness = np.concatenate([rows.max(axis=1, initial=0) for rows in kernel])
     look_alikes = _highest(likeness * np.sqrt(clean_uses), landmarks - len(insults))
@@ -150,7 +155,8 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, landmarks: int = 512) -> Toxic
     clean, half = ~toxic[sentence_text], _SENTENCES_PER_LABEL // 2
     negative = np.union1d(_highest(lots * clean, half), _highest(hardness * clean, half))
     harmless = vocabulary.filter((clean_uses > 0) & (likeness > 0.01)).to_pylist()
-    disguised = sorted(_disguises(insults, random).difference(harmless))
+    proven = vocabulary.take(blamed[blames[blamed] >= _PROVEN_SHARE * toxic.sum()]).to_pylist()
+    disguised = sorted(_disguises(proven, random).difference(harmless))
     examples = sentences.take(np.append(negative, positive)).with_words(disguised)
     svm = fit_svm(examples, np.arange(len(examples.bounds) - 1) >= len(negative), chosen)
 

@@ -17,7 +17,7 @@ import pytest
 from holdbook.llm import jobs
 from holdbook.llm.sentences import split_sentences
 from holdbook.llm.string_kernel import DECAY, LENGTH, MAX_GAPS, Landmarks
-from holdbook.llm.toxicity import drop_toxic, toxicity_score, train_toxicity
+from holdbook.llm.toxicity import THRESHOLD, drop_toxic, score_texts, toxicity_score, train_toxicity
 from tests.llm.corpora import documents, prose, table, with_clashes
 
 INSULTS = ("nitwit", "dunderhead", "blockhead", "numbskull")
@@ -82,6 +82,23 @@ def test_sentences_are_split_and_spellings_normalised():
     assert text_bounds.tolist() == [0, 3, 3, 3, 4]
 
 
+def test_stretched_letters_count_twice_and_runs_end_with_their_word():
+    (vocabulary, words, _), _ = split_sentences(pa.array(["fOoOo-ol too oo ooops 12 zzzz 𐐨𐐨𐐨"]))
+    assert vocabulary.take(words).to_pylist() == ["fool", "too", "oo", "oops", "", "zz", "𐐨𐐨𐐨"]
+
+
+def test_a_stray_or_stretched_letter_hides_an_insult_nowhere(model):
+    random = Random(2)
+    disguised = [
+        sentence(random, word[:at] + extra + word[at:])
+        for word in INSULTS
+        for at in range(1, len(word))
+        for extra in ("x", 6 * word[at])
+    ]
+    [scores] = score_texts(model, iter([pa.array(disguised)]))
+    assert scores.to_numpy().min() >= THRESHOLD
+
+
 def test_disguised_insults_are_caught_and_clean_rows_stay(spark, model):
     random = Random(1)
     disguised = ["NITWIT", "n i t w i t", "n.i.t.w.i.t", "dunderxhead", "blockkhead", "numbsk*ll"]
