@@ -3,7 +3,7 @@
 All documents form one stream of tokens, which is cut into windows of a fixed length, so only
 the very last sequence needs padding. The first pass encodes each partition and counts from its
 start. A prefix sum over the partitions' totals then tells the second pass where in the stream
-each partition begins. No token is shuffled or encoded twice.
+each partition begins. No token is shuffled or encoded twice, and the second pass needs no Python.
 """
 
 from __future__ import annotations
@@ -19,18 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdbook.functions.columns import look_up
-from holdbook.llm.arrays import balanced, bounds_of, byte_strings, byte_view, owners_of, ranges
+from holdbook.llm.arrays import balanced, bounds_of, byte_strings, byte_view
 from holdbook.llm.frames import text_bytes
 from holdbook.llm.tokenizing import BATCH_BYTES, Encoder, Vocabulary
 from holdbook.session import materialize
 
 ID_TYPE = np.dtype("<u4")
 
-_PIECES = (
-    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, ids binary"
-)
-
 
 def _encode_partition(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
@@ -55,26 +50,26 @@ def _encode_partition(
             before += bounds[-1]
 
 
-def _cut_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        places, sizes = batch["place"].to_numpy(), batch["doc_tokens"].to_numpy()
-        spanned = (places + sizes - 1) // length - places // length + 1
-        doc, window = owners_of(spanned), ranges(places // length, spanned)
-        begin = np.maximum(places[doc], window * length)
-        end = np.minimum((places + sizes)[doc], (window + 1) * length)
-        ids = byte_strings(byte_view(batch["ids"])[0], bounds_of(end - begin) * ID_TYPE.itemsize)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(doc),
-                "start": begin - places[doc],
-                "length": end - begin,
-                "doc_tokens": sizes[doc],
-                "sequence_id": window,
-                "offset": begin - window * length,
-                "ids": ids.cast(pa.binary()),
-            }
+def _cut_windows(length: int) -> Column:
+    """The pieces of a document whose ``ids`` begin at ``place`` in the stream."""
+    place, tokens = F.col("place"), F.col("doc_tokens")
+    windows = F.expr(f"sequence(place div {length}, (place + doc_tokens - 1) div {length})")
+
+    def piece(ids: Column, window: Column) -> Column:
+        start = F.greatest(window * length - place, F.lit(0))
+        size = F.least((window + 1) * length - place, tokens) - start
+        return F.struct(
+            start.alias("start"),
+            size.alias("length"),
+            tokens,
+            window.alias("sequence_id"),
+            ((place + start) % length).alias("offset"),
+            ids.substr(start * ID_TYPE.itemsize + 1, size * ID_TYPE.itemsize).alias("ids"),
         )
 
+    # Bound to a variable, the ids are copied out of their row once rather than for every piece.
+    return F.transform(F.array("ids"), lambda ids: F.transform(windows, partial(piece, ids)))[0]
+
 
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, length: int = 2048
@@ -100,7 +95,7 @@ def pack_documents(
     totals = dict(encoded.groupBy("part").sum("doc_tokens").collect())
     starts = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
     placed = encoded.withColumn("place", look_up(starts, F.col("part")) + F.col("before"))
-    return placed.mapInArrow(partial(_cut_windows, length=length), _PIECES)
+    return placed.select("doc_id", F.inline(_cut_windows(length)))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 2048) -> DataFrame:
