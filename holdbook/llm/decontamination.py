@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from holdbook.llm.frames import text_bytes
+from holdbook.llm.memory import reclaim_memory
 from holdbook.session import materialize
 
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
@@ -90,6 +91,7 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton, earlier: dict | None) -
 def _finding(automaton: ahocorasick.Automaton, earlier: Column) -> Column:
     @F.arrow_udf(from_arrow_type(_FINDING))
     def scan(texts: pa.Array, findings: pa.Array) -> pa.Array:
+        reclaim_memory()
         pairs = zip(texts, findings.to_pylist())
         return pa.array([_scan(text.as_py(), automaton, known) for text, known in pairs], _FINDING)
 

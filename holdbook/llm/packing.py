@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from holdbook.functions.columns import look_up
 from holdbook.llm.arrays import balanced, bounds_of, byte_strings, byte_view
 from holdbook.llm.frames import text_bytes
-from holdbook.llm.tokenizing import BATCH_BYTES, Encoder, Vocabulary
+from holdbook.llm.memory import reclaim_memory
+from holdbook.llm.tokenizing import Encoder, Vocabulary
 from holdbook.session import materialize
 
 ID_TYPE = np.dtype("<u4")
 
+# Encoding holds several copies of the ids, so it takes less text at a time than counting does.
+_BATCH_BYTES = 2**20
+
 
 def _encode_partition(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
@@ -33,7 +37,8 @@ def _encode_partition(
     encoder, before = None, 0
     for batch in batches:
         encoder = encoder or Encoder(vocabulary)
-        for first, end in balanced(byte_view(batch["bytes"])[1], BATCH_BYTES):
+        reclaim_memory()
+        for first, end in balanced(byte_view(batch["bytes"])[1], _BATCH_BYTES):
             docs = batch.slice(first, end - first)
             ids, counts = encoder.encode(docs["bytes"])
             ids = np.insert(ids, np.cumsum(counts), end_id).astype(ID_TYPE, copy=False)

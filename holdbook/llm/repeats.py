@@ -45,6 +45,7 @@ from holdbook.llm.arrays import (
 )
 from holdbook.llm.fragments import Fragments, cut_fragments, single_windows
 from holdbook.llm.frames import text_bytes
+from holdbook.llm.memory import reclaim_memory
 from holdbook.llm.suffix_array import Occurrences, maximal_repeats, substrings
 from holdbook.operators.joins import lookup_join
 from holdbook.session import materialize
@@ -99,6 +100,7 @@ class _Block:
     """A block's documents in a fixed order, so that every visit finds the same fragments."""
 
     def __init__(self, rows: pa.Table, search: RepeatSearch, buckets: int):
+        reclaim_memory()
         self.rows = rows.sort_by([("doc_id", "ascending"), ("bytes", "ascending")])
         self.number = rows["block"][0].as_py()
         self.ids = self.rows["doc_id"].to_numpy()

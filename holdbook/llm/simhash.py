@@ -26,6 +26,7 @@ from holdbook.functions.columns import look_up
 from holdbook.llm.arrays import run_bounds
 from holdbook.llm.components import connected_components
 from holdbook.llm.frames import text_bytes
+from holdbook.llm.memory import reclaim_memory
 from holdbook.operators.joins import KeySet, lookup_join
 from holdbook.operators.rows import stack
 from holdbook.session import materialize
@@ -73,6 +74,7 @@ def fingerprint(column: str = "text", shingle_words: int = 4) -> Column:
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
+        reclaim_memory()
         return pa.array((_fingerprint(text.as_py(), shingle_words) for text in texts), pa.int64())
 
     return simhash(text_bytes(column))

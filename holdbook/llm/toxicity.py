@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from holdbook.llm.arrays import balanced, byte_view, owners_of, run_bounds, sums_of
 from holdbook.llm.frames import bounded_sample
+from holdbook.llm.memory import reclaim_memory
 from holdbook.llm.sentences import BATCH_BYTES, Sentences, split_sentences
 from holdbook.llm.string_kernel import Landmarks, SentenceSvm, fit_svm
 from holdbook.operators.joins import lookup_join
@@ -218,6 +219,7 @@ def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reclaim_memory()
         return score_texts(model, batches)
 
     return score(F.make_valid_utf8(column))
