@@ -10,13 +10,22 @@ their pairs of words. It is approximated by the Nyström method, from a few hund
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from holdbook.llm.arrays import balanced, bounds_of, owners_of, ranges, run_bounds, sums_of
+from holdbook.llm.arrays import (
+    balanced,
+    bounds_of,
+    byte_view,
+    owners_of,
+    ranges,
+    run_bounds,
+    sums_of,
+)
 from holdbook.llm.sentences import Sentences
 
 # Subsequences have LENGTH letters, counting a word's two ends, and skip at most MAX_GAPS. Each
@@ -30,29 +39,49 @@ _SLOT_BITS = 20
 _GAP_BITS = 2
 _MIXER = np.uint32(0x9E3779B1)
 _WORDS_AT_ONCE = 512
+_LETTERS_AT_ONCE = 2**16
 _SENTENCE_WORDS_AT_ONCE = 2**12
 _SUPPORT_PARTS = 8
 _NEWTON_STEPS = 30
 
 
-def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's unit vector over hashed subsequences, as ``word, slot, weight`` triples."""
-    letters = np.frombuffer(("^" + "$^".join(words) + "$").encode("utf-32-le"), np.uint32)
-    word = owners_of(np.fromiter(map(len, words), np.int64) + 2)
+def _summed(entries: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the sorted ``entries`` once, with the sum of its weights."""
+    firsts = run_bounds(entries)[:-1]
+    return entries[firsts], np.add.reduceat(weights, firsts)
+
+
+def _merged(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    entries, weights = map(np.concatenate, zip(*parts))
+    order = np.argsort(entries, kind="stable")
+    return _summed(entries[order], weights[order])
+
+
+def _leading_entries(letters: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word and slot as one number, and weight, of the subsequences from the first letters on."""
     keys = []
     for shifts in combinations(range(1, LENGTH + MAX_GAPS), LENGTH - 1):
-        count = max(0, len(word) - shifts[-1])
+        count = min(max(0, len(word) - shifts[-1]), _LETTERS_AT_ONCE)
         hashed = letters[:count] * _MIXER
         for shift in shifts:
             hashed = (hashed + letters[shift : shift + count]) * _MIXER
         entry = word[:count] << _SLOT_BITS | hashed >> 32 - _SLOT_BITS
-        inside = word[:count] == word[shifts[-1] :]
+        inside = word[:count] == word[shifts[-1] : shifts[-1] + count]
         keys.append(entry[inside] << _GAP_BITS | shifts[-1] + 1 - LENGTH)
     keys = np.sort(np.concatenate(keys))
-    firsts = run_bounds(keys >> _GAP_BITS)[:-1]
     decays = DECAY ** np.arange(2**_GAP_BITS)
-    weight = np.add.reduceat(decays[keys & 2**_GAP_BITS - 1], firsts)
-    entry = keys[firsts] >> _GAP_BITS
+    return _summed(keys >> _GAP_BITS, decays[keys & 2**_GAP_BITS - 1])
+
+
+def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's unit vector over hashed subsequences, as ``word, slot, weight`` triples.
+
+    They are summed a stretch of letters at a time, since a text without spaces is all one word.
+    """
+    letters = np.frombuffer(("^" + "$^".join(words) + "$").encode("utf-32-le"), np.uint32)
+    word = owners_of(np.fromiter(map(len, words), np.int64) + 2)
+    starts = range(0, len(letters), _LETTERS_AT_ONCE)
+    entry, weight = reduce(_merged, (_leading_entries(letters[at:], word[at:]) for at in starts))
     word = entry >> _SLOT_BITS
     return word, entry & 2**_SLOT_BITS - 1, weight / np.sqrt(np.bincount(word, weight**2))[word]
 
@@ -73,8 +102,9 @@ class Landmarks:
 
     def kernel(self, words: pa.Array) -> Iterator[np.ndarray]:
         """The kernel matrix of ``words`` and the landmarks, some rows at a time."""
-        for first in range(0, max(len(words), 1), _WORDS_AT_ONCE):
-            some = words.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
+        costs = np.maximum(np.diff(byte_view(words)[1]), _LETTERS_AT_ONCE // _WORDS_AT_ONCE)
+        for first, end in list(balanced(bounds_of(costs), _LETTERS_AT_ONCE)) or [(0, 0)]:
+            some = words[first:end].to_numpy(zero_copy_only=False).tolist()
             word, slot, weight = _subsequences(some)
             shared = np.flatnonzero(self._used[slot])
             starts = self._bounds[slot[shared]]

@@ -6,6 +6,8 @@ The insults and the texts around them are made up for the test.
 from __future__ import annotations
 
 import math
+import string
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -34,9 +36,11 @@ def sentence(random: Random, word: str = "") -> str:
 def plain_kernel(left: str, right: str) -> float:
     def features(word: str) -> Counter:
         weights, marked = Counter(), f"^{word}$"
-        for places in combinations(range(len(marked)), LENGTH):
-            gaps = places[-1] - places[0] + 1 - LENGTH
-            weights["".join(marked[at] for at in places)] += DECAY**gaps * (gaps <= MAX_GAPS)
+        for first in range(len(marked)):
+            within_reach = range(first + 1, min(first + LENGTH + MAX_GAPS, len(marked)))
+            for rest in combinations(within_reach, LENGTH - 1):
+                gaps = rest[-1] - first + 1 - LENGTH
+                weights["".join(marked[at] for at in (first, *rest))] += DECAY**gaps
         return weights
 
     ours, theirs = features(left), features(right)
@@ -62,6 +66,25 @@ def test_the_kernel_equals_its_definition():
     assert np.allclose(found, expected, atol=1e-6)
 
 
+def test_the_kernel_covers_all_of_a_very_long_word():
+    landmarks, words = ["banana", "nitwit"], ["nitwit", "ba" + "na" * 33_000 + "nitwit" * 900, "an"]
+    found = np.concatenate(list(Landmarks(landmarks).kernel(pa.array(words))))
+    expected = [[plain_kernel(word, landmark) for landmark in landmarks] for word in words]
+    assert np.allclose(found, expected, rtol=1e-6, atol=0)
+
+
+def test_a_text_without_spaces_is_scored_in_little_memory(model):
+    texts = pa.array(["".join(Random(3).choices(string.ascii_lowercase, k=2_000_000)) + " nitwit"])
+    tracemalloc.start()
+    try:
+        [scores] = score_texts(model, iter([texts]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert scores[0].as_py() >= THRESHOLD
+    assert peak < 160 * 2**20
+
+
 def test_nystroem_features_reproduce_the_kernel_of_landmarks():
     landmarks = Landmarks(["nitwit", "nitwits", "halfwit", "blockhead", "dunderhead"])
     kernel = np.concatenate(list(landmarks.kernel(pa.array(landmarks.words))))
