@@ -30,6 +30,9 @@ class Vectors(NamedTuple):
     originals: np.ndarray
     blocks: np.ndarray
 
+    def take(self, chosen: np.ndarray | slice) -> Vectors:
+        return Vectors(self.ids[chosen], self.originals[chosen], self.blocks[:, chosen])
+
 
 def lengths_of(vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(vectors).max(axis=1)
@@ -108,8 +111,7 @@ def scan(
     inverse_lengths = 1 / lengths_of(cell.originals)
     for first in range(0, len(floors), step):
         part = slice(first, first + step)
-        some = Vectors(queries.ids[part], queries.originals[part], queries.blocks[:, part])
-        floor = floors[part]
+        some, floor = queries.take(part), floors[part]
         if np.isneginf(floor).any():
             floor = np.maximum(floor, _first_floors(some, cell, k))
         cosines = np.outer(floor / lengths_of(some.originals), inverse_lengths).clip(-1e6, 2)

@@ -7,6 +7,10 @@ are probed first, so that the best scores found there make the tests sharp in al
 
 How many lists must be probed depends on the data. It is measured for each search, against the
 brute-force neighbours of a sample of the queries.
+
+Equal vectors tie, and ties go to the smaller id. So the index notes each vector's *seniors*, the
+copies with smaller ids that lie before it. A vector with more than ``k`` of them is never among
+the nearest ``k``, even if one is the query itself, and a search need not score it.
 """
 
 from __future__ import annotations
@@ -49,11 +53,18 @@ class Quantizer(NamedTuple):
 
 
 class VectorIndex(NamedTuple):
-    """``cells`` has a row per cell: its ``list_no``, ``ids``, ``originals`` and ``blocks``."""
+    """``cells`` has a row per cell, with its ``list_no`` and ``fewest_seniors``.
+
+    Its vectors' ``ids``, ``originals``, ``blocks`` and ``seniors`` are packed arrays.
+    """
 
     quantizer: Quantizer
     cells: DataFrame
 
+    def contenders(self, k: int) -> DataFrame:
+        """The cells with any vector that can be among the ``k`` nearest."""
+        return self.cells.where(F.col("fewest_seniors") <= k)
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     """One finite vector that is not zero for each id that has any."""
@@ -110,13 +121,27 @@ def _assign(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterator
         yield batch.append_column("list_no", pa.array(quantizer.closeness(matrix).argmax(axis=1)))
 
 
+def _seniors(matrix: np.ndarray, previous: np.ndarray | None, copies: int) -> np.ndarray:
+    """How many equal rows lie right before each, if ``copies`` of ``previous`` precede them all."""
+    places = np.arange(len(matrix))
+    first_run = -copies if np.array_equal(matrix[0], previous) else 0
+    differs = np.append(False, (matrix[1:] != matrix[:-1]).any(axis=1))
+    return places - np.maximum.accumulate(np.where(differs, places, first_run))
+
+
 def _make_cells(
     batches: Iterator[pa.RecordBatch], quantizer: Quantizer
 ) -> Iterator[pa.RecordBatch]:
+    """The cells of rows that come list by list, with equal vectors in the order of their ids."""
+    previous, copies = None, 0
     for batch, matrix in _matrices(batches):
         ids, blocks = batch["id"].to_numpy(), directions_of(matrix) @ quantizer.rotation
-        for list_no, rows in _by_list(batch["list_no"].to_numpy(), np.arange(len(ids))):
-            yield _packed(list_no, ids=ids[rows], originals=matrix[rows], blocks=blocks[:, rows])
+        seniors = _seniors(matrix, previous, copies)
+        previous, copies = matrix[-1], seniors[-1] + 1
+        for list_no, at in _by_list(batch["list_no"].to_numpy(), np.arange(len(ids))):
+            vectors = Vectors(ids, matrix, blocks).take(at)
+            cell = _packed(list_no, **vectors._asdict(), seniors=seniors[at])
+            yield cell.append_column("fewest_seniors", pa.array([seniors[at].min()]))
 
 
 def build_index(vectors: DataFrame, max_sample: int = 65_536, block_width: int = 16) -> VectorIndex:
@@ -144,10 +169,12 @@ def build_index(vectors: DataFrame, max_sample: int = 65_536, block_width: int =
     listed = rows.mapInArrow(
         partial(_assign, quantizer=quantizer), "id bigint, vector array<double>, list_no bigint"
     )
-    ordered = materialize(listed).repartitionByRange("list_no", "id")
-    cells = ordered.sortWithinPartitions("list_no", "id").mapInArrow(
+    order = ("list_no", F.xxhash64("vector"), "id")
+    ordered = materialize(listed).repartitionByRange(*order).sortWithinPartitions(*order)
+    cells = ordered.mapInArrow(
         partial(_make_cells, quantizer=quantizer),
-        "list_no bigint, ids binary, originals binary, blocks binary",
+        "list_no bigint, ids binary, originals binary, blocks binary, seniors binary, "
+        "fewest_seniors bigint",
     )
     return VectorIndex(quantizer, materialize(cells))
 
@@ -186,7 +213,7 @@ def _probes_needed(
     if not len(sample):
         return 1
     matrix = np.concatenate([part for _, part in _matrices(sample.to_batches())])
-    exact = index.cells.mapInArrow(
+    exact = index.contenders(k).mapInArrow(
         partial(_brute_force, ids=sample["id"].to_numpy(), queries=matrix, k=k),
         f"{_FOUND}, list_no bigint",
     )
@@ -216,7 +243,7 @@ def _scan_cells(
         queries = Vectors(query_ids, asked, directions_of(asked) @ rotation)
         ids, originals = _unpacked(row["ids"], row["originals"])
         blocks = np.frombuffer(row["blocks"], np.float32).reshape(len(rotation), len(ids), -1)
-        cell = Vectors(ids, originals, blocks)
+        cell = Vectors(ids, originals, blocks).take(np.frombuffer(row["seniors"], np.int64) <= k)
         found = scan(queries, np.frombuffer(row["floors"]), cell, k, shares)
         yield pa.record_batch(found, ["query_id", "vec_id", "score"])
 
@@ -238,7 +265,7 @@ def search(
     Enough lists are probed to hold the share ``recall`` of the true neighbours of ``trials``
     queries. Each test wrongly gives a neighbour up with a chance of at most ``significance``.
     """
-    quantizer, cells = index
+    quantizer, cells = index.quantizer, index.contenders(k)
     blocks, dimension, block_width = quantizer.rotation.shape
     asked = materialize(_usable(queries).where(F.size("vector") == dimension))
     shares = rejection_shares(blocks, block_width, significance)

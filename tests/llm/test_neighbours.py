@@ -59,6 +59,24 @@ def test_recall_is_high_and_scores_are_exact(spark, kind):
     assert recalled >= 0.9 * len(found)
 
 
+def test_copies_are_all_indexed_and_skipping_the_surplus_changes_no_result(spark):
+    vectors = np.random.default_rng(2).normal(size=(1500, 1024)).astype(np.float32)
+    copies = [n for n in range(1500) if n % 100]
+    vectors[copies] = vectors[1]
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    index = build_index(rows)
+    indexed, scanned = (
+        cells.selectExpr("sum(length(ids)) div 8").first()[0]
+        for cells in (index.cells, index.contenders(5))
+    )
+    assert indexed == 1500 and scanned < 1100
+
+    asked = [1, 5, 6, 7, 1499]
+    found = search(index, rows.where(rows.vec_id.isin(asked)), k=5).collect()
+    expected = {query: plain_neighbours(vectors, query, 5) for query in asked}
+    assert {q: [row.vec_id for row in sorted(found) if row[0] == q] for q in asked} == expected
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1, 0]), (5, [2, 0]), (4, [2, 0]), (4, [2, 0]), (3, [-1, 0]), (2, [0, 1e-30])]
     unusable = [(20, None), (21, []), (22, [0, 0]), (23, [1, None]), (24, [math.nan, 1])]
