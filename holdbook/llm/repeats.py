@@ -27,7 +27,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -63,13 +63,15 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 class RepeatSearch:
     """What counts as a repeat, and how the work is divided.
 
-    ``block_bytes`` of text make one block; a task needs up to fifty times that much memory. A
-    mark with more than ``crowd`` fragments is crowded. Neither changes which bytes repeat.
+    ``block_bytes`` of text make one block; a task needs up to fifty times that much memory, and
+    works through about ``blocks_per_task`` at most. A mark with more than ``crowd`` fragments is
+    crowded. None of these three changes which bytes repeat.
     """
 
     min_length: int = 50
     block_bytes: int = 4 * 2**20
     crowd: int = 20_000
+    blocks_per_task: int = 32
 
 
 class _Wording(NamedTuple):
@@ -306,14 +308,22 @@ def _exchange(
     """Run both rounds of mail over ``rows`` of ``doc_id`` and ``bytes``.
 
     ``report`` is a bucket's last answer and ``finish`` what a block makes of it, each with its
-    schema. The documents are shuffled once; all three visits read that shuffle.
+    schema. The documents are shuffled once; all three visits read that shuffle. A corpus that
+    outgrows the session's shuffle partitions gets more, so a task's sort, and the work lost with
+    a task, stay bounded.
     """
     size = rows.selectExpr("sum(length(bytes) + 64)").first()[0] or 1
     count = math.ceil(size / search.block_bytes)
-    blocks = rows.withColumn("block", block_number(count)).groupBy("block")
+    tasks = math.ceil(count / search.blocks_per_task)
+    outgrown = tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def grouped(frame: DataFrame, key: str) -> GroupedData:
+        return (frame.repartition(tasks, key) if outgrown else frame).groupBy(key)
+
+    blocks = grouped(rows.withColumn("block", block_number(count)), "block")
 
     def visit(mail: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-        return blocks.cogroup(mail.groupBy("address")).applyInArrow(
+        return blocks.cogroup(grouped(mail, "address")).applyInArrow(
             lambda block, letters: step(_Block(block, search, count), letters), schema
         )
 
@@ -321,7 +331,7 @@ def _exchange(
         lambda block: _Block(block, search, count).report_marks(),
         f"{_ENVELOPE}, marks array<int>, counts array<int>",
     )
-    kinds = marks.groupBy("address").applyInArrow(
+    kinds = grouped(marks, "address").applyInArrow(
         lambda mail: _classify_marks(mail, search.crowd), f"{_ENVELOPE}, kinds array<tinyint>"
     )
     fragments = visit(
@@ -331,7 +341,7 @@ def _exchange(
         "repeated array<boolean>, first_ids array<bigint>",
     )
     answer, answer_columns = report
-    reports = fragments.groupBy("address").applyInArrow(
+    reports = grouped(fragments, "address").applyInArrow(
         lambda mail: answer(_Bucket(mail, search.min_length)), f"{_ENVELOPE}, {answer_columns}"
     )
     return visit(kinds.unionByName(reports, allowMissingColumns=True), *finish)

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from holdbook.llm.arrays import byte_view
 from holdbook.llm.fragments import cut_fragments
@@ -109,6 +110,20 @@ def test_removal_equals_a_plain_loop(spark, search):
     assert found == Counter(plain_removal(rows, search.min_length))
 
 
+def test_a_large_corpus_gets_more_tasks_and_is_still_shuffled_once(spark):
+    rows = tangled_corpus()
+    cut = remove_repeats(documents(spark, rows), RepeatSearch(block_bytes=8_000, blocks_per_task=2))
+    cut = cut.select("doc_id", "removed_spans", "kept", F.spark_partition_id().alias("task"))
+    results = cut.collect()
+    found = Counter((row.doc_id, tuple(map(tuple, row.removed_spans)), row.kept) for row in results)
+    assert found == Counter(plain_removal(rows, 50))
+
+    tasks = {row.task for row in results if row.doc_id is not None}
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("- Exchange hashpartitioning(block") == 1
+
+
 def test_texts_under_one_id_scatter_over_blocks_and_take_nothing_from_each_other(spark):
     random = Random(4)
     early, own = prose(random, 20), prose(random, 20)
