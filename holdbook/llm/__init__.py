@@ -5,6 +5,9 @@
 * :mod:`~holdbook.llm.simhash`: groups of near-duplicate documents.
 * :mod:`~holdbook.llm.repeats`: passages that repeat, and texts without them.
 * :mod:`~holdbook.llm.decontamination`: passages that leak a benchmark.
+* :mod:`~holdbook.llm.divergence`: how far sources differ in their words.
+* :mod:`~holdbook.llm.infilling`: texts rearranged for filling in the middle.
+* :mod:`~holdbook.llm.byte_pairs`: byte-level token ids with offsets, and their decoding.
 * :mod:`~holdbook.llm.token_counts`, :mod:`~holdbook.llm.packing`: lengths and training sequences.
 * :mod:`~holdbook.llm.reply_trees`, :mod:`~holdbook.llm.chat`: conversations with loss masks.
 * :mod:`~holdbook.llm.neighbours`: nearest vectors.

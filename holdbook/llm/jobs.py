@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdbook.llm import html_extraction, neighbours, toxicity
+from holdbook.llm.byte_pairs import RankedVocabulary, decoded_bytes, with_token_ids
 from holdbook.llm.decontamination import with_benchmark_hits
+from holdbook.llm.divergence import source_divergence
 from holdbook.llm.frames import text_bytes
+from holdbook.llm.infilling import fill_in_middle, restored_text
 from holdbook.llm.packing import pack_documents
 from holdbook.llm.repeats import remove_repeats
 from holdbook.llm.sharding import assign_shards
@@ -26,6 +29,7 @@ from holdbook.sources.landing import spread
 CONTEXT_TOKENS = 2048
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 1
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -164,3 +168,35 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     )
     place = ("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
     return placed.selectExpr("doc_id", "size", "text_crc32", *place)
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut to fill in its middle, with digests of that and of its undoing."""
+    return fill_in_middle(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("training_text", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's number of byte-level tokens, with digests of the ids and their decoding."""
+    vocabulary = RankedVocabulary.load(ENCODING_RANKS, tokenizer_dir)
+    return with_token_ids(_documents(spark, data_dir), vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decoded_bytes(vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each language, how far every two sources differ, and each one's ten typical terms."""
+    docs = read_table(spark, data_dir, "documents").select("lang", "source", "text")
+    return source_divergence(spread(docs))
