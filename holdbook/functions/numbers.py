@@ -11,6 +11,8 @@ from holdbook.functions.columns import ColumnLike, as_column
 
 # Sums of EUR amounts that cancel leave floating-point dust below this size.
 NEGLIGIBLE = 1e-6
+# No figure is set against an amount of a tenth of a cent or less.
+SMALLEST_AMOUNT = 0.001
 
 
 def finite(value: ColumnLike) -> Column:
@@ -25,6 +27,12 @@ def ratio(numerator: ColumnLike, divisor: ColumnLike, tolerance: float = NEGLIGI
     return F.when(F.abs(divisor) > tolerance, F.try_divide(as_column(numerator), divisor))
 
 
+def per_amount(value: ColumnLike, amount: ColumnLike) -> Column:
+    """``value`` over a EUR ``amount``, or null unless that is clearly positive."""
+    amount = as_column(amount)
+    return F.when(amount > SMALLEST_AMOUNT, F.try_divide(as_column(value), amount))
+
+
 def millionths(value: ColumnLike) -> Column:
     """``value`` in whole millionths, the precision at which results are compared."""
     return F.rint(as_column(value) * 1e6)
