@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +12,7 @@ class Folder:
     """A folder on any Hadoop file system. It can look and create, but never deletes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self.path, self._jvm = str(path).rstrip("/"), spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,7 +30,31 @@ class Folder:
         """The names directly inside a sub-folder; none if it does not exist."""
         if not self.exists(*names):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._locate(*names))]
+        listing = self._files.listStatus(self._locate(*names))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        # One string crosses over from the JVM, rather than a call for each entry.
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rsplit("/", 1)[1] for path in joined.split("\0") if path]
+
+    def read_json(self, *names: str) -> Any:
+        """The content of a small file. None if it is missing, or was never written to its end."""
+        if not self.exists(*names):
+            return None
+        stream = self._files.open(self._locate(*names))
+        try:
+            reader = getattr(self._jvm, "org.apache.commons.io.IOUtils")
+            return json.loads(reader.toString(stream, "UTF-8"))
+        except json.JSONDecodeError:
+            return None
+        finally:
+            stream.close()
+
+    def write_json(self, content: Any, *names: str) -> None:
+        stream = self._files.create(self._locate(*names))
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
 
     def touch(self, *names: str) -> None:
         """Create an empty file, failing if it exists."""
