@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from holdbook.plans import (
     companies,
     dashboard,
+    fetching,
     ledger,
     market,
     performance,
@@ -23,6 +24,7 @@ from holdbook.streaming import market as market_streams
 
 _MODULES = (
     refresh,
+    fetching,
     ledger,
     market,
     companies,

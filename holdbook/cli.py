@@ -24,12 +24,17 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "landing_dir": {"help": "the folder for fetched files, or with the lists' workbooks"},
     "as_of": {**_DATE, "required": True, "help": "the last day to cover"},
     "run_date": {**_DATE, "required": True, "help": "the day on which the exports are loaded"},
+    "run_dates": {**_DATE, "nargs": "+", "required": True, "help": "the days of the runs"},
+    "run_ends": {**_DATE, "nargs": "*", "help": "the days on which recorded runs end"},
+    "arrived_by": {**_DATE, "help": "the last day whose deliveries are loaded"},
     "start": {**_DATE, "help": "the first day of the range"},
     "end": {**_DATE, "help": "the last day of the range"},
     "dividends": {"type": Dividends, "choices": [mode.value for mode in Dividends]},
     "annual_rate": {"type": float, "help": "the yearly storage fee, as a fraction"},
     "address_template": {"help": "an address with {ticker} and {feed} in it"},
     "connections": {"type": int, "help": "how many requests run at a time"},
+    "seconds_per_call": {"type": float, "help": "the time between any two calls"},
+    "attempts": {"type": int, "help": "how often a request is tried"},
     "batches": {"type": int, "help": "in how many deliveries the input is replayed"},
     "count": {"type": int},
     "index": {"metavar": "TICKER"},

@@ -6,6 +6,8 @@ from datetime import date
 # caller names none. No job reads the clock, so every run can be repeated.
 VALUATION_DATE = date(2024, 12, 31)
 RUN_DATE = date(2025, 1, 10)
+# The days of the loads that lead up to it.
+RUN_DATES = (date(2025, 1, 3), date(2025, 1, 9), RUN_DATE)
 
 BASE_CURRENCY = "EUR"
 DAYS_PER_YEAR = 365.25

@@ -16,16 +16,24 @@ _BYTES_PER_ROW = 48
 _STREAM_SALTS = 64
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small enough to copy to every executor. This runs a job."""
+def _measured_bytes(rows: DataFrame) -> int:
     sizes = [
         f"coalesce(octet_length(string({field.name})), 0)"
         if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
         else "8"
         for field in rows.schema
     ]
-    total = rows.agg(F.expr(f"sum({' + '.join(sizes)} + {_BYTES_PER_ROW})")).first()[0]
-    return (total or 0) <= MAX_BROADCAST_BYTES
+    return rows.agg(F.expr(f"sum({' + '.join(sizes)} + {_BYTES_PER_ROW})")).first()[0] or 0
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small enough to copy to every executor. This runs a job."""
+    return _measured_bytes(rows) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if they have been measured to fit."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def lookup_join(
@@ -69,9 +77,11 @@ class KeySet:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        renamed = rows.selectExpr(*(f"{key} AS wanted_{key}" for key in keys))
-        wanted = materialize(renamed.distinct())
-        self._wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+        self.rows = materialize(rows.select(*keys).distinct())
+        size = _measured_bytes(self.rows)
+        self.is_empty = size == 0
+        wanted = self.rows.toDF(*(f"wanted_{key}" for key in keys))
+        self._wanted = F.broadcast(wanted) if size <= MAX_BROADCAST_BYTES else wanted
         self._matches = F.expr(" AND ".join(f"{key} <=> wanted_{key}" for key in keys))
 
     def inside(self, table: DataFrame) -> DataFrame:

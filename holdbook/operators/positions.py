@@ -127,17 +127,18 @@ def scope_to_each_institution(events: DataFrame) -> DataFrame:
     return _without_foreign_trades(copies)
 
 
-def holding_spans(
+def running_balances(
     events: DataFrame,
     as_of: date,
     *,
     compound_splits: bool = True,
     keys: Sequence[str] = POSITION_KEY,
 ) -> DataFrame:
-    """The spans on which a position is open, or on which a trade closes it.
+    """Every event as a span, which ``is_active`` if the position is open or traded on it.
 
-    The share count follows ``held = held / split_ratio + trade_quantity``. Counted in the
-    shares that existed before all splits it is a plain running sum, so it needs no loop.
+    The share count follows ``held = held / split_ratio + trade_quantity``. Counted in ``units``,
+    the shares that existed before all splits, it is a plain running sum, so it needs no loop.
+    ``basis`` is the units per share.
 
     Without ``compound_splits`` the earlier rule applies: a split multiplies only the
     shares that were traded, not those from earlier splits, and replaces that day's trade.
@@ -146,10 +147,10 @@ def holding_spans(
     running = so_far(history)
     if compound_splits:
         basis = F.product(F.expr("coalesce(split_ratio, 1)")).over(running)
-        held = F.try_divide(F.expr("sum(trade_quantity * basis)").over(running), "basis")
+        units, held = "sum(trade_quantity * basis)", F.try_divide("units", "basis")
     else:
         basis = F.sum("trade_quantity").over(running)
-        held = F.expr("sum(coalesce(basis / split_ratio - basis, trade_quantity))").over(running)
+        units, held = "sum(coalesce(basis / split_ratio - basis, trade_quantity))", F.col("units")
     until_next_event = F.date_sub(F.lead("event_date").over(history), 1)
     spans = events.withColumns(
         {
@@ -160,13 +161,28 @@ def holding_spans(
         }
     )
     return (
-        spans.withColumn("quantity_cum", F.bround(held, QUANTITY_PLACES))
-        .where("transaction_type IS NOT NULL OR quantity_cum <> 0")
+        spans.withColumn("units", F.expr(units).over(running))
+        .withColumn("quantity_cum", F.bround(held, QUANTITY_PLACES))
+        .withColumn("is_active", F.expr("transaction_type IS NOT NULL OR quantity_cum <> 0"))
         .withColumn("span_end", F.expr("if(quantity_cum = 0, span_start, span_end)"))
-        .drop("basis")
     )
 
 
+def active_spans(balances: DataFrame) -> DataFrame:
+    return balances.where("is_active").drop("is_active", "units", "basis")
+
+
+def holding_spans(
+    events: DataFrame,
+    as_of: date,
+    *,
+    compound_splits: bool = True,
+    keys: Sequence[str] = POSITION_KEY,
+) -> DataFrame:
+    """The :func:`running_balances` on which a position is open, or on which a trade closes it."""
+    return active_spans(running_balances(events, as_of, compound_splits=compound_splits, keys=keys))
+
+
 def clip_spans(spans: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """The parts of spans inside a date range. What was built up earlier carries into it."""
     if start is not None:

@@ -12,9 +12,13 @@ from holdbook.session import materialize
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    sql_type: str = "int",
 ) -> DataFrame:
-    """Number each group's rows from 1 in ``order``, which should leave no ties.
+    """Number each group's rows from 1 in ``order``, which should leave no ties, as ``sql_type``.
 
     ``row_number`` over the group would sort all of it in one task. Here the rows are cut
     into even slices of the sort order, each slice numbers its own, and a group that
@@ -39,7 +43,7 @@ def number_rows(
     # Only the first group of a slice can be shifted, so there is at most a row per slice.
     return (
         numbered.join(F.broadcast(shifts), F.struct(*part) == F.col("part"), "left")
-        .withColumn(name, F.expr(f"CAST({name} + coalesce(shift, 0) AS int)"))
+        .withColumn(name, F.expr(f"CAST({name} + coalesce(shift, 0) AS {sql_type})"))
         .drop("slice_no", "part", "shift")
     )
 

@@ -30,15 +30,34 @@ OTHER_LABEL = "Muut"
 CLASS_COLUMNS = ("display_name", "sector", "industry", "country")
 
 
+def _trading(ledger: DataFrame, *keys: Column) -> DataFrame:
+    return ledger.groupBy("ticker", *keys).agg(
+        F.expr(f"bool_or(financial_institution = '{FUND_HOUSE}') AS is_fund"),
+        F.expr("min(transaction_date) AS first_trade_date"),
+        F.expr("max(transaction_date) AS last_trade_date"),
+        F.expr("max(entry_id) AS highest_id"),
+    )
+
+
+def traded_years(ledger: DataFrame) -> DataFrame:
+    """Per ticker and year, all that :func:`universe_of_years` needs, and the highest id."""
+    return _trading(ledger, F.expr("year(transaction_date) AS year"))
+
+
 def ticker_universe(ledger: DataFrame, lookups: DataFrame) -> DataFrame:
     """Every ticker in the ledger, with the ``route`` that prices it and its trade dates."""
+    return universe_of_years(_trading(ledger), lookups)
+
+
+def universe_of_years(years: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The :func:`ticker_universe` of the ledger that has these :func:`traded_years`."""
     traded = (
-        ledger.where("ticker IS NOT NULL")
+        years.where("ticker IS NOT NULL")
         .groupBy("ticker")
         .agg(
-            F.expr(f"bool_or(financial_institution = '{FUND_HOUSE}') AS is_fund"),
-            F.expr("min(transaction_date) AS first_trade_date"),
-            F.expr("max(transaction_date) AS last_trade_date"),
+            F.expr("bool_or(is_fund) AS is_fund"),
+            F.expr("min(first_trade_date) AS first_trade_date"),
+            F.expr("max(last_trade_date) AS last_trade_date"),
         )
     )
     route = (

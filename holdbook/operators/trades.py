@@ -173,14 +173,11 @@ def with_gold_rate(rows: DataFrame, daily_rates: DataFrame) -> DataFrame:
 
 
 def normalize_fills(
-    rows: DataFrame,
-    institutions: Sequence[str],
-    daily_rates: DataFrame | None = None,
-    upload: str = "export_id",
+    rows: DataFrame, institutions: Sequence[str], daily_rates: DataFrame | None = None
 ) -> DataFrame:
     """The fills among the typed rows of ``institutions``, in one pass over all layouts.
 
-    Each keeps its place, ``upload`` and ``row_seq``, and gets its layout's ``source_rank``.
+    Each keeps its place in its export or workbook, and gets its layout's ``source_rank``.
     The vault needs ``daily_rates``.
     """
     layouts = {name: LAYOUTS[name]() for name in institutions}
@@ -200,8 +197,7 @@ def normalize_fills(
         .where(by_layout(lambda layout: layout.keep))
         .select(
             recode("institution", ranks).alias("source_rank"),
-            upload,
-            "row_seq",
+            *(name for name in _STACKING_ORDER if name in rows.columns),
             F.expr("institution AS financial_institution"),
             *(name if name in unchanged else column(name) for name in FILL_COLUMNS),
         )
@@ -256,10 +252,17 @@ def replace_days(superseded: DataFrame, fresh: DataFrame) -> DataFrame:
     """The fresh rows, each in place of the ``superseded`` rows of its investor, day and ticker.
 
     Every row gets an ``outcome``: ``replaced`` or ``added``. A replacement inherits the id of the
-    last row it replaces, so applying it again changes nothing; an added row has no id yet.
+    last row it replaces; an added row has no id yet. A row that only repeats the single one that
+    it replaces is not ``is_changed``.
     """
-    key = list(TRADE_DAY_KEY)
-    inherited = superseded.groupBy(*key).agg(F.expr("max(entry_id) AS entry_id"))
+    key, content = list(TRADE_DAY_KEY), f"struct({', '.join((*TRADE_LABELS, *TRADE_FIGURES))})"
+    inherited = superseded.groupBy(*key).agg(
+        F.expr("max(entry_id) AS entry_id"),
+        F.expr(f"if(count(*) = 1, max({content}), NULL) AS only_row"),
+    )
     return fresh.join(inherited, key, "left").selectExpr(
-        "entry_id", *TRADE_COLUMNS, "if(entry_id IS NULL, 'added', 'replaced') AS outcome"
+        "entry_id",
+        *TRADE_COLUMNS,
+        "if(entry_id IS NULL, 'added', 'replaced') AS outcome",
+        f"NOT only_row <=> {content} AS is_changed",
     )

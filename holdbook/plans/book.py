@@ -15,10 +15,13 @@ from holdbook.operators.joins import KeySet
 from holdbook.operators.lookups import replace_lists
 from holdbook.operators.market import Market, observed_closes, observed_rates
 from holdbook.operators.panel import build_panel
+from holdbook.operators.rows import stack
 from holdbook.operators.selection import Selection, select_securities, select_spans
+from holdbook.operators.wide import narrow
 from holdbook.session import allow_repeated_json_names, materialize, scratch_folder
 from holdbook.sources.documents import FIGURE_SECTIONS, parse_documents
 from holdbook.sources.landing import LOOSE_IDS_ABOVE, Landing, WithFetched
+from holdbook.sources.runs import View
 from holdbook.sources.store import TableStore
 
 
@@ -27,7 +30,8 @@ class Book:
 
     Where a refresh has stored a derived table, such as rates or companies, the stored one
     is used; otherwise it is derived from landed input. Each view is built once, so a book
-    keeps seeing the tables as they were until it is :meth:`reopened`.
+    keeps seeing the tables as they were until it is :meth:`reopened`. It sees no run that is
+    published after it was opened, so its ledger, prices and panel are those of one run.
     """
 
     def __init__(
@@ -37,17 +41,19 @@ class Book:
         warehouse_dir: str | None = None,
         as_of: date = VALUATION_DATE,
         selection: Selection | None = None,
+        view: View | None = None,
     ):
         allow_repeated_json_names(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self.selection = selection or Selection()
+        self._view = view
         register = TableStore(spark, warehouse_dir) if warehouse_dir else None
         self.landing = Landing(spark, data_dir, register)
         self._stored, self._opening = self.landing.tables, Lock()
         if warehouse_dir:
-            self._stored = TableStore(spark, warehouse_dir, seed=self.landing.tables)
+            self._stored = TableStore(spark, warehouse_dir, self.landing.tables, view).snapshot()
 
     @property
     def warehouse(self) -> TableStore:
@@ -55,13 +61,19 @@ class Book:
         with self._opening:
             if self._stored is self.landing.tables:
                 root = scratch_folder(self.spark, "warehouse")
-                self._stored = TableStore(self.spark, root, seed=self.landing.tables)
+                self._stored = TableStore(self.spark, root, self.landing.tables).snapshot()
         return self._stored
 
     def reopened(self, as_of: date | None = None, selection: Selection | None = None) -> Book:
         """A book that sees what has been written since, optionally of another day or selection."""
         folders = (self.data_dir, self.warehouse.folder.path)
-        return Book(self.spark, *folders, as_of or self.as_of, selection or self.selection)
+        scope = (as_of or self.as_of, selection or self.selection)
+        return Book(self.spark, *folders, *scope, self._view)
+
+    def through(self, view: View) -> Book:
+        """A book that reads and writes the warehouse as a step of a run."""
+        folders = (self.data_dir, self.warehouse.folder.path)
+        return Book(self.spark, *folders, self.as_of, self.selection, view)
 
     @cached_property
     def lookups(self) -> DataFrame:
@@ -160,6 +172,16 @@ class Book:
             return self._stored.read(schemas.EARNINGS)
         return fundamentals.earnings(self.documents("Earnings"))
 
+    @cached_property
+    def quarters(self) -> DataFrame:
+        """A row per company, statement and quarter, with a map of its ``items``."""
+        if not all(map(self._stored.has, schemas.STATEMENTS.values())):
+            return fundamentals.statement_quarters(self.documents("Financials"))
+        return stack(
+            narrow(self._stored.read(table), table.columns).selectExpr("*", f"'{n}' statement_name")
+            for n, table in schemas.STATEMENTS.items()
+        )
+
     @cached_property
     def classes(self) -> DataFrame:
         """Computed once if the selection filters by them, as reports also label by them."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdbook import schemas
 from holdbook.defaults import VALUATION_DATE
-from holdbook.operators import addresses, fundamentals, sector_model, wide
+from holdbook.operators import addresses, fundamentals, look_through, sector_model, wide
 from holdbook.operators.joins import KeySet, unseen
 from holdbook.operators.loose_geocoding import geocode_loosely
 from holdbook.operators.rows import stack
@@ -129,11 +129,11 @@ def _coverage(store: TableStore) -> DataFrame:
     return companies.join(totals, "ticker", "left").fillna(0, counts)
 
 
-def store_fundamentals(book: Book, history_key: Sequence[str] = fundamentals.PERIOD_KEY) -> None:
-    """Parse the documents of traded shares once, and merge them into the six tables."""
+def store_documents(
+    book: Book, fetched: DataFrame, history_key: Sequence[str] = fundamentals.PERIOD_KEY
+) -> DataFrame:
+    """Parse documents once and merge them into the six tables; return the unusable ones."""
     store = book.warehouse
-    shares = KeySet(materialize(book.universe.where(F.col("route") == MARKET)), ["ticker"])
-    fetched = shares.inside(book.landing.read_spread(schemas.FUNDAMENTALS_DOCS))
     parsed = materialize(documents.parse_documents(fetched))
     profiles = fundamentals.profiles(parsed)
 
@@ -155,8 +155,8 @@ def store_fundamentals(book: Book, history_key: Sequence[str] = fundamentals.PER
         store_companies,
         store_figures,
         lambda: append_unseen(store, EARNINGS, fundamentals.earnings(parsed), history_key),
-        lambda: store.publish("rejected_documents", documents.rejected_documents(parsed)),
     )
+    return documents.rejected_documents(parsed)
 
 
 def fundamentals_refresh(
@@ -174,7 +174,10 @@ def fundamentals_refresh(
     in ``rejected_documents``.
     """
     book = Book(spark, data_dir, warehouse_dir)
-    store_fundamentals(book, fundamentals.PERIOD_KEY if extend_histories else ["ticker"])
+    shares = KeySet(book.universe.where(F.col("route") == MARKET), ["ticker"])
+    fetched = shares.inside(book.landing.read_spread(schemas.FUNDAMENTALS_DOCS))
+    history_key = fundamentals.PERIOD_KEY if extend_histories else ["ticker"]
+    book.warehouse.publish("rejected_documents", store_documents(book, fetched, history_key))
     return _coverage(book.warehouse)
 
 
@@ -198,6 +201,19 @@ def key_ratios_view(
     return fundamentals.key_ratios(book.figures, book.spans)
 
 
+def look_through_financials(
+    spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
+) -> DataFrame:
+    """Each investor's share in EUR of every line item of their companies, and what it is priced at.
+
+    Balance sheets count as of their latest quarter, income and cash flow over the latest four. The
+    ``price_multiple`` of net income is thus the price-to-earnings ratio of the holdings as a whole.
+    """
+    book = Book(spark, data_dir, as_of=as_of, selection=Selection(start=as_of))
+    figures = look_through.trailing_figures(book.quarters, book.rates, as_of)
+    return look_through.owned_figures(book.panel(), book.figures, figures)
+
+
 def earnings_at_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the latest earnings that were already public, free of hindsight."""
     book = Book(spark, data_dir)

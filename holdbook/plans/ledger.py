@@ -15,7 +15,8 @@ from holdbook.operators.lookups import follow_renames, mark_effective, replace_l
 from holdbook.operators.market import daily_rates
 from holdbook.operators.rows import stack
 from holdbook.plans.book import Book
-from holdbook.plans.merging import append_numbered, upsert_changes
+from holdbook.plans.merging import append_numbered, with_new_ids
+from holdbook.plans.summaries import read_years
 from holdbook.schemas import (
     BROKER_EXPORTS,
     LOADED_LOOKUPS,
@@ -27,6 +28,7 @@ from holdbook.schemas import (
 from holdbook.session import materialize, run_together
 from holdbook.sources import exports, workbooks
 from holdbook.sources.landing import LOOSE_IDS_ABOVE
+from holdbook.sources.store import last_id
 
 # What an insert-only merge takes to be the same ledger row.
 LEDGER_MERGE_KEY = (*TRADE_DAY_KEY, "financial_institution", "transaction_type")
@@ -178,12 +180,24 @@ def ledger_refresh(
     return append_numbered(book.warehouse, TRADE_LEDGER, fresh, LEDGER_MERGE_KEY)
 
 
-def upsert_ledger(book: Book, fresh: DataFrame) -> DataFrame:
-    """Write ``fresh`` in place of the stored rows of the same days, and return the ledger."""
-    days = KeySet(fresh, TRADE_DAY_KEY)
-    changes = trades.replace_days(days.inside(book.ledger), fresh)
-    others = days.outside(book.ledger)
-    return upsert_changes(book.warehouse, TRADE_LEDGER, changes, lambda _: others)
+def upsert_ledger(book: Book, fresh: DataFrame, newest_id: int | None = None) -> DataFrame:
+    """Write ``fresh`` in place of the stored rows of the same days, and return the ledger.
+
+    Only the years of ``fresh`` are compared, and only rows that differ are written, but the very
+    first write takes all of the seed along. A caller that knows the ``newest_id`` spares a scan.
+    """
+    store, days = book.warehouse, KeySet(fresh, TRADE_DAY_KEY)
+    is_first = not store.has_written(TRADE_LEDGER)
+    stored = book.ledger if is_first else read_years(store, TRADE_LEDGER, fresh, "transaction_date")
+    newest_id = last_id(book.ledger, TRADE_LEDGER) if newest_id is None else newest_id
+    merged = with_new_ids(trades.replace_days(days.inside(stored), fresh), TRADE_LEDGER, newest_id)
+    kept = days.outside(book.ledger).withColumn("outcome", F.lit("kept"))
+    whole = kept.unionByName(merged.drop("is_changed"))
+    if is_first:
+        return store.replace(TRADE_LEDGER, whole)
+    if not merged.where("is_changed").isEmpty():
+        store.upsert(TRADE_LEDGER, merged.where("is_changed"))
+    return whole
 
 
 def ledger_upsert(
@@ -215,9 +229,8 @@ def _unpacked_workbooks(book: Book) -> DataFrame:
 
 def _import_workbooks(book: Book) -> DataFrame:
     unpacked = _unpacked_workbooks(book)
-    fills = trades.normalize_fills(
-        workbooks.typed_sheet_rows(unpacked), trades.SECURITY_INSTITUTIONS, upload="workbook_id"
-    )
+    rows = workbooks.typed_sheet_rows(unpacked)
+    fills = trades.normalize_fills(rows, trades.SECURITY_INSTITUTIONS)
     imported, _ = run_together(
         book.spark,
         lambda: book.warehouse.publish("workbook_trades", fills),

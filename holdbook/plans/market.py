@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,25 +12,26 @@ from holdbook import schemas
 from holdbook.defaults import RUN_DATE, VALUATION_DATE
 from holdbook.functions.dates import within
 from holdbook.operators import audits, prices
-from holdbook.operators.joins import fits_broadcast, lookup_join, mark_unseen
+from holdbook.operators.joins import broadcast_if_small, lookup_join, mark_unseen
 from holdbook.operators.lookups import benchmark_series
 from holdbook.operators.market import (
     FX_HISTORY_START,
     FX_SYMBOLS,
     daily_closes,
     daily_rates,
+    first_stored_bars,
     observed_rates,
 )
 from holdbook.operators.positions import action_days
 from holdbook.operators.rows import stack
-from holdbook.operators.securities import MARKET, feed_requests, on_route
+from holdbook.operators.securities import MARKET, on_route
 from holdbook.plans.book import Book
-from holdbook.plans.merging import append_numbered, append_unseen, upsert_changes, with_new_ids
+from holdbook.plans.merging import append_numbered, append_unseen, with_new_ids
+from holdbook.plans.summaries import PRICE_SUMMARY, TickerYears, highest_id
 from holdbook.schemas import BAR_KEY, FEED_FILES, LIVE_QUOTES, PRICE_BARS
-from holdbook.session import materialize, run_together, scratch_folder
-from holdbook.sources import feeds, fetch, quotes
-from holdbook.sources.landing import Landing
-from holdbook.sources.store import TableStore, last_id
+from holdbook.session import materialize, run_together
+from holdbook.sources import feeds, quotes
+from holdbook.sources.store import last_id
 
 ACTION_KEY = ("ticker", "transaction_date", "action_kind")
 
@@ -41,60 +41,6 @@ def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return Book(spark, data_dir).universe
 
 
-def fetch_into(
-    landing: TableStore,
-    requests: DataFrame,
-    source: fetch.Remote | Landing,
-    json_feeds: Sequence[str] = (),
-) -> DataFrame:
-    """Have ``requests`` answered, remotely or from what has landed earlier; return their outcomes.
-
-    The answers are appended to their tables in ``landing``. ``json_feeds`` names those of
-    :data:`holdbook.sources.fetch.JSON_FEEDS` that are among the requests.
-    """
-    requests, tables = materialize(requests), {feed: fetch.JSON_FEEDS[feed] for feed in json_feeds}
-    if isinstance(source, Landing):
-        earlier = (fetch.as_answers(source.read(table), feed) for feed, table in tables.items())
-        answers = fetch.replay(requests, stack([source.read(FEED_FILES), *earlier]))
-    else:
-        newest = max(last_id(landing.read(t), t) for t in (FEED_FILES, *tables.values()))
-        answers = fetch.fetch_remote(requests, source, newest + 1)
-    answers = materialize(answers)
-    landed = [(table, fetch.as_json_rows(answers, feed)) for feed, table in tables.items()]
-    landed.append((FEED_FILES, answers.where(~F.col("feed").isin(*fetch.JSON_FEEDS))))
-    run_together(
-        landing.spark,
-        *(partial(append_unseen, landing, table, rows, table.identity) for table, rows in landed),
-    )
-    return fetch.fetch_outcomes(requests, answers)
-
-
-def feed_fetch_outcomes(
-    spark: SparkSession,
-    data_dir: str,
-    landing_dir: str | None = None,
-    *,
-    address_template: str | None = None,
-    fetcher: fetch.Fetcher | None = None,
-    connections: int = 8,
-    with_json: bool = False,
-) -> DataFrame:
-    """Fetch every feed that a run needs, and report how each request went.
-
-    Requests go to ``address_template`` through ``fetcher``, on the executors. Without
-    either they are answered from the files in ``data_dir``, which replays an earlier
-    fetch. All answers, failures too, are appended to ``feed_files`` in ``landing_dir``.
-    ``with_json`` also asks for every traded share's ``quote`` and ``fundamentals``, which
-    land in ``live_quotes`` and ``fundamentals_docs``.
-    """
-    book = Book(spark, data_dir)
-    landing = TableStore(spark, landing_dir or scratch_folder(spark, "landing"))
-    json_feeds = list(fetch.JSON_FEEDS) if with_json else []
-    requests = feed_requests(book.universe, book.lookups, json_feeds)
-    remote = fetch.Remote.of(address_template, fetcher, connections)
-    return fetch_into(landing, requests, remote or book.landing, json_feeds)
-
-
 def feed_bars_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed bar for every dated line of the landed end-of-day files."""
     return feeds.end_of_day_bars(Book(spark, data_dir).landing.read_spread(FEED_FILES))
@@ -124,27 +70,28 @@ def live_quotes_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quoted_bars(Book(spark, data_dir))
 
 
-def landed_bars(book: Book) -> DataFrame:
-    """Every bar in the landed feeds and quotes, whether or not its ticker is traded."""
-    files = book.landing.read(FEED_FILES)
-    spread = book.landing.read_spread(FEED_FILES)
-    return prices.candidate_bars(
-        end_of_day=feeds.end_of_day_bars(spread),
-        quotes=_quoted_bars(book),
-        navs=feeds.fund_navs(spread),
-        exchange=feeds.exchange_bars(files),
+def file_bars(files: DataFrame) -> DataFrame:
+    """Every candidate bar in some feed files, whether or not its ticker is traded."""
+    downloads = feeds.newest_downloads(files)
+    return prices.file_candidates(
+        end_of_day=feeds.end_of_day_bars(files),
+        navs=feeds.fund_navs(files),
+        exchange=feeds.exchange_bars(downloads),
+        downloads=downloads,
     )
 
 
-def _fresh_bars(book: Book) -> DataFrame:
-    return prices.combine_sources(landed_bars(book), book.universe)
+def _fresh_bars(book: Book, universe: DataFrame) -> DataFrame:
+    filed = file_bars(book.landing.read_spread(FEED_FILES))
+    return prices.combine_sources(stack([filed, prices.quote_candidates(_quoted_bars(book))]), universe)
 
 
 def fresh_price_bars(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """One fresh bar per traded ticker and day, out of all five price sources."""
-    return _fresh_bars(Book(spark, data_dir, warehouse_dir))
+    book = Book(spark, data_dir, warehouse_dir)
+    return _fresh_bars(book, book.universe)
 
 
 def daily_prices(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
@@ -206,13 +153,45 @@ def corporate_actions_refresh(
     return append_numbered(book.warehouse, schemas.CORPORATE_ACTIONS, fresh, ACTION_KEY)
 
 
-def store_prices(book: Book, landed: DataFrame) -> DataFrame:
-    """Merge the :func:`landed_bars` of traded tickers into the stored prices, and return those."""
-    universe = materialize(book.universe)
-    routes = F.broadcast(universe) if fits_broadcast(universe) else universe
-    changes = prices.price_changes(book.bars, prices.combine_sources(landed, routes), universe)
-    others = partial(prices.unchanged_bars, book.bars)
-    return upsert_changes(book.warehouse, PRICE_BARS, changes, others).drop("bar_id")
+def _store_first_prices(book: Book, fresh: DataFrame, universe: DataFrame) -> DataFrame:
+    """The first write takes all of the seed along, so it merges whole tables in a single pass."""
+    limits = prices.series_limits(first_stored_bars(book.bars), universe)
+    merged = prices.merge_bars(book.bars, fresh, prices.first_accepted(limits))
+    new_id = F.monotonically_increasing_id() + (last_id(book.bars, PRICE_BARS) + 1)
+    numbered = merged.withColumn("bar_id", F.coalesce("bar_id", new_id)).drop("is_changed")
+    written = book.warehouse.replace(PRICE_BARS, numbered)
+    PRICE_SUMMARY.updated(book.warehouse)
+    return written
+
+
+def store_prices(book: Book, fresh: DataFrame, universe: DataFrame) -> DataFrame:
+    """Merge fresh bars into the stored prices; return those, each with its ``outcome``.
+
+    Fresh bars are first set against the summary of each ticker and year. Stored bars are read only
+    where that leaves a change possible, and only those that do change are written.
+    """
+    store = book.warehouse
+    if not store.has_written(PRICE_BARS):
+        return _store_first_prices(book, fresh, universe)
+    summary, fresh = run_together(
+        book.spark, lambda: PRICE_SUMMARY.updated(store), lambda: materialize(fresh)
+    )
+    accepted = prices.first_accepted(prices.summary_limits(summary, universe))
+    checks = materialize(prices.year_checks(fresh, summary, accepted).where("is_open"))
+    years = TickerYears(stack([checks, summary.where("NOT is_tidy")]))
+    if not years:
+        return book.bars.withColumn("outcome", F.lit("kept"))
+
+    stored = years.read(store, PRICE_BARS)
+    offered = years.keys.inside(fresh.withColumn("year", F.year("price_date")))
+    merged = prices.merge_bars(stored, offered, accepted).where("is_changed OR outcome <> 'kept'")
+    merged = with_new_ids(merged, PRICE_BARS, highest_id(summary))
+    changed, undated = merged.where("is_changed"), stored.where("price_date IS NULL")
+    if not stack([changed, undated]).isEmpty():
+        store.upsert(PRICE_BARS, changed, cleared=undated)
+    PRICE_SUMMARY.write(store, prices.with_merged_digests(PRICE_SUMMARY.read(store), checks))
+    outcomes = merged.select("bar_id", "outcome")
+    return store.read(PRICE_BARS).join(outcomes, "bar_id", "left").fillna("kept", ["outcome"])
 
 
 def security_prices_refresh(
@@ -224,7 +203,9 @@ def security_prices_refresh(
     ``kept``, ``replaced`` or ``added``.
     """
     book = Book(spark, data_dir, warehouse_dir)
-    return store_prices(book, landed_bars(book))
+    universe = materialize(book.universe)
+    fresh = _fresh_bars(book, broadcast_if_small(universe))
+    return store_prices(book, fresh, universe).drop("bar_id")
 
 
 def exchange_export_refresh(
@@ -239,7 +220,8 @@ def exchange_export_refresh(
     files = book.landing.read(FEED_FILES)
 
     def append_new_bars() -> DataFrame:
-        marked = materialize(mark_unseen(feeds.exchange_bars(files), book.bars, BAR_KEY))
+        bars = feeds.exchange_bars(feeds.newest_downloads(files)).drop("version")
+        marked = materialize(mark_unseen(bars, book.bars, BAR_KEY))
         new = marked.where("is_new").withColumn("provisional", F.lit(False))
         newest = last_id(book.bars, PRICE_BARS)
         book.warehouse.append(PRICE_BARS, with_new_ids(new, PRICE_BARS, newest))
@@ -265,7 +247,7 @@ def price_restatement_audit(
 ) -> DataFrame:
     """How fresh prices disagree with stored ones, to be read before history is restated."""
     book = Book(spark, data_dir, warehouse_dir)
-    return audits.price_restatements(book.closes, _fresh_bars(book))
+    return audits.price_restatements(book.closes, _fresh_bars(book, book.universe))
 
 
 def split_audit(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:

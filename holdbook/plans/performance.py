@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdbook.defaults import COMPARISON_INDICES, VALUATION_DATE
-from holdbook.operators import attribution, performance, positions, risk
+from holdbook.operators import attribution, costs, performance, positions, risk
 from holdbook.operators.benchmarks import benchmark_levels, compare_to_benchmarks
 from holdbook.operators.money_weighted import money_weighted_returns
 from holdbook.operators.panel import build_panel
@@ -34,6 +34,13 @@ def daily_value_and_flows(
     return performance.with_cumulative_flows(_daily_totals(spark, data_dir, as_of))
 
 
+def trading_costs(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
+    """What each institution cost each investor per year, against what they traded and held."""
+    book = Book(spark, data_dir, as_of=as_of)
+    trades = positions.countable_trades(book.ledger, as_of)
+    return costs.yearly_costs(trades, performance.daily_totals(book.panel()))
+
+
 def cash_account(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
     """Each investor's uninvested cash, and the outside money that their purchases needed."""
     accounts = performance.with_cash(_daily_totals(spark, data_dir, as_of))

@@ -8,16 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdbook.defaults import BROKER, RUN_DATE, VALUATION_DATE, VAULT
-from holdbook.operators import audits, holdings, lots, positions
+from holdbook.operators import audits, holdings, liquidity, lots, positions
 from holdbook.operators.joins import KeySet
+from holdbook.operators.market import Market
 from holdbook.operators.panel import build_panel, build_panel_from_held_days
 from holdbook.operators.securities import CLASS_COLUMNS, ETF_LABEL, OTHER_LABEL, with_classes
 from holdbook.operators.selection import Selection, facet_values
 from holdbook.plans.book import Book
 from holdbook.plans.ledger import fresh_ledger_rows, upsert_ledger
-from holdbook.schemas import ADJUSTED_CLOSES, PANEL_END, POSITION_KEY, POSITION_PANEL
+from holdbook.plans.panel_upkeep import ending_on, panel_end, store_panel
+from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY, POSITION_PANEL
 from holdbook.session import run_together
-from holdbook.sources.store import TableStore
 
 DIRECT_INSTITUTIONS = (BROKER, VAULT)
 
@@ -57,24 +58,6 @@ def running_holdings(
     return days.select(*_DAY_KEY, "quantity_cum", "transaction_currency")
 
 
-def store_panel(book: Book) -> DataFrame:
-    """Replace the stored panel and note the day that it ends on; return it as written."""
-    panel = book.panel(*ADJUSTED_CLOSES)
-    written = book.warehouse.replace(POSITION_PANEL, panel.select(*POSITION_PANEL.columns))
-    book.warehouse.replace(PANEL_END, book.spark.sql(f"SELECT DATE '{book.as_of}' AS as_of"))
-    return written
-
-
-def _panel_end(store: TableStore, expected: date | None) -> date | None:
-    """The day through which the stored panel was built, or none if there is no whole one."""
-    if not store.has(PANEL_END):
-        return None
-    end = store.read(PANEL_END).first().as_of
-    if expected not in (None, end):
-        raise ValueError(f"the stored panel ends on {end}; rebuild it to move that to {expected}")
-    return end
-
-
 def position_panel(
     spark: SparkSession,
     data_dir: str,
@@ -132,7 +115,9 @@ def position_panel_increment(
     """
     loading = Book(spark, data_dir, warehouse_dir, run_date)
     store = loading.warehouse
-    stored_end = _panel_end(store, as_of)
+    stored_end = panel_end(store)
+    if stored_end and as_of not in (None, stored_end):
+        raise ValueError(f"the stored panel ends on {stored_end}; a refresh moves that to {as_of}")
     as_of = stored_end or as_of or VALUATION_DATE
     book = loading.reopened(as_of)
     stored, fresh = run_together(
@@ -144,8 +129,10 @@ def position_panel_increment(
     trades = touched.inside(upsert_ledger(book, fresh))
     spans = positions.holding_spans(positions.position_events(trades, book.actions, as_of), as_of)
     panel = build_panel(spans, book.market(*ADJUSTED_CLOSES, held=fresh))
-    rebuilt = store.upsert(POSITION_PANEL, panel, cleared=fresh)
-    return audits.panel_changes(touched.inside(stored), rebuilt)
+    before = touched.inside(stored)
+    months = before.selectExpr(*POSITION_KEY, "trunc(panel_date, 'month') AS panel_date")
+    rebuilt = store.upsert(POSITION_PANEL, panel, cleared=months, note=ending_on(as_of))
+    return audits.panel_changes(before, rebuilt)
 
 
 def institution_panel(
@@ -187,6 +174,22 @@ def position_weights(
     return holdings.position_weights(book.spans, book.market())
 
 
+def position_liquidity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = VALUATION_DATE,
+    count: int = liquidity.USUAL_BARS,
+) -> DataFrame:
+    """Every position's day with the market's volume and turnover, and the days it takes to trade.
+
+    Those are its value over the mean EUR turnover of the security's latest ``count`` bars.
+    """
+    book = Book(spark, data_dir, as_of=as_of)
+    market = Market(liquidity.traded_closes(book.bars, count), book.rates, as_of)
+    return liquidity.days_to_trade(build_panel(book.spans, market))
+
+
 def holding_periods(
     spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 
@@ -10,15 +11,17 @@ from dataclasses import dataclass, field
 class Table:
     """A named table.
 
-    ``types`` maps each column to its SQL type. Rows with the same ``key`` stand for the
-    same thing, and an upsert replaces them together. ``partitions`` maps folder names to the
-    SQL expressions that fill them. A ``wide`` table has further columns, named by its data.
+    ``types`` maps each column to its SQL type. Rows that agree in the columns or expressions of
+    ``key`` stand for the same thing, and an upsert replaces them together. ``partitions`` maps a
+    folder name to the SQL expression that fills it, and files are sorted by ``order``. A ``wide``
+    table has further columns, named by its data.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
+    order: tuple[str, ...] = ()
     wide: bool = False
 
     @property
@@ -39,6 +42,18 @@ class Table:
         """The columns by which a row that is delivered again is recognised."""
         return self.key if self.id_column in self.key else (self.id_column,)
 
+    @property
+    def key_columns(self) -> list[str]:
+        return self._columns_in(self.key)
+
+    @property
+    def key_fixes_partition(self) -> bool:
+        """Whether all rows of a key lie in one partition."""
+        return set(self._columns_in(self.partitions.values())) <= set(self.key_columns)
+
+    def _columns_in(self, expressions: Iterable[str]) -> list[str]:
+        return [name for name in re.findall(r"\w+", " ".join(expressions)) if name in self.types]
+
 
 def _typed(sql_type: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, sql_type)
@@ -47,6 +62,7 @@ def _typed(sql_type: str, *names: str) -> dict[str, str]:
 POSITION_KEY = ("investor_id", "ticker")
 TRADE_DAY_KEY = ("investor_id", "transaction_date", "ticker")
 BAR_KEY = ("ticker", "price_date")
+TICKER_YEAR = ("ticker", "year")
 
 TRADE_LABELS = ("financial_institution", "transaction_type", "transaction_currency")
 TRADE_FIGURES = (
@@ -145,6 +161,29 @@ LOOKUP_WORKBOOKS = Table(
     "lookup_workbooks", {"workbook_id": "bigint", "list_name": "string", "file_bytes": "binary"}
 )
 
+# What fetching keeps beside the answers that it lands.
+
+NEWEST_ANSWERS = Table(
+    "newest_answers",
+    {
+        "file_id": "bigint",
+        **_typed("string", "ticker", "feed"),
+        "is_failure": "boolean",
+        "digest": "binary",
+    },
+)
+FETCH_LOG = Table(
+    "fetch_log",
+    {
+        "run_no": "int",
+        **_typed("string", "ticker", "feed"),
+        "attempts": "int",
+        "outcome": "string",
+        **_typed("bigint", "file_id", "landed_file_id"),
+        "fetch_error": "string",
+    },
+)
+
 # The warehouse.
 
 TRADE_TYPES = {
@@ -172,6 +211,7 @@ PRICE_BARS = Table(
     },
     key=BAR_KEY,
     partitions=_BY_PRICE_YEAR,
+    order=("ticker",),
 )
 BENCHMARK_BARS = Table(
     "benchmark_bars",
@@ -209,10 +249,9 @@ POSITION_PANEL = Table(
         **_typed("double", "quantity_cum", *CLOSES, "market_exchange_rate"),
         **_typed("double", "value_eur", "dividend_eur"),
     },
-    key=POSITION_KEY,
+    key=(*POSITION_KEY, "trunc(panel_date, 'month')"),
     partitions={"panel_year": "year(panel_date)"},
 )
-PANEL_END = Table("position_panel_end", {"as_of": "date"})
 COMPANIES = Table(
     "companies",
     {
@@ -261,6 +300,92 @@ STATEMENTS = {
     for name in STATEMENT_NAMES
 }
 
+# Deliveries as the runs have parsed them.
+
+_CANDIDATE_TYPES = {
+    **_typed("string", "ticker", "route", "bar_source"),
+    "price_date": "date",
+    "recency": "array<bigint>",
+    **_typed("double", *BAR_FIGURES, "turnover"),
+}
+PARSED_BARS = Table("parsed_bars", _CANDIDATE_TYPES, partitions=_BY_PRICE_YEAR)
+PARSED_QUOTES = Table("parsed_quotes", _CANDIDATE_TYPES, partitions=_BY_PRICE_YEAR)
+PARSED_ACTIONS = Table(
+    "parsed_actions",
+    {
+        "file_id": "bigint",
+        "line_no": "int",
+        "ticker": "string",
+        "transaction_date": "date",
+        "action_kind": "string",
+        "action_value": "double",
+    },
+)
+PARSED_EXPORTS = Table(
+    "parsed_exports",
+    {
+        **_typed("bigint", "export_id", "workbook_id", "investor_id"),
+        "row_seq": "int",
+        "transaction_date": "date",
+        **_typed("string", "institution", "symbol", "event_label", "currency"),
+        **_typed("double", "quantity", "price", "rate", "fee", "total"),
+    },
+    # Storage fees follow from all of an investor's gold trades, so those are kept together.
+    partitions={"shelf": "if(institution = 'vault', 'vault', string(year(transaction_date)))"},
+)
+EARLY_RATES = Table("early_rates", FX_SERIES.types)
+
+# What spares a run the reading of history.
+
+LEDGER_YEARS = Table(
+    "ledger_years",
+    {
+        "ticker": "string",
+        "year": "int",
+        "is_fund": "boolean",
+        **_typed("date", "first_trade_date", "last_trade_date"),
+        "highest_id": "bigint",
+    },
+)
+PRICE_YEARS = Table(
+    "price_years",
+    {
+        "ticker": "string",
+        "year": "int",
+        **_typed("date", "first_date", "last_date", "newest_final_date"),
+        "provisional_dates": "array<date>",
+        **_typed("bigint", "days", "highest_id", "digest", "merged_digest"),
+        "is_tidy": "boolean",
+        **_typed("double", *CLOSES),
+    },
+)
+TICKER_LIMITS = Table(
+    "ticker_limits", {**_typed("string", "ticker", "route"), "first_accepted": "date"}
+)
+_POSITION_FIGURES = {
+    "investor_id": "bigint",
+    "ticker": "string",
+    "panel_days": "bigint",
+    **_typed("double", "trade_cash_eur", "dividend_eur"),
+    "last_date": "date",
+    **_typed("double", "quantity_cum", "value_eur"),
+    "restated_days": "bigint",
+}
+POSITION_ENDS = Table(
+    "position_ends",
+    {
+        **_POSITION_FIGURES,
+        **_typed("double", "units", "basis"),
+        "transaction_currency": "string",
+        "is_foreign": "boolean",
+    },
+)
+RUN_HISTORY = Table(
+    "run_history",
+    {"run_no": "int", "run_date": "date", **_POSITION_FIGURES},
+    partitions={"run_month": "trunc(run_date, 'month')"},
+)
+
 # Tables that streams keep current.
 
 _DELIVERED_BAR_TYPES = {
@@ -287,6 +412,7 @@ LIVE_BARS = Table(
         "quote_count": "bigint",
     },
     key=BAR_KEY,
+    partitions={"price_month": "trunc(price_date, 'month')"},
 )
 QUOTES_SET_ASIDE = Table(
     "quotes_set_aside", {**LIVE_QUOTES.types, "reason": "string"}, key=("quote_id",)

@@ -41,14 +41,9 @@ def _cell(position: int) -> Column:
 
 
 def _split_lines(files: DataFrame, lines: str, skipped: int, separator: str) -> DataFrame:
-    numbered = files.selectExpr("file_id", "feed", "ticker", f"posexplode({lines}) AS (at, line)")
-    return numbered.selectExpr(
-        "file_id",
-        "feed",
-        "ticker",
-        f"at + {skipped + 1} AS line_no",
-        f"split(line, '{separator}') AS cells",
-    )
+    numbered = files.selectExpr("*", f"posexplode({lines}) AS (at, line)")
+    cells = f"split(line, '{separator}') AS cells"
+    return numbered.selectExpr("*", f"at + {skipped + 1} AS line_no", cells)
 
 
 def _has_its_header() -> Column:
@@ -133,22 +128,25 @@ def _has_its_name() -> Column:
     return case_of("feed", {NAV: is_nav_name, EXCHANGE: _download_date().isNotNull()})
 
 
+def _downloads(files: DataFrame) -> DataFrame:
+    copy = F.regexp_extract("file_name", _EXCHANGE_FILE_NAME, 2).try_cast("int")
+    named = {"file_date": _download_date(), "copy_number": F.coalesce(copy + 1, F.lit(1))}
+    downloads = files.where(f"feed = '{EXCHANGE}' AND body IS NOT NULL").withColumns(named)
+    return downloads.where("file_date IS NOT NULL")
+
+
+def newest_downloads(files: DataFrame) -> DataFrame:
+    """Each ticker's newest of the :func:`exchange_versions`, with a ``version`` that sorts so."""
+    version = F.expr("array(unix_date(file_date), copy_number, file_id)")
+    return keep_last(_downloads(files).withColumn("version", version), ["ticker"], "version")
+
+
 def exchange_versions(files: DataFrame) -> DataFrame:
     """Which of a ticker's exchange downloads is the oldest, the newest or superseded.
 
     The date in the name decides, then the copy number that a browser adds, then arrival.
     """
-    copy = F.regexp_extract("file_name", _EXCHANGE_FILE_NAME, 2).try_cast("int")
-    downloads = (
-        files.where(f"feed = '{EXCHANGE}' AND body IS NOT NULL")
-        .select(
-            "file_id",
-            "ticker",
-            _download_date().alias("file_date"),
-            F.coalesce(copy + 1, F.lit(1)).alias("copy_number"),
-        )
-        .where("file_date IS NOT NULL")
-    )
+    downloads = _downloads(files).select("file_id", "ticker", "file_date", "copy_number")
     version = "struct(file_date, copy_number, file_id)"
     return with_group_totals(
         downloads, ["ticker"], f"min({version}) AS oldest", f"max({version}) AS newest"
@@ -166,11 +164,10 @@ def open_from_previous_close(bars: DataFrame) -> DataFrame:
     return bars.withColumn("opening_price", previous_close).where("opening_price IS NOT NULL")
 
 
-def _exchange_lines(files: DataFrame) -> DataFrame:
-    downloads = files.where((F.col("feed") == EXCHANGE) & _has_its_name())
+def _exchange_lines(downloads: DataFrame, origin: str) -> DataFrame:
     lines = _split_lines(downloads, _LINES, 0, ";")
     typed = lines.where("line_no > 2").select(
-        "file_id",
+        origin,
         "line_no",
         "ticker",
         parse_iso_date(_cell(1)).alias("price_date"),
@@ -182,22 +179,25 @@ def _exchange_lines(files: DataFrame) -> DataFrame:
     return typed.where("price_date IS NOT NULL")
 
 
-def exchange_bars(files: DataFrame) -> DataFrame:
-    """A bar per date of each ticker's newest exchange download, which states no open."""
-    newest = exchange_versions(files).where("is_newest").select("file_id")
-    lines = _exchange_lines(files.join(newest, "file_id", "left_semi"))
+def exchange_bars(downloads: DataFrame) -> DataFrame:
+    """A bar per date of the :func:`newest_downloads`, which state no open, with their version."""
+    lines = _exchange_lines(downloads, "version")
     bars = open_from_previous_close(keep_last(lines, BAR_KEY, "line_no"))
-    return bars.selectExpr("*", *_CLOSE_AS_ADJUSTED).select(*BAR_KEY, *BAR_FIGURES)
+    return bars.selectExpr("*", *_CLOSE_AS_ADJUSTED).select(*BAR_KEY, *BAR_FIGURES, "version")
 
 
-def file_problems(files: DataFrame) -> DataFrame:
+def file_problems(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """The files from which their reader gets nothing, each with a ``reason``.
 
     A complete dividend or split file without data lines only says that there were none, and is
-    no problem.
+    no problem. A caller that has ``parsed`` the price, fund and action files passes the ids of
+    those that gave rows, and they are not parsed again.
     """
-    readers = (end_of_day_bars, announced_actions, fund_navs, _exchange_lines)
-    readable = stack(read(files).select("file_id") for read in readers).distinct()
+    if parsed is None:
+        readers = (end_of_day_bars, announced_actions, fund_navs)
+        parsed = stack(read(files).select("file_id") for read in readers)
+    downloaded = _exchange_lines(_downloads(files), "file_id").select("file_id")
+    readable = parsed.union(downloaded).distinct()
     body = F.col("body")
     has_data_line = body.rlike(r"\n[ \t]*[^\s][^\n]*\n(?!\z)")
     lacks_trailer = body.rlike(r"\A[^\n]*\s*\z|\n\d{4}-[^\n]*\s*\z")

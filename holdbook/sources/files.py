@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdbook.operators.ranking import number_rows
+from holdbook.operators.rows import keep_first
 from holdbook.schemas import Table
 from holdbook.session import materialize
 from holdbook.sources.folders import Folder
@@ -22,6 +23,12 @@ from holdbook.sources.store import TableStore, last_id
 _DELIVERY_TYPES = {"inner_path": "string", "arrived_at": "timestamp", "length": "bigint"}
 _DELIVERY = list(_DELIVERY_TYPES)
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark's file source would pass over files that are back-dated by more than a week.
+_ANY_AGE = "36500d"
+# A stream spaces the numbers of files out by this, to leave room for those that it meets first.
+_STREAM_SPACING = 2**20
+
 # The steps of one run read the same folders side by side, but a register takes one writer.
 _registering = Lock()
 
@@ -37,6 +44,25 @@ def scan_files(spark: SparkSession, folder: str, underscored_in: str | None = No
     files = files.unionByName(_empty_files(files))
     if underscored_in and root.exists(underscored_in):
         files = files.unionByName(_underscored_files(spark, root.child(underscored_in)))
+    return _described(files, root)
+
+
+def watch_files(
+    spark: SparkSession, folder: str, files_per_batch: int, is_open: bool = True
+) -> DataFrame:
+    """:func:`scan_files` as a stream, which reads each path once and passes over hidden names.
+
+    The folder need not exist yet. A stream that is not open finds no new files.
+    """
+    parent, name = folder.rsplit("/", 1)
+    options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": _ANY_AGE}
+    source = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    pattern = f"{parent}/{{{name if is_open else '_closed'}}}"
+    files = source.load(pattern, maxFilesPerTrigger=files_per_batch, **options)
+    return _described(files, Folder(spark, folder))
+
+
+def _described(files: DataFrame, root: Folder) -> DataFrame:
     return files.selectExpr(
         f"substring(path, {len(root.qualified_path()) + 2}) AS inner_path",
         "split(inner_path, '/') AS steps",
@@ -54,21 +80,53 @@ def number_files(files: DataFrame, name: str, register: TableStore | None) -> Da
     and a new one is numbered above all earlier ones, even if it is back-dated or has replaced
     another file.
     """
+    return files.join(registered_files(files, name, register), _DELIVERY)
+
+
+def registered_files(files: DataFrame, name: str, register: TableStore | None) -> DataFrame:
+    """The numbers of :func:`number_files`, also those of deliveries that are gone."""
     table = Table(f"landed_{name}", {"arrival_no": "bigint", **_DELIVERY_TYPES})
     deliveries = files.select(*_DELIVERY)
 
     def numbered(new: DataFrame, after: int) -> DataFrame:
-        ordered = number_rows(new, [], ["arrived_at", "inner_path"], "arrival_no")
-        return ordered.withColumn("arrival_no", F.col("arrival_no").cast("bigint") + after)
+        ordered = number_rows(new, [], ["arrived_at", "inner_path"], "arrival_no", "bigint")
+        return ordered.withColumn("arrival_no", F.col("arrival_no") + after)
 
     if register is None:
-        return files.join(numbered(deliveries, 0), _DELIVERY)
+        return numbered(deliveries, 0)
     with _registering:
         known = register.read(table)
         new = deliveries.join(known, _DELIVERY, "left_anti")
         if not new.isEmpty():
             register.append(table, numbered(new, last_id(known, table)))
-        return files.join(register.read(table), _DELIVERY)
+        return register.read(table)
+
+
+def first_versions(watched: DataFrame, known: DataFrame) -> DataFrame:
+    """Number :func:`watch_files` by the :func:`registered_files`, leaving out :func:`rewrites`.
+
+    A file that lands while the stream runs is not yet known. It is numbered above all that are,
+    and below all that will be.
+    """
+    newest = known.agg(F.max("arrival_no")).first()[0] or 0
+    first = keep_first(known, ["inner_path"], "arrival_no").selectExpr(
+        "inner_path", "arrival_no", "struct(arrived_at, length) AS first_version"
+    )
+    between = F.pmod(F.xxhash64("inner_path"), F.lit(_STREAM_SPACING - 1)) + 1
+    number = F.coalesce(F.col("arrival_no") * _STREAM_SPACING, between + newest * _STREAM_SPACING)
+    return (
+        watched.join(first, "inner_path", "left")
+        .where("coalesce(first_version = struct(arrived_at, length), true)")
+        .withColumn("arrival_no", number)
+    )
+
+
+def rewrites(files: DataFrame, known: DataFrame) -> DataFrame:
+    """The files that have replaced an earlier one, numbered like the :func:`first_versions`."""
+    first = known.groupBy("inner_path").agg(F.expr("min(arrival_no) AS arrival_no"))
+    later = known.join(first.select("arrival_no"), "arrival_no", "left_anti")
+    spaced = later.withColumn("arrival_no", F.col("arrival_no") * _STREAM_SPACING)
+    return files.join(spaced, _DELIVERY)
 
 
 def _empty_files(scanned: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ arrival, from a fixed id above those of any table, so that a table that grows mo
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +27,18 @@ from pyspark.sql import functions as F
 from holdbook import schemas
 from holdbook.defaults import VAULT
 from holdbook.functions.cells import clean_cell, parse_iso_date, parse_number
+from holdbook.operators.rows import stack
 from holdbook.schemas import Table
 from holdbook.sources.feeds import EXCHANGE
-from holdbook.sources.files import number_files, scan_files
-from holdbook.sources.store import TableStore
+from holdbook.sources.files import (
+    first_versions,
+    number_files,
+    registered_files,
+    rewrites,
+    scan_files,
+    watch_files,
+)
+from holdbook.sources.store import TableStore, no_rows
 
 # The headers of the vault's CSV export, by the export cell that each one holds.
 VAULT_HEADERS = {
@@ -166,19 +175,22 @@ _LOOSE_READERS = {
     schemas.FX_SERIES.name: ("fx", read_fx_files),
     schemas.LOOKUP_WORKBOOKS.name: ("lookups", read_lookup_workbooks),
 }
+# The inputs of which one loose file holds many rows.
+_MANY_TO_A_FILE = (schemas.BROKER_EXPORTS.name, schemas.FX_SERIES.name)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal a small input that lies in few files out to all cores.
 
     An input with a file or a full scan partition for each core is already parallel, and is not
-    shuffled. Neither is one whose size Spark cannot tell.
+    shuffled. Neither is one whose size Spark cannot tell. Rows that were picked out of a
+    ``source`` are judged by that.
     """
-    spark = rows.sparkSession
+    spark, source = rows.sparkSession, rows if source is None else source
     cores = spark.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     scan_partitions = size / spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    parallel = max(len(rows.inputFiles()), scan_partitions) >= cores
+    parallel = max(len(source.inputFiles()), scan_partitions) >= cores
     return rows if parallel else rows.repartition(cores)
 
 
@@ -189,6 +201,37 @@ class WithFetched(NamedTuple):
     landing_dir: str
 
 
+class Deliveries(NamedTuple):
+    """One kind of input from one place, as ``listed`` before anything is parsed.
+
+    A delivery is known by the whole numbers in ``identity`` and the time in ``arrival``. ``read``
+    turns any of the listed ones into rows of their table.
+    """
+
+    name: str
+    listed: DataFrame
+    identity: tuple[str, ...]
+    arrival: str
+    read: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of_rows(cls, name: str, table: Table, rows: DataFrame) -> Deliveries:
+        stamps = (column for column, kind in table.types.items() if kind == "timestamp")
+        return cls(name, rows, table.identity, next(stamps, "timestamp(NULL)"), lambda own: own)
+
+    @classmethod
+    def of_files(cls, name: str, table: Table, files: DataFrame) -> Deliveries:
+        if table.name in _MANY_TO_A_FILE:
+            return cls(name, files, ("arrival_no",), "arrived_at", lambda own: _rows(table, own))
+        return cls.of_rows(name, table, _rows(table, files))
+
+
+def _rows(table: Table, files: DataFrame) -> DataFrame:
+    """Numbered loose files as rows of their table."""
+    rows = _LOOSE_READERS[table.name][1](files)
+    return rows.withColumn(table.id_column, F.col(table.id_column) + LOOSE_IDS_ABOVE)
+
+
 class Landing:
     """The raw input under ``root``. Input that has not been delivered reads as empty.
 
@@ -199,30 +242,64 @@ class Landing:
         self, spark: SparkSession, root: str | WithFetched, register: TableStore | None = None
     ):
         data_dir, landing_dir = root if isinstance(root, WithFetched) else (root, None)
-        given = TableStore(spark, data_dir)
+        given = TableStore(spark, data_dir).snapshot()
         if not given.folder.exists():
             raise FileNotFoundError(data_dir)
         self.tables = TableStore(spark, landing_dir, seed=given) if landing_dir else given
         self._folder, self._register = given.folder, register
-        self._seen: dict[str, DataFrame] = {}
+        self._is_fetched = landing_dir is not None
+        self._seen: dict[str, list[Deliveries]] = {}
 
     def has(self, table: Table) -> bool:
         return self.tables.has(table) or self.has_loose_files(table)
 
     def has_loose_files(self, table: Table) -> bool:
-        loose = _LOOSE_READERS.get(table.name)
-        return loose is not None and self._folder.exists(loose[0])
+        return self.takes_loose_files(table) and self._folder.exists(_LOOSE_READERS[table.name][0])
 
-    def read(self, table: Table) -> DataFrame:
-        """The input as it was when first asked for; later files wait for the next run."""
+    @staticmethod
+    def takes_loose_files(table: Table) -> bool:
+        return table.name in _LOOSE_READERS
+
+    def deliveries(self, table: Table) -> list[Deliveries]:
+        """The table's rows, and then its loose files if it has any."""
         if table.name not in self._seen:
-            self._seen[table.name] = self._load(table)
+            self._seen[table.name] = self._list(table)
         return self._seen[table.name]
 
+    def read(self, table: Table) -> DataFrame:
+        """The input as it was when first asked for; later files wait for the next run."""
+        return stack(own.read(own.listed) for own in self.deliveries(table))
+
     def read_spread(self, table: Table) -> DataFrame:
         """:meth:`read` for rows that cost far more to parse than to scan."""
         return spread(self.read(table))
 
+    def watch(self, table: Table, files_per_batch: int, is_open: bool = True) -> DataFrame:
+        """A stream of the rows of loose files, read where they land; see :meth:`rewritten`.
+
+        Unless it ``is_open``, it only finishes a batch that it had begun, and new files wait.
+        """
+        subfolder, spark = _LOOSE_READERS[table.name][0], self.tables.spark
+        has_files = self.has_loose_files(table)
+        watched = watch_files(
+            spark, self._folder.child(subfolder), files_per_batch, is_open and has_files
+        )
+        if not has_files:
+            return no_rows(watched, table)
+        return _rows(table, first_versions(watched, self.register(table)))
+
+    def rewritten(self, table: Table) -> Deliveries:
+        """The loose files that have replaced an earlier one, which Spark's file source misses."""
+        name = f"rewritten_{table.name}"
+        if not self.has_loose_files(table):
+            return Deliveries.of_rows(name, table, self.tables.read(table).limit(0))
+        known = self.register(table)
+        return Deliveries.of_files(name, table, rewrites(self._scan(table), known))
+
+    def register(self, table: Table) -> DataFrame:
+        """Take note of the loose files as they are now, and return all that were ever seen."""
+        return registered_files(self._scan(table), _LOOSE_READERS[table.name][0], self._register)
+
     def misplaced_vault_files(self) -> DataFrame:
         """The loose vault exports that cannot be loaded, because their folder names no investor."""
         files = self._scan(schemas.BROKER_EXPORTS).where(f"{_investor(0)} IS NULL")
@@ -233,11 +310,10 @@ class Landing:
         underscored_in = EXCHANGE if table is schemas.FEED_FILES else None
         return scan_files(self.tables.spark, folder, underscored_in)
 
-    def _load(self, table: Table) -> DataFrame:
-        rows = self.tables.read(table)
-        if not self.has_loose_files(table):
-            return rows
-        subfolder, reader = _LOOSE_READERS[table.name]
-        loose = reader(number_files(self._scan(table), subfolder, self._register))
-        later_id = F.col(table.id_column) + LOOSE_IDS_ABOVE
-        return rows.unionByName(loose.withColumn(table.id_column, later_id))
+    def _list(self, table: Table) -> list[Deliveries]:
+        origin = "fetched_" * (self._is_fetched and self.tables.has_written(table))
+        found = [Deliveries.of_rows(origin + table.name, table, self.tables.read(table))]
+        if self.has_loose_files(table):
+            files = number_files(self._scan(table), _LOOSE_READERS[table.name][0], self._register)
+            found.append(Deliveries.of_files(f"loose_{table.name}", table, files))
+        return found

@@ -4,6 +4,7 @@ Every write goes to a new folder, ``<root>/<table>/commit=<n>``, and counts only
 empty marker file is put beside its data. A table is its newest full commit with the
 appends and upserts after it. So a job that stops anywhere leaves the earlier state, a
 DataFrame read before a write stays valid after it, and a small change writes little.
+The writes of a run also wait for that run to be published; see :mod:`.runs`.
 
 Nothing is ever deleted: :meth:`TableStore.obsolete_paths` lists what a retention job may
 drop. A table takes one writer at a time.
@@ -11,6 +12,8 @@ drop. A table takes one writer at a time.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -19,9 +22,11 @@ from pyspark.sql import functions as F
 from holdbook.functions.columns import named
 from holdbook.schemas import Table
 from holdbook.sources.folders import Folder
+from holdbook.sources.runs import Record, View
 
 _FULL, _APPEND, _UPSERT = "_COMMITTED_FULL", "_COMMITTED_APPEND", "_COMMITTED_UPSERT"
 _COMMIT_PREFIX = "commit="
+_ABOUT = "_ABOUT.json"
 
 # The columns that the store adds for its own use, and that no table may have.
 RESERVED_COLUMNS = ("commit", "removed")
@@ -31,136 +36,214 @@ MAX_PENDING_UPSERTS = 16
 # Readers look into every commit, so this many of any kind are folded too.
 MAX_LIVE_COMMITS = 64
 
+# Drops the rows that a table has no more use for.
+Thinning = Callable[[DataFrame], DataFrame]
+
 
 def last_id(rows: DataFrame, table: Table) -> int:
     """The highest id among the rows of a numbered table, or 0 if there are none."""
     return rows.agg(F.max(table.id_column)).first()[0] or 0
 
 
+def no_rows(rows: DataFrame, table: Table) -> DataFrame:
+    """None of ``rows``, which may be a stream, under the columns of ``table``."""
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
+    return rows.where("false").selectExpr(*nulls)
+
+
 class _Commit(NamedTuple):
-    path: str
+    """``about`` has the writer's ``note``, its ``attempt`` in a run, and what a fold ``keeps``.
+
+    ``folders`` are the partitions that count. A table without partitions has one, with no name.
+    """
+
+    number: int
     kind: str
+    about: Record
+    folders: frozenset[str]
+
+    def only(self, folders: frozenset[str]) -> _Commit:
+        return self._replace(folders=self.folders & folders)
+
+    def without(self, folders: frozenset[str]) -> _Commit:
+        return self._replace(folders=self.folders - folders)
 
 
 class TableStore:
-    """The tables under ``root``.
+    """The tables under ``root``, with the runs that ``view`` sees.
 
     A table without commits is read from a plain ``<table>.parquet`` in ``root``, or else
     from the ``seed`` store. Neither is ever changed; the first write takes their rows along.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: TableStore | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seed: TableStore | None = None,
+        view: View | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.view = view or View(self.folder)
         self._seed = seed
+        self._known: dict[tuple[str, int], _Commit] = {}
+
+    def snapshot(self) -> TableStore:
+        """This store without the runs published from now on, so that all its tables agree."""
+        return TableStore(self.spark, self.folder.path, self._seed, self.view.pinned())
 
     def has(self, table: Table) -> bool:
-        if self._live_commits(table) or self.folder.exists(f"{table.name}.parquet"):
+        if self.has_written(table) or self.folder.exists(f"{table.name}.parquet"):
             return True
         return self._seed is not None and self._seed.has(table)
 
     def has_written(self, table: Table) -> bool:
         """Whether the table has commits of its own, rather than being a plain file or a seed."""
-        return bool(self._live_commits(table))
+        return self.version(table) > 0
+
+    def version(self, table: Table) -> int:
+        """The number of the table's newest commit, or 0."""
+        return next((commit.number for commit in self._newest_first(table)), 0)
+
+    def note(self, table: Table) -> Record:
+        """What the newest write noted about the table, such as what it was derived from."""
+        return next((commit.about.get("note") for commit in self._newest_first(table)), None) or {}
 
     def read(self, table: Table, partition_filter: str | None = None) -> DataFrame:
         """The table's current rows under its declared schema; none if it is missing.
 
         ``partition_filter`` is a SQL condition on its partition folders.
         """
-        commits = self._live_commits(table)
+        commits, wanted = self._live_commits(table), partition_filter or "true"
         if commits:
-            rows = self._resolve(table, commits)
+            rows = self._resolve(table, commits, wanted)
         elif self.folder.exists(plain := f"{table.name}.parquet"):
             scan = self._reader(table).parquet(self.folder.child(plain))
-            rows = self._with_partitions(table, scan)
+            rows = self._with_partitions(table, scan).where(wanted)
         elif self._seed is not None:
             return self._seed.read(table, partition_filter)
         else:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
-            rows = self._with_partitions(table, self.spark.range(1).limit(0).selectExpr(*nulls))
-        if partition_filter:
-            rows = rows.where(partition_filter)
-        if table.wide:
-            further = sorted(name for name in rows.columns if name not in table.types)
-            rows = rows.select(*table.columns, *map(named, further))
-        return rows.drop(*RESERVED_COLUMNS, *table.partitions)
+            rows = self._scan(table, [])
+        return self._declared(table, rows)
 
-    def read_stream(self, table: Table, upcoming: int = 0) -> DataFrame:
-        """A table that is only ever appended to, as a stream.
+    def changed_rows(self, table: Table, since: int) -> DataFrame | None:
+        """The rows written after version ``since``, and the keys removed, with nulls beside them.
 
-        It covers the commits so far and the next ``upcoming`` ones, but no abandoned write.
+        None if they cannot be told: the table has been replaced since, or commits have been
+        dropped. A derived table is then built afresh.
         """
-        first = self._next_number(table)
-        paths = [commit.path for commit in self._live_commits(table)]
-        paths += [self._commit_path(table, first + later) for later in range(upcoming)]
-        names = ",".join(path.rsplit("/", 1)[1] for path in paths)
+        later = list(takewhile(lambda commit: commit.number > since, self._newest_first(table)))
+        changes = [commit for commit in later if "keeps" not in commit.about]
+        missing = set(range(since + 1, self.version(table))) - set(self._commit_numbers(table))
+        if not since or missing or any(commit.kind == _FULL for commit in changes):
+            return None
+        return self._declared(table, self._scan(table, changes))
+
+    def read_stream(self, table: Table) -> DataFrame:
+        """A table that is only ever appended to, as a stream of its commits so far."""
+        names = ",".join(f"{_COMMIT_PREFIX}{commit.number}" for commit in self._live_commits(table))
         stream = self.spark.readStream.schema(table.ddl)
-        return stream.parquet(self.folder.child(table.name, f"{{{names}}}"))
+        return stream.parquet(self.folder.child(table.name, f"{{{names or _COMMIT_PREFIX}}}"))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, note: Record | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written.
 
         Columns beyond the declared ones, such as what a merge did with each row, are
         written and returned too.
         """
-        path = self._commit(table, rows, _FULL)
+        path = self._commit(table, rows, _FULL, note=note)
         return self.spark.read.schema(rows.schema).parquet(path).drop(*table.partitions)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an output that no job reads back, and so needs no declared schema."""
         return self.replace(Table(name, {}), rows)
 
+    def publish_more(self, name: str, rows: DataFrame) -> None:
+        """Add to an output of :meth:`publish`, such as a list of problems."""
+        table = Table(name, dict(rows.dtypes))
+        (self.append if self.has_written(table) else self.replace)(table, rows)
+
     def published(self, name: str) -> DataFrame:
-        """The newest rows given to :meth:`publish` under ``name``."""
-        commits = self._live_commits(Table(name, {}))
-        if not commits:
+        """The newest rows given to :meth:`publish` under ``name``, and those added since."""
+        table = Table(name, {})
+        if not (commits := self._live_commits(table)):
             raise FileNotFoundError(self.folder.child(name))
-        return self.spark.read.parquet(commits[-1].path)
-
-    def append(self, table: Table, rows: DataFrame, *, streamed: bool = False) -> None:
-        """Add ``rows``, leaving the stored ones where they are until the commits grow many.
-
-        Those of a table that is ``streamed`` are never folded, as a stream would read them again.
+        return self.spark.read.option("mergeSchema", True).parquet(*self._paths(table, commits))
+
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        note: Record | None = None,
+        *,
+        streamed: bool = False,
+        thin: Thinning | None = None,
+    ) -> DataFrame:
+        """Add ``rows``, leaving the stored ones where they are; return what has been written.
+
+        Once the commits grow many they are folded, and thinned out by ``thin``. Those of a table
+        that is ``streamed`` never are, as a stream would read them again.
         """
-        commits = self._live_commits(table)
-        if commits and (streamed or len(commits) < MAX_LIVE_COMMITS):
-            self._commit(table, self._conform(table, rows), _APPEND)
-        else:
-            seeded = self.read(table).unionByName(self._conform(table, rows), table.wide)
-            self._commit(table, seeded, _FULL)
-
-    def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
+        rows, commits = self._conform(table, rows), self._live_commits(table)
+        if not commits and self.has(table):
+            rows = self.read(table).unionByName(rows, table.wide)
+        elif len(self._pending(commits)) >= MAX_LIVE_COMMITS and not streamed:
+            self.compact(table, thin)
+        self._commit(table, rows, _APPEND if commits else _FULL, note=note)
+        return self._newest_rows(table)
+
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        cleared: DataFrame | None = None,
+        note: Record | None = None,
+    ) -> DataFrame:
         """Let ``rows`` replace all stored rows of their ``table.key``; return them as written.
 
         The keys in ``cleared`` lose their stored rows even if ``rows`` has none for them.
         """
         rows = self._conform(table, rows)
         if not self.has(table):
-            return self.replace(table, rows)
+            return self.replace(table, rows, note)
         commits = self._live_commits(table)
         if not commits or sum(c.kind == _UPSERT for c in commits) >= MAX_PENDING_UPSERTS:
             self.compact(table)
         if cleared is not None:
-            removals = cleared.selectExpr(*table.key, "true AS removed").distinct()
+            removals = cleared.selectExpr(*table.key_columns, "true AS removed").distinct()
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        written = self._scan(table, [_Commit(self._commit(table, rows, _UPSERT), _UPSERT)])
-        return written.where("removed IS NULL").select(*table.columns)
+        self._commit(table, rows, _UPSERT, note=note)
+        return self._newest_rows(table)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one commit, without changing its rows."""
-        self._commit(table, self.read(table), _FULL)
+    def compact(self, table: Table, thin: Thinning | None = None) -> None:
+        """Fold the pending commits into the partitions that they touch. The others are kept."""
+        commits = self._live_commits(table)
+        if not commits:
+            self._commit(table, self.read(table), _FULL)
+            return
+        touched = self._touched(table, commits, self._pending(commits))
+        rows = self._declared(table, self._resolve(table, [c.only(touched) for c in commits]))
+        keeps = {c.number: sorted(c.folders - touched) for c in commits if c.folders - touched}
+        self._commit(table, thin(rows) if thin else rows, _FULL, note=self.note(table), keeps=keeps)
 
     def obsolete_paths(self, table: Table) -> list[str]:
-        """Folders of superseded or abandoned commits, which no new reader will open."""
-        live = [commit.path for commit in self._live_commits(table)]
-        paths = [self._commit_path(table, number) for number in self._commit_numbers(table)]
-        settled = paths[: paths.index(live[-1])] if live else []
-        return [path for path in settled if path not in live]
+        """Folders of superseded or abandoned commits and partitions, which no new reader opens."""
+        live, paths = {commit.number: commit for commit in self._live_commits(table)}, []
+        for number in self._commit_numbers(table):
+            if number in live:
+                paths += self._paths(table, [self._load(table, number).without(live[number].folders)])
+            elif number < max(live, default=0):
+                paths.append(self._commit_path(table, number))
+        return paths
 
     def _commit_path(self, table: Table, number: int) -> str:
         return self.folder.child(table.name, f"{_COMMIT_PREFIX}{number}")
 
+    def _paths(self, table: Table, commits: list[_Commit]) -> list[str]:
+        parts = ((commit.number, folder) for commit in commits for folder in sorted(commit.folders))
+        return [f"{self._commit_path(table, n)}/{folder}".rstrip("/") for n, folder in parts]
+
     def _commit_numbers(self, table: Table) -> list[int]:
         names = self.folder.entries(table.name)
         return sorted(
@@ -169,25 +252,56 @@ class TableStore:
             if name.startswith(_COMMIT_PREFIX)
         )
 
-    def _next_number(self, table: Table) -> int:
-        return max(self._commit_numbers(table), default=0) + 1
+    def _load(self, table: Table, number: int) -> _Commit | None:
+        """A commit that has its marker. It never changes again, so it is looked at only once."""
+        if (table.name, number) not in self._known:
+            place = (table.name, f"{_COMMIT_PREFIX}{number}")
+            names = self.folder.entries(*place)
+            kind = next((kind for kind in (_FULL, _APPEND, _UPSERT) if kind in names), None)
+            if kind is None:
+                return None
+            about = self.folder.read_json(*place, _ABOUT) if _ABOUT in names else {}
+            folders = [name for name in names if "=" in name] if table.partitions else [""]
+            self._known[table.name, number] = _Commit(number, kind, about, frozenset(folders))
+        return self._known[table.name, number]
+
+    def _newest_first(self, table: Table) -> Iterator[_Commit]:
+        for number in reversed(self._commit_numbers(table)):
+            commit = self._load(table, number)
+            if commit and ("attempt" not in commit.about or self.view.sees(commit.about["attempt"])):
+                yield commit
 
     def _live_commits(self, table: Table) -> list[_Commit]:
         live: list[_Commit] = []
-        for number in reversed(self._commit_numbers(table)):
-            for kind in (_FULL, _APPEND, _UPSERT):
-                if self.folder.exists(table.name, f"{_COMMIT_PREFIX}{number}", kind):
-                    live.insert(0, _Commit(self._commit_path(table, number), kind))
-                    break
-            if live and live[0].kind == _FULL:
-                break
+        for commit in self._newest_first(table):
+            live.insert(0, commit)
+            if commit.kind == _FULL:
+                kept = commit.about.get("keeps", {}).items()
+                return [self._load(table, int(n)).only(frozenset(own)) for n, own in kept] + live
         return live
 
-    def _commit(self, table: Table, rows: DataFrame, kind: str) -> str:
-        number = self._next_number(table)
-        path = self._commit_path(table, number)
-        self._with_partitions(table, rows).write.partitionBy(*table.partitions).parquet(path)
-        self.folder.touch(table.name, f"{_COMMIT_PREFIX}{number}", kind)
+    @staticmethod
+    def _pending(commits: list[_Commit]) -> list[_Commit]:
+        return [commit for commit in commits if commit.kind != _FULL]
+
+    @staticmethod
+    def _touched(table: Table, commits: list[_Commit], changes: list[_Commit]) -> frozenset[str]:
+        """The partitions of ``commits`` in which ``changes`` may add or replace rows."""
+        is_local = table.key_fixes_partition or all(c.kind != _UPSERT for c in changes)
+        return frozenset().union(*(commit.folders for commit in (changes if is_local else commits)))
+
+    def _commit(self, table: Table, rows: DataFrame, kind: str, **about: object) -> str:
+        number = max(self._commit_numbers(table), default=0) + 1
+        place, path = (table.name, f"{_COMMIT_PREFIX}{number}"), self._commit_path(table, number)
+        rows = self._with_partitions(table, rows)
+        if table.order:
+            rows = rows.sortWithinPartitions(*table.partitions, *table.order)
+        rows.write.partitionBy(*table.partitions).parquet(path)
+        about = {k: v for k, v in dict(about, attempt=self.view.attempt).items() if v is not None}
+        if about:
+            self.folder.write_json(about, *place, _ABOUT)
+        self.folder.touch(*place, kind)
+        self.view.record(table.name, number)
         return path
 
     def _reader(self, table: Table, *extra_fields: str) -> DataFrameReader:
@@ -196,25 +310,43 @@ class TableStore:
         return self.spark.read.schema(", ".join((table.ddl, *extra_fields)))
 
     def _scan(self, table: Table, commits: list[_Commit]) -> DataFrame:
-        folders = (f"{name} string" for name in table.partitions)
-        reader = self._reader(table, "removed boolean", "commit int", *folders)
-        reader = reader.option("basePath", self.folder.child(table.name))
-        return reader.parquet(*(commit.path for commit in commits))
-
-    def _resolve(self, table: Table, commits: list[_Commit]) -> DataFrame:
-        """The rows of ``commits`` that no later upsert has replaced."""
-        rows = self._scan(table, commits)
+        own = {"removed": "boolean", "commit": "int", **dict.fromkeys(table.partitions, "string")}
+        if not (paths := self._paths(table, commits)):
+            return no_rows(self.spark.range(1), Table(table.name, {**table.types, **own}))
+        reader = self._reader(table, *map(" ".join, own.items()))
+        return reader.option("basePath", self.folder.child(table.name)).parquet(*paths)
+
+    def _newest_rows(self, table: Table) -> DataFrame:
+        """The declared columns of the newest commit."""
+        narrow = Table(table.name, table.types, partitions=table.partitions)
+        written = self._scan(narrow, [next(self._newest_first(table))])
+        return written.where("removed IS NULL").select(*table.columns)
+
+    def _resolve(self, table: Table, commits: list[_Commit], wanted: str = "true") -> DataFrame:
+        """The rows that no later upsert has replaced. Partitions without upserts need no join."""
         upserts = [commit for commit in commits if commit.kind == _UPSERT]
         if not upserts:
-            return rows
-        key = F.struct(*table.key)
+            return self._scan(table, commits).where(wanted)
+        key = F.struct(*(F.expr(f"{part} AS key_{at}") for at, part in enumerate(table.key)))
         newest = (
             self._scan(table, upserts)
+            .where(wanted if table.key_fixes_partition else "true")
             .groupBy(key.alias("upserted_key"))
             .agg(F.max("commit").alias("upserted_in"))
         )
+        touched = self._touched(table, commits, upserts)
+        contested = self._scan(table, [commit.only(touched) for commit in commits])
+        settled = self._scan(table, [commit.without(touched) for commit in commits])
         replaced = (key == F.col("upserted_key")) & F.expr("commit < upserted_in")
-        return rows.where("removed IS NULL").join(newest, replaced, "left_anti")
+        current = contested.where("removed IS NULL").join(newest, replaced, "left_anti")
+        return current.unionByName(settled).where(wanted)
+
+    @staticmethod
+    def _declared(table: Table, rows: DataFrame) -> DataFrame:
+        if table.wide:
+            further = sorted(name for name in rows.columns if name not in table.types)
+            rows = rows.select(*table.columns, *map(named, further))
+        return rows.drop(*RESERVED_COLUMNS, *table.partitions)
 
     @staticmethod
     def _with_partitions(table: Table, rows: DataFrame) -> DataFrame:

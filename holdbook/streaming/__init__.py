@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep warehouse tables current as data arrives.
 
 Each job is a function from a streaming DataFrame to configured writers, which the caller
-starts with any trigger. Its ``stream_`` companion replays a landed table through it.
+starts with any trigger. Its ``stream_`` companion feeds it the landed input.
 
-A batch may be delivered twice after a failure. Every sink therefore either appends only
-unseen keys or upserts whole rows of state, and a repeat changes nothing.
+A batch may be delivered twice after a failure. Every sink therefore appends only unseen keys,
+upserts whole rows of state, or notes the batch's id with its write, and a repeat changes nothing.
 """

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdbook.defaults import VALUATION_DATE
+from holdbook.functions.dates import within
 from holdbook.operators import prices
-from holdbook.operators.joins import lookup_join
+from holdbook.operators.joins import KeySet, lookup_join
 from holdbook.operators.rows import keep_last
 from holdbook.operators.securities import MARKET
 from holdbook.operators.selection import Selection
@@ -34,7 +35,7 @@ from holdbook.schemas import (
 from holdbook.session import materialize
 from holdbook.sources import feeds, quotes
 from holdbook.sources.store import TableStore
-from holdbook.streaming.runner import REPLAY_BATCHES, batch_sink, replay, upsert_sink
+from holdbook.streaming.runner import REPLAY_BATCHES, batch_sink, numbered_sink, replay, upsert_sink
 
 MAX_QUOTE_DELAY = timedelta(hours=24)
 
@@ -100,6 +101,33 @@ def stream_prices_append(
     return book.warehouse.read(ACCEPTED_BARS)
 
 
+def _newest_of_each_day(bars: DataFrame) -> DataFrame:
+    """Merge counted quotes or bars. The result is of the same kind, and can be merged again."""
+    quote = F.struct("quote_id", "quoted_at", *RAW_PRICES, "trading_volume")
+    return (
+        bars.groupBy(*BAR_KEY)
+        .agg(
+            F.max_by(quote, F.struct("quoted_at", "quote_id")).alias("newest"),
+            F.expr("sum(quote_count) AS quote_count"),
+        )
+        .select(*BAR_KEY, "newest.*", "quote_count")
+    )
+
+
+def _merge_live_bars(store: TableStore, counted: DataFrame, batch_id: int) -> None:
+    """Add a batch to the stored bars of its days, unless the table notes that it has that one."""
+    note = {"batch_id": batch_id}
+    if store.note(LIVE_BARS) == note:
+        return
+    bars = materialize(_newest_of_each_day(counted))
+    first, last = bars.selectExpr("min(price_date)", "max(price_date)").first()
+    if first is not None:
+        months = f"date(price_month) BETWEEN DATE '{first.replace(day=1)}' AND DATE '{last}'"
+        days = store.read(LIVE_BARS, months).where(within("price_date", first, last))
+        stored = KeySet(bars, BAR_KEY).inside(days)
+        store.upsert(LIVE_BARS, _newest_of_each_day(bars.unionByName(stored)), note=note)
+
+
 def track_live_bars(
     polls: DataFrame, store: TableStore, max_delay: timedelta = MAX_QUOTE_DELAY
 ) -> list[DataStreamWriter]:
@@ -107,7 +135,9 @@ def track_live_bars(
 
     A quote is late by its own two timestamps, so the result does not depend on where
     batches end. A timely quote may still land long after later ones, as from a poller that was
-    cut off, so there is no watermark. The state is one small row per ticker and day.
+    cut off, and a watermark would drop it. So a batch's bars live only until they are merged into
+    the stored ones, once for each batch id. Nothing stays in the stream's state, and a day is read
+    and written again only if it gets another quote.
     """
     allowed_micros = max_delay // timedelta(microseconds=1)
     reason = f"""CASE
@@ -116,18 +146,9 @@ def track_live_bars(
         WHEN {_RECEIVED} - unix_micros(quoted_at) > {allowed_micros} THEN 'late'
     END"""
     judged = quotes.parse_polls(polls).withColumn("reason", F.expr(reason))
-    quote = F.struct("quote_id", "quoted_at", *RAW_PRICES, "trading_volume")
-    bars = (
-        judged.where("reason IS NULL")
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.max_by(quote, F.struct("quoted_at", "quote_id")).alias("newest"),
-            F.expr("count(*) AS quote_count"),
-        )
-        .select(*BAR_KEY, "newest.*", "quote_count")
-    )
+    counted = judged.where("reason IS NULL").withColumn("quote_count", F.lit(1))
     return [
-        upsert_sink(bars, store, LIVE_BARS),
+        numbered_sink(counted, store, LIVE_BARS, partial(_merge_live_bars, store)),
         upsert_sink(quotes.rejected_polls(judged), store, QUOTES_SET_ASIDE),
     ]
 

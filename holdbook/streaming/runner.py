@@ -1,37 +1,48 @@
-"""Sinks, running a stream until it has caught up, and replaying a table as a stream."""
+"""Sinks, running a stream until it has caught up, and streaming landed input where it lies."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdbook.operators.joins import KeySet
+from holdbook.operators.rows import stack
 from holdbook.plans.book import Book
 from holdbook.schemas import Table
 from holdbook.session import partitions_for_streams
+from holdbook.sources.cursor import Batch, Cursor
 from holdbook.sources.landing import spread
-from holdbook.sources.store import TableStore
+from holdbook.sources.store import TableStore, no_rows
 
 Job = Callable[[DataFrame], Sequence[DataStreamWriter]]
 
 REPLAY_BATCHES = 3
+FILES_PER_BATCH = 10_000
 
 
-def batch_sink(
-    rows: DataFrame, store: TableStore, table: Table, write: Callable[[DataFrame], object]
+def numbered_sink(
+    rows: DataFrame, store: TableStore, table: Table, write: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """A writer that hands each batch to ``write``, and keeps its progress beside ``table``."""
+    """A writer that hands each batch and its id to ``write``, with its progress beside ``table``.
+
+    After a failure the last batch is handed over again, with the same id.
+    """
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", store.folder.child("_progress", table.name))
-        .foreachBatch(lambda batch, _: write(batch))
+        .foreachBatch(write)
     )
 
 
+def batch_sink(
+    rows: DataFrame, store: TableStore, table: Table, write: Callable[[DataFrame], object]
+) -> DataStreamWriter:
+    """A :func:`numbered_sink` for a ``write`` that changes nothing when it is repeated."""
+    return numbered_sink(rows, store, table, lambda batch, _: write(batch))
+
+
 def upsert_sink(rows: DataFrame, store: TableStore, table: Table) -> DataStreamWriter:
     """A writer that upserts each batch's changed rows, and writes nothing else."""
     return batch_sink(rows, store, table, lambda batch: store.upsert(table, batch))
@@ -52,23 +63,62 @@ def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
 
 
 def replay(book: Book, source: Table, arrival: str, target: Table, job: Job, batches: int) -> None:
-    """Feed a landed table to ``job`` in ``batches`` deliveries, ordered by ``arrival``.
+    """Feed ``job`` all landed input that it has not had yet, without copying any.
+
+    Spark's file source takes whole files, and each path only once. So it reads the loose files,
+    ``FILES_PER_BATCH`` at a time. The rows of the table, and files that were written again, come
+    by a :class:`~holdbook.sources.cursor.Cursor` instead: their ids are appended to a small table
+    that is streamed, and joined to the input in place. The table's rows come first, in ``batches``
+    deliveries ordered by ``arrival``, a whole-number SQL expression.
 
-    ``arrival`` is a whole-number SQL expression. Each delivery is committed to an inbox
-    that the job reads as a stream, and the job is resumed from its checkpoint for each.
-    Only rows that the inbox lacks are delivered, so a later replay picks up what has
+    The job is resumed from its checkpoint for each delivery, so a later replay picks up what has
     landed since, or what a stopped one left over.
     """
-    inbox = TableStore(book.spark, book.warehouse.folder.child("_inbox", target.name))
-    waiting, source = book.landing.read(source), replace(source, partitions={})
-    writers = job(inbox.read_stream(source, upcoming=batches))
-    if inbox.has(source):
-        catch_up(book.spark, writers)
-        waiting = KeySet(inbox.read(source), source.identity).outside(waiting)
-    for end in _delivery_ends(waiting, arrival, batches):
-        inbox.append(source, spread(waiting.where(f"{arrival} <= {end}")), streamed=True)
-        catch_up(book.spark, writers)
-        waiting = waiting.where(f"{arrival} > {end}")
+    landing = book.reopened().landing
+    store = TableStore(book.spark, book.warehouse.folder.child("_cursors", target.name))
+    cursors = [Cursor(store, landing.deliveries(source)[0])]
+    if landing.takes_loose_files(source):
+        cursors.append(Cursor(store, landing.rewritten(source)))
+
+    def delivered(cursor: Cursor, is_due: bool) -> DataFrame:
+        ids = store.read_stream(cursor.table)
+        if not is_due:
+            return no_rows(ids, source)
+        listed = cursor.listed(Batch(ids, **store.note(cursor.table)))
+        return cursor.deliveries.read(spread(listed, cursor.deliveries.listed))
+
+    def resume(due: list[Cursor], with_new_files: bool = False) -> None:
+        # A checkpoint needs the same sources every time, even those that have nothing to give.
+        streams = [delivered(cursor, cursor in due) for cursor in cursors]
+        if landing.takes_loose_files(source):
+            streams.append(landing.watch(source, FILES_PER_BATCH, with_new_files))
+        catch_up(book.spark, job(stack(streams)))
+
+    def announce(cursor: Cursor, batch: Batch) -> None:
+        note = {"condition": batch.condition, "is_small": batch.is_small}
+        cursor.advance(batch.words, note, streamed=True)
+
+    if begun := [cursor for cursor in cursors if store.has_written(cursor.table)]:
+        resume(begun)
+    for batch in _deliveries(cursors[0], arrival, batches):
+        announce(cursors[0], batch)
+        resume(cursors[:1])
+    if landing.has_loose_files(source):
+        if rewritten := cursors[1].waiting():
+            announce(cursors[1], rewritten)
+        resume(cursors[1:] if rewritten else [], with_new_files=True)
+        landing.register(source)
+
+
+def _deliveries(cursor: Cursor, arrival: str, batches: int) -> Iterator[Batch]:
+    """The rows that wait at ``cursor``, in about equal parts by ``arrival``."""
+    if not (waiting := cursor.waiting()):
+        return
+    later = waiting.condition
+    for end in _delivery_ends(cursor.listed(waiting), arrival, batches):
+        part = waiting._replace(condition=f"{later} AND {arrival} <= {end}")
+        yield part._replace(words=cursor.words(cursor.listed(part)))
+        later = f"{waiting.condition} AND {arrival} > {end}"
 
 
 def _delivery_ends(rows: DataFrame, arrival: str, batches: int) -> list[int]:

@@ -13,27 +13,35 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from holdbook import sql
-from holdbook.defaults import VALUATION_DATE
+from holdbook.defaults import RUN_DATE, VALUATION_DATE
 
 
 class SqlResults:
     """The SQL definitions over one folder of tables, each evaluated at most once.
 
-    ``tables`` stand in for those of the folder, and ``through`` for the valuation date.
+    ``tables`` stand in for those of the folder, ``through`` for the valuation date and
+    ``run_date`` for the day of loading.
     """
 
-    def __init__(self, folder: str, through: date = VALUATION_DATE, **tables: pa.Table):
+    def __init__(
+        self,
+        folder: str,
+        through: date = VALUATION_DATE,
+        run_date: date = RUN_DATE,
+        **tables: pa.Table,
+    ):
         self.connection = duckdb.connect()
         stored = {path.stem: pq.read_table(path) for path in Path(folder).glob("*.parquet")}
         for name, rows in {**stored, **tables}.items():
             self.connection.from_arrow(rows).create(name)
-        self._through = through
+        self._through, self._run_date = through, run_date
         self._evaluated: set[str] = set()
 
     def __getitem__(self, name: str) -> pa.Table:
         for step in sql.build_order(name):
             if step not in self._evaluated:
-                text = sql.definitions()[step].replace(str(VALUATION_DATE), str(self._through))
+                text = sql.definitions()[step].replace(str(RUN_DATE), str(self._run_date))
+                text = text.replace(str(VALUATION_DATE), str(self._through))
                 self.connection.execute(f"CREATE TABLE {step} AS {text}")
                 self._evaluated.add(step)
         return self.query(f"FROM {name}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from pytest import approx
 
 from holdbook import schemas
-from holdbook.plans import companies, ledger, market
+from holdbook.plans import companies, fetching, ledger, market
 from holdbook.sources.landing import LOOSE_IDS_ABOVE, NO_INVESTOR, Landing
 from holdbook.sources.store import TableStore
 from tests.comparison import assert_same_rows
@@ -110,7 +111,8 @@ def test_a_failing_request_stops_no_other(spark, make_tables, tmp_path):
     land(tmp_path / "remote/eod/KORI X.HE", eod_file({1: 5})["body"])
     land(tmp_path / "remote/eod/I.INDX", eod_file({1: 7})["body"])
     template, landing = f"{tmp_path.as_uri()}/remote/{{feed}}/{{ticker}}", str(tmp_path / "landing")
-    outcomes = market.feed_fetch_outcomes(spark, folder, landing, address_template=template)
+    options = {"address_template": template, "seconds_per_call": 0.01}
+    outcomes = fetching.feed_fetch_outcomes(spark, folder, landing, **options)
     assert values(outcomes, "ticker", "feed", "outcome") == [
         ("I.INDX", "eod", "ok"),
         ("KORI X.HE", "div", "failed"),
@@ -122,17 +124,20 @@ def test_a_failing_request_stops_no_other(spark, make_tables, tmp_path):
 
 
 def test_fetches_are_numbered_on_and_keep_addresses_out_of_errors(spark, make_tables, tmp_path):
-    def refuse(address: str) -> str:
-        raise PermissionError(f"refused {address}")
+    def refuse(reason: str, address: str) -> str:
+        raise PermissionError(f"{reason} {address}")
 
     folder = make_tables(ticker_lookups=[lookup("index", "I.INDX")])
     # The access key is made up for the test.
-    options = {"address_template": "vendor:{ticker}?key=made-up", "fetcher": refuse}
-    for _ in range(2):
-        market.feed_fetch_outcomes(spark, folder, str(tmp_path), **options)
+    options = {"address_template": "vendor:{ticker}?key=made-up", "seconds_per_call": 0.01}
+    for reason in ("refused", "refused", "barred"):
+        fetcher = partial(refuse, reason)
+        fetching.feed_fetch_outcomes(spark, folder, str(tmp_path), fetcher=fetcher, **options)
     attempts = Landing(spark, str(tmp_path)).read(schemas.FEED_FILES)
-    error = "PermissionError: refused <address>"
-    assert values(attempts, "file_id", "fetch_error") == [(1, error), (2, error)]
+    assert values(attempts, "file_id", "fetch_error") == [
+        (1, "PermissionError: refused <address>"),
+        (2, "PermissionError: barred <address>"),
+    ]
 
 
 def test_quotes_and_documents_land_in_their_own_tables(spark, make_tables, tmp_path):
@@ -141,8 +146,8 @@ def test_quotes_and_documents_land_in_their_own_tables(spark, make_tables, tmp_p
         "fundamentals/A": '{"General": {"Name": "Alpha"}}',
     }
     options = {"address_template": "{feed}/{ticker}", "fetcher": answers.get, "with_json": True}
-    landing = str(tmp_path)
-    market.feed_fetch_outcomes(spark, make_tables(trade_ledger=[trade(1, 1)]), landing, **options)
+    folder, landing = make_tables(trade_ledger=[trade(1, 1)]), str(tmp_path)
+    fetching.feed_fetch_outcomes(spark, folder, landing, seconds_per_call=0.01, **options)
     assert values(market.live_quotes_read(spark, landing), "ticker", "opening_price") == [("A", 3)]
     assert values(companies.company_profiles(spark, landing), "company_name") == [("Alpha",)]
     assert Landing(spark, landing).read(schemas.FEED_FILES).count() == 3

@@ -14,7 +14,19 @@ from holdbook.plans import companies, ledger, market, performance, positions, re
 from holdbook.sources.store import TableStore
 from tests.awkward import awkward_tables
 from tests.comparison import SqlResults, assert_same_rows
-from tests.tables import EOD_HEADER, bar, day, eod_file, feed_file, lookup, trade, usd_rate, values
+from tests.tables import (
+    EOD_HEADER,
+    bar,
+    day,
+    eod_file,
+    feed_file,
+    fund_order,
+    lookup,
+    trade,
+    usd_rate,
+    values,
+)
+from tests.warehouses import MERGED, commits, merged_in_sql
 
 FUNDAMENTALS = (
     schemas.COMPANIES,
@@ -22,36 +34,6 @@ FUNDAMENTALS = (
     schemas.EARNINGS,
     *schemas.STATEMENTS.values(),
 )
-MERGED = {
-    "benchmark_bars_refresh": schemas.BENCHMARK_BARS,
-    "ledger_upsert": schemas.TRADE_LEDGER,
-    "corporate_actions_refresh": schemas.CORPORATE_ACTIONS,
-    "security_prices_refresh": schemas.PRICE_BARS,
-}
-
-
-def renumbered(rows: pa.Table, table: schemas.Table) -> pa.Table:
-    late_ids = pa.array(range(10**9, 10**9 + rows.num_rows), pa.int64())
-    return rows.append_column(table.id_column, late_ids).select(table.columns)
-
-
-def merged_in_sql(folder: str, steps: list[str]) -> dict[str, pa.Table]:
-    """The stored tables after ``steps``, each of which sees what the earlier ones left."""
-    tables: dict[str, pa.Table] = {}
-    for step in steps:
-        results, table = SqlResults(folder, **tables), MERGED[step]
-        columns = results[step].column_names
-        if table is schemas.PRICE_BARS:
-            written, kept = "true", f"{table.name} WHERE false"
-        elif "is_new" in columns:
-            written, kept = "is_new", table.name
-        else:
-            written = "outcome <> 'kept'"
-            key = ", ".join(schemas.TRADE_DAY_KEY)
-            kept = f"{table.name} ANTI JOIN trades_consolidate USING ({key})"
-        new_rows = renumbered(results.query(f"FROM {step} WHERE {written}"), table)
-        tables[table.name] = pa.concat_tables([results.query(f"FROM {kept}"), new_rows])
-    return tables
 
 
 def snapshot(spark, warehouse: str, tables) -> list[pa.Table]:
@@ -264,11 +246,6 @@ def test_every_line_item_gets_a_column_whatever_the_order_of_loading(spark, make
     assert_same_rows(other, stored)
 
 
-def fund_order(on: int, units: int, symbol: str = "A") -> dict:
-    cells = {"date_text": str(day(on)), "quantity_text": str(units), "total_text": str(-units)}
-    return {"row_seq": 1, "investor_id": 1, "institution": "fund_house", "symbol": symbol, **cells}
-
-
 def newest_commit(spark, warehouse: str, table: schemas.Table):
     commits = (Path(warehouse) / table.name).glob("commit=*")
     return spark.read.parquet(str(max(commits, key=lambda path: int(path.name.split("=")[1]))))
@@ -287,6 +264,9 @@ def test_a_small_delivery_writes_only_its_ledger_rows_with_the_next_ids(
     assert written in ([(7, 4), (8, 51)], [(7, 4), (8, 52)])
     stored = TableStore(spark, warehouse).read(schemas.TRADE_LEDGER)
     assert_same_rows(stored.drop("entry_id"), merged.drop("outcome"))
+    before = commits(warehouse)
+    ledger.ledger_upsert(spark, delivery, warehouse)
+    assert commits(warehouse) == before
 
 
 def test_a_whole_price_history_writes_only_the_bars_that_it_changes(spark, make_tables, warehouse):
@@ -336,7 +316,7 @@ def test_a_ticker_first_traded_today_is_fetched_and_priced_today(spark, make_tab
         ticker_lookups=[lookup("index", "I.INDX", "Index")],
         feed_files=[eod_file({3: 99})],
     )
-    options = {"as_of": day(3), "fetcher": answers.__getitem__}
+    options = {"as_of": day(3), "fetcher": answers.__getitem__, "seconds_per_call": 0.01}
     assert values(refresh.warehouse_fetch_run(spark, folder, warehouse, **options)) == [
         ("A", "market", False, 5, 3, 1, 1, day(2), True),
         ("new", "fund", True, 1, 1, 2, 0, day(3), False),
@@ -348,9 +328,12 @@ def test_a_ticker_first_traded_today_is_fetched_and_priced_today(spark, make_tab
     failed = store.published("fetch_outcomes").where("outcome = 'failed'")
     assert values(failed, "feed") == [("quote",), ("splits",)]
 
-    before = snapshot(spark, warehouse, tables)
+    before, outcomes = snapshot(spark, warehouse, tables), store.published("fetch_outcomes")
+    landed = commits(warehouse)
     refresh.warehouse_fetch_run(spark, folder, warehouse, **options)
     assert_same_tables(snapshot(spark, warehouse, tables), before)
+    assert {folder.parent.name for folder in commits(warehouse) - landed} == {"fetch_outcomes"}
+    assert_same_rows(store.published("fetch_outcomes"), outcomes)
 
 
 def test_a_replayed_run_sees_only_the_newest_answer_to_each_request(spark, make_tables):

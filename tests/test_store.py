@@ -10,11 +10,13 @@ from pyspark.errors import PySparkException
 
 from holdbook.schemas import Table
 from holdbook.sources import store as stores
+from holdbook.sources.runs import Run, finished_steps
 from holdbook.sources.store import TableStore
 from tests.tables import values
 
 NOTES = Table("notes", {"topic": "string", "level": "int"}, key=("topic",))
 BY_LEVEL = replace(NOTES, partitions={"tens": "level DIV 10"})
+BY_INITIAL = replace(NOTES, partitions={"initial": "left(topic, 1)"})
 
 
 @pytest.fixture
@@ -93,10 +95,58 @@ def test_pending_upserts_are_compacted_and_nothing_is_deleted(store, notes, monk
     assert all(Path(path).exists() for path in obsolete)
 
 
-@pytest.mark.parametrize(("streamed", "obsolete"), [(False, 2), (True, 0)])
+@pytest.mark.parametrize(("streamed", "obsolete"), [(False, 3), (True, 0)])
 def test_many_appends_are_folded_unless_streamed(store, notes, monkeypatch, streamed, obsolete):
     monkeypatch.setattr(stores, "MAX_LIVE_COMMITS", 2)
     for level in range(4):
         store.append(NOTES, notes(("a", level)), streamed=streamed)
     assert values(store.read(NOTES)) == [("a", level) for level in range(4)]
     assert len(store.obsolete_paths(NOTES)) == obsolete
+
+
+def test_a_fold_rewrites_only_the_partitions_with_changes(store, notes, warehouse):
+    def partitions(commit: int) -> list[str]:
+        return sorted(path.name for path in Path(warehouse).glob(f"notes/commit={commit}/*=*"))
+
+    store.replace(BY_INITIAL, notes(("a", 1), ("an", 2), ("b", 3), ("c", 4), (None, 5)))
+    store.upsert(BY_INITIAL, notes(("a", 6)), cleared=notes(("c", 0)))
+    store.compact(BY_INITIAL)
+    store.append(BY_INITIAL, notes(("be", 7)), {"day": 2})
+    store.compact(BY_INITIAL)
+    assert (partitions(3), partitions(5)) == (["initial=a"], ["initial=b"])
+    assert values(store.read(BY_INITIAL)) == [(None, 5), ("a", 6), ("an", 2), ("b", 3), ("be", 7)]
+    assert store.note(BY_INITIAL) == {"day": 2}
+    dropped = [path.split("commit=")[1] for path in store.obsolete_paths(BY_INITIAL)]
+    assert dropped == ["1/initial=a", "1/initial=b", "1/initial=c", "2", "4"]
+
+
+def test_changes_can_be_followed_across_a_fold_but_not_across_a_replacement(store, notes):
+    store.replace(NOTES, notes(("a", 1), ("b", 2), ("c", 3)))
+    store.upsert(NOTES, notes(("a", 4)), cleared=notes(("b", 0)))
+    store.compact(NOTES)
+    store.append(NOTES, notes(("d", 5)))
+    assert values(store.changed_rows(NOTES, 1)) == [("a", 4), ("b", None), ("d", 5)]
+    assert values(store.changed_rows(NOTES, store.version(NOTES))) == []
+    store.replace(NOTES, notes())
+    assert store.changed_rows(NOTES, 1) is None
+
+
+def test_the_writes_of_a_run_count_together_or_never(spark, store, notes, warehouse):
+    def add(topic: str):
+        return lambda view: TableStore(spark, warehouse, view=view).append(NOTES, notes((topic, 0)))
+
+    store.replace(NOTES, notes())
+    left_behind = Run(store.folder, {"day": 1})
+    left_behind.step("first", add("never"))
+    Run(store.folder, {"day": 2}).step("first", add("a"))
+    resumed, earlier = Run(store.folder, {"day": 2}), store.snapshot()
+    resumed.step("first", add("twice"))
+    resumed.step("second", add("b"))
+    assert values(store.read(NOTES)) == []
+    with pytest.raises(RuntimeError, match="another run"):
+        left_behind.publish({})
+    resumed.publish({"day": 2})
+    assert values(store.read(NOTES), "topic") == [("a",), ("b",)]
+    assert values(earlier.read(NOTES)) == []
+    assert finished_steps(store.folder, 2) == {"first": {"notes": [3]}, "second": {"notes": [4]}}
+    assert Run(store.folder, {"day": 2}).previous == {"day": 2}

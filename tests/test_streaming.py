@@ -13,11 +13,13 @@ from pyspark.errors import StreamingQueryException
 from holdbook import schemas
 from holdbook.catalog import JOBS
 from holdbook.operators import joins
+from holdbook.sources.landing import Landing
 from holdbook.sources.store import TableStore
-from holdbook.streaming import companies, ledger, market
+from holdbook.streaming import companies, ledger, market, runner
 from holdbook.streaming.runner import catch_up
 from tests.comparison import SqlResults, assert_same_rows
 from tests.tables import FIRST_ARRIVAL, day, eod_file, land, trade, values
+from tests.warehouses import commits, written
 
 TARGETS = {
     "stream_bar_ingest": schemas.INGESTED_BARS,
@@ -41,8 +43,8 @@ def test_a_stream_resumes_after_failing_behind_a_write(
 ):
     commit = TableStore._commit
 
-    def commit_then_fail(store, table, rows, kind):
-        path = commit(store, table, rows, kind)
+    def commit_then_fail(store, table, rows, kind, **about):
+        path = commit(store, table, rows, kind, **about)
         if table is TARGETS[job]:
             raise InterruptedError
         return path
@@ -146,6 +148,41 @@ def test_a_timely_quote_counts_however_late_it_lands(spark, make_tables, warehou
     for landed in (polls[:3], polls):
         bars = market.stream_live_bars(spark, make_tables(live_quotes=landed), warehouse)
     assert values(bars, "quote_id", "quote_count") == [(2, 1), (3, 1), (4, 2)]
+    assert not Path(warehouse, "_progress", "live_bars", "state").exists()
+    last_batch = max(folder for folder in commits(warehouse) if folder.parent.name == "live_bars")
+    assert written({last_batch}, schemas.LIVE_BARS, "quote_id") == [(4,)]
+
+
+def test_loose_files_are_streamed_where_they_lie(spark, make_tables, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "FILES_PER_BATCH", 2)
+    folder = make_tables(feed_files=[eod_file({1: 1})])
+    for on in range(1, 6):
+        land(Path(folder, f"feeds/eod/A/{on} ä.csv"), eod_file({on: 2, 9: on})["body"], on * 10**6)
+    bars = market.stream_bar_ingest(spark, folder, warehouse)
+    assert values(bars, "price_date", "closing_price") == [
+        (day(on), 1 if on in (1, 9) else 2) for on in (1, 2, 3, 4, 5, 9)
+    ]
+    assert len(list(Path(warehouse, "_progress/ingested_bars/commits").glob("[0-9]*"))) == 1 + 3
+    stored = Path(warehouse).rglob("*.parquet")
+    assert not any("body" in pq.read_schema(file).names for file in stored)
+
+
+def test_a_file_that_lands_while_the_stream_runs_counts_once(spark, make_tables, warehouse):
+    folder, watch = make_tables(), Landing.watch
+    land(Path(folder, "quotes/A/1.json"), quote(0, 1), 10)
+
+    def watch_then_land(*arguments):
+        stream = watch(*arguments)
+        land(Path(folder, "quotes/A/2.json"), quote(0, 2), 5)
+        return stream
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Landing, "watch", watch_then_land)
+        bars = market.stream_live_bars(spark, folder, warehouse)
+    assert values(bars, "closing_price", "quote_count") == [(2, 2)]
+    land(Path(folder, "quotes/A/2.json"), quote(0, 3), 6)
+    bars = market.stream_live_bars(spark, folder, warehouse)
+    assert values(bars, "closing_price", "quote_count") == [(3, 3)]
 
 
 def test_a_redelivered_fill_is_set_aside_once(spark, make_tables, warehouse):
