@@ -5,7 +5,7 @@ Such items are described by their *bounds*: item ``i`` is ``bounds[i]:bounds[i +
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,13 @@ def byte_view(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def portions(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
+    """The same texts in batches of at most ``max_bytes``, or of one longer text."""
+    for batch in batches:
+        for first, end in balanced(byte_view(batch)[1], max_bytes):
+            yield batch.slice(first, end - first)
+
+
 def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The inverse of :func:`byte_view`. It copies no bytes."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]

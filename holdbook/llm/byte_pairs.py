@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdbook.llm.arrays import balanced, bounds_of, byte_strings, byte_view, ranges, structs
+from holdbook.llm.arrays import bounds_of, byte_strings, byte_view, portions, ranges, structs
 from holdbook.llm.memory import reclaim_memory
 from holdbook.llm.pair_merging import MergeTable, PieceCache
 from holdbook.llm.pretokens import Splitter
@@ -52,12 +52,6 @@ class RankedVocabulary:
         return cls({b64decode(token): int(rank) for token, rank in entries})
 
 
-def _portions(batches: Iterator[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
-    for batch in batches:
-        for first, end in balanced(byte_view(batch)[1], max_bytes):
-            yield batch.slice(first, end - first)
-
-
 def _pieces(
     splitter: Splitter, data: np.ndarray, bounds: np.ndarray, max_bytes: int
 ) -> Iterator[pa.Array]:
@@ -81,7 +75,7 @@ def encode_batches(
 ) -> Iterator[pa.Array]:
     """The ``ids`` and ``offsets`` of texts in valid UTF-8, for about ``batch_bytes`` at a time."""
     cache = None
-    for texts in _portions(batches, batch_bytes):
+    for texts in portions(batches, batch_bytes):
         cache = cache or PieceCache(vocabulary.ranks, vocabulary.merges)
         data, bounds = byte_view(texts)
         pieces = _pieces(vocabulary.splitter, data, bounds, batch_bytes)
@@ -96,7 +90,7 @@ def decode_batches(
     tokens: pa.Array, batches: Iterator[pa.Array], batch_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.Array]:
     """The bytes of packed ids. One gather spells a batch, and its offsets cut that into rows."""
-    for rows in _portions(batches, batch_bytes):
+    for rows in portions(batches, batch_bytes):
         data, bounds = byte_view(rows)
         counts, surplus = np.divmod(np.diff(bounds), NUMBER_TYPE.itemsize)
         if surplus.any():

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdbook.llm.frames import text_bytes
-from holdbook.llm.term_digests import DIGEST_BITS, TERM_KEY, frequent_terms, if_small
-from holdbook.operators.joins import lookup_join, with_group_totals
+from holdbook.llm.term_digests import DIGEST_BITS, TERM_KEY, frequent_terms
+from holdbook.operators.joins import broadcast_if_small, lookup_join, with_group_totals
 from holdbook.operators.ranking import number_rows
 from holdbook.session import materialize
 
@@ -118,7 +118,7 @@ def _top_terms(shares: DataFrame, spellings: DataFrame, top: int) -> DataFrame:
     overused = shares.where("p > q").selectExpr("group_no", *TERM_KEY, value)
     leaders = _ranked(overused.drop(*TERM_KEY)).where(F.col("rank") <= top)
     bars = materialize(leaders.groupBy("group_no").agg(F.expr("min(value) AS bar")))
-    contenders = overused.join(if_small(bars), "group_no").where("value >= bar")
+    contenders = overused.join(broadcast_if_small(bars), "group_no").where("value >= bar")
     spelled = lookup_join(contenders, spellings, TERM_KEY, "inner")
     items = spelled.selectExpr("group_no", "string(term) AS item", "value")
     return _ranked(items, "item").where(F.col("rank") <= top)
@@ -127,7 +127,6 @@ def _top_terms(shares: DataFrame, spellings: DataFrame, top: int) -> DataFrame:
 def _numbered_groups(labelled: DataFrame) -> DataFrame:
     """The groups, numbered in order. A language has the number of its first group."""
     numbered = number_rows(labelled.select(_GROUP).distinct(), [], _GROUP, "group_no")
-    numbered = numbered.withColumn("group_no", F.col("group_no").cast("int"))
     totals = ("min(group_no) AS lang_no", "count(*) AS n_sources")
     return materialize(with_group_totals(numbered, ["lang"], *totals))
 
@@ -166,7 +165,7 @@ def source_divergence(
     names = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in _GROUP)
     labelled = docs.select(*names, text_bytes().alias("text"))
     numbered = _numbered_groups(labelled)
-    numbers = if_small(numbered)
+    numbers = broadcast_if_small(numbered)
     texts = labelled.join(numbers, _GROUP).select("group_no", "text")
     languages = numbers.select("group_no", "lang_no")
     uses, spellings = frequent_terms(texts, languages, min_documents, digest_bits)
@@ -175,7 +174,7 @@ def source_divergence(
     counts = uses.selectExpr(*TERM_KEY, "total", each_use)
     sized = _with_sizes(numbered, uses, counts)
     groups = materialize(sized.withColumn("unseen", share("0", "group_total", smoothing)))
-    described = if_small(groups)
+    described = broadcast_if_small(groups)
     p, q = share("count", "group_total", smoothing), share("total", "lang_total", smoothing)
     shares = counts.join(described, "group_no").withColumns({"p": p, "q": q})
 

@@ -9,7 +9,6 @@ again, each as a *variant* of the digest, so the result is exact however the has
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,25 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdbook.llm.arrays import (
-    balanced,
-    bounds_of,
-    byte_strings,
-    byte_view,
-    lists,
-    run_bounds,
-    structs,
-)
+from holdbook.llm.arrays import balanced, byte_view, lists, run_bounds, structs
 from holdbook.llm.memory import reclaim_memory
-from holdbook.operators.joins import fits_broadcast
+from holdbook.llm.words import alphabet, split_words
+from holdbook.operators.joins import broadcast_if_small, fits_broadcast
 from holdbook.session import materialize
 
 DIGEST_BITS = 64
 TERM_KEY = ["digest", "variant"]
 
 _BATCH_BYTES = 2**22
-_TERM_BYTES = string.ascii_letters.encode() + bytes(range(0x80, 0x100))
-_NORMAL_BYTES = bytes(byte if byte in _TERM_BYTES else 0 for byte in range(256)).lower()
+_ALPHABET = alphabet()
 _COUNTED = "term binary, uses array<struct<group_no int, count bigint, documents bigint>>"
 
 
@@ -58,33 +49,21 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, end - first)
 
 
-def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The terms of all texts in order, and how many each text has."""
-    data, bounds = byte_view(texts)
-    normal = np.frombuffer(data.tobytes().translate(_NORMAL_BYTES), np.uint8)
-    inside = normal != 0
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[:-1] & inside[1:]
-    joined[bounds] = False
-    starts, lasts = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:])
-    terms = byte_strings(normal[inside], bounds_of(lasts - starts + 1))
-    return terms.dictionary_encode(), np.diff(np.searchsorted(starts, bounds))
-
-
 def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _portions(batches):
-        yield pa.record_batch({"term": _split(batch["text"])[0].dictionary.cast(pa.binary())})
+        terms = split_words(batch["text"], _ALPHABET).spelled
+        yield pa.record_batch({"term": terms.dictionary.cast(pa.binary())})
 
 
 def _counted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct term of a portion, with its count and its number of texts in every group."""
     for batch in _portions(batches):
-        terms, sizes = _split(batch["text"])
+        terms, _, _, bounds = split_words(batch["text"], _ALPHABET)
         groups = batch["group_no"].to_numpy()
         by_group = np.argsort(groups)
         # Sorted by term and then by text in the order of groups, every count is a run's length.
         keys = terms.indices.to_numpy().astype(np.int64) << 32
-        keys |= np.repeat(np.argsort(by_group), sizes)
+        keys |= np.repeat(np.argsort(by_group), np.diff(bounds))
         keys.sort()
         in_text = run_bounds(keys)
         keys = keys[in_text[:-1]]
@@ -99,11 +78,6 @@ def _counted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"term": terms.dictionary.cast(pa.binary()), "uses": listed})
 
 
-def if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, marked for broadcast if they have been measured to fit."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def _frequent(counted: DataFrame, languages: DataFrame, min_documents: int) -> DataFrame:
     """Sum per group first, so that a term's row gathers one entry a group, however common it is."""
     per_group = (
@@ -151,7 +125,7 @@ def frequent_terms(
     if shared.isEmpty():
         return Terms(uses, spellings)
 
-    shared = if_small(shared)
+    shared = broadcast_if_small(shared)
     recounted = materialize(counted.join(shared, "digest", "left_semi"))
     variant = F.row_number().over(Window.partitionBy("digest").orderBy("term"))
     variants = recounted.select("digest", "term").distinct().withColumn("variant", variant)

@@ -2,7 +2,8 @@
 
 Texts are split at *safe boundaries*, which no token can cross, so that the pieces give the same
 ids as the whole. A very long text then costs no more memory than a batch of short ones, and a
-piece that has been seen before, which most words have, is not encoded again.
+piece that has been seen before, which most words have, is not encoded again. A stretch without
+ASCII spaces or punctuation has no such boundary, and takes over a hundred times its size.
 """
 
 from __future__ import annotations
