@@ -2,100 +2,84 @@
 
 Items and documents are normalised alike: A to Z become lower case, and a *word* is a run of
 ASCII letters, digits and characters beyond ASCII. A *window* is any ``window_words`` consecutive
-words of an item, or all words of a shorter item. One automaton holds every window, so a document
-is scanned once for all items, and the corpus is never shuffled. Only a benchmark too large for a
-task's memory takes further scans; see :func:`with_benchmark_hits`.
+words of an item, or all words of a shorter item. One :mod:`~holdbook.llm.automaton` holds every
+window, so a document is scanned once for all items, and the corpus is never shuffled or copied.
 """
 
 from __future__ import annotations
 
-import math
 import string
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
+from holdbook.llm.arrays import byte_view, lists, owners_of, portions, ranges, structs, sums_of
+from holdbook.llm.automaton import UNKNOWN, Automaton
 from holdbook.llm.frames import text_bytes
 from holdbook.llm.memory import reclaim_memory
-from holdbook.session import materialize
-
-_WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
-_NORMAL_BYTES = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
-
-_SPAN = ("start", "end", "first_word", "words")
-_FINDING = pa.struct(
-    {
-        "n_words": pa.int64(),
-        "item_ids": pa.list_(pa.string()),
-        "hit_spans": pa.list_(pa.struct(dict.fromkeys(_SPAN, pa.int64()))),
-    }
-)
-
-
-def _spelled(words: Sequence[bytes]) -> str:
-    """Words with a space on both sides of each, so that only whole words match."""
-    return (b" %b " % b" ".join(words)).decode("latin-1")
-
-
-def _automaton(items: Iterable[tuple[str, bytes]], window_words: int) -> ahocorasick.Automaton:
-    """Maps each window to its number of words and the items that have it."""
-    holders = defaultdict(set)
-    for item_id, text in items:
-        words = bytes(text).translate(_NORMAL_BYTES).split()
-        size = min(len(words), window_words)
-        for first in range(len(words) - size + 1 if words else 0):
-            holders[_spelled(words[first : first + size]), size].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (window, size), item_ids in holders.items():
-        automaton.add_word(window, (size, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(text: bytes, automaton: ahocorasick.Automaton, earlier: dict | None) -> dict:
-    """What the automaton finds in a text, together with the ``earlier`` findings of others."""
-    normal = text.translate(_NORMAL_BYTES)
-    words = normal.split()
-    matches = list(automaton.iter(_spelled(words))) if len(automaton) else []
-    earlier = earlier or {"n_words": len(words), "item_ids": [], "hit_spans": []}
-    if not matches:
-        return earlier
-
-    # Normalising keeps every byte in its place, so words start and end where the original's do.
-    in_word = np.frombuffer(b" %b " % normal, np.uint8) != ord(" ")
-    starts, ends = np.flatnonzero(np.diff(in_word)).reshape(-1, 2).T
-    last_words = np.searchsorted(np.cumsum(ends - starts + 1), [end for end, _ in matches])
-    hit = np.zeros(len(words), bool)
-    for last, (_, (size, _)) in zip(last_words.tolist(), matches):
-        hit[last - size + 1 : last + 1] = True
-    for span in earlier["hit_spans"]:
-        hit[span["first_word"] : span["first_word"] + span["words"]] = True
-
-    first, end = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2).T
-    continuations = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 == 0x80)
-    characters = (at - np.searchsorted(continuations, at) for at in (starts[first], ends[end - 1]))
-    item_ids = set(earlier["item_ids"]).union(*{ids for _, (_, ids) in matches})
-    return {
-        "n_words": len(words),
-        "item_ids": sorted(item_ids),
-        "hit_spans": [dict(zip(_SPAN, span)) for span in zip(*characters, first, end - first)],
-    }
-
-
-def _finding(automaton: ahocorasick.Automaton, earlier: Column) -> Column:
-    @F.arrow_udf(from_arrow_type(_FINDING))
-    def scan(texts: pa.Array, findings: pa.Array) -> pa.Array:
-        reclaim_memory()
-        pairs = zip(texts, findings.to_pylist())
-        return pa.array([_scan(text.as_py(), automaton, known) for text, known in pairs], _FINDING)
-
-    return scan(text_bytes(), earlier)
+from holdbook.llm.words import alphabet, split_words
+
+MAX_BENCHMARK_BYTES = 2**27
+
+_ALPHABET = alphabet(string.digits)
+_BATCH_BYTES = 2**21
+_FINDING = {
+    "n_words": "bigint",
+    "n_hit": "bigint",
+    "item_ids": "array<string>",
+    "hit_spans": "array<struct<start bigint, end bigint, first_word bigint, words bigint>>",
+}
+
+
+class BenchmarkIndex:
+    """The automaton of the items' ``texts``, with the words and ids that its numbers stand for."""
+
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, window_words: int):
+        self._item_ids = item_ids.drop_null().unique().sort()
+        self._id_numbers = pc.index_in(item_ids, self._item_ids).fill_null(-1).to_numpy()
+        spelled, _, _, bounds = split_words(texts, _ALPHABET)
+        self._vocabulary = spelled.dictionary
+        self.automaton = Automaton(spelled.indices.to_numpy(), np.diff(bounds), window_words)
+
+    def findings(self, texts: pa.Array) -> pa.Array:
+        """For each text, the columns that :func:`with_benchmark_hits` describes."""
+        spelled, starts, ends, bounds = split_words(texts, _ALPHABET)
+        known = pc.index_in(spelled.dictionary, self._vocabulary).fill_null(UNKNOWN).to_numpy()
+        # An unknown word after each text ends every match and every run of hits.
+        stream = np.insert(known[spelled.indices.to_numpy()], bounds[1:], UNKNOWN)
+        stream_bounds = bounds + np.arange(len(bounds))
+        last, size, state = self.automaton.scan(stream)
+
+        hit = np.zeros(len(stream), bool)
+        hit[ranges(last - size + 1, size)] = True
+        first, end = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).T
+        span_bounds = np.searchsorted(first, stream_bounds)
+        text = owners_of(np.diff(span_bounds))
+        data, byte_bounds = byte_view(texts)
+        continuations = np.flatnonzero(data & 0xC0 == 0x80)
+        offsets = (byte_bounds[text], starts[first - text], ends[end - 1 - text])
+        origin, start, stop = (at - np.searchsorted(continuations, at) for at in offsets)
+        place = first - stream_bounds[text]
+        spans = structs(start=start - origin, end=stop - origin, first_word=place, words=end - first)
+        holders = np.searchsorted(stream_bounds, last, "right") - 1
+        return structs(
+            n_words=np.diff(bounds),
+            n_hit=sums_of(end - first, span_bounds),
+            item_ids=self._ids_by_text(holders, state, len(texts)),
+            hit_spans=lists(spans, span_bounds),
+        )
+
+    def _ids_by_text(self, holders: np.ndarray, states: np.ndarray, texts: int) -> pa.Array:
+        holders, states = np.unique([holders, states], axis=1)
+        items, counts = self.automaton.items_of(states)
+        numbers = self._id_numbers[items]
+        pairs = np.unique((np.repeat(holders, counts) << 32 | numbers)[numbers >= 0])
+        bounds = np.searchsorted(pairs >> 32, np.arange(texts + 1))
+        return lists(self._item_ids.take(pairs & 0xFFFFFFFF), bounds)
 
 
 def with_benchmark_hits(
@@ -103,7 +87,7 @@ def with_benchmark_hits(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = 10,
-    automaton_bytes: int = 2**20,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Every row of ``docs`` with what its ``text`` shares with the ``fields`` of ``benchmark``.
 
@@ -113,40 +97,44 @@ def with_benchmark_hits(
       characters of the original text, its ``first_word`` and its number of ``words``.
 
     Columns that already have those names are replaced. Null has no words, in an item or a
-    document. An item without an ``item_id`` hits words but is not listed. Repeated items count
-    once, and repeated documents each get their row.
+    document, and texts of any length are scanned whole. An item without an ``item_id`` hits words
+    but is not listed. Repeated items count once, and repeated documents each get their row. An
+    empty benchmark hits nothing, and no documents give no rows.
 
-    An automaton takes about 500 times the memory of its items' text, which is measured first. A
-    benchmark of more than ``automaton_bytes`` is dealt over several automata, each of which scans
-    the corpus once. The result is the same.
+    The automaton is broadcast, and takes about six times the bytes of the items. Those are measured
+    first, and more than ``max_benchmark_bytes`` are refused: raise that to what the executors can
+    hold, or check against the benchmark's parts in turn.
     """
     texts = F.explode(F.array(*map(text_bytes, fields))).alias("bytes")
-    items = benchmark.select(F.col("item_id").cast("string"), texts)
-    size = items.selectExpr("sum(length(bytes) + 16)").first()[0] or 1
-    shares = math.ceil(size / automaton_bytes)
-
-    found = docs.withColumn("hit_spans", F.lit(None).cast(from_arrow_type(_FINDING)))
-    for share in range(shares):
-        mine = items.where(F.pmod(F.xxhash64("item_id", "bytes"), F.lit(shares)) == share)
-        automaton = _automaton(mine.distinct().collect(), window_words)
-        found = materialize(found) if share else found
-        found = found.withColumn("hit_spans", _finding(automaton, F.col("hit_spans")))
-    finding = F.col("hit_spans")
-    hits = F.aggregate(finding.hit_spans.words, F.lit(0).cast("bigint"), lambda n, more: n + more)
-    return found.withColumns(
-        {
-            "n_words": finding.n_words,
-            "n_hit": hits,
-            "item_ids": finding.item_ids,
-            "hit_spans": finding.hit_spans,
-        }
-    )
+    items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
+    [size] = items.selectExpr("sum(length(bytes) + coalesce(length(item_id), 0) + 1)").first()
+    if (size or 0) > max_benchmark_bytes:
+        raise ValueError(f"the benchmark has {size} bytes, over the limit of {max_benchmark_bytes}")
+    columns = (column.combine_chunks() for column in items.toArrow().columns)
+    index = BenchmarkIndex(*columns, window_words)
+
+    # Spark broadcasts a function of this size, so each executor fetches the index once.
+    @F.arrow_udf(", ".join(map(" ".join, _FINDING.items())))
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reclaim_memory()
+        return map(index.findings, portions(batches, _BATCH_BYTES))
+
+    found = docs.withColumn("hit_spans", scan(text_bytes()))
+    return found.withColumns({name: F.col("hit_spans")[name] for name in _FINDING})
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, fields: Sequence[str] = ("text",), window_words: int = 10
+    docs: DataFrame,
+    benchmark: DataFrame,
+    fields: Sequence[str] = ("text",),
+    window_words: int = 10,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
-    """The rows in which :func:`with_benchmark_hits` finds nothing, with their own columns."""
+    """The rows in which :func:`with_benchmark_hits` finds nothing, with their own columns.
+
+    Null and empty texts stay, as do repeated rows and columns of any name. A text of any length
+    goes for a single hit. An empty benchmark drops nothing.
+    """
     rows = docs.select("text", F.struct("*").alias("row"))
-    checked = with_benchmark_hits(rows, benchmark, fields, window_words)
+    checked = with_benchmark_hits(rows, benchmark, fields, window_words, max_benchmark_bytes)
     return checked.where("n_hit = 0").select("row.*")

@@ -6,10 +6,14 @@ import re
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from holdbook.llm.decontamination import drop_contaminated, with_benchmark_hits
+from holdbook.llm.automaton import UNKNOWN, Automaton
+from holdbook.llm.decontamination import BenchmarkIndex, drop_contaminated, with_benchmark_hits
 from tests.llm.corpora import documents, prose, table, with_clashes
 
 
@@ -35,8 +39,7 @@ def plain_hits(text, items):
     return len(words), len(hit), tuple(sorted(map(str, item_ids - {None})))
 
 
-@pytest.mark.parametrize("automaton_bytes", [2**20, 300], ids=["one automaton", "several"])
-def test_hits_equal_a_plain_search(spark, automaton_bytes):
+def test_hits_equal_a_plain_search(spark):
     random = Random(4)
     long, other = prose(random, 30), prose(random, 14)
     items = [(10, long), (9, long[20:]), (2, other), (2, other), (3, "Two, WORDS!"), (4, "É 7")]
@@ -46,7 +49,9 @@ def test_hits_equal_a_plain_search(spark, automaton_bytes):
     texts += [f"{other.replace(' ', ' -- ')} {prose(random, 20_000)} {long} two words"]
     rows = [*enumerate(texts), (3, texts[3]), (None, other)]
     docs = with_clashes(documents(spark, rows), "n_hit", "hit_spans", "item_id")
-    found = with_benchmark_hits(docs, benchmark(spark, items), automaton_bytes=automaton_bytes)
+    found = with_benchmark_hits(docs, benchmark(spark, items))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
     assert Counter(
         (row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids)) for row in found.collect()
     ) == Counter((doc_id, *plain_hits(text, items)) for doc_id, text in rows)
@@ -73,3 +78,41 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert kept.columns == docs.columns
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 3
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, "x")])).isEmpty()
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=6),
+    st.lists(st.sampled_from([0, 0, 1, 1, 2, UNKNOWN]), max_size=40),
+    st.integers(1, 6),
+)
+def test_the_automaton_finds_every_occurrence_of_every_pattern(items, piece, window):
+    text, sizes = piece * 4, np.array([len(item) for item in items], np.int64)
+    automaton = Automaton(np.array(sum(items, [])), sizes, window)
+    last, size, state = automaton.scan(np.array(text, np.int32))
+    numbers, counts = automaton.items_of(state)
+    expected = {
+        (end - 1, length, number)
+        for number, item in enumerate(items)
+        if (length := min(window, len(item)))
+        for at in range(len(item) - length + 1)
+        for end in range(length, len(text) + 1)
+        if text[end - length : end] == item[at : at + length]
+    }
+    assert set(zip(np.repeat(last, counts), np.repeat(size, counts), numbers)) == expected
+
+
+def test_a_large_benchmark_makes_one_compact_automaton():
+    random = Random(5)
+    items = [(str(number), prose(random, 400)) for number in range(1_000)]
+    ids, texts = map(pa.array, zip(*items))
+    index = BenchmarkIndex(ids, texts, 10)
+    assert texts.nbytes > 2.5 * 2**20 and index.automaton.nbytes < 6 * texts.nbytes
+    text = f"{items[0][1][:200]} {prose(random, 50)} {items[-1][1][-200:]}"
+    [found] = index.findings(pa.array([text])).to_pylist()
+    assert (found["n_words"], found["n_hit"], tuple(found["item_ids"])) == plain_hits(text, items)
+
+
+def test_a_benchmark_beyond_the_limit_is_refused_before_it_is_collected(spark):
+    with pytest.raises(ValueError, match="over the limit"):
+        drop_contaminated(documents(spark, []), benchmark(spark, [(1, "x" * 9)]), ["text"], 10, 9)
