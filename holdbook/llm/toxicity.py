@@ -2,7 +2,8 @@
 
 A string-kernel support vector machine (see :mod:`~holdbook.llm.string_kernel`) judges every
 sentence of a text. A logistic curve over the amount and density of abuse turns its margins into
-one score for the text.
+one score for the text. Even clean sentences add a little to the amount, so that is taken over the
+text's worst stretch, less an allowance for each word of it. Length alone then makes no text toxic.
 
 The machine is trained on labelled sentences. Where labels are given for longer texts, all
 sentences of a clean text are clean, and the toxic sentences of a toxic text are taken to be those
@@ -11,8 +12,10 @@ with its most telling words. Its other sentences may be harmless, and are not us
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import compress, repeat
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdbook.llm.arrays import balanced, byte_view, owners_of, run_bounds, sums_of
+from holdbook.llm.arrays import balanced, bounds_of, byte_view, owners_of, run_bounds, sums_of
 from holdbook.llm.frames import bounded_sample
 from holdbook.llm.memory import reclaim_memory
 from holdbook.llm.sentences import BATCH_BYTES, Sentences, split_sentences
@@ -29,11 +32,11 @@ from holdbook.operators.joins import lookup_join
 from holdbook.session import materialize
 
 THRESHOLD = 0.5
+MAX_SENTENCES = 24_000
 
 # A word is telling once it is in this many toxic texts and no clean one, or as good as that.
 _PRIOR_TEXTS = 6
 _SUSPECTS_PER_TEXT = 4
-_SENTENCES_PER_LABEL = 12_000
 
 # A word is misspelt for training only if this share of the toxic texts blame it. A rarer one may
 # be a bystander, whose misspellings would be learned as insults.
@@ -46,19 +49,44 @@ _HARMLESS_MARGIN = -0.5
 _MOST_ABUSE = 2.0
 _SOFTNESS = 0.03
 
+# Abuse is summed in whole millionths, so that a text's neighbours in a batch cannot change it.
+_MILLION = 10**6
+# Runs of this many clean texts are joined, to show the curve what long clean texts are like.
+_JOINED_TEXTS = (8, 64, 512)
+
+_SENTENCE = re.compile(r"[^.!?\n]{1,1000}[.!?\n]*")
 _REMEMBERED_WORDS = 400_000
 
 
 class ToxicityModel(NamedTuple):
+    """``allowance`` is the abuse that each word of a stretch is forgiven."""
+
     svm: SentenceSvm
+    allowance: float
     calibration: np.ndarray
 
 
-def _summaries(margins: np.ndarray, sentences: Sentences, text_bounds: np.ndarray) -> np.ndarray:
-    """What the score of each text is made from: 1, and the amount and density of its abuse."""
+def _abuse(margins: np.ndarray) -> np.ndarray:
     excess = np.logaddexp(0, (margins - _HARMLESS_MARGIN) / _SOFTNESS) * _SOFTNESS
-    amount = sums_of(np.minimum(excess, _MOST_ABUSE), text_bounds)
-    per_hundred_words = 100 * amount / (np.diff(sentences.bounds[text_bounds]) + 1)
+    return np.minimum(excess, _MOST_ABUSE)
+
+
+def _worst_stretches(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """In each text, the greatest sum of consecutive values, or 0 (Page's CUSUM, 1954)."""
+    steps = np.rint(values * _MILLION).astype(np.int64)
+    # A drop by all that the text before has gained makes each text start from a new low.
+    gains = sums_of(np.maximum(steps, 0), bounds)
+    running = np.cumsum(np.insert(steps, bounds[:-1], -np.append(0, gains)[:-1]))
+    rises = running - np.minimum.accumulate(running)
+    return np.maximum.reduceat(rises, bounds[:-1] + np.arange(len(gains))) / _MILLION
+
+
+def _summaries(
+    abuse: np.ndarray, words: np.ndarray, text_bounds: np.ndarray, allowance: float
+) -> np.ndarray:
+    """What the score of each text is made from: 1, and the amount and density of its abuse."""
+    amount = _worst_stretches(abuse - allowance * words, text_bounds)
+    per_hundred_words = 100 * amount / (sums_of(words, text_bounds) + 1)
     return np.column_stack([np.ones_like(amount), *np.log1p([amount, per_hundred_words])])
 
 
@@ -134,7 +162,25 @@ def _evidence(
     return blames, np.bincount(word[~toxic[text]], minlength=len(vocabulary)), abusive
 
 
-def fit_model(texts: pa.Array, toxic: np.ndarray, landmarks: int = 512) -> ToxicityModel:
+def _fit_scale(
+    abuse: np.ndarray, words: np.ndarray, text_bounds: np.ndarray, toxic: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The allowance, midway by ratio between clean and toxic texts' abuse per word; the curve."""
+    is_clean = np.repeat(~toxic, np.diff(text_bounds))
+    rates = [abuse[own].sum() / max(words[own].sum(), 1) for own in (is_clean, ~is_clean)]
+    allowance = float(np.sqrt(np.prod(rates)))
+    clean_bounds = bounds_of(np.diff(text_bounds)[~toxic])
+    summaries = [_summaries(abuse, words, text_bounds, allowance)]
+    for count in _JOINED_TEXTS:
+        joined = np.append(clean_bounds[:-1:count], clean_bounds[-1])
+        summaries.append(_summaries(abuse[is_clean], words[is_clean], joined, allowance))
+    summaries = np.vstack(summaries)
+    return allowance, _calibrate(summaries, np.pad(toxic, (0, len(summaries) - len(toxic))))
+
+
+def fit_model(
+    texts: pa.Array, toxic: np.ndarray, landmarks: int = 512, max_sentences: int = MAX_SENTENCES
+) -> ToxicityModel:
     """Train on texts in memory. Half the landmarks are insults, half their harmless look-alikes."""
     sentences, text_bounds = split_sentences(texts)
     # The rest is done in NumPy, which cannot use what Arrow's allocator holds on to.
@@ -152,8 +198,8 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, landmarks: int = 512) -> Toxic
 
     # Half the clean sentences are drawn at random, and half are those most like an insult.
     lots, hardness = random.random(len(abusive)), sums_of(likeness[words] ** 2, bounds)
-    positive = _highest(lots * abusive, _SENTENCES_PER_LABEL)
-    clean, half = ~toxic[sentence_text], _SENTENCES_PER_LABEL // 2
+    positive = _highest(lots * abusive, max_sentences // 2)
+    clean, half = ~toxic[sentence_text], max_sentences // 4
     negative = np.union1d(_highest(lots * clean, half), _highest(hardness * clean, half))
     harmless = vocabulary.filter((clean_uses > 0) & (likeness > 0.01)).to_pylist()
     proven = vocabulary.take(blamed[blames[blamed] >= _PROVEN_SHARE * toxic.sum()]).to_pylist()
@@ -161,34 +207,68 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, landmarks: int = 512) -> Toxic
     examples = sentences.take(np.append(negative, positive)).with_words(disguised)
     svm = fit_svm(examples, np.arange(len(examples.bounds) - 1) >= len(negative), chosen)
 
-    margins = sums_of(svm.word_scores(vocabulary)[words], bounds) + svm.bias
-    return ToxicityModel(svm, _calibrate(_summaries(margins, sentences, text_bounds), toxic))
+    abuse = _abuse(sums_of(svm.word_scores(vocabulary)[words], bounds) + svm.bias)
+    return ToxicityModel(svm, *_fit_scale(abuse, np.diff(bounds), text_bounds, toxic))
+
+
+def _some_sentences(text: str, max_bytes: int) -> str:
+    """``text`` if it fits, or else sentences from all over it that about do."""
+    size = len(text.encode())
+    if size <= max_bytes:
+        return text
+    random = Random(size)
+    drawn = (random.random() < max_bytes / size for _ in repeat(None))
+    return "\n".join(compress(_SENTENCE.findall(text), drawn))
+
+
+def _sampled_ids(sized: DataFrame, max_texts: int, max_bytes: int) -> list[tuple]:
+    """A sample of ``doc_id`` within both bounds. Texts of every length are equally likely."""
+    rows = bounded_sample(sized, "doc_id", max_texts).collect()
+    fits = np.cumsum([row.size for row in rows]) <= max_bytes
+    return [(row.doc_id, row.toxic) for row in compress(rows, fits)]
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_texts: int = 5_000, max_text_bytes: int = 16_384
+    docs: DataFrame,
+    labels: DataFrame,
+    max_texts: int = 5_000,
+    max_bytes: int = 2**24,
+    max_text_bytes: int = 2**18,
+    max_sentences: int = MAX_SENTENCES,
 ) -> ToxicityModel:
     """Train on the ``text`` of ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    The fit uses a sample of at most ``max_texts`` texts, up to a third of them toxic, drawn from
-    those of at most ``max_text_bytes``; the product bounds its memory. A null label counts as
-    none, and an id with both labels as toxic. Without toxic examples, nothing is found toxic.
+    The fit uses a sample of at most ``max_texts`` texts and ``max_bytes`` in all, up to a third of
+    either toxic. Texts of any length take part: of one over ``max_text_bytes``, that much is drawn
+    sentence by sentence. The machine itself is fitted to at most ``max_sentences`` of the sample,
+    half of each label. A null label counts as none, and an id with both labels as toxic. Without
+    toxic examples, nothing is found toxic.
     """
+
+    @F.arrow_udf("string")
+    def shortened(texts: pa.Array) -> pa.Array:
+        return pa.array((_some_sentences(own.as_py(), max_text_bytes) for own in texts), pa.string())
+
     verdicts = labels.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic")).dropna()
-    texts = docs.selectExpr("doc_id", "make_valid_utf8(text) AS text").where(
-        F.octet_length("text") <= max_text_bytes
-    )
-    usable = materialize(lookup_join(texts.select("doc_id"), verdicts, ["doc_id"], "inner"))
-    quotas = (("toxic", max_texts // 3), ("NOT toxic", max_texts - max_texts // 3))
-    toxic, clean = (bounded_sample(usable.where(label), "doc_id", n) for label, n in quotas)
+    texts = docs.where("text IS NOT NULL").selectExpr("doc_id", "make_valid_utf8(text) AS text")
+    sizes = texts.selectExpr("doc_id", f"least(octet_length(text), {max_text_bytes}) AS size")
+    usable = materialize(lookup_join(sizes, verdicts, ["doc_id"], "inner"))
+    chosen = [
+        row
+        for label, thirds in (("toxic", 1), ("NOT toxic", 2))
+        for row in _sampled_ids(usable.where(label), max_texts * thirds // 3, max_bytes * thirds // 3)
+    ]
+    wanted = docs.sparkSession.createDataFrame(chosen, usable.select("doc_id", "toxic").schema)
     sample = (
-        texts.join(F.broadcast(toxic.union(clean)), "doc_id")
+        texts.join(F.broadcast(wanted), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
+        .withColumn("text", shortened("text"))
         .toArrow()
         .sort_by("doc_id")
     )
-    return fit_model(sample["text"].combine_chunks(), np.array(sample["toxic"], bool))
+    is_toxic = np.array(sample["toxic"], bool)
+    return fit_model(sample["text"].combine_chunks(), is_toxic, max_sentences=max_sentences)
 
 
 def score_texts(model: ToxicityModel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -206,7 +286,8 @@ def score_texts(model: ToxicityModel, batches: Iterator[pa.Array]) -> Iterator[p
                 known.clear()
             known.update(zip(spelled[new], word_scores[new].tolist()))
             margins = sums_of(word_scores[sentences.words], sentences.bounds) + model.svm.bias
-            summaries = _summaries(margins, sentences, text_bounds)
+            lengths = np.diff(sentences.bounds)
+            summaries = _summaries(_abuse(margins), lengths, text_bounds, model.allowance)
             scores[first:end] = _logistic(summaries @ model.calibration)
         yield pa.array(scores)
 
@@ -214,7 +295,7 @@ def score_texts(model: ToxicityModel, batches: Iterator[pa.Array]) -> Iterator[p
 def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:
     """From 0 to 1, how likely a whole text is toxic. It depends on nothing but the text.
 
-    A null or empty text scores as one without any abuse.
+    A null or empty text scores as one without any abuse, and a long one by its worst stretch.
     """
 
     @F.arrow_udf("double")

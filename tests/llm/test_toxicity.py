@@ -143,10 +143,49 @@ def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     assert all(0 < score < 0.5 for (score,) in scores)
 
 
-def test_held_out_documents_are_judged_well(spark, data_root):
+def test_the_score_equals_a_search_over_all_stretches_of_sentences(model):
+    random, strict = Random(6), model._replace(allowance=0.05)
+    words = [random.choices([*INSULTS, *[""] * 9], k=n) for n in (0, 1, 5, 20, 20, 40)]
+    texts = ["\n".join(sentence(random, word) for word in own) for own in words]
+    [scores] = score_texts(strict, iter([pa.array(texts)]))
+    for text, score in zip(texts, scores.to_pylist()):
+        (vocabulary, numbers, bounds), _ = split_sentences(pa.array([text]))
+        weights = model.svm.word_scores(vocabulary)[numbers]
+        net = [
+            min(2, 0.03 * np.logaddexp(0, (sum(weights[a:b]) + model.svm.bias + 0.5) / 0.03))
+            - strict.allowance * (b - a)
+            for a, b in zip(bounds, bounds[1:])
+        ]
+        amount = max([0, *(sum(net[a:b]) for a, b in combinations(range(len(net) + 1), 2))])
+        summary = [1, math.log1p(amount), math.log1p(100 * amount / (len(numbers) + 1))]
+        assert score == pytest.approx(1 / (1 + math.exp(-model.calibration @ summary)), abs=1e-4)
+
+
+def test_long_labelled_texts_train_a_working_model(spark):
+    random = Random(7)
+
+    def text(is_toxic: bool) -> str:
+        words = random.choices([*INSULTS * is_toxic, *[""] * 30], k=300)
+        return "\n".join(sentence(random, word) for word in words)
+
+    docs = documents(spark, [(n, text(n < 20)) for n in range(60)])
+    marks = labels(spark, [(n, int(n < 20)) for n in range(60)])
+    fitted = train_toxicity(docs, marks, max_text_bytes=8_000)
+    [scores] = score_texts(fitted, iter([pa.array([text(True), text(False)])]))
+    assert scores[0].as_py() >= THRESHOLD > scores[1].as_py()
+
+
+def test_held_out_documents_are_judged_well_whatever_their_length(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scored = jobs.toxicity_scores(spark, folder).where("held_out")
-    judged = scored.join(jobs.read_table(spark, folder, "labels"), "doc_id")
-    outcomes = Counter(map(tuple, judged.select("toxic", "predicted").collect()))
+    fitted, docs = jobs.toxicity_model(spark, folder), jobs.read_table(spark, folder, "documents")
+    scored = docs.where("crc32(string(doc_id)) % 5 = 0").withColumn("score", toxicity_score(fitted))
+    judged = scored.join(jobs.read_table(spark, folder, "labels"), "doc_id").collect()
+    outcomes = Counter((row.toxic, row.score >= THRESHOLD) for row in judged)
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
+
+    book = "\n".join(row.text for row in sorted(judged) if not row.toxic and row.score < THRESHOLD)
+    tirade = max(judged, key=lambda row: row.score).text
+    batches = score_texts(fitted, iter([pa.array([book, f"{book}\n{tirade}\n{book}"])]))
+    clean, tainted = next(batches).to_pylist()
+    assert len(book) > 2**20 and clean < THRESHOLD <= tainted
