@@ -62,6 +62,13 @@ REGION_WORDS = {
 }
 _REGION_OF_TAG = {tag: region for region, tags in REGION_TAGS.items() for tag in tags}
 _REGION_OF_WORD = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
+# Words that say nothing of their own in a name such as "comment-list" or "top-menu".
+_FILLER_WORDS = frozenset(
+    "area bar block bottom box buttons col container form inner item items left links list outer "
+    "page panel primary right row section site slot thread top user wrap wrapper".split()
+)
+# Words by which a name tells what an element has or is about, rather than what it is.
+STATE_WORDS = "category has hide is no show tag with without".split()
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_TAG = re.compile("<[A-Za-z/!?]")
@@ -75,14 +82,33 @@ SAME_BOX, NEARBY_BOX, OTHER_BOX = range(3)
 LINK_KINDS = 3
 
 
+def _named_regions(tag: str, names: list[str]) -> tuple[set[str], set[str]]:
+    """The regions that an element's classes, id and roles state, and those they only hint at.
+
+    A name states a region by its last word of weight, as ``comment-list`` and ``inline-ad`` do,
+    whereas ``social-impact`` and ``has-comments`` may be anything. Sections and headings are often
+    named after their titles, so there every word must fit.
+    """
+    stated, hinted = set(), set()
+    for name in names:
+        words = [w for w in map(str.lower, _NAME_WORD.findall(name)) if w not in _FILLER_WORDS]
+        regions = {_REGION_OF_WORD[word] for word in words if word in _REGION_OF_WORD}
+        decisive = words if tag == "section" or tag in _HEADINGS else words[-1:]
+        is_plain = set(decisive) <= _REGION_OF_WORD.keys() and set(words).isdisjoint(STATE_WORDS)
+        # In "post-comments" or "sidebar-content", the more specific word says what this is.
+        (stated if is_plain else hinted).update(regions - _CONTENT or regions)
+    return stated, hinted - _CONTENT
+
+
 class Element:
     """An open element, with what it inherits from its ancestors.
 
     ``block`` is the nearest block-level element and ``box`` the nearest that is part of the
     layout. ``regions`` are those named by it or any ancestor, and ``nearest`` the last of them.
+    ``hint`` is a region that a name since then only suggests, with the tag that bears the name.
     """
 
-    __slots__ = "tag parent block box hidden linked regions nearest declared".split()
+    __slots__ = "tag parent block box hidden linked regions nearest declared hint".split()
 
     def __init__(self, tag: str, attributes: list[tuple[str, str | None]], parent: Element | None):
         self.tag, self.parent = tag, parent
@@ -90,17 +116,23 @@ class Element:
             self.block = self.box = self
             self.hidden = self.linked = False
             self.regions, self.nearest, self.declared = frozenset(), "none", frozenset()
+            self.hint = None
             return
-        named, self.hidden = set(), parent.hidden or tag in _UNSHOWN
+        names, self.hidden = [], parent.hidden or tag in _UNSHOWN
         for name, value in attributes if tag not in ("html", "body") else ():
             if value and name in ("class", "id", "role", "itemprop"):
-                named.update(_REGION_OF_WORD.get(w.lower()) for w in _NAME_WORD.findall(value))
+                names += value.split()
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
                 self.hidden = True
-        named.add(_REGION_OF_TAG.get(tag))
-        named.discard(None)
-        # In "post-comments" or "sidebar-content", the more specific word says what this is.
+        named, hinted = _named_regions(tag, names) if names else (set(), set())
+        if tag in _CONTENT:
+            # Against such a tag a name is a mere hint, but a reader's comment is an article too.
+            is_comment = named == {"comments"}
+            named, hinted = (named, hinted) if is_comment else ({tag}, hinted | named - _CONTENT)
+        elif tag in _REGION_OF_TAG:
+            named.add(_REGION_OF_TAG[tag])
         named = named - _CONTENT or named
+        self.hint = (min(hinted), tag) if hinted else None if named else parent.hint
         self.block = self if tag in _BLOCK_TAGS else parent.block
         self.box = self if tag in _BLOCK_TAGS and tag not in _TEXT_TAGS else parent.box
         self.linked = parent.linked or tag == "a"
@@ -196,7 +228,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
 
 def _link(before: Element, after: Element) -> int:
-    if before.box is after.box and before.regions == after.regions:
+    if before.box is after.box and (before.regions, before.hint) == (after.regions, after.hint):
         return SAME_BOX
     ours, theirs = {before.box, before.outer_box()}, {after.box, after.outer_box()}
     return NEARBY_BOX if ours & theirs else OTHER_BOX
@@ -234,10 +266,14 @@ def block_features(blocks: list[Block]) -> Iterator[tuple[list[str], int]]:
             f"title={to_title}",
             f"page={page}",
             f"nearest={nearest}",
-            f"edge={(at == len(blocks) - 1) - (at == 0)}",
+            f"edge={at == 0},{at == len(blocks) - 1}",
         )
         names = [f"{inside}:{look}" for look in looks]
         names += [f"within={region}" for region in element.regions]
         names += [f"ancestor={ancestor}" for ancestor in element.declared]
         names += [f"{inside}:{nearest}>{tag}", f"{inside}:{tag}:{to_title}", f"links={links}"]
+        if element.hint:
+            region, bearer = element.hint
+            doubts = (region, bearer, f"{region}@{bearer}", f"{bearer}>{tag}", *looks[1:3])
+            names += [f"{inside}:hint:{doubt}" for doubt in doubts]
         yield names, _link(blocks[at - 1].element, element) if at else OTHER_BOX

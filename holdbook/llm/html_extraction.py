@@ -9,6 +9,7 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdbook.llm.crf import Crf, fit_crf
 from holdbook.llm.dom_blocks import LINK_KINDS, block_features, leaf_blocks
@@ -16,8 +17,16 @@ from holdbook.llm.frames import bounded_sample
 from holdbook.llm.page_labels import Layout, declared_text
 from holdbook.session import materialize
 
-MAX_TRAINING_BYTES = 2**18
 _PARAGRAPHS_PER_LAYOUT = 12
+_BLOCKS_PER_CHAIN = 96
+_CHAINS = pa.schema(
+    {
+        "chain_id": pa.string(),
+        "features": pa.list_(pa.list_(pa.string())),
+        "links": pa.list_(pa.int32()),
+        "labels": pa.list_(pa.bool_()),
+    }
+)
 
 
 def examples_from(html: str, layouts: int) -> Iterator[tuple[str, str]]:
@@ -36,11 +45,11 @@ def examples_from(html: str, layouts: int) -> Iterator[tuple[str, str]]:
 def self_labelled_pages(pages: DataFrame, max_pages: int = 150, layouts: int = 750) -> DataFrame:
     """Training pages (``html``, ``text``) for a corpus that nobody has labelled.
 
-    From a sample of at most ``max_pages``, these are the pages that declare their article, and
-    about ``layouts`` restyled ones; see :mod:`~holdbook.llm.page_labels`.
+    From a sample of at most ``max_pages`` of any size, these are the pages that declare their
+    article, and about ``layouts`` restyled ones; see :mod:`~holdbook.llm.page_labels`.
     """
-    small = pages.where(F.octet_length("html") <= MAX_TRAINING_BYTES)
-    sample = materialize(bounded_sample(small.select("html"), "html", max_pages).distinct())
+    filled = pages.where("html <> ''").select("html")
+    sample = materialize(bounded_sample(filled, "html", max_pages).distinct())
     each = layouts // max(sample.count(), 1)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,25 +61,29 @@ def self_labelled_pages(pages: DataFrame, max_pages: int = 150, layouts: int = 7
     return materialize(valid.mapInArrow(label, "html string, text string"))
 
 
-def fit_extractor(examples: list[tuple[str, str | None]]) -> Crf:
-    """Train on ``html, text`` pairs in memory. A block is main text if it is a line of ``text``."""
-    chains = []
-    for html, text in examples:
-        blocks = leaf_blocks(html)
-        lines = {" ".join(line.split()) for line in (text or "").split("\n")}
-        chains.append((list(block_features(blocks)), [block.text in lines for block in blocks]))
-    return fit_crf(chains, LINK_KINDS)
+def _labelled_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's blocks in short chains. A block is main text if it is a line of ``text``."""
+    for page, html, text in (row for batch in batches for row in zip(*batch.columns)):
+        blocks = leaf_blocks(html.as_py())
+        lines = {" ".join(line.split()) for line in (text.as_py() or "").split("\n")}
+        steps = [(*own, block.text in lines) for own, block in zip(block_features(blocks), blocks)]
+        for at in range(0, len(steps), _BLOCKS_PER_CHAIN):
+            chain = (f"{page}:{at}", *map(list, zip(*steps[at : at + _BLOCKS_PER_CHAIN])))
+            yield pa.record_batch([[column] for column in chain], schema=_CHAINS)
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 1_000) -> Crf:
+def train_extractor(labelled: DataFrame, max_pages: int = 1_000, max_blocks: int = 96_000) -> Crf:
     """Train on pages whose ``html`` has the main ``text`` beside it, a block to a line.
 
-    The fit uses a sample of at most ``max_pages`` of those up to ``MAX_TRAINING_BYTES``. A null
-    text means that the page has none. Without any pages, the model finds no text anywhere.
+    A sample of at most ``max_pages``, of any size, is parsed on the executors. The fit uses at most
+    ``max_blocks`` of their blocks, in stretches from anywhere on a page. A null text means that the
+    page has none. Without any pages, the model finds no text anywhere.
     """
-    valid = labelled.select(*(F.make_valid_utf8(name).alias(name) for name in ("html", "text")))
-    small = valid.where(F.octet_length("html") <= MAX_TRAINING_BYTES)
-    return fit_extractor(bounded_sample(small, "html", max_pages).collect())
+    valid = (F.make_valid_utf8(name).alias(name) for name in ("html", "text"))
+    pages = bounded_sample(labelled.select(F.xxhash64("html"), *valid), "html", max_pages)
+    chains = materialize(pages.mapInArrow(_labelled_chains, from_arrow_schema(_CHAINS)))
+    sample = bounded_sample(chains, "chain_id", max(max_blocks // _BLOCKS_PER_CHAIN, 1)).collect()
+    return fit_crf([(list(zip(own.features, own.links)), own.labels) for own in sample], LINK_KINDS)
 
 
 def main_text(model: Crf, html: str | None) -> str:

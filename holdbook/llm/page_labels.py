@@ -11,9 +11,12 @@ from __future__ import annotations
 from html import escape
 from random import Random
 
-from holdbook.llm.dom_blocks import REGION_TAGS, REGION_WORDS, Block
+from holdbook.llm.dom_blocks import REGION_TAGS, REGION_WORDS, STATE_WORDS, Block
 
 _NEUTRAL_NAMES = "box col container grid inner item panel row wrap".split()
+# Words that make a name say something else, as in "legal-questions".
+_TOPICS = "history impact open questions".split()
+_FURNITURE = [region for region in REGION_WORDS if region not in ("article", "main")]
 _SEMANTIC, _NAMED, _BARE = range(3)
 
 
@@ -40,8 +43,12 @@ class Layout:
         self._style = random.choice((_SEMANTIC, _NAMED, _BARE))
         self._tabular = self._style != _SEMANTIC and self._chance(0.2)
         self.main: list[str] = []
-        article = self._article(paragraphs)
-        body = article if self._style == _BARE and self._chance(0.3) else self._furnished(article)
+        if self._style != _BARE or self._chance(0.65):
+            body = self._furnished(self._article(paragraphs))
+        elif self._chance(0.8):
+            body = self._article(paragraphs)
+        else:
+            body = self._content(random.choice(("p", "br")), paragraphs[0])
         self.html = f"<html><body>{self._wrapped(body)}</body></html>"
 
     def _furnished(self, article: str) -> str:
@@ -81,19 +88,29 @@ class Layout:
     def _anchor(self, most: int = 2) -> str:
         return f'<a href="/">{self._filler(1, most)}</a>'
 
+    def _loose_name(self, region: str | None = None) -> str:
+        """A name that only hints at ``region``, or misleadingly at any furniture."""
+        word = self._random.choice(REGION_WORDS[region or self._random.choice(_FURNITURE)].split())
+        state, topic = self._random.choice(STATE_WORDS), self._random.choice(_TOPICS)
+        return self._random.choice((f"{state}-{word}", f"{word}-{topic}"))
+
     def _wrapped(self, inner: str) -> str:
-        if self._style == _SEMANTIC and self._chance(0.08):
-            return f'<div class="with-{self._random.choice(("sidebar", "ads"))}">{inner}</div>'
+        if self._style != _BARE and self._chance(0.08):
+            return f'<div class="{self._loose_name()}">{inner}</div>'
         return f"<div>{inner}</div>" if self._chance(0.4) else inner
 
     def _region(self, region: str, inner: str) -> str:
+        is_furniture = region in _FURNITURE
+        also = self._loose_name() if not is_furniture and self._chance(0.15) else ""
         if self._style == _SEMANTIC and region in REGION_TAGS and self._chance(0.9):
-            return f"<{REGION_TAGS[region][0]}>{inner}</{REGION_TAGS[region][0]}>"
+            return f'<{REGION_TAGS[region][0]} class="{also}">{inner}</{REGION_TAGS[region][0]}>'
         named = self._style != _BARE and self._chance(0.9)
         name = self._random.choice(REGION_WORDS[region].split() if named else _NEUTRAL_NAMES)
+        if named and is_furniture and self._chance(0.08):
+            name = self._loose_name(region)
         if self._tabular:
-            return f'<table><tr><td class="{name}">{inner}</td></tr></table>'
-        return f'<div class="{name}">{inner}</div>'
+            return f'<table><tr><td class="{name} {also}">{inner}</td></tr></table>'
+        return f'<div class="{name} {also}">{inner}</div>'
 
     def _links(self, most: int) -> str:
         anchors = self._several(2, 6, lambda: self._anchor(most))
@@ -172,11 +189,17 @@ class Layout:
         if self._style != _BARE and self._chance(0.25):
             title = self._region("header", title + self._some(0.4, self._extras))
         usual, parts = self._random.choice(("p",) * 8 + ("div", "br")), []
+        has_sections = self._style != _BARE and self._chance(0.2)
+        section = self._random.choice(("section", "section", "div"))
         for text in paragraphs:
-            if self._chance(0.1):
+            opening = len(parts)
+            if self._chance(0.5 if has_sections else 0.1):
                 parts.append(self._content(self._random.choice(("h2", "h3")), self._phrase(1, 7)))
             other = self._random.choice(("li", "li", "blockquote", "pre"))
             parts.append(self._content(other if self._chance(0.15) else usual, text))
+            if has_sections and self._chance(0.5):
+                parts.insert(opening, f'<{section} id="{self._loose_name()}">')
+                parts.append(f"</{section}>")
             parts.append(self._some(0.03, self._table))
             if self._style != _BARE:
                 intruders = self._advert, self._sidebar, self._notice, self._form

@@ -48,6 +48,13 @@ LAYOUTS = {
     "nameless": f"""<div class=x1>{MENU}</div><div class=x2><div class=x3><h1>{TITLE}</h1>{STORY}
         </div><div class=x4><h3>More</h3>{MENU}</div></div><div class=x5>&copy; 2024 Post</div>""",
     "table": f"<table><tr><td>{MENU}<td><h1>{TITLE}</h1>{STORY}<tr><td>&copy; Post</table>",
+    "misnamed article": f"""<nav>{MENU}</nav><article class="post has-comments"><h1>{TITLE}</h1>
+        {STORY}<div class=comments><article class=comment><p>{REMARK}</article></div></article>""",
+    "misnamed sections": f"""<nav>{MENU}</nav><article><h1>{TITLE}</h1><section id=social-impact>
+        <p>{FIRST}</p></section><section id=legal-questions><h2>Tea</h2><p>{SECOND}</p></section>
+        </article><div class=harbour-comments><p>{REMARK}</p></div>""",
+    "misnamed frame": f"""<div class=layout-with-sidebar><nav>{MENU}</nav><article class=sponsored>
+        <h1>{TITLE}</h1>{STORY}</article><div class=cookie-law-info>We use cookies.</div></div>""",
     "plain": f"<h1>{TITLE}</h1>{STORY}",
 }
 
@@ -139,11 +146,17 @@ def test_the_story_is_found_in_other_layouts(model, layout):
     assert main_text(model, LAYOUTS[layout]).split("\n") == [TITLE, FIRST, "Tea", SECOND]
 
 
+def plain_article(page: str | None) -> str:
+    """The text of a page in the one layout that the sample tables have."""
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1] if page else ""
+    parts = re.split("</?(?:p|h1)>", article)
+    lines = (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)
+    return "\n".join(filter(None, lines))
+
+
 def test_held_out_pages_give_exactly_their_article(model, data_root):
     for page in pq.read_table(data_root / "sf0.1" / "pages.parquet")["html"].to_pylist():
-        parts = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        lines = (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)
-        assert main_text(model, page) == "\n".join(filter(None, lines))
+        assert main_text(model, page) == plain_article(page)
 
 
 def test_odd_rows_have_defined_texts(spark, model):
@@ -158,3 +171,11 @@ def test_an_empty_table_trains_a_model_that_finds_nothing(spark):
     untrained = train_extractor(self_labelled_pages(pages(spark, [(1, None), (2, "")])))
     assert main_text(untrained, LAYOUTS["plain"]) == ""
     assert with_main_text(pages(spark, []), untrained).isEmpty()
+
+
+def test_pages_of_any_size_train_the_model(spark):
+    script = f"<script>{'track();' * 40_000}</script>"
+    large = pages(spark, [(n, f"{script}<!-- {n} -->{LAYOUTS['semantic']}") for n in range(5)])
+    fitted = train_extractor(self_labelled_pages(large, layouts=100), max_blocks=9_600)
+    texts = {row.text for row in with_main_text(large, fitted).collect()}
+    assert texts == {"\n".join([TITLE, FIRST, "Tea", SECOND])}
