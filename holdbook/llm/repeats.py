@@ -22,6 +22,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +49,7 @@ from holdbook.llm.frames import text_bytes
 from holdbook.llm.memory import reclaim_memory
 from holdbook.llm.suffix_array import Occurrences, maximal_repeats, substrings
 from holdbook.operators.joins import lookup_join
+from holdbook.operators.rows import stack
 from holdbook.session import materialize
 
 _UNIQUE, _SHARED, _CROWDED = range(3)
@@ -55,6 +57,9 @@ _UNIQUE, _SHARED, _CROWDED = range(3)
 _PARTS = 256
 _SUFFIXES_AT_ONCE = 2**15
 
+# A group first looks this many bytes to either side, and this many times as far in each round.
+_FIRST_REACH, _REACH_GROWTH = 256, 16
+
 _ENVELOPE = "address bigint, sender bigint"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -397,10 +402,11 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     """Every occurrence of every repeat: ``group_id``, ``length``, ``doc_id``, ``offset`` in bytes.
 
     Buckets find repeats that are maximal within fragments. Those that overlap and occur at the
-    very same places are joined here, so a group is a whole passage, for as long as its set of
-    occurrences stays the same. Where a further document shares only part of a passage, that part
-    is a group with more occurrences, which overlaps the groups on either side of it. Periodic
-    text, such as a long rule of dashes, gives many short groups.
+    very same places are joined, and each then grows both ways for as long as all its occurrences
+    agree. So every group is a maximal repeat of the whole texts. Where a further document shares
+    only part of a passage, that part is a group too. A maximal repeat is left out only if each of
+    its fragments also occurs elsewhere; its bytes then lie in groups with more occurrences.
+    Periodic text, such as a long rule of dashes, gives many short groups.
 
     Repeats inside one document count. Rows without an id or text take no part.
     """
@@ -417,7 +423,7 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
         .selectExpr("doc_id", "start", "inline(groups)")
         .selectExpr("group_id", "length", "doc_id", "start + shift AS offset")
     )
-    return _join_overlapping(pieces)
+    return _extended(_join_overlapping(pieces), rows)
 
 
 def _join_overlapping(pieces: DataFrame) -> DataFrame:
@@ -446,3 +452,45 @@ def _join_overlapping(pieces: DataFrame) -> DataFrame:
     )
     whole = lookup_join(pieces.drop("length"), passages, ["group_id"], "inner")
     return whole.select("group_id", "length", "doc_id", "offset")
+
+
+def _extended(groups: DataFrame, rows: DataFrame) -> DataFrame:
+    """Grow each group until its occurrences differ on both sides, and merge those that meet.
+
+    All of some strings share just what the least and the greatest of them share. So a group's
+    surroundings shrink to four strings before the shuffle, however often it occurs.
+    """
+
+    @F.arrow_udf("bigint")
+    def shared_bytes(least: pa.Array, greatest: pa.Array) -> pa.Array:
+        pairs = zip(least.to_pylist(), greatest.to_pylist())
+        return pa.array([len(commonprefix(pair)) // 2 for pair in pairs], pa.int64())
+
+    growing, finished, reach = materialize(groups), [], _FIRST_REACH
+    while not finished or not growing.isEmpty():
+        room = f"int(least(offset, {reach}))"
+        sides = {
+            "before": f"reverse(hex(substr(bytes, int(offset) - {room} + 1, {room})))",
+            "after": f"hex(substr(bytes, int(offset + length) + 1, {min(reach, 2**30)}))",
+        }
+        extremes = ((name, F.min(F.expr(own)), F.max(F.expr(own))) for name, own in sides.items())
+        gains = (
+            growing.join(rows, "doc_id")
+            .groupBy("group_id")
+            .agg(*(shared_bytes(least, greatest).alias(name) for name, least, greatest in extremes))
+        )
+        grown = materialize(
+            lookup_join(growing, gains, ["group_id"]).selectExpr(
+                "group_id",
+                "before + length + after AS length",
+                "doc_id",
+                "offset - before AS offset",
+                f"greatest(before, after) = {reach} AS goes_on",
+            )
+        )
+        finished.append(grown.where("NOT goes_on").drop("goes_on"))
+        growing, reach = grown.where("goes_on").drop("goes_on"), reach * _REACH_GROWTH
+    whole = stack(finished)
+    firsts = whole.groupBy("group_id", "length").agg(F.expr("min(struct(doc_id, offset)) AS first"))
+    distinct = firsts.groupBy("first", "length").agg(F.expr("min(group_id) AS group_id"))
+    return lookup_join(whole, distinct.select("group_id"), ["group_id"], "left_semi")

@@ -152,6 +152,17 @@ def test_a_group_is_a_whole_passage_with_all_its_occurrences(spark):
     ]
 
 
+def test_a_passage_stays_one_group_when_a_third_text_shares_its_middle(spark):
+    passage = "".join(Random(3).choices("abcdefghijklmnopqrstuvwxyz", k=900))
+    texts = [f"<{passage}>", f"[[{passage}", f"({passage[300:600]})"]
+    found = repeat_groups(documents(spark, list(enumerate(texts)))).collect()
+    assert len({row.group_id for row in found}) == 2
+    assert sorted(row[1:] for row in found) == [
+        *((300, doc, at) for doc, at in enumerate([301, 302, 1])),
+        *((900, doc, at) for doc, at in enumerate([1, 2])),
+    ]
+
+
 def test_groups_hold_equal_bytes_and_explain_all_that_is_removed(spark):
     texts = {doc_id: text for doc_id, text in tangled_corpus() if doc_id is not None}
     rows, groups = list(texts.items()), defaultdict(list)
@@ -162,6 +173,9 @@ def test_groups_hold_equal_bytes_and_explain_all_that_is_removed(spark):
     for group in groups.values():
         strings = {texts[doc].encode()[at : at + length] for _, length, doc, at in group}
         assert len(strings) == 1 and len(group) > 1 and len(strings.pop()) >= 50
+        places = [(texts[doc].encode(), at, at + length) for _, length, doc, at in group]
+        for side in zip(*((text[max(a - 1, 0) : a], text[b : b + 1]) for text, a, b in places)):
+            assert b"" in side or len(set(side)) > 1
         first = min(row.doc_id for row in group)
         covered |= {(d, b) for _, n, d, at in group if d > first for b in range(at, at + n)}
     removed = plain_removal(rows, 50)
