@@ -28,9 +28,8 @@ _COORDINATE_BITS = 20
 _TIE_BITS = 42
 _BINS = 4096
 
-# As shares of the target size: how near a cut comes to the median, and what is kept in one piece.
+# How near a cut comes to the median, as a share of the target size.
 _PRECISION = 0.001
-_WHOLE_GROUP = 0.01
 
 
 class _Level(NamedTuple):
@@ -125,14 +124,15 @@ def assign_shards(
     group: Column,
     shards: int | None = None,
     target_bytes: int = 2**28,
+    whole_group_share: float = 0.01,
 ) -> DataFrame:
     """Every row with its ``shard`` and, counted from 0 in the order of ``doc_id``, its ``slot``.
 
     Cells are split until each weighs about ``target_bytes``, or else into exactly ``shards``. A
     cell that is to become an odd number of shards is cut at the matching quantile. Rows with the
     same ``group``, such as equal texts, lie where the first of them does. They share a shard,
-    unless the group outweighs both a hundredth of a shard and every single row; then it is cut
-    where balance demands. ``rows`` is read several times, so pass metadata rather than texts.
+    unless the group outweighs both ``whole_group_share`` of a shard and every single row; then it
+    is cut where balance demands. ``rows`` is read several times, so pass metadata, not texts.
 
     A null or non-finite dimension is a value of its own. Every row weighs at least one. Repeated
     rows share a shard and get a slot each. With too few rows, some shards stay empty. Columns
@@ -154,7 +154,7 @@ def assign_shards(
         F.array(*map(F.max, positions)),
     ).first()
     shards = shards or math.ceil(total / target_bytes)
-    grain = max(heaviest, _WHOLE_GROUP * total / shards)
+    grain = max(heaviest, whole_group_share * total / shards)
 
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("group_weight") / grain))
     tie = F.shiftrightunsigned("group", 65 - _TIE_BITS) + part
@@ -180,9 +180,9 @@ def assign_shards(
     sharded = _with_cells(located, levels).select(
         "row", "doc_id", "keys", look_up(first_shards, F.col("cell")).cast("int").alias("shard")
     )
-    numbered = number_rows(sharded, ["shard"], ["doc_id", "keys"], "slot")
+    numbered = number_rows(sharded, ["shard"], ["doc_id", "keys"], "slot", "bigint")
     placed = F.col("row").withField("shard", F.col("shard"))
-    placed = placed.withField("slot", F.col("slot").cast("bigint") - 1)
+    placed = placed.withField("slot", F.col("slot") - 1)
     return numbered.select(placed.alias("row")).select("row.*")
 
 

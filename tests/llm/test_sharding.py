@@ -48,6 +48,28 @@ def test_one_dimension_is_cut_at_its_weighted_medians(spark):
     ]
 
 
+def test_each_cell_is_cut_along_its_widest_dimension(spark):
+    random = Random(5)
+    points = [(n, 1, n / 63, random.uniform(0, 1 if n < 32 else 0.2)) for n in range(64)]
+    rows = table(spark, points, doc_id=pa.int64(), size=pa.int64(), x=pa.float64(), y=pa.float64())
+
+    def extent(part, axis):
+        return max(row[axis] for row in part) - min(row[axis] for row in part)
+
+    def leaves(part, axis, depth):
+        if not depth:
+            return [sorted(row[0] for row in part)]
+        axis = axis or max((2, 3), key=lambda own: extent(part, own) / extent(points, own))
+        part = sorted(part, key=lambda row: row[axis])
+        halves = part[: len(part) // 2], part[len(part) // 2 :]
+        return [leaf for half in halves for leaf in leaves(half, None, depth - 1)]
+
+    shards = by_shard(assign_shards(rows, F.col("size"), ["x", "y"], F.col("doc_id"), shards=8))
+    found = [sorted(row.doc_id for row in shards[n]) for n in range(8)]
+    # Both dimensions span the whole table, so either may come first.
+    assert found in (leaves(points, 2, 3), leaves(points, 3, 3))
+
+
 def test_a_hot_source_and_a_huge_group_leave_shards_even(spark):
     random = Random(3)
     texts = [(random.randint(20, 400), random.random(), str(n)) for n in range(3000)]
