@@ -8,17 +8,22 @@ their sizes and digests, by which two runs can be compared without keeping eithe
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdbook.llm import html_extraction, neighbours, toxicity
 from holdbook.llm.byte_pairs import RankedVocabulary, decoded_bytes, with_token_ids
+from holdbook.llm.chat import format_conversations, read_turns, unescape
 from holdbook.llm.decontamination import with_benchmark_hits
 from holdbook.llm.divergence import source_divergence
 from holdbook.llm.frames import text_bytes
 from holdbook.llm.infilling import fill_in_middle, restored_text
 from holdbook.llm.packing import pack_documents
 from holdbook.llm.repeats import remove_repeats
+from holdbook.llm.reply_trees import linked_turns
 from holdbook.llm.sharding import assign_shards
 from holdbook.llm.simhash import near_duplicate_groups
 from holdbook.llm.token_counts import with_token_counts
@@ -104,6 +109,31 @@ def token_counts(
     )
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format a table of conversations, and digest what can be read back from the result alone."""
+
+    @F.arrow_udf("n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string")
+    def read_back(texts: pa.Array, masks: pa.Array) -> pa.Array:
+        rows = []
+        for text, spans in ((text.as_py(), mask.as_py()) for text, mask in zip(texts, masks)):
+            said = [f"{role}\n{words}\n" for role, words in read_turns(text)]
+            learned = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
+            rows.append(
+                {
+                    "n_turns": len(said),
+                    "turns_sha256": sha256("".join(said).encode()).hexdigest(),
+                    "loss_chars": len(learned),
+                    "loss_sha256": sha256(learned.encode()).hexdigest(),
+                }
+            )
+        return pa.array(rows)
+
+    formatted = format_conversations(linked_turns(turns))
+    return formatted.withColumn("read", read_back("text", "loss_spans")).selectExpr(
+        "tree_id AS conv_id", "read.*", "bigint(length(text)) AS formatted_chars"
+    )
+
+
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``docs`` in sequences of the context length, each with its ids' checksum."""
     vocabulary = Vocabulary.load(PACKING_TOKENIZER, tokenizer_dir)
@@ -148,8 +178,9 @@ def nearest_neighbours(
 def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """Every document's place in shards of near-equal bytes, by length, language and source.
 
-    Equal texts are kept together. A tree is fitted to one number of shards, so it cannot say
-    where a document would go if there were one more, and ``grown_shard`` is null.
+    Equal texts are kept together, unless their copies outweigh both a hundredth of a shard and the
+    longest text. A tree is fitted to one number of shards, so it cannot say where a document would
+    go if there were one more, and ``grown_shard`` is null.
     """
     metadata = read_table(spark, data_dir, "documents").select(
         "doc_id",

@@ -14,6 +14,24 @@ from holdbook.operators.rows import stack
 from holdbook.session import materialize
 
 
+def linked_turns(turns: DataFrame) -> DataFrame:
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees of one branch each.
+
+    Every row answers the one before it by turn (null last), then role, then text, so a repeated
+    row is one more turn.
+    """
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    numbered = turns.fillna("", ["role", "text"]).withColumn("place", F.row_number().over(order))
+    return numbered.selectExpr(
+        "conv_id AS tree_id",
+        "place AS message_id",
+        "nullif(place - 1, 0) AS parent_id",
+        "role",
+        "text",
+        "0D AS score",
+    )
+
+
 def _nodes(messages: DataFrame) -> DataFrame:
     """One row per message, keyed by a ``node`` that holds both ids, as is its ``parent``."""
     parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
