@@ -169,7 +169,7 @@ class TableStore:
         table = Table(name, {})
         if not (commits := self._live_commits(table)):
             raise FileNotFoundError(self.folder.child(name))
-        return self.spark.read.option("mergeSchema", True).parquet(*self._paths(table, commits))
+        return self.spark.read.parquet(*self._paths(table, commits), mergeSchema=len(commits) > 1)
 
     def append(
         self,
