@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, with the operators of :mod:`holdbook.llm`.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
+All stages read whole texts of any length, and give an empty table for an empty one. All but the
+last pass every column on, whatever its name. Each says what becomes of nulls and repeated rows.
 """
 
 from __future__ import annotations
@@ -13,17 +15,25 @@ from holdbook.llm.decontamination import drop_contaminated
 from holdbook.llm.repeats import kept_text, remove_repeats
 from holdbook.llm.simhash import drop_near_duplicates
 from holdbook.llm.toxicity import drop_toxic
+from holdbook.schemas import Table
 from holdbook.session import scratch_folder
 from holdbook.sources.landing import spread
+from holdbook.sources.store import TableStore
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that a model of the folder's labels rejects. Null texts stay."""
+    """Without the documents that a model of the folder's labels rejects.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_toxic(spread(docs), jobs.toxicity_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates. Texts without words are one group."""
+    """The first document of each group of near duplicates.
+
+    Null and empty texts, which have no words, are one group. Of repeated rows one stays.
+    """
     return drop_near_duplicates(spread(docs), shingle_words=4, max_distance=4)
 
 
@@ -31,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Texts without the passages that earlier documents have, and ``n_chars`` to match.
 
     A document goes if only white space is left of it. One that loses nothing, as a null or empty
-    text does, stays exactly as it is.
+    text does, stays exactly as it is. Repeated rows take nothing from each other.
     """
     others = F.struct("*").withField("text", F.lit(None).cast("string"))
     cut = kept_text(remove_repeats(docs.select("doc_id", "text", others.alias("row"))))
@@ -43,12 +53,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def filter_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that hold any window of the folder's benchmark. Null texts stay."""
+    """Without the documents that hold any window of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids and place of each piece of each document. A null text is just its end id."""
+    """The token ids and place of each piece of each document.
+
+    A null or empty text is just its end id, and a repeated row is packed each time.
+    """
     return jobs.pack_for_training(spread(docs))
 
 
@@ -64,12 +80,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the packed pieces.
 
-    Each stage's result is written to a new sub-folder of ``output_dir``, by default a scratch
-    folder on shared storage. A lost executor therefore never costs more than the current stage.
+    Each stage's result is committed as a Parquet table in ``output_dir``, by default a scratch
+    folder on shared storage. A lost executor therefore never costs more than the current stage,
+    and a run into the same ``output_dir`` skips the stages that an earlier one has finished.
     """
-    folder = output_dir or scratch_folder(spark, "corpus")
+    store = TableStore(spark, output_dir or scratch_folder(spark, "corpus"))
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not store.has_written(Table(name, {})):
+            store.publish(name, stage(spark, docs, sf_dir))
+        docs = store.published(name)
     return docs
