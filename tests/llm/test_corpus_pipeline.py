@@ -14,6 +14,7 @@ import corpus_pipeline
 from holdbook.llm import jobs
 from holdbook.llm.packing import ID_TYPE
 from holdbook.llm.tokenizing import Vocabulary
+from holdbook.sources.store import TableStore
 from tests.llm.corpora import documents, prose, table, with_clashes
 
 
@@ -32,6 +33,7 @@ def write_folder(spark, folder, rows, marks, items):
 def test_each_stage_catches_its_case_and_clean_documents_arrive_whole(spark, tmp_path):
     random = Random(11)
     clean = {n: prose(random, 300) for n in range(60)} | {60: None, None: prose(random, 50)}
+    clean[61] = " ".join(map(str, range(100_000)))
     passage, question = clean[1][100:500], prose(random, 25)
     head, tail = prose(random, 200) + "<", ">" + prose(random, 200)
     toxic = {n: f"{prose(random, 30)} nitwit. You nitwit!" for n in range(100, 120)}
@@ -44,7 +46,7 @@ def test_each_stage_catches_its_case_and_clean_documents_arrive_whole(spark, tmp
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
     left = {doc_id for doc_id, _ in rows}
     for (name, _), dropped in zip(corpus_pipeline.STAGES, [toxic, {200, 201}, {301}, {400}]):
-        kept = spark.read.parquet(str(tmp_path / "stages" / name))
+        kept = TableStore(spark, str(tmp_path / "stages")).published(name)
         left -= set(dropped)
         assert kept.dtypes == columns
         assert {row.doc_id for row in kept.collect()} == left
@@ -57,6 +59,10 @@ def test_each_stage_catches_its_case_and_clean_documents_arrive_whole(spark, tmp
     texts = {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()}
     assert texts == clean | {60: "", 300: head + tail}
 
+    files = set(tmp_path.rglob("*"))
+    resumed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
+    assert resumed.count() == pieces.count() and set(tmp_path.rglob("*")) == files
+
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     write_folder(spark, tmp_path, [], [], [])
