@@ -46,7 +46,7 @@ def format_conversations(
     It has the branch's ``tree_id``, ``leaf_id``, ``rank``, ``score`` and ``n_turns``, the
     formatted ``text``, and ``loss_spans``: the ``start`` and ``end``, in characters, of each text
     of ``learned_role``. That function says what becomes of nulls, repeats and broken trees. A tree
-    of any size is spread over tasks; only one branch must fit in a row.
+    of any size is spread over tasks; only one branch must fit in a row. No messages give no rows.
     """
     branch = ["tree_id", "leaf_id", "rank", "score", "n_turns"]
     turns = best_branches(messages, per_tree).withColumn("text", escape("text"))

@@ -63,12 +63,12 @@ class BenchmarkIndex:
         continuations = np.flatnonzero(data & 0xC0 == 0x80)
         offsets = (byte_bounds[text], starts[first - text], ends[end - 1 - text])
         origin, start, stop = (at - np.searchsorted(continuations, at) for at in offsets)
-        place = first - stream_bounds[text]
-        spans = structs(start=start - origin, end=stop - origin, first_word=place, words=end - first)
+        place, words = first - stream_bounds[text], end - first
+        spans = structs(start=start - origin, end=stop - origin, first_word=place, words=words)
         holders = np.searchsorted(stream_bounds, last, "right") - 1
         return structs(
             n_words=np.diff(bounds),
-            n_hit=sums_of(end - first, span_bounds),
+            n_hit=sums_of(words, span_bounds),
             item_ids=self._ids_by_text(holders, state, len(texts)),
             hit_spans=lists(spans, span_bounds),
         )

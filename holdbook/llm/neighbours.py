@@ -147,12 +147,13 @@ def _make_cells(
 def build_index(vectors: DataFrame, max_sample: int = 65_536, block_width: int = 16) -> VectorIndex:
     """Index every usable ``embedding`` by its ``vec_id``, in about √n lists.
 
-    Only the centroids are fitted on a sample, of at most ``max_sample`` vectors. A list of any
-    length, such as one with many copies of a vector, is spread over cells and partitions.
+    Only the centroids are fitted on a sample, of at most ``max_sample`` vectors. Each takes forty
+    of those, which bounds the lists: raise it for more than about 2.7 million vectors. A list of
+    any length, such as one with many copies of a vector, is spread over cells and partitions.
 
     Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite
     number, or have another than the commonest length. Of several vectors with one id, the
-    smallest counts. Other columns are ignored.
+    smallest counts. Other columns are ignored, and an empty table gives an empty index.
     """
     rows = materialize(_usable(vectors))
     lengths = rows.groupBy(F.size("vector").alias("length")).count()

@@ -87,7 +87,8 @@ def pack_documents(
     input, and all but the last are full.
 
     A null or empty text is just ``end_id``. Every row is packed, even if it is repeated or has no
-    ``doc_id``. Other columns are ignored.
+    ``doc_id``. A long text fills as many sequences as it needs, an empty table gives no pieces, and
+    other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("bytes"))
     # Stored, so that the totals describe the very rows that the second pass reads.

@@ -363,7 +363,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
     Columns that already have those names are replaced. A null text has no spans and stays
     null. A passage that repeats only inside a document, or in rows with the same id, stays. A
-    row without an id loses nothing and takes nothing from others.
+    row without an id loses nothing and takes nothing from others. Texts may be of any length, and
+    an empty table gives an empty one.
     """
     names = [name for name in docs.columns if name.lower() not in ("text", "removed_spans", "kept")]
     carried = [f"carried_{at}" for at in range(len(names))]

@@ -180,7 +180,8 @@ def near_duplicate_groups(
     A group is all that chains of fingerprints at most ``max_distance`` bits apart connect. Its
     smallest id is ``component_id`` and its smallest fingerprint ``root``. Texts without words,
     null among them, form a group like any other. Repeated rows each get a row, a null id names
-    only a group that has no other, and other columns are ignored.
+    only a group that has no other, and other columns are ignored. Texts of any length count whole,
+    and an empty table gives an empty one.
     """
     prints = materialize(
         docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))

@@ -19,7 +19,8 @@ def with_token_counts(
 
     Texts are encoded ``batch_bytes`` at a time, whatever their number, and longer ones are split
     at safe boundaries. Only the lengths leave Python. A null or empty text has no tokens,
-    repeated rows each get their count, and a column named ``n_tokens`` is replaced.
+    repeated rows each get their count, an empty table gives an empty one, and a column named
+    ``n_tokens`` is replaced.
     """
 
     @F.arrow_udf("bigint")

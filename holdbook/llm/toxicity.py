@@ -247,17 +247,15 @@ def train_toxicity(
 
     @F.arrow_udf("string")
     def shortened(texts: pa.Array) -> pa.Array:
-        return pa.array((_some_sentences(own.as_py(), max_text_bytes) for own in texts), pa.string())
+        drawn = (_some_sentences(text.as_py(), max_text_bytes) for text in texts)
+        return pa.array(drawn, pa.string())
 
     verdicts = labels.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic")).dropna()
     texts = docs.where("text IS NOT NULL").selectExpr("doc_id", "make_valid_utf8(text) AS text")
     sizes = texts.selectExpr("doc_id", f"least(octet_length(text), {max_text_bytes}) AS size")
     usable = materialize(lookup_join(sizes, verdicts, ["doc_id"], "inner"))
-    chosen = [
-        row
-        for label, thirds in (("toxic", 1), ("NOT toxic", 2))
-        for row in _sampled_ids(usable.where(label), max_texts * thirds // 3, max_bytes * thirds // 3)
-    ]
+    chosen = _sampled_ids(usable.where("toxic"), max_texts // 3, max_bytes // 3)
+    chosen += _sampled_ids(usable.where("NOT toxic"), max_texts * 2 // 3, max_bytes * 2 // 3)
     wanted = docs.sparkSession.createDataFrame(chosen, usable.select("doc_id", "toxic").schema)
     sample = (
         texts.join(F.broadcast(wanted), "doc_id")
@@ -307,5 +305,8 @@ def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows whose ``text`` scores below ``threshold``, with all their columns and repeats."""
+    """The rows whose ``text`` scores below ``threshold``, with all their columns and repeats.
+
+    An empty table gives an empty one.
+    """
     return docs.where(toxicity_score(model) < threshold)

@@ -135,7 +135,8 @@ def test_packed_pieces(run, texts):
 
 
 def test_toxicity_scores(run, texts):
-    found = run(jobs.toxicity_scores, "doc_id bigint, held_out boolean, score double, predicted int")
+    columns = "doc_id bigint, held_out boolean, score double, predicted int"
+    found = run(jobs.toxicity_scores, columns)
     folds = [(doc_id, zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, _ in texts]
     assert [row[:2] for row in found] == folds
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for *_, score, predicted in found)
