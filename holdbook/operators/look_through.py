@@ -17,6 +17,7 @@ MAX_YEAR_SPAN_DAYS = 300
 
 _ITEM = ("statement_name", "item_name")
 _QUARTERS_NEEDED = "if(statement_name = 'Balance_Sheet', 1, 4)"
+_RATE = f"if(currency_symbol = '{BASE_CURRENCY}', 1, rate * if(currency_symbol = 'GBP', 100, 1))"
 
 
 def trailing_figures(quarters: DataFrame, rates: DataFrame, as_of: date) -> DataFrame:
@@ -30,7 +31,6 @@ def trailing_figures(quarters: DataFrame, rates: DataFrame, as_of: date) -> Data
         .groupBy("currency")
         .agg(F.expr("max_by(market_exchange_rate, rate_date) AS rate"))
     )
-    rate = f"CASE currency_symbol WHEN '{BASE_CURRENCY}' THEN 1 WHEN 'GBP' THEN 100 * rate ELSE rate END"
     newest_first = Window.partitionBy("ticker", "statement_name").orderBy(F.desc("period_date"))
     recent = (
         quarters.where(within("period_date", None, as_of) & (F.size("items") > 0))
@@ -40,7 +40,7 @@ def trailing_figures(quarters: DataFrame, rates: DataFrame, as_of: date) -> Data
         # There is one rate for each of the named symbols.
         .join(F.broadcast(latest_rates), "currency", "left")
         .selectExpr("*", "explode(items) AS (item_name, item_value)")
-        .withColumn("value_eur", F.expr(f"item_value * {rate}"))
+        .withColumn("value_eur", F.expr(f"item_value * {_RATE}"))
     )
     is_whole = (
         f"count(value_eur) = {_QUARTERS_NEEDED}"

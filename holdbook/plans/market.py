@@ -19,7 +19,6 @@ from holdbook.operators.market import (
     FX_SYMBOLS,
     daily_closes,
     daily_rates,
-    first_stored_bars,
     observed_rates,
 )
 from holdbook.operators.positions import action_days
@@ -83,7 +82,8 @@ def file_bars(files: DataFrame) -> DataFrame:
 
 def _fresh_bars(book: Book, universe: DataFrame) -> DataFrame:
     filed = file_bars(book.landing.read_spread(FEED_FILES))
-    return prices.combine_sources(stack([filed, prices.quote_candidates(_quoted_bars(book))]), universe)
+    quoted = prices.quote_candidates(_quoted_bars(book))
+    return prices.combine_sources(stack([filed, quoted]), universe)
 
 
 def fresh_price_bars(
@@ -153,32 +153,37 @@ def corporate_actions_refresh(
     return append_numbered(book.warehouse, schemas.CORPORATE_ACTIONS, fresh, ACTION_KEY)
 
 
-def _store_first_prices(book: Book, fresh: DataFrame, universe: DataFrame) -> DataFrame:
+def _store_first_prices(book: Book, fresh: DataFrame, accepted: DataFrame) -> DataFrame:
     """The first write takes all of the seed along, so it merges whole tables in a single pass."""
-    limits = prices.series_limits(first_stored_bars(book.bars), universe)
-    merged = prices.merge_bars(book.bars, fresh, prices.first_accepted(limits))
+    merged = prices.merge_bars(book.bars, fresh, accepted)
     new_id = F.monotonically_increasing_id() + (last_id(book.bars, PRICE_BARS) + 1)
     numbered = merged.withColumn("bar_id", F.coalesce("bar_id", new_id)).drop("is_changed")
-    written = book.warehouse.replace(PRICE_BARS, numbered)
-    PRICE_SUMMARY.updated(book.warehouse)
-    return written
+    return book.warehouse.replace(PRICE_BARS, numbered)
+
 
+def accepted_days(book: Book, universe: DataFrame) -> DataFrame:
+    """Each traded ticker with its route and the first day for which it accepts a new bar."""
+    store = book.warehouse
+    summarise = PRICE_SUMMARY.updated if store.has_written(PRICE_BARS) else PRICE_SUMMARY.read
+    limits = prices.summary_limits(summarise(store), universe)
+    return broadcast_if_small(materialize(prices.first_accepted(limits)))
 
-def store_prices(book: Book, fresh: DataFrame, universe: DataFrame) -> DataFrame:
+
+def store_prices(
+    book: Book, fresh: DataFrame, accepted: DataFrame, years: TickerYears | None = None
+) -> DataFrame:
     """Merge fresh bars into the stored prices; return those, each with its ``outcome``.
 
-    Fresh bars are first set against the summary of each ticker and year. Stored bars are read only
-    where that leaves a change possible, and only those that do change are written.
+    Fresh bars are first set against the summary of each ticker and year, which
+    :func:`accepted_days` has brought up to date. Stored bars are read only in the ``years`` where
+    that leaves a change possible, and only those that do change are written.
     """
     store = book.warehouse
     if not store.has_written(PRICE_BARS):
-        return _store_first_prices(book, fresh, universe)
-    summary, fresh = run_together(
-        book.spark, lambda: PRICE_SUMMARY.updated(store), lambda: materialize(fresh)
-    )
-    accepted = prices.first_accepted(prices.summary_limits(summary, universe))
-    checks = materialize(prices.year_checks(fresh, summary, accepted).where("is_open"))
-    years = TickerYears(stack([checks, summary.where("NOT is_tidy")]))
+        return _store_first_prices(book, fresh, accepted)
+    summary, fresh = PRICE_SUMMARY.read(store), materialize(fresh)
+    checks = prices.year_checks(fresh, summary, accepted)
+    years = TickerYears(prices.open_years(summary, checks)) if years is None else years
     if not years:
         return book.bars.withColumn("outcome", F.lit("kept"))
 
@@ -187,9 +192,10 @@ def store_prices(book: Book, fresh: DataFrame, universe: DataFrame) -> DataFrame
     merged = prices.merge_bars(stored, offered, accepted).where("is_changed OR outcome <> 'kept'")
     merged = with_new_ids(merged, PRICE_BARS, highest_id(summary))
     changed, undated = merged.where("is_changed"), stored.where("price_date IS NULL")
-    if not stack([changed, undated]).isEmpty():
+    if not (changed.isEmpty() and undated.isEmpty()):
         store.upsert(PRICE_BARS, changed, cleared=undated)
-    PRICE_SUMMARY.write(store, prices.with_merged_digests(PRICE_SUMMARY.read(store), checks))
+    renewed = PRICE_SUMMARY.renewed(store, years)
+    PRICE_SUMMARY.write(store, prices.with_merged_digests(renewed, checks))
     outcomes = merged.select("bar_id", "outcome")
     return store.read(PRICE_BARS).join(outcomes, "bar_id", "left").fillna("kept", ["outcome"])
 
@@ -203,9 +209,32 @@ def security_prices_refresh(
     ``kept``, ``replaced`` or ``added``.
     """
     book = Book(spark, data_dir, warehouse_dir)
-    universe = materialize(book.universe)
-    fresh = _fresh_bars(book, broadcast_if_small(universe))
-    return store_prices(book, fresh, universe).drop("bar_id")
+    accepted = accepted_days(book, book.universe)
+    merged = store_prices(book, _fresh_bars(book, accepted), accepted)
+    PRICE_SUMMARY.updated(book.warehouse)
+    return merged.drop("bar_id")
+
+
+def price_merge_preview(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """What is stored of each ticker and year, and whether a refresh would have to open it.
+
+    Many old years that are open mean that the vendor has restated history, and that the next run
+    will take long and restate many statements. It writes nothing.
+    """
+    book = Book(spark, data_dir, warehouse_dir)
+    summary, universe = materialize(PRICE_SUMMARY.read(book.warehouse)), materialize(book.universe)
+    accepted = prices.first_accepted(prices.summary_limits(summary, universe))
+    checks = prices.year_checks(_fresh_bars(book, universe), summary, accepted)
+    opened = prices.open_years(summary, checks).withColumn("is_open", F.lit(True))
+    years = stack([summary, opened]).groupBy(*schemas.TICKER_YEAR)
+    return years.agg(
+        F.expr("coalesce(max(days), 0) AS stored_days"),
+        F.expr("coalesce(max(array_size(provisional_dates)), 0) AS provisional_days"),
+        F.expr("max(newest_final_date) AS newest_final_date"),
+        F.expr("count(is_open) > 0 AS is_open"),
+    )
 
 
 def exchange_export_refresh(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,13 @@ from holdbook.operators.securities import CLASS_COLUMNS, ETF_LABEL, OTHER_LABEL,
 from holdbook.operators.selection import Selection, facet_values
 from holdbook.plans.book import Book
 from holdbook.plans.ledger import fresh_ledger_rows, upsert_ledger
-from holdbook.plans.panel_upkeep import ending_on, panel_end, store_panel
+from holdbook.plans.panel_upkeep import (
+    advance_panel,
+    ending_on,
+    panel_end,
+    store_panel,
+    take_sources_along,
+)
 from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY, POSITION_PANEL
 from holdbook.session import run_together
 
@@ -72,6 +78,28 @@ def position_panel(
     return store_panel(Book(spark, data_dir, warehouse_dir, as_of))
 
 
+def position_panel_advance(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    as_of: date = VALUATION_DATE,
+    start: date | None = None,
+) -> DataFrame:
+    """Move the stored panel on to ``as_of`` without loading anything, and return it.
+
+    It follows whatever other jobs have written to the ledger, actions, prices and rates, and writes
+    only the new days and the months that have changed. A warehouse without a panel first gets one
+    for the days before ``start``, by default the months that are closed.
+    """
+    book = Book(spark, data_dir, warehouse_dir, as_of)
+    take_sources_along(book)
+    if panel_end(book.warehouse) is None:
+        advance_panel(book.reopened((start or as_of.replace(day=1)) - timedelta(1)))
+    advance_panel(book.reopened())
+    return book.warehouse.read(POSITION_PANEL)
+
+
 def position_panel_legacy(
     spark: SparkSession,
     data_dir: str,

@@ -52,8 +52,9 @@ def no_rows(rows: DataFrame, table: Table) -> DataFrame:
 
 
 class _Commit(NamedTuple):
-    """``about`` has the writer's ``note``, its ``attempt`` in a run, and what a fold ``keeps``.
+    """``about`` has the writer's ``note`` and its ``attempt`` in a run.
 
+    A fold adds the ``version`` whose rows it has, and the earlier partitions that it ``keeps``.
     ``folders`` are the partitions that count. A table without partitions has one, with no name.
     """
 
@@ -103,8 +104,9 @@ class TableStore:
         return self.version(table) > 0
 
     def version(self, table: Table) -> int:
-        """The number of the table's newest commit, or 0."""
-        return next((commit.number for commit in self._newest_first(table)), 0)
+        """The number of the newest commit that wrote to the table, or 0. Folds do not count."""
+        versions = (own.about.get("version", own.number) for own in self._newest_first(table))
+        return next(versions, 0)
 
     def note(self, table: Table) -> Record:
         """What the newest write noted about the table, such as what it was derived from."""
@@ -225,14 +227,16 @@ class TableStore:
         touched = self._touched(table, commits, self._pending(commits))
         rows = self._declared(table, self._resolve(table, [c.only(touched) for c in commits]))
         keeps = {c.number: sorted(c.folders - touched) for c in commits if c.folders - touched}
-        self._commit(table, thin(rows) if thin else rows, _FULL, note=self.note(table), keeps=keeps)
+        about = {"note": self.note(table), "version": self.version(table), "keeps": keeps}
+        self._commit(table, thin(rows) if thin else rows, _FULL, **about)
 
     def obsolete_paths(self, table: Table) -> list[str]:
         """Folders of superseded or abandoned commits and partitions, which no new reader opens."""
         live, paths = {commit.number: commit for commit in self._live_commits(table)}, []
         for number in self._commit_numbers(table):
             if number in live:
-                paths += self._paths(table, [self._load(table, number).without(live[number].folders)])
+                superseded = self._load(table, number).without(live[number].folders)
+                paths += self._paths(table, [superseded])
             elif number < max(live, default=0):
                 paths.append(self._commit_path(table, number))
         return paths
@@ -268,7 +272,8 @@ class TableStore:
     def _newest_first(self, table: Table) -> Iterator[_Commit]:
         for number in reversed(self._commit_numbers(table)):
             commit = self._load(table, number)
-            if commit and ("attempt" not in commit.about or self.view.sees(commit.about["attempt"])):
+            attempt = commit and commit.about.get("attempt")
+            if commit and (attempt is None or self.view.sees(attempt)):
                 yield commit
 
     def _live_commits(self, table: Table) -> list[_Commit]:

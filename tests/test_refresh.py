@@ -266,7 +266,7 @@ def test_a_small_delivery_writes_only_its_ledger_rows_with_the_next_ids(
     assert_same_rows(stored.drop("entry_id"), merged.drop("outcome"))
     before = commits(warehouse)
     ledger.ledger_upsert(spark, delivery, warehouse)
-    assert commits(warehouse) == before
+    assert {folder.parent.name for folder in commits(warehouse) - before} == {"unplaced_fills"}
 
 
 def test_a_whole_price_history_writes_only_the_bars_that_it_changes(spark, make_tables, warehouse):

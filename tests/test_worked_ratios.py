@@ -14,7 +14,7 @@ def test_usual_turnover_is_the_mean_of_the_latest_bars_that_have_one(spark, make
     volumes = {1: (10, 30), 2: (10, 10), 3: (None, 7), 5: (20, 0), 6: (20, 0)}
     folder = make_tables(
         trade_ledger=[trade(2, -4, transaction_currency="USD")],
-        price_bars=[bar(on, close, trading_volume=volume) for on, (close, volume) in volumes.items()],
+        price_bars=[bar(on, close, trading_volume=n) for on, (close, n) in volumes.items()],
         fx_series=[usd_rate(1, 2)],
     )
     days = positions.position_liquidity(spark, folder, as_of=day(6), count=2)
@@ -47,7 +47,7 @@ def test_storage_fees_are_costs_but_not_trades(spark, make_tables):
 def test_an_investor_owns_a_share_of_whole_years_and_latest_balances(spark, make_tables):
     def document(ticker: str, currency: str, ends: list[int]) -> dict:
         labels = [{"date": str(day(end)), "currency_symbol": currency} for end in ends]
-        income = [own | {"netIncome": 100, "tax": 5 if at else None} for at, own in enumerate(labels)]
+        income = [own | {"netIncome": 100, "tax": at or None} for at, own in enumerate(labels)]
         balance = [own | {"cash": at} for at, own in enumerate(labels)]
         statements = {"Income_Statement": income, "Balance_Sheet": balance}
         content = {
