@@ -24,6 +24,7 @@ from holdbook.llm.frames import text_bytes
 from holdbook.llm.term_digests import DIGEST_BITS, TERM_KEY, frequent_terms
 from holdbook.operators.joins import broadcast_if_small, lookup_join, with_group_totals
 from holdbook.operators.ranking import number_rows
+from holdbook.operators.rows import fence
 from holdbook.session import materialize
 
 SCALE = 10**9
@@ -176,7 +177,7 @@ def source_divergence(
     groups = materialize(sized.withColumn("unseen", share("0", "group_total", smoothing)))
     described = broadcast_if_small(groups)
     p, q = share("count", "group_total", smoothing), share("total", "lang_total", smoothing)
-    shares = counts.join(described, "group_no").withColumns({"p": p, "q": q})
+    shares = fence(counts.join(described, "group_no").withColumns({"p": p, "q": q}), "p", "q")
 
     others = described.selectExpr("group_no AS other_no", "source AS item")
     pairs = _ranked(_pair_values(shares, groups).join(others, "other_no").drop("other_no"), "item")
