@@ -23,10 +23,10 @@ from holdbook.operators.market import (
 )
 from holdbook.operators.positions import action_days
 from holdbook.operators.rows import stack
-from holdbook.operators.securities import MARKET, on_route
+from holdbook.operators.securities import MARKET, on_route, universe_of_years
 from holdbook.plans.book import Book
 from holdbook.plans.merging import append_numbered, append_unseen, with_new_ids
-from holdbook.plans.summaries import PRICE_SUMMARY, TickerYears, highest_id
+from holdbook.plans.summaries import LEDGER_SUMMARY, PRICE_SUMMARY, TickerYears, highest_id
 from holdbook.schemas import BAR_KEY, FEED_FILES, LIVE_QUOTES, PRICE_BARS
 from holdbook.session import materialize, run_together
 from holdbook.sources import feeds, quotes
@@ -80,10 +80,13 @@ def file_bars(files: DataFrame) -> DataFrame:
     )
 
 
-def _fresh_bars(book: Book, universe: DataFrame) -> DataFrame:
+def _landed_bars(book: Book) -> DataFrame:
     filed = file_bars(book.landing.read_spread(FEED_FILES))
-    quoted = prices.quote_candidates(_quoted_bars(book))
-    return prices.combine_sources(stack([filed, quoted]), universe)
+    return stack([filed, prices.quote_candidates(_quoted_bars(book))])
+
+
+def _fresh_bars(book: Book, universe: DataFrame) -> DataFrame:
+    return prices.combine_sources(_landed_bars(book), universe)
 
 
 def fresh_price_bars(
@@ -158,7 +161,9 @@ def _store_first_prices(book: Book, fresh: DataFrame, accepted: DataFrame) -> Da
     merged = prices.merge_bars(book.bars, fresh, accepted)
     new_id = F.monotonically_increasing_id() + (last_id(book.bars, PRICE_BARS) + 1)
     numbered = merged.withColumn("bar_id", F.coalesce("bar_id", new_id)).drop("is_changed")
-    return book.warehouse.replace(PRICE_BARS, numbered)
+    written = book.warehouse.replace(PRICE_BARS, numbered)
+    PRICE_SUMMARY.write(book.warehouse, prices.year_summary(written, may_repeat=False))
+    return written
 
 
 def accepted_days(book: Book, universe: DataFrame) -> DataFrame:
@@ -209,10 +214,11 @@ def security_prices_refresh(
     ``kept``, ``replaced`` or ``added``.
     """
     book = Book(spark, data_dir, warehouse_dir)
-    accepted = accepted_days(book, book.universe)
-    merged = store_prices(book, _fresh_bars(book, accepted), accepted)
-    PRICE_SUMMARY.updated(book.warehouse)
-    return merged.drop("bar_id")
+    traded = universe_of_years(LEDGER_SUMMARY.read(book.warehouse), book.lookups)
+    accepted, landed = run_together(
+        spark, lambda: accepted_days(book, traded), lambda: _landed_bars(book)
+    )
+    return store_prices(book, prices.combine_sources(landed, accepted), accepted).drop("bar_id")
 
 
 def price_merge_preview(

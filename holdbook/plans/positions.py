@@ -19,6 +19,7 @@ from holdbook.plans.ledger import fresh_ledger_rows, upsert_ledger
 from holdbook.plans.panel_upkeep import (
     advance_panel,
     ending_on,
+    has_end_states,
     panel_end,
     store_panel,
     take_sources_along,
@@ -90,7 +91,8 @@ def position_panel_advance(
 
     It follows whatever other jobs have written to the ledger, actions, prices and rates, and writes
     only the new days and the months that have changed. A warehouse without a panel first gets one
-    for the days before ``start``, by default the months that are closed.
+    for the days before ``start``, by default the months that are closed. It also gets its own copy
+    of any of those four that it still reads from the data folder.
     """
     book = Book(spark, data_dir, warehouse_dir, as_of)
     take_sources_along(book)
@@ -137,9 +139,9 @@ def position_panel_increment(
     """Load the exports of ``run_date``, and rebuild the panel only for positions they touch.
 
     They are rebuilt through the day that the stored panel ends on, and any other ``as_of`` is
-    refused. A missing panel is built first, through ``as_of``. Returns the position days that
-    were added, removed or changed in shares or cash, which are the ones whose statements must be
-    sent again.
+    refused. A missing panel is built first, through ``as_of``. One that daily runs keep has its end
+    states updated too. Returns the position days that were added, removed or changed in shares or
+    cash, which are the ones whose statements must be sent again.
     """
     loading = Book(spark, data_dir, warehouse_dir, run_date)
     store = loading.warehouse
@@ -154,10 +156,12 @@ def position_panel_increment(
         lambda: fresh_ledger_rows(loading),
     )
     touched = KeySet(fresh, POSITION_KEY)
-    trades = touched.inside(upsert_ledger(book, fresh))
+    before, trades = touched.inside(stored), touched.inside(upsert_ledger(book, fresh))
+    if has_end_states(store):
+        advance_panel(book.reopened())
+        return audits.panel_changes(before, touched.inside(store.read(POSITION_PANEL)))
     spans = positions.holding_spans(positions.position_events(trades, book.actions, as_of), as_of)
     panel = build_panel(spans, book.market(*ADJUSTED_CLOSES, held=fresh))
-    before = touched.inside(stored)
     months = before.selectExpr(*POSITION_KEY, "trunc(panel_date, 'month') AS panel_date")
     rebuilt = store.upsert(POSITION_PANEL, panel, cleared=months, note=ending_on(as_of))
     return audits.panel_changes(before, rebuilt)

@@ -186,18 +186,23 @@ def exchange_bars(downloads: DataFrame) -> DataFrame:
     return bars.selectExpr("*", *_CLOSE_AS_ADJUSTED).select(*BAR_KEY, *BAR_FIGURES, "version")
 
 
-def file_problems(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+def file_problems(files: DataFrame) -> DataFrame:
     """The files from which their reader gets nothing, each with a ``reason``.
 
     A complete dividend or split file without data lines only says that there were none, and is
-    no problem. A caller that has ``parsed`` the price, fund and action files passes the ids of
-    those that gave rows, and they are not parsed again.
+    no problem.
     """
-    if parsed is None:
-        readers = (end_of_day_bars, announced_actions, fund_navs)
-        parsed = stack(read(files).select("file_id") for read in readers)
-    downloaded = _exchange_lines(_downloads(files), "file_id").select("file_id")
-    readable = parsed.union(downloaded).distinct()
+    parsed = stack(read(files) for read in (end_of_day_bars, announced_actions, fund_navs))
+    return without_rows(suspect_files(files), parsed)
+
+
+def without_rows(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The files that none of the ``parsed`` rows came from."""
+    return files.join(parsed.select("file_id").distinct(), "file_id", "left_anti")
+
+
+def suspect_files(files: DataFrame) -> DataFrame:
+    """The :func:`file_problems`, should no price, fund or action file give any row."""
     body = F.col("body")
     has_data_line = body.rlike(r"\n[ \t]*[^\s][^\n]*\n(?!\z)")
     lacks_trailer = body.rlike(r"\A[^\n]*\s*\z|\n\d{4}-[^\n]*\s*\z")
@@ -215,4 +220,5 @@ def file_problems(files: DataFrame, parsed: DataFrame | None = None) -> DataFram
     described = files.select(
         "file_id", "feed", "ticker", "file_name", "fetch_error", reason.alias("reason")
     )
-    return described.where("reason IS NOT NULL").join(readable, "file_id", "left_anti")
+    downloaded = _exchange_lines(_downloads(files), "file_id")
+    return without_rows(described.where("reason IS NOT NULL"), downloaded)

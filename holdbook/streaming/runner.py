@@ -98,7 +98,7 @@ def replay(book: Book, source: Table, arrival: str, target: Table, job: Job, bat
         note = {"condition": batch.condition, "is_small": batch.is_small}
         cursor.advance(batch.words, note, streamed=True)
 
-    if begun := [cursor for cursor in cursors if store.has_written(cursor.table)]:
+    if begun := [cursor for cursor in cursors if cursor.has_begun()]:
         resume(begun)
     for batch in _deliveries(cursors[0], arrival, batches):
         announce(cursors[0], batch)
@@ -114,10 +114,11 @@ def _deliveries(cursor: Cursor, arrival: str, batches: int) -> Iterator[Batch]:
     """The rows that wait at ``cursor``, in about equal parts by ``arrival``."""
     if not (waiting := cursor.waiting()):
         return
+    rows = cursor.listed(waiting) if cursor.has_begun() else cursor.deliveries.listed
     later = waiting.condition
-    for end in _delivery_ends(cursor.listed(waiting), arrival, batches):
-        part = waiting._replace(condition=f"{later} AND {arrival} <= {end}")
-        yield part._replace(words=cursor.words(cursor.listed(part)))
+    for end in _delivery_ends(rows, arrival, batches):
+        condition = f"{later} AND {arrival} <= {end}"
+        yield Batch(cursor.words(rows.where(condition)), condition, waiting.is_small)
         later = f"{waiting.condition} AND {arrival} > {end}"
 
 

@@ -11,6 +11,7 @@ import pytest
 from holdbook import schemas
 from holdbook.defaults import RUN_DATE
 from holdbook.plans import companies, ledger, market, performance, positions, refresh
+from holdbook.plans.panel_upkeep import has_end_states
 from holdbook.sources.store import TableStore
 from tests.awkward import awkward_tables
 from tests.comparison import SqlResults, assert_same_rows
@@ -296,6 +297,7 @@ def test_an_increment_keeps_the_end_date_of_the_stored_panel(spark, make_tables,
     changes = positions.position_panel_increment(spark, delivery, warehouse)
     through_the_end = [(day(on), "changed") for on in range(362, 377)]
     assert values(changes, "panel_date", "outcome") == through_the_end
+    assert has_end_states(TableStore(spark, warehouse))
     updated = TableStore(spark, warehouse).read(schemas.POSITION_PANEL)
     assert_same_rows(updated, positions.position_panel(spark, delivery, warehouse, as_of=RUN_DATE))
 
