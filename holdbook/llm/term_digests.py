@@ -26,7 +26,7 @@ from holdbook.session import materialize
 DIGEST_BITS = 64
 TERM_KEY = ["digest", "variant"]
 
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**23
 _ALPHABET = alphabet()
 _COUNTED = "term binary, uses array<struct<group_no int, count bigint, documents bigint>>"
 
