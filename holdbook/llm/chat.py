@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdbook.llm.reply_trees import best_branches
+from holdbook.llm.reply_trees import best_branches, branches_of_turns
 
 BEGIN, TURN, TEXT, END_OF_TURN, END = "<s>", "<|turn|>", "<|text|>", "<|end|>", "</s>"
 # The template's own markers, and those that common tokenizers would turn into control tokens.
@@ -48,21 +48,35 @@ def format_conversations(
     of ``learned_role``. That function says what becomes of nulls, repeats and broken trees. A tree
     of any size is spread over tasks; only one branch must fit in a row. No messages give no rows.
     """
-    branch = ["tree_id", "leaf_id", "rank", "score", "n_turns"]
-    turns = best_branches(messages, per_tree).withColumn("text", escape("text"))
+    return _formatted(best_branches(messages, per_tree), learned_role)
+
+
+def format_turns(turns: DataFrame, learned_role: str = "assistant") -> DataFrame:
+    """:func:`format_conversations` for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Each conversation gives one row, whose ``tree_id`` is its ``conv_id``. Null turns come last,
+    a null role or text is empty, a repeated row is one more turn, and other columns are ignored.
+    """
+    return _formatted(branches_of_turns(turns), learned_role)
+
+
+def _formatted(branches: DataFrame, learned_role: str) -> DataFrame:
+    """The window and the grouping have the same keys, and so share one shuffle."""
+    branch = ["tree_id", "leaf_id"]
     written = F.concat(F.lit(TURN), escape("role"), F.lit(TEXT), "text", F.lit(END_OF_TURN))
     so_far = Window.partitionBy(branch).orderBy("turn")
     end = F.sum(F.length("written")).over(so_far) + len(BEGIN) - len(END_OF_TURN)
-    span = F.expr("struct(`end` - length(text) AS start, `end`)")
+    span = F.expr("if(learned IS NULL, NULL, struct(`end` - learned AS start, `end`))")
     in_order = F.sort_array(F.collect_list(F.struct("turn", "written")))
     return (
-        turns.withColumn("written", written)
+        branches.withColumn("text", escape("text"))
+        .withColumn("written", written)
+        .withColumn("learned", F.when(F.col("role") == learned_role, F.length("text")))
         .withColumn("end", end)
         .groupBy(branch)
         .agg(
+            *(F.min(name).alias(name) for name in ("rank", "score", "n_turns")),
             F.concat(F.lit(BEGIN), F.array_join(in_order.written, ""), F.lit(END)).alias("text"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == learned_role, span))).alias(
-                "loss_spans"
-            ),
+            F.sort_array(F.collect_list(span)).alias("loss_spans"),
         )
     )

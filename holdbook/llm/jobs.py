@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from holdbook.llm import html_extraction, neighbours, toxicity
 from holdbook.llm.byte_pairs import RankedVocabulary, decoded_bytes, with_token_ids
-from holdbook.llm.chat import format_conversations, read_turns, unescape
+from holdbook.llm.chat import format_turns, read_turns, unescape
 from holdbook.llm.decontamination import with_benchmark_hits
 from holdbook.llm.divergence import source_divergence
 from holdbook.llm.frames import text_bytes
 from holdbook.llm.infilling import fill_in_middle, restored_text
 from holdbook.llm.packing import pack_documents
 from holdbook.llm.repeats import remove_repeats
-from holdbook.llm.reply_trees import linked_turns
 from holdbook.llm.sharding import assign_shards
 from holdbook.llm.simhash import near_duplicate_groups
 from holdbook.llm.token_counts import with_token_counts
@@ -128,7 +127,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
             )
         return pa.array(rows)
 
-    formatted = format_conversations(linked_turns(turns))
+    formatted = format_turns(turns)
     return formatted.withColumn("read", read_back("text", "loss_spans")).selectExpr(
         "tree_id AS conv_id", "read.*", "bigint(length(text)) AS formatted_chars"
     )

@@ -2,51 +2,81 @@
 
 Messages have a ``tree_id``, a ``message_id`` within the tree, the ``parent_id`` that they answer,
 a ``role``, a ``text`` and a ``score``. Other columns are ignored.
+
+Branches are found and ranked on ids alone. The texts stay where they lie until one join at the
+end, except those that must be compared because their rows claim the same place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdbook.operators.joins import lookup_join
+from holdbook.operators.joins import KeySet, broadcast_if_small, lookup_join
+from holdbook.operators.ranking import number_rows
 from holdbook.operators.rows import stack
 from holdbook.session import materialize
 
 
-def linked_turns(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees of one branch each.
+class _Forest(NamedTuple):
+    """``links`` has each ``node`` with its ``parent``, ``score`` and the ``key`` of its ``texts``.
 
-    Every row answers the one before it by turn (null last), then role, then text, so a repeated
-    row is one more turn.
+    A node holds the ``tree_id`` and the ``id`` within that tree.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.fillna("", ["role", "text"]).withColumn("place", F.row_number().over(order))
-    return numbered.selectExpr(
-        "conv_id AS tree_id",
-        "place AS message_id",
-        "nullif(place - 1, 0) AS parent_id",
-        "role",
-        "text",
-        "0D AS score",
-    )
 
+    links: DataFrame
+    texts: DataFrame
+
+
+def _wording() -> list[Column]:
+    return [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+
+
+def _settled(rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rows``, of which only those that share a ``key`` go through ``settle`` and its shuffle."""
+    shared = KeySet(rows.groupBy("key").count().where("count > 1"), ["key"])
+    if shared.is_empty:
+        return rows
+    return shared.outside(rows).unionByName(settle(shared.inside(rows)))
+
+
+def _forest_of_messages(messages: DataFrame) -> _Forest:
+    def keep_least(rivals: DataFrame) -> DataFrame:
+        least = F.expr("min(struct(parent, role, text, score)) AS least")
+        return materialize(rivals.groupBy("key").agg(least).select("key", "least.*"))
 
-def _nodes(messages: DataFrame) -> DataFrame:
-    """One row per message, keyed by a ``node`` that holds both ids, as is its ``parent``."""
     parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
-    content = F.struct(
+    rows = messages.where("message_id IS NOT NULL").select(
+        F.expr("struct(tree_id, message_id AS id) AS key"),
         F.when(parent_id.isNotNull(), F.struct("tree_id", parent_id.alias("id"))).alias("parent"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        *_wording(),
         F.expr("coalesce(nanvl(double(score), 0D), 0D) AS score"),
     )
-    return (
-        messages.where("message_id IS NOT NULL")
-        .groupBy(F.expr("struct(tree_id, message_id AS id) AS node"))
-        .agg(F.min(content).alias("content"))
-        .select("node", "content.*")
+    rows = _settled(rows, keep_least)
+    links = rows.selectExpr("key AS node", "parent", "score", "key")
+    return _Forest(materialize(links), rows.select("key", "role", "text"))
+
+
+def _forest_of_turns(turns: DataFrame) -> _Forest:
+    def tell_apart(rivals: DataFrame) -> DataFrame:
+        # Copies are interchangeable, so any order among them will do to spread them over tasks.
+        marked = materialize(rivals.withColumn("copy", F.monotonically_increasing_id()))
+        numbered = number_rows(marked, ["key"], ["role", "text", "copy"], "tie", "bigint")
+        return numbered.select(F.col("key").withField("tie", F.col("tie")).alias("key"), *_wording())
+
+    rows = turns.select(F.expr("struct(conv_id, turn, 0L AS tie) AS key"), *_wording())
+    texts = _settled(rows, tell_apart)
+    order = [F.asc_nulls_last("turn"), "tie"]
+    links = number_rows(texts.select("key.*"), ["conv_id"], order, "id", "bigint").selectExpr(
+        "struct(conv_id AS tree_id, id) AS node",
+        "if(id > 1, struct(conv_id AS tree_id, id - 1 AS id), NULL) AS parent",
+        "0D AS score",
+        "struct(conv_id, turn, tie) AS key",
     )
+    return _Forest(materialize(links), texts)
 
 
 def _paths(nodes: DataFrame) -> DataFrame:
@@ -78,20 +108,9 @@ def _paths(nodes: DataFrame) -> DataFrame:
     return stack(found)
 
 
-def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
-    """The turns of each tree's best ``per_tree`` branches, or of all of them for ``None``.
-
-    A branch is known by ``tree_id`` and ``leaf_id``. Its ``score`` is the mean of its messages'
-    scores and decides its ``rank``, ties going to the smaller leaf. Each of its ``n_turns`` rows
-    has the ``turn`` from 0, the ``role`` and the ``text``.
-
-    A null role or text is empty and a null score zero. Null is a tree id like any other. A message
-    without an id is left out. Of several with one id, the least by parent, role and text counts.
-    A message whose parent is missing is a root, and replies that run in a circle form no branch.
-    """
-    nodes = materialize(_nodes(messages))
-    steps = lookup_join(_paths(nodes), nodes.select("node", "score"), ["node"], "inner")
-    steps = materialize(steps)
+def _chosen_turns(forest: _Forest, per_tree: int | None) -> DataFrame:
+    links = forest.links
+    steps = materialize(lookup_join(_paths(links), links.drop("parent"), ["node"], "inner"))
     best_first = Window.partitionBy("leaf.tree_id").orderBy(F.desc("score"), "leaf.id")
     branches = (
         steps.groupBy("leaf")
@@ -101,14 +120,37 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     )
     if per_tree is not None:
         branches = branches.where(F.col("rank") <= per_tree)
-    chosen = lookup_join(steps.drop("score"), branches, ["leaf"], "inner")
-    return lookup_join(chosen, nodes.select("node", "role", "text"), ["node"], "inner").selectExpr(
+    places = lookup_join(steps.drop("score"), branches, ["leaf"], "inner").selectExpr(
+        "key",
         "leaf.tree_id",
         "leaf.id AS leaf_id",
         "rank",
         "score",
         "n_turns",
         "n_turns - 1 - height AS turn",
-        "role",
-        "text",
     )
+    places = broadcast_if_small(materialize(places))
+    return lookup_join(places, forest.texts, ["key"], "inner").drop("key")
+
+
+def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
+    """The turns of each tree's best ``per_tree`` branches, or of all of them for ``None``.
+
+    A branch is known by ``tree_id`` and ``leaf_id``. Its ``score`` is the mean of its messages'
+    scores and decides its ``rank``, ties going to the smaller leaf. Each of its ``n_turns`` rows
+    has the ``turn`` from 0, the ``role`` and the ``text``.
+
+    A null role or text is empty and a null score zero. Null is a tree id like any other. A message
+    without an id is left out. Of several with one id, the least by parent, role and text counts.
+    A message whose parent is missing is a root, and replies that run in a circle form no branch.
+    """
+    return _chosen_turns(_forest_of_messages(messages), per_tree)
+
+
+def branches_of_turns(turns: DataFrame) -> DataFrame:
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as :func:`best_branches` gives them.
+
+    Every row answers the one before it by turn (null last), then role, then text. So each
+    conversation is a tree of one branch, and a repeated row is one more turn.
+    """
+    return _chosen_turns(_forest_of_turns(turns), 1)

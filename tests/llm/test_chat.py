@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from random import Random
 from statistics import mean
 
 import pyarrow as pa
+import pytest
 
-from holdbook.llm.chat import CONTROL_STRINGS, format_conversations, read_turns, unescape
+from holdbook.llm.chat import (
+    CONTROL_STRINGS,
+    format_conversations,
+    format_turns,
+    read_turns,
+    unescape,
+)
 from holdbook.llm.reply_trees import best_branches
+from holdbook.operators import joins
 from tests.llm.corpora import table, with_clashes
 
 
@@ -18,6 +27,12 @@ def messages(spark, rows):
     return table(spark, rows, **ids, role=pa.string(), text=pa.string(), score=pa.float64())
 
 
+def turn_rows(spark, rows):
+    return table(
+        spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string()
+    )
+
+
 def test_the_best_branches_equal_those_of_a_plain_walk(spark):
     random, rows, expected = Random(6), [], {}
     for tree, (size, reach) in enumerate([(1, 1), (2, 1), (33, 1), (60, 3), (40, 40), (25, 6)]):
@@ -87,3 +102,26 @@ def test_any_text_survives_the_template_and_only_answers_are_masked(spark):
 
 def test_no_messages_make_no_conversations(spark):
     assert format_conversations(messages(spark, [])).isEmpty()
+    assert format_turns(turn_rows(spark, [])).isEmpty()
+
+
+def test_turns_keep_their_order_through_gaps_ties_nulls_and_many_copies(spark):
+    rows = [(1, 9, "assistant", "b"), (1, 9, "assistant", "a"), (1, -3, "user", None)]
+    rows += [(1, None, "user", "last"), (None, None, None, "x"), (None, None, None, None)]
+    rows += [(2, 0, "user", "again")] * 60 + [(2, 1, "assistant", "enough")]
+    found = format_turns(with_clashes(turn_rows(spark, rows), "key", "tie", "id", "learned"))
+    assert {row.tree_id: read_turns(row.text) for row in found.collect()} == {
+        1: [("user", ""), ("assistant", "a"), ("assistant", "b"), ("user", "last")],
+        2: [("user", "again")] * 60 + [("assistant", "enough")],
+        None: [("", ""), ("", "x")],
+    }
+
+
+@pytest.mark.parametrize("broadcast_bytes, shuffles", [(joins.MAX_BROADCAST_BYTES, 1), (0, 2)])
+def test_texts_cross_at_most_two_shuffles(spark, monkeypatch, capsys, broadcast_bytes, shuffles):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    found = format_turns(turn_rows(spark, [(1, 0, "user", "?"), (1, 1, "assistant", "!")]))
+    found.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert 1 <= sum(bool(re.search("(text|written)#", columns)) for columns in shuffled) <= shuffles
+    assert read_turns(found.first().text) == [("user", "?"), ("assistant", "!")]
