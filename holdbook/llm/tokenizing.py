@@ -2,8 +2,9 @@
 
 Texts are split at *safe boundaries*, which no token can cross, so that the pieces give the same
 ids as the whole. A very long text then costs no more memory than a batch of short ones, and a
-piece that has been seen before, which most words have, is not encoded again. A stretch without
-ASCII spaces or punctuation has no such boundary, and takes over a hundred times its size.
+piece that has been seen before, which most words have, is not encoded again. Chinese and Japanese,
+which have no spaces, are split at their own punctuation if the vocabulary is a ``.json`` one. A
+stretch without any boundary is encoded whole, and takes over a hundred times its size.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from holdbook.llm.arrays import balanced, bounds_of, byte_strings, byte_view, lists
+from holdbook.llm.arrays import balanced, bounds_of, byte_strings, byte_view, lists, ranges
 
 BATCH_BYTES = 4 * 2**20
 _REMEMBERED_BYTES = 40 * 2**20
@@ -30,8 +31,15 @@ _INVISIBLE = [byte for byte in range(256) if chr(byte).isspace() or not chr(byte
 _BYTE_LEVEL_LETTERS = [256 + _INVISIBLE.index(b) if b in _INVISIBLE else b for b in range(256)]
 
 # Boundaries lie before white space that follows other text, and before punctuation that follows
-# a letter. These pairs of such bytes are tried in turn, and the first that is safe is used.
-_BOUNDARIES = ((b" \n", b".,!?;:"), (b" ", b""))
+# a letter, in ASCII or in the three bytes of East Asian scripts. These triples of such characters
+# are tried in turn, and the first that is safe is used.
+_BOUNDARIES = (
+    (b" \n", b".,!?;:", "。、，！？；：".encode()),
+    (b" \n", b".,!?;:", b""),
+    (b" ", b"", b""),
+)
+# The first and last letters of hiragana, katakana, the common ideographs and hangul.
+_WIDE_LETTERS = ("ぁゖ", "ァヺ", "一龥", "가힣")
 _LETTERS = bytes(range(ord("A"), ord("Z") + 1)) + bytes(range(ord("a"), ord("z") + 1))
 # White space beyond ASCII, and the sign that sentencepiece reads as a space.
 _WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "▁"]
@@ -41,6 +49,7 @@ _WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:], "big") for space in _
 _PROBES = (
     "It's 3.14, isn't it?! Yes: e.g. www.example.com; so.\nNext line.\n\nNew\r\n  one ",
     " lead  two   three \n\t tab \u00a0 \u2003 x \u0301é ΟΔΟΣ. 東京 は a... b,'s (c) \n",
+    "你好，世界。。真的？！はい、そう；カナ：한글。 1。a，'s",
 )
 
 
@@ -169,7 +178,27 @@ def _among(values: np.ndarray, members: bytes) -> np.ndarray:
     return np.frombuffer(values.tobytes().translate(table), bool)
 
 
-def _boundaries(data: np.ndarray, spaces: bytes, punctuation: bytes) -> np.ndarray:
+def _three_bytes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The three bytes from each of ``places``, as numbers that sort as their characters do."""
+    return data[places[:, None] + np.arange(3)] @ np.array([1 << 16, 1 << 8, 1])
+
+
+def _wide_codes(characters: bytes) -> np.ndarray:
+    return _three_bytes(np.frombuffer(characters, np.uint8), np.arange(0, len(characters), 3))
+
+
+def _wide_boundaries(data: np.ndarray, marks: bytes) -> np.ndarray:
+    """Where one of the three-byte ``marks`` follows an East Asian letter."""
+    places = np.flatnonzero(_among(data[3:-2], marks[::3])) + 3
+    places = places[np.isin(_three_bytes(data, places), _wide_codes(marks))]
+    last = _three_bytes(data, places - 3)
+    lowest, highest = _wide_codes("".join(_WIDE_LETTERS).encode()).reshape(-1, 2).T
+    in_script = ((lowest <= last[:, None]) & (last[:, None] <= highest)).any(axis=1)
+    is_one_character = last & 0xC0C0 == 0x8080
+    return places[in_script & is_one_character]
+
+
+def _boundaries(data: np.ndarray, spaces: bytes, punctuation: bytes, marks: bytes) -> np.ndarray:
     """The safe boundaries in ``data``. The first two places lack the context to be one."""
     places = np.flatnonzero(_among(data[2:], spaces + punctuation)) + 2
     last = data[places - 1]
@@ -177,7 +206,8 @@ def _boundaries(data: np.ndarray, spaces: bytes, punctuation: bytes) -> np.ndarr
     wide = np.flatnonzero(last >= 0x80)
     endings = data[places[wide] - 2].astype(np.int32) << 8 | last[wide]
     safe[wide] &= ~np.isin(endings, _WIDE_SPACE_ENDINGS)
-    return places[safe]
+    places, more = places[safe], _wide_boundaries(data, marks)
+    return np.insert(places, np.searchsorted(places, more), more)
 
 
 def _decoded(pieces: pa.Array) -> list[str]:
@@ -213,7 +243,7 @@ class Encoder:
             ids.append(self._ids.take(numbers).flatten().to_numpy())
         return np.concatenate(ids), counts
 
-    def _is_safe(self, boundaries: tuple[bytes, bytes]) -> bool:
+    def _is_safe(self, boundaries: tuple[bytes, bytes, bytes]) -> bool:
         library = self._library
         for probe in _PROBES:
             data = np.frombuffer(library.lead + probe.encode(), np.uint8)
@@ -249,6 +279,9 @@ class Encoder:
             cuts = segments[first : end + 1]
             if self.boundaries:
                 inner = cuts[0] + _boundaries(data[cuts[0] : cuts[-1]], *self.boundaries)
+                # Right after the start of a text, the context is partly that of the text before.
+                near = np.searchsorted(inner, cuts)
+                inner = np.delete(inner, ranges(near, np.searchsorted(inner, cuts + 3) - near))
                 cuts = np.insert(inner, np.searchsorted(inner, cuts), cuts)
             piece_counts = np.diff(np.searchsorted(cuts[:-1], bounds[:-1]), append=len(cuts) - 1)
             owners = np.repeat(np.arange(len(texts)), piece_counts)

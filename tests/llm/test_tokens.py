@@ -22,7 +22,7 @@ from tests.llm.corpora import documents, prose, with_clashes
 
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 AWKWARD = [*" \n\t\r.,!:'sStΣ1é東▁\0", "\u00a0", "\u2003", "\u0301", "\x85", "\x1c", "the", "  "]
-AWKWARD += ["<|endoftext|>", "<|startoftext|>", "</s>", "🙂", *"íªß²жʰ"]
+AWKWARD += ["<|endoftext|>", "<|startoftext|>", "</s>", "🙂", *"íªß²жʰ", *"。，！はカー한\u3099"]
 
 
 def library(vocabulary: Vocabulary):
@@ -68,6 +68,22 @@ def test_texts_stay_whole_if_no_boundary_is_safe():
 def test_bytes_that_are_not_text_count_as_replacement_characters():
     encoder, encode = encoders(BYTES)
     assert encoder.encode(pa.array([b"a \xff b"]))[0].tolist() == encode("a \ufffd b")
+    # A letter that is broken on purpose, so that two texts each hold a part of it.
+    whole = "東。".encode()
+    ids, _ = encoder.encode(pa.array([whole[:1], whole[1:]]))
+    assert ids.tolist() == encode("\ufffd") + encode("\ufffd\ufffd。")
+
+
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_a_long_text_without_spaces_reaches_the_library_clause_by_clause(name, monkeypatch):
+    random, letters = Random(9), [*map(chr, range(0x4E00, 0x5200)), *"はのカナ한"]
+    clauses = ("".join(random.choices(letters, k=random.randrange(1, 20))) for _ in range(5_000))
+    text = "".join(clause + random.choice("。、，！？") for clause in clauses)
+    encoder, seen = Encoder(Vocabulary.load(name), batch_bytes=10_000), []
+    pieces = encoder._library.pieces
+    monkeypatch.setattr(encoder._library, "pieces", lambda some: seen.extend(some) or pieces(some))
+    assert encoder.encode(pa.array([text]))[0].tolist() == encoders(name)[1](text)
+    assert max(map(len, seen)) <= 20
 
 
 @pytest.mark.parametrize("name", [WORDS, PIECES])
