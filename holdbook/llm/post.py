@@ -1,0 +1,124 @@
+"""Letters between numbered parties, nearly all of which write to nearly all others.
+
+A letter is a row of an Arrow table, with an ``address`` and a ``sender``. If each party has a
+bounded amount to say, its letters shrink as the parties multiply, until the shuffle carries more
+row overhead than content. Such letters therefore travel in compressed *bundles*, over two hops.
+The ``n`` parties form about √n *districts*. A sender makes one bundle for each district. The
+relay from one district to another receives about as much as one party sends, and makes one
+bundle for each address. A party thus sends and receives √n rows instead of ``n``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
+
+from holdbook.llm.arrays import byte_view, run_bounds
+
+_ENVELOPE = "address bigint, sender bigint"
+
+
+def _bundled(letters: pa.Table, addresses: np.ndarray, sender: int, kind: str) -> pa.Table:
+    """One row for each distinct value of ``addresses``, holding all the letters that have it."""
+    order = np.argsort(addresses, kind="stable")
+    bounds, codec = run_bounds(addresses[order]), pa.Codec("zstd", 1)
+    plain = [
+        batch.slice(first, end - first).serialize()
+        for batch in letters.take(order).combine_chunks().to_batches()
+        for first, end in pairwise(bounds)
+    ]
+    return pa.table(
+        {
+            "address": addresses[order[bounds[:-1]]],
+            "sender": np.full(len(plain), sender),
+            "size": pa.array(map(len, plain), pa.int64()),
+            kind: pa.array((codec.compress(one, asbytes=True) for one in plain), pa.binary()),
+        }
+    )
+
+
+def _unbundled(bundles: pa.Table, forms: dict[str, pa.Schema]) -> pa.Table:
+    """The letters of all kinds, each with nulls in the columns of the other kinds."""
+    codec, letters = pa.Codec("zstd"), []
+    for kind, form in forms.items():
+        own = bundles.filter(bundles[kind].is_valid())
+        plain = map(codec.decompress, own[kind].to_pylist(), own["size"].to_pylist())
+        batches = [pa.ipc.read_record_batch(one, form) for one in plain]
+        letters.append(pa.Table.from_batches(batches, form))
+    return pa.concat_tables(letters, promote_options="default").combine_chunks()
+
+
+class Mail(NamedTuple):
+    """``rows`` to be grouped by ``address``. If they are bundles, ``forms`` has what they hold."""
+
+    rows: DataFrame
+    forms: dict[str, pa.Schema]
+
+    def along_with(self, other: Mail) -> Mail:
+        rows = self.rows.unionByName(other.rows, allowMissingColumns=True)
+        return Mail(rows, self.forms | other.forms)
+
+    def opener(self) -> Callable[[pa.Table], pa.Table]:
+        """The function that turns the rows of one address into its letters, inside a task."""
+        return partial(_unbundled, forms=self.forms) if self.forms else lambda letters: letters
+
+
+@dataclass(frozen=True)
+class Post:
+    """Carries letters in bundles between districts of ``district`` parties, or singly for None.
+
+    Its shuffles have ``tasks`` partitions, or those of the session for None.
+    """
+
+    district: int | None = None
+    tasks: int | None = None
+
+    def grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
+        return (rows.repartition(self.tasks, *keys) if self.tasks else rows).groupBy(*keys)
+
+    def send(
+        self, write: Callable[[Callable[[pa.Table], pa.Table], str], DataFrame], columns: str
+    ) -> Mail:
+        """Deliver letters that have ``columns`` after their address and sender.
+
+        ``write(seal, schema)`` passes the letters of each party through ``seal`` in its task,
+        and returns the results as a DataFrame of that ``schema``.
+        """
+        if not self.district:
+            return Mail(write(lambda letters: letters, f"{_ENVELOPE}, {columns}"), {})
+        form = to_arrow_schema(DataType.fromDDL(f"{_ENVELOPE}, {columns}"))
+        kind = form.names[-1]
+        schema = f"{_ENVELOPE}, size bigint, {kind} binary"
+
+        def seal(letters: pa.Table) -> pa.Table:
+            to, own = (letters[name].to_numpy() // self.district for name in ("address", "sender"))
+            return _bundled(letters.select(form.names).cast(form), to, own.max(initial=0), kind)
+
+        def relay(bundles: pa.Table) -> pa.Table:
+            letters = _unbundled(bundles, {kind: form}).sort_by("sender")
+            origin = bundles["sender"][0].as_py()
+            return _bundled(letters, letters["address"].to_numpy(), origin, kind)
+
+        routes = self.grouped(write(seal, schema), "address", "sender")
+        return Mail(routes.applyInArrow(relay, schema), {kind: form})
+
+    def pack(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The bytes of each letter, compressed unless its bundle will be."""
+        parts = (data[first:end].tobytes() for first, end in pairwise(bounds))
+        compress = partial(pa.Codec("zstd", 1).compress, asbytes=True)
+        return pa.array(parts if self.district else map(compress, parts), pa.binary())
+
+    def unpack(self, packed: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray | bytes:
+        """The bytes that :meth:`pack` was given, which had these ``sizes``, end to end."""
+        if self.district:
+            return byte_view(packed)[0]
+        return b"".join(map(pa.Codec("zstd").decompress, packed.to_pylist(), sizes.tolist()))

@@ -14,6 +14,9 @@ A passage in very many documents thus costs its bucket one entry per block. If a
 crowded, as that of a stock phrase in ever new surroundings is, its fragments are taken apart
 into single windows, which scatter over all buckets. Hashes only decide where bytes go; every
 match is made on the bytes themselves.
+
+Every block writes to every bucket, so letters shrink as the corpus grows. Small ones are bundled
+and relayed (see :mod:`~holdbook.llm.post`), which keeps the shuffle in proportion to the text.
 """
 
 from __future__ import annotations
@@ -21,14 +24,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -47,6 +50,7 @@ from holdbook.llm.arrays import (
 from holdbook.llm.fragments import Fragments, cut_fragments, single_windows
 from holdbook.llm.frames import text_bytes
 from holdbook.llm.memory import reclaim_memory
+from holdbook.llm.post import Mail, Post
 from holdbook.llm.suffix_array import Occurrences, maximal_repeats, substrings
 from holdbook.operators.joins import lookup_join
 from holdbook.operators.rows import stack
@@ -60,7 +64,6 @@ _SUFFIXES_AT_ONCE = 2**15
 # A group first looks this many bytes to either side, and this many times as far in each round.
 _FIRST_REACH, _REACH_GROWTH = 256, 16
 
-_ENVELOPE = "address bigint, sender bigint"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -70,13 +73,15 @@ class RepeatSearch:
 
     ``block_bytes`` of text make one block; a task needs up to fifty times that much memory, and
     works through about ``blocks_per_task`` at most. A mark with more than ``crowd`` fragments is
-    crowded. None of these three changes which bytes repeat.
+    crowded. Mail is bundled once a letter stands for less than ``letter_bytes`` of a block. None of
+    these four changes which bytes repeat.
     """
 
     min_length: int = 50
     block_bytes: int = 4 * 2**20
     crowd: int = 20_000
     blocks_per_task: int = 32
+    letter_bytes: int = 512
 
 
 class _Wording(NamedTuple):
@@ -146,17 +151,15 @@ class _Block:
         order = np.argsort(numbers, kind="stable")
         return _Wording(coded.dictionary, found.take(order), run_bounds(numbers[order]))
 
-    def send_fragments(self, mail: pa.Table) -> pa.Table:
+    def send_fragments(self, mail: pa.Table, post: Post) -> pa.Table:
         texts, copies, copy_bounds = self._wording(mail)
         first = copies.take(copy_bounds[:-1])
         letters = run_bounds(first.mark >> 32)
         data, bounds = byte_view(texts)
-        codec, edges = pa.Codec("zstd", 1), bounds[letters]
-        packed = [codec.compress(data[a:b], asbytes=True) for a, b in zip(edges, edges[1:])]
         return _mail(
             first.mark[letters[:-1]] >> 32,
             self.number,
-            packed=pa.array(packed, pa.binary()),
+            packed=post.pack(data, bounds[letters]),
             windows=lists(first.windows.astype(np.int16), letters),
             parts=lists(first.mark.astype(np.int8), letters),
             repeated=lists(pa.array(np.diff(copy_bounds) > 1), letters),
@@ -232,15 +235,14 @@ class _Part(NamedTuple):
 class _Bucket:
     """The fragments that all blocks sent to one bucket. Each is an *entry* of its letter."""
 
-    def __init__(self, mail: pa.Table, window: int):
-        self.mail, self.window = mail.sort_by("sender"), window
+    def __init__(self, mail: pa.Table, window: int, post: Post):
+        self.mail, self.window, self.post = mail.sort_by("sender"), window, post
         self.letters = _letter_bounds(self.mail, "windows")
         self.windows = _contents(self.mail, "windows").astype(np.int64)
 
     def _search(self) -> Iterator[_Part]:
-        bounds, codec = bounds_of(self.windows + self.window - 1), pa.Codec("zstd")
-        sizes = np.diff(bounds[self.letters]).tolist()
-        data = b"".join(map(codec.decompress, self.mail["packed"].to_pylist(), sizes))
+        bounds = bounds_of(self.windows + self.window - 1)
+        data = self.post.unpack(self.mail["packed"], np.diff(bounds[self.letters]))
         texts, repeated = byte_strings(data, bounds), _contents(self.mail, "repeated")
 
         parts = _contents(self.mail, "parts").view(np.uint8)
@@ -321,35 +323,43 @@ def _exchange(
     count = math.ceil(size / search.block_bytes)
     tasks = math.ceil(count / search.blocks_per_task)
     outgrown = tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_bundled = search.block_bytes < count * search.letter_bytes
+    post = Post(math.isqrt(count) if is_bundled else None, tasks if outgrown else None)
+    blocks = post.grouped(rows.withColumn("block", block_number(count)), "block")
 
-    def grouped(frame: DataFrame, key: str) -> GroupedData:
-        return (frame.repartition(tasks, key) if outgrown else frame).groupBy(key)
+    def survey(seal: Callable, schema: str) -> DataFrame:
+        return blocks.applyInArrow(
+            lambda block: seal(_Block(block, search, count).report_marks()), schema
+        )
 
-    blocks = grouped(rows.withColumn("block", block_number(count)), "block")
+    def answer(mail: Mail, step: Callable, seal: Callable, schema: str) -> DataFrame:
+        opened = mail.opener()
+        return post.grouped(mail.rows, "address").applyInArrow(
+            lambda received: seal(step(opened(received))), schema
+        )
 
-    def visit(mail: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-        return blocks.cogroup(grouped(mail, "address")).applyInArrow(
-            lambda block, letters: step(_Block(block, search, count), letters), schema
+    def visit(mail: Mail, step: Callable, seal: Callable, schema: StructType | str) -> DataFrame:
+        opened = mail.opener()
+        return blocks.cogroup(post.grouped(mail.rows, "address")).applyInArrow(
+            lambda block, received: seal(step(_Block(block, search, count), opened(received))),
+            schema,
         )
 
-    marks = blocks.applyInArrow(
-        lambda block: _Block(block, search, count).report_marks(),
-        f"{_ENVELOPE}, marks array<int>, counts array<int>",
-    )
-    kinds = grouped(marks, "address").applyInArrow(
-        lambda mail: _classify_marks(mail, search.crowd), f"{_ENVELOPE}, kinds array<tinyint>"
-    )
-    fragments = visit(
-        kinds,
-        _Block.send_fragments,
-        f"{_ENVELOPE}, packed binary, windows array<smallint>, parts array<tinyint>, "
+    (search_bucket, report_columns), (last_step, result_schema) = report, finish
+
+    def report_on(letters: pa.Table) -> pa.Table:
+        return search_bucket(_Bucket(letters, search.min_length, post))
+
+    marks = post.send(survey, "marks array<int>, counts array<int>")
+    classify = partial(_classify_marks, crowd=search.crowd)
+    kinds = post.send(partial(answer, marks, classify), "kinds array<tinyint>")
+    fragments = post.send(
+        partial(visit, kinds, partial(_Block.send_fragments, post=post)),
+        "packed binary, windows array<smallint>, parts array<tinyint>, "
         "repeated array<boolean>, first_ids array<bigint>",
     )
-    answer, answer_columns = report
-    reports = grouped(fragments, "address").applyInArrow(
-        lambda mail: answer(_Bucket(mail, search.min_length)), f"{_ENVELOPE}, {answer_columns}"
-    )
-    return visit(kinds.unionByName(reports, allowMissingColumns=True), *finish)
+    reports = post.send(partial(answer, fragments, report_on), report_columns)
+    return visit(kinds.along_with(reports), last_step, lambda result: result, result_schema)
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:

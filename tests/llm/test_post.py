@@ -1,0 +1,44 @@
+"""Letters arrive whole, in far fewer rows when they are bundled."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from holdbook.llm.post import Post
+
+PARTIES, SILENT = 50, 13
+
+
+@pytest.mark.parametrize("post, rows_each", [(Post(), PARTIES - 1), (Post(7), 8), (Post(7, 3), 8)])
+def test_every_letter_of_two_kinds_reaches_its_address(spark, post, rows_each):
+    def sent(name: str, kind: pa.DataType, content, reach: int):
+        def write(party: pa.Table) -> pa.Table:
+            sender = party["id"][0].as_py()
+            to = np.arange(0 if sender == SILENT else reach)
+            said = pa.array([content(sender, address) for address in to.tolist()], kind)
+            return pa.table({"address": to, "sender": np.full(len(to), sender), name: said})
+
+        parties = spark.range(PARTIES).groupBy("id")
+        return lambda seal, schema: parties.applyInArrow(lambda party: seal(write(party)), schema)
+
+    numbers = sent("numbers", pa.list_(pa.int64()), lambda a, b: [a] * (b % 3), PARTIES)
+    notes = sent("note", pa.string(), "{} to {}".format, 2)
+    first = post.send(numbers, "numbers array<bigint>")
+    assert first.rows.count() == PARTIES * rows_each
+
+    mail = first.along_with(post.send(notes, "note string"))
+    opened = mail.opener()
+
+    def receive(key: tuple, rows: pa.Table) -> pa.Table:
+        letters = opened(rows).drop_columns("address")
+        return letters.append_column("reader", pa.repeat(key[0], len(letters)))
+
+    found = mail.rows.groupBy("address").applyInArrow(
+        receive, "sender bigint, reader bigint, numbers array<bigint>, note string"
+    )
+    pairs = [(a, b) for a in range(PARTIES) for b in range(PARTIES) if a != SILENT]
+    expected = [(a, b, [a] * (b % 3), None) for a, b in pairs]
+    expected += [(a, b, None, f"{a} to {b}") for a, b in pairs if b < 2]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)

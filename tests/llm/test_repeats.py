@@ -100,8 +100,13 @@ def test_every_window_lies_in_one_fragment_and_equal_windows_share_a_mark(texts,
 
 @pytest.mark.parametrize(
     "search",
-    [RepeatSearch(), RepeatSearch(block_bytes=20_000, crowd=6), RepeatSearch(11, 50_000, 40)],
-    ids=["one block", "many blocks and crowded marks", "short repeats"],
+    [
+        RepeatSearch(),
+        RepeatSearch(block_bytes=20_000, crowd=6),
+        RepeatSearch(11, 50_000, 40),
+        RepeatSearch(block_bytes=1_500, crowd=6),
+    ],
+    ids=["one block", "many blocks and crowded marks", "short repeats", "bundled mail"],
 )
 def test_removal_equals_a_plain_loop(spark, search):
     rows = tangled_corpus()
