@@ -1,12 +1,15 @@
 """Approximate nearest neighbours by inner product, with an adaptive dimension scan.
 
-Vectors are listed under the nearest of some centroids. Each list is stored in *cells* of bounded
-size, rotated and in column blocks. A query probes its nearest lists, where hypothesis tests give
-most candidates up after a few blocks (see :mod:`~holdbook.llm.dimension_scan`). The nearest lists
-are probed first, so that the best scores found there make the tests sharp in all the others.
+Vectors are listed under two levels of centroids: the nearest *region*, and the nearest *list* of
+that region. Only the regions' centroids are on the driver; those of the lists are a table, so
+their number grows with the data. Each list is stored in *cells* of bounded size, rotated and in
+column blocks. A query probes its nearest lists, where hypothesis tests give most candidates up
+after a few blocks (see :mod:`~holdbook.llm.dimension_scan`). The nearest lists are probed first,
+so that the best scores found there make the tests sharp in all the others. Short lists share a
+*shelf*, to which a query is sent once, however many of them it probes.
 
-How many lists must be probed depends on the data. It is measured for each search, against the
-brute-force neighbours of a sample of the queries.
+How many regions and lists must be probed depends on the data. It is measured for each search,
+against the brute-force neighbours of a sample of the queries.
 
 Equal vectors tie, and ties go to the smaller id. So the index notes each vector's *seniors*, the
 copies with smaller ids that lie before it. A vector with more than ``k`` of them is never among
@@ -25,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdbook.llm.arrays import run_bounds
+from holdbook.llm.arrays import lists, run_bounds
 from holdbook.llm.dimension_scan import (
     Vectors,
     best_per_query,
@@ -35,16 +38,23 @@ from holdbook.llm.dimension_scan import (
     scan,
 )
 from holdbook.llm.frames import bounded_sample
-from holdbook.operators.joins import lookup_join
+from holdbook.operators.joins import broadcast_if_small, lookup_join
 from holdbook.session import materialize
 
 _CELL_NUMBERS = 2**17
+_ROUTED_NUMBERS = 2**19
 _SAMPLE_PER_LIST = 40
+# A list's number is its region's times this, plus its place in the region.
+_REGION_STRIDE = 2**32
+# The lists that a query probes on a shelf are the bits of one number.
+_MOST_SHELF_BITS = 5
 _KMEANS_ROUNDS = 12
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 class Quantizer(NamedTuple):
+    """The ``centroids`` of the regions, and the ``rotation`` into column blocks."""
+
     centroids: np.ndarray
     rotation: np.ndarray
 
@@ -52,14 +62,28 @@ class Quantizer(NamedTuple):
         return directions_of(vectors) @ self.centroids.T
 
 
+class Probes(NamedTuple):
+    """A query probes the nearest ``lists`` among those of its nearest ``regions``."""
+
+    regions: int
+    lists: int
+
+
+_EVERYTHING = Probes(2**30, 2**30)
+
+
 class VectorIndex(NamedTuple):
-    """``cells`` has a row per cell, with its ``list_no`` and ``fewest_seniors``.
+    """``regions`` has a row per ``region``, with the packed ``centroids`` of its ``n_lists``.
 
-    Its vectors' ``ids``, ``originals``, ``blocks`` and ``seniors`` are packed arrays.
+    ``cells`` has a row per cell, with its ``list_no`` and ``fewest_seniors``. Its vectors' ``ids``,
+    ``originals``, ``blocks`` and ``seniors`` are packed arrays. ``shelf_lists`` lists in a row make
+    one shelf.
     """
 
     quantizer: Quantizer
+    regions: DataFrame
     cells: DataFrame
+    shelf_lists: int
 
     def contenders(self, k: int) -> DataFrame:
         """The cells with any vector that can be among the ``k`` nearest."""
@@ -77,23 +101,36 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The rows about a cell at a time, each time with their vectors as a matrix."""
+def _matrices(
+    batches: Iterator[pa.RecordBatch], numbers: int = _CELL_NUMBERS
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows about so many ``numbers`` at a time, each time with their vectors as a matrix."""
     for batch in (batch for batch in batches if len(batch)):
         matrix = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-        step = max(1, _CELL_NUMBERS // max(matrix.shape[1], 32))
+        step = max(1, numbers // max(matrix.shape[1], 32))
         for first in range(0, len(batch), step):
             yield batch.slice(first, step), matrix[first : first + step]
 
 
-def _by_list(list_nos: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(list_nos, kind="stable")
-    bounds = run_bounds(list_nos[order])
-    return zip(list_nos[order[bounds[:-1]]].tolist(), np.split(rows[order], bounds[1:-1]))
+def _matrix_of(rows: pa.Table) -> np.ndarray:
+    return np.concatenate([matrix for _, matrix in _matrices(rows.to_batches())])
+
+
+def _by_number(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct number with its places, in order."""
+    order = np.argsort(numbers, kind="stable")
+    bounds = run_bounds(numbers[order])
+    return zip(numbers[order[bounds[:-1]]].tolist(), np.split(order, bounds[1:-1]))
+
+
+def _packed(**fields: int | np.ndarray) -> pa.RecordBatch:
+    """One row, in which each array is its bytes."""
+    row = {name: own if np.isscalar(own) else own.tobytes() for name, own in fields.items()}
+    return pa.RecordBatch.from_pylist([row])
 
 
-def _packed(list_no: int, **arrays: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"list_no": [list_no], **{n: [a.tobytes()] for n, a in arrays.items()}})
+def _row_lists(matrix: np.ndarray) -> pa.Array:
+    return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def _unpacked(ids: bytes, originals: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -104,9 +141,9 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
 
 
-def _fit_centroids(directions: np.ndarray, lists: int) -> np.ndarray:
+def _fit_centroids(directions: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means. A centroid that attracts nothing stays where it is."""
-    centroids = np.unique(directions[:lists], axis=0)
+    centroids = np.unique(directions[:count], axis=0)
     parts = np.array_split(directions, math.ceil(len(directions) / 2048))
     for _ in range(_KMEANS_ROUNDS):
         sums = 1e-3 * centroids
@@ -116,9 +153,61 @@ def _fit_centroids(directions: np.ndarray, lists: int) -> np.ndarray:
     return centroids
 
 
-def _assign(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterator[pa.RecordBatch]:
-    for batch, matrix in _matrices(batches):
-        yield batch.append_column("list_no", pa.array(quantizer.closeness(matrix).argmax(axis=1)))
+def _fit_regions(sample: DataFrame, quantizer: Quantizer, max_sample: int) -> DataFrame:
+    """Each region's lists, fitted in a task of its own: one for every forty sampled vectors.
+
+    A region's centroid joins its sample, so that none is left without a list.
+    """
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, matrix in _matrices(batches):
+            yield batch.append_column("region", pa.array(quantizer.closeness(matrix).argmax(1)))
+
+    def fit(own: pa.Table) -> pa.Table:
+        directions = directions_of(_matrix_of(own.sort_by("turn")))
+        centroids = _fit_centroids(directions, max(1, round(len(own) / _SAMPLE_PER_LIST)))
+        row = _packed(region=own["region"][0].as_py(), n_lists=len(centroids), centroids=centroids)
+        return pa.table(row)
+
+    vectors = _row_lists(quantizer.centroids.astype(np.float64))
+    seeds = pa.table({"vector": vectors, "region": np.arange(len(vectors))})
+    by_lot = Window.partitionBy("region").orderBy(F.xxhash64("id"), "id")
+    return (
+        sample.mapInArrow(locate, "id bigint, vector array<double>, region bigint")
+        .unionByName(sample.sparkSession.createDataFrame(seeds), allowMissingColumns=True)
+        .withColumn("turn", F.row_number().over(by_lot))
+        .where(F.col("turn") <= max_sample)
+        .groupBy("region")
+        .applyInArrow(fit, "region bigint, n_lists bigint, centroids binary")
+    )
+
+
+def _in_regions(rows: DataFrame, quantizer: Quantizer, regions: DataFrame, count: int) -> DataFrame:
+    """Parties of ``ids`` and ``vectors``, beside the centroids of ``count`` nearest regions."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, matrix in _matrices(batches, _ROUTED_NUMBERS):
+            nearest = np.argsort(-quantizer.closeness(matrix), axis=1, kind="stable")[:, :count]
+            for region, places in _by_number(nearest.ravel()):
+                at = places // nearest.shape[1]
+                yield _packed(region=region, ids=batch["id"].to_numpy()[at], vectors=matrix[at])
+
+    parties = rows.mapInArrow(route, "region bigint, ids binary, vectors binary")
+    return lookup_join(parties, regions, ["region"], "inner")
+
+
+def _list_closeness(party: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and vectors of a party, and how close each is to every list of the region."""
+    ids, matrix = _unpacked(party["ids"], party["vectors"])
+    centroids = np.frombuffer(party["centroids"], np.float32).reshape(party["n_lists"], -1)
+    return ids, matrix, directions_of(matrix) @ centroids.T
+
+
+def _assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for party in _rows(batches):
+        ids, matrix, closeness = _list_closeness(party)
+        list_nos = party["region"] * _REGION_STRIDE + closeness.argmax(axis=1)
+        yield pa.record_batch({"id": ids, "vector": _row_lists(matrix), "list_no": list_nos})
 
 
 def _seniors(matrix: np.ndarray, previous: np.ndarray | None, copies: int) -> np.ndarray:
@@ -138,18 +227,17 @@ def _make_cells(
         ids, blocks = batch["id"].to_numpy(), directions_of(matrix) @ quantizer.rotation
         seniors = _seniors(matrix, previous, copies)
         previous, copies = matrix[-1], seniors[-1] + 1
-        for list_no, at in _by_list(batch["list_no"].to_numpy(), np.arange(len(ids))):
-            vectors = Vectors(ids, matrix, blocks).take(at)
-            cell = _packed(list_no, **vectors._asdict(), seniors=seniors[at])
-            yield cell.append_column("fewest_seniors", pa.array([seniors[at].min()]))
+        for list_no, at in _by_number(batch["list_no"].to_numpy()):
+            vectors, own = Vectors(ids, matrix, blocks).take(at)._asdict(), seniors[at]
+            yield _packed(list_no=list_no, **vectors, seniors=own, fewest_seniors=own.min())
 
 
 def build_index(vectors: DataFrame, max_sample: int = 65_536, block_width: int = 16) -> VectorIndex:
     """Index every usable ``embedding`` by its ``vec_id``, in about √n lists.
 
-    Only the centroids are fitted on a sample, of at most ``max_sample`` vectors. Each takes forty
-    of those, which bounds the lists: raise it for more than about 2.7 million vectors. A list of
-    any length, such as one with many copies of a vector, is spread over cells and partitions.
+    Only the centroids are fitted on a sample, of about forty vectors for each list. No single fit,
+    of the regions or of one region's lists, reads more than ``max_sample`` of them. A list of any
+    length, such as one with many copies of a vector, is spread over cells and partitions.
 
     Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite
     number, or have another than the commonest length. Of several vectors with one id, the
@@ -160,15 +248,19 @@ def build_index(vectors: DataFrame, max_sample: int = 65_536, block_width: int =
     dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     rows = rows.where(F.size("vector") == dimension)
 
-    lists = max(1, min(math.isqrt(count), max_sample // _SAMPLE_PER_LIST))
-    sample = bounded_sample(rows, "id", min(max_sample, lists * _SAMPLE_PER_LIST)).toArrow()
-    points = [matrix for _, matrix in _matrices(sample.to_batches())] or [np.ones((1, dimension))]
+    n_lists = max(1, math.isqrt(count))
+    sampled = n_lists * _SAMPLE_PER_LIST
+    sample = bounded_sample(rows, "id", min(max_sample, sampled)).toArrow()
+    points = _matrix_of(sample) if len(sample) else np.ones((1, dimension))
     quantizer = Quantizer(
-        _fit_centroids(directions_of(np.concatenate(points)), lists),
+        _fit_centroids(directions_of(points), math.isqrt(n_lists)),
         random_rotation(dimension, block_width, np.random.default_rng(0)),
     )
-    listed = rows.mapInArrow(
-        partial(_assign, quantizer=quantizer), "id bigint, vector array<double>, list_no bigint"
+    is_sampled = F.pmod(F.xxhash64("id"), F.lit(max(count, 1))) < sampled
+    regions = _fit_regions(rows.where(is_sampled), quantizer, max_sample)
+    regions = broadcast_if_small(materialize(regions))
+    listed = _in_regions(rows, quantizer, regions, 1).mapInArrow(
+        _assign, "id bigint, vector array<double>, list_no bigint"
     )
     order = ("list_no", F.xxhash64("vector"), "id")
     ordered = materialize(listed).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -177,7 +269,9 @@ def build_index(vectors: DataFrame, max_sample: int = 65_536, block_width: int =
         "list_no bigint, ids binary, originals binary, blocks binary, seniors binary, "
         "fewest_seniors bigint",
     )
-    return VectorIndex(quantizer, materialize(cells))
+    lists_per_cell = max(1, _CELL_NUMBERS // (dimension * n_lists))
+    shelf_lists = 2 ** min(lists_per_cell.bit_length() - 1, _MOST_SHELF_BITS)
+    return VectorIndex(quantizer, regions, materialize(cells), shelf_lists)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -203,49 +297,97 @@ def _brute_force(
         bounds = run_bounds(best[0])
         last = bounds[1:][np.diff(bounds) == k] - 1
         floors[best[0][last]] = best[2][last]
-    yield pa.record_batch(best, ["query_id", "vec_id", "score", "list_no"])
+    yield pa.record_batch([ids[best[0]], *best[1:]], ["query_id", "vec_id", "score", "list_no"])
+
+
+def _nearest_lists(index: VectorIndex, queries: DataFrame, probes: Probes) -> DataFrame:
+    """Each query's ``id`` and the numbers of the ``lists`` that it probes, nearest first."""
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for party in _rows(batches):
+            ids, _, closeness = _list_closeness(party)
+            nearest = np.argsort(-closeness, axis=1, kind="stable")[:, : probes.lists]
+            gaps = _row_lists(1 - np.take_along_axis(closeness, nearest, axis=1))
+            list_nos = _row_lists(party["region"] * _REGION_STRIDE + nearest)
+            yield pa.record_batch({"id": ids, "gaps": gaps, "lists": list_nos})
+
+    in_order = f"slice(sort_array(arrays_zip(gaps, lists)), 1, {probes.lists}).lists AS lists"
+    return (
+        _in_regions(queries, index.quantizer, index.regions, probes.regions)
+        .mapInArrow(offer, "id bigint, gaps array<float>, lists array<bigint>")
+        .groupBy("id")
+        .agg(F.expr("collect_list(struct(gaps, lists)) AS offers"))
+        .selectExpr("id", "flatten(offers.gaps) AS gaps", "flatten(offers.lists) AS lists")
+        .selectExpr("id", in_order)
+    )
+
+
+def _fitting(index: VectorIndex, queries: DataFrame) -> DataFrame:
+    dimension = index.quantizer.rotation.shape[1]
+    return materialize(_usable(queries).where(F.size("vector") == dimension))
 
 
 def _probes_needed(
-    index: VectorIndex, queries: DataFrame, k: int, recall: float, trials: int
-) -> int:
-    """The fewest probes whose lists hold that share of the true neighbours of some queries."""
-    sample = bounded_sample(queries, "id", trials).toArrow().combine_chunks()
+    index: VectorIndex, asked: DataFrame, k: int, recall: float, trials: int
+) -> Probes:
+    sample = bounded_sample(asked, "id", trials).toArrow().combine_chunks()
     if not len(sample):
-        return 1
-    matrix = np.concatenate([part for _, part in _matrices(sample.to_batches())])
+        return Probes(1, 1)
+    ids, matrix = sample["id"].to_numpy(), _matrix_of(sample)
     exact = index.contenders(k).mapInArrow(
-        partial(_brute_force, ids=sample["id"].to_numpy(), queries=matrix, k=k),
-        f"{_FOUND}, list_no bigint",
+        partial(_brute_force, ids=ids, queries=matrix, k=k), f"{_FOUND}, list_no bigint"
     )
-    truth = _ranked(exact, k).select("query_id", "list_no").toArrow()
-    turn = np.argsort(np.argsort(-index.quantizer.closeness(matrix), axis=1), axis=1)
-    turns = np.sort(turn[truth["query_id"].to_numpy(), truth["list_no"].to_numpy()])
-    return int(turns[: math.ceil(recall * len(turns))].max(initial=0)) + 1
+    truth = materialize(_ranked(exact, k).selectExpr("query_id AS id", "list_no"))
+    region_turns = np.argsort(np.argsort(-index.quantizer.closeness(matrix), kind="stable")) + 1
+    of_query = dict(zip(ids.tolist(), region_turns))
+    turns = sorted(of_query[query][list_no // _REGION_STRIDE] for query, list_no in truth.collect())
+    # Regions are cheap to probe, so they get only a quarter of the neighbours that may be missed.
+    regions = int(max(turns[: math.ceil((3 + recall) / 4 * len(turns))], default=1))
+
+    tried = asked.sparkSession.createDataFrame(sample)
+    offered = _nearest_lists(index, tried, _EVERYTHING._replace(regions=regions)).join(truth, "id")
+    places = offered.selectExpr("array_position(lists, list_no) AS place").where("place > 0")
+    needed = sorted(place for [place] in places.collect())[: math.ceil(recall * len(turns))]
+    return Probes(regions, max(needed, default=1))
+
+
+def probes_needed(
+    index: VectorIndex, queries: DataFrame, k: int = 20, recall: float = 0.96, trials: int = 256
+) -> Probes:
+    """The fewest probes that reach that share of the true neighbours of ``trials`` queries.
+
+    This is what :func:`search` would probe, and so tells its cost beforehand.
+    """
+    return _probes_needed(index, _fitting(index, queries), k, recall, trials)
 
 
-def _route(
-    batches: Iterator[pa.RecordBatch], quantizer: Quantizer, turns: slice
-) -> Iterator[pa.RecordBatch]:
-    """Parties of bounded size of the queries that probe one list in any of those ``turns``."""
+def _route(batches: Iterator[pa.RecordBatch], shelf_lists: int) -> Iterator[pa.RecordBatch]:
+    """Parties of bounded size of the queries that probe a shelf, with the lists that each wants."""
     for batch, matrix in _matrices(batches):
-        probed = np.argsort(-quantizer.closeness(matrix), axis=1)[:, turns]
         ids, floors = batch["id"].to_numpy(), batch["floor"].fill_null(-np.inf).to_numpy()
-        askers = np.repeat(np.arange(len(ids)), probed.shape[1])
-        for list_no, rows in _by_list(probed.ravel(), askers):
-            yield _packed(list_no, query_ids=ids[rows], queries=matrix[rows], floors=floors[rows])
+        askers = np.repeat(np.arange(len(ids)), batch["lists"].value_lengths().to_numpy())
+        shelves, slots = np.divmod(batch["lists"].flatten().to_numpy(), shelf_lists)
+        for shelf, places in _by_number(shelves):
+            firsts = run_bounds(askers[places])[:-1]
+            at, wants = askers[places[firsts]], np.add.reduceat(1 << slots[places], firsts)
+            yield _packed(
+                shelf=shelf, query_ids=ids[at], queries=matrix[at], floors=floors[at], wants=wants
+            )
 
 
 def _scan_cells(
     batches: Iterator[pa.RecordBatch], rotation: np.ndarray, k: int, shares: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
-        query_ids, asked = _unpacked(row["query_ids"], row["queries"])
+        probing = np.flatnonzero(np.frombuffer(row["wants"], np.int64) >> row["slot"] & 1)
+        if not len(probing):
+            continue
+        query_ids, asked = (own[probing] for own in _unpacked(row["query_ids"], row["queries"]))
         queries = Vectors(query_ids, asked, directions_of(asked) @ rotation)
         ids, originals = _unpacked(row["ids"], row["originals"])
         blocks = np.frombuffer(row["blocks"], np.float32).reshape(len(rotation), len(ids), -1)
         cell = Vectors(ids, originals, blocks).take(np.frombuffer(row["seniors"], np.int64) <= k)
-        found = scan(queries, np.frombuffer(row["floors"]), cell, k, shares)
+        found = scan(queries, np.frombuffer(row["floors"])[probing], cell, k, shares)
         yield pa.record_batch(found, ["query_id", "vec_id", "score"])
 
 
@@ -266,32 +408,37 @@ def search(
     Enough lists are probed to hold the share ``recall`` of the true neighbours of ``trials``
     queries. Each test wrongly gives a neighbour up with a chance of at most ``significance``.
     """
-    quantizer, cells = index.quantizer, index.contenders(k)
-    blocks, dimension, block_width = quantizer.rotation.shape
-    asked = materialize(_usable(queries).where(F.size("vector") == dimension))
-    shares = rejection_shares(blocks, block_width, significance)
-
-    def probe(rows: DataFrame, turns: slice) -> DataFrame:
-        return rows.mapInArrow(
-            partial(_route, quantizer=quantizer, turns=turns),
-            "list_no bigint, query_ids binary, queries binary, floors binary",
+    rotation, shelf_lists = index.quantizer.rotation, index.shelf_lists
+    shares = rejection_shares(len(rotation), rotation.shape[2], significance)
+    shelved = (f"list_no div {shelf_lists} AS shelf", f"list_no % {shelf_lists} AS slot")
+    cells = index.contenders(k).selectExpr("*", *shelved)
+
+    def visit(rows: DataFrame) -> DataFrame:
+        parties = rows.mapInArrow(
+            partial(_route, shelf_lists=shelf_lists),
+            "shelf bigint, query_ids binary, queries binary, floors binary, wants binary",
         )
-
-    def visit(parties: DataFrame) -> DataFrame:
-        return lookup_join(parties, cells, ["list_no"], "inner").mapInArrow(
-            partial(_scan_cells, rotation=quantizer.rotation, k=k, shares=shares), _FOUND
+        return lookup_join(parties, cells, ["shelf"], "inner").mapInArrow(
+            partial(_scan_cells, rotation=rotation, k=k, shares=shares), _FOUND
         )
 
+    asked = _fitting(index, queries)
     probes = _probes_needed(index, asked, k, recall, trials)
-    first = math.ceil(probes / 10)
-    unfloored = asked.withColumn("floor", F.lit(None).cast("double"))
-    nearby = materialize(_ranked(visit(probe(unfloored, slice(first))), k))
+    early = f"slice(lists, 1, {math.ceil(probes.lists / 10)})"
+    # Queries that lie together probe the same lists, and so make few and full parties.
+    together = (F.col("lists")[0], "id")
+    planned = asked.join(materialize(_nearest_lists(index, asked, probes)), "id")
+    planned = materialize(planned.repartitionByRange(*together).sortWithinPartitions(*together))
+    unfloored = planned.selectExpr("id", "vector", f"{early} AS lists", "double(NULL) AS floor")
+    nearby = materialize(_ranked(visit(unfloored), k))
 
     # A query whose nearest lists hold fewer than k candidates goes on through all the others.
     floors = nearby.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
-    floored = materialize(asked.join(floors, "id", "left"))
-    parties = probe(floored.where("floor IS NOT NULL"), slice(first, probes)).union(
-        probe(floored.where("floor IS NULL"), slice(first, None))
+    everywhere = _nearest_lists(index, asked.join(floors, "id", "left_anti"), _EVERYTHING)
+    floored = materialize(
+        planned.join(floors, "id", "left").join(everywhere.toDF("id", "all_lists"), "id", "left")
     )
-    found = nearby.drop("rank").union(visit(parties))
+    later = f"array_except(coalesce(all_lists, lists), {early}) AS lists"
+    ordered = floored.repartitionByRange(*together).sortWithinPartitions(*together)
+    found = nearby.drop("rank").union(visit(ordered.selectExpr("id", "vector", later, "floor")))
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from holdbook.llm.dimension_scan import directions_of, random_rotation, rejection_shares, survivors
-from holdbook.llm.neighbours import build_index, search
+from holdbook.llm.neighbours import build_index, probes_needed, search
 from tests.llm.corpora import table, with_clashes
 
 
@@ -59,6 +59,20 @@ def test_recall_is_high_and_scores_are_exact(spark, kind):
     assert recalled >= 0.9 * len(found)
 
 
+def test_lists_outgrow_any_one_fit_and_the_probed_share_falls_as_clustered_data_grows(spark):
+    random, shares = np.random.default_rng(3), []
+    for count in (1_600, 40_000):
+        topics = random.normal(size=(60, 16))[random.integers(60, size=count)]
+        rows = embeddings(spark, list(enumerate(random.normal(1.5 * topics).tolist())))
+        # One fit on this sample has room for twenty lists.
+        index = build_index(rows, max_sample=800)
+        [n_lists] = index.regions.selectExpr("sum(n_lists)").first()
+        assert 0.8 < n_lists / math.sqrt(count) < 1.2
+        assert index.cells.selectExpr("sum(length(ids)) div 8").first()[0] == count
+        shares.append(probes_needed(index, rows.where("vec_id % 20 = 0")).lists / n_lists)
+    assert shares[1] < shares[0] / 2
+
+
 def test_copies_are_all_indexed_and_skipping_the_surplus_changes_no_result(spark):
     vectors = np.random.default_rng(2).normal(size=(1500, 1024)).astype(np.float32)
     copies = [n for n in range(1500) if n % 100]
