@@ -378,6 +378,9 @@ POSITION_ENDS = Table(
         **_typed("double", "units", "basis"),
         "transaction_currency": "string",
         "is_foreign": "boolean",
+        "year_ends": (
+            "array<struct<year: int, units: double, basis: double, transaction_currency: string>>"
+        ),
     },
 )
 RUN_HISTORY = Table(
