@@ -43,6 +43,7 @@ from holdbook.session import materialize
 
 _CELL_NUMBERS = 2**17
 _ROUTED_NUMBERS = 2**19
+_TASK_NUMBERS = 2**22
 _SAMPLE_PER_LIST = 40
 # A list's number is its region's times this, plus its place in the region.
 _REGION_STRIDE = 2**32
@@ -77,13 +78,15 @@ class VectorIndex(NamedTuple):
 
     ``cells`` has a row per cell, with its ``list_no`` and ``fewest_seniors``. Its vectors' ``ids``,
     ``originals``, ``blocks`` and ``seniors`` are packed arrays. ``shelf_lists`` lists in a row make
-    one shelf.
+    one shelf. Python steps run in at most ``tasks`` tasks, a number that follows the data's size,
+    since each of them starts a worker however little it holds.
     """
 
     quantizer: Quantizer
     regions: DataFrame
     cells: DataFrame
     shelf_lists: int
+    tasks: int
 
     def contenders(self, k: int) -> DataFrame:
         """The cells with any vector that can be among the ``k`` nearest."""
@@ -246,7 +249,10 @@ def build_index(vectors: DataFrame, max_sample: int = 65_536, block_width: int =
     rows = materialize(_usable(vectors))
     lengths = rows.groupBy(F.size("vector").alias("length")).count()
     dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    rows = rows.where(F.size("vector") == dimension)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(count * dimension / _TASK_NUMBERS))
+    tasks = min(tasks, 1 + count * dimension // _CELL_NUMBERS)
+    rows = rows.where(F.size("vector") == dimension).coalesce(tasks)
 
     n_lists = max(1, math.isqrt(count))
     sampled = n_lists * _SAMPLE_PER_LIST
@@ -263,7 +269,7 @@ def build_index(vectors: DataFrame, max_sample: int = 65_536, block_width: int =
         _assign, "id bigint, vector array<double>, list_no bigint"
     )
     order = ("list_no", F.xxhash64("vector"), "id")
-    ordered = materialize(listed).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = materialize(listed).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     cells = ordered.mapInArrow(
         partial(_make_cells, quantizer=quantizer),
         "list_no bigint, ids binary, originals binary, blocks binary, seniors binary, "
@@ -271,7 +277,7 @@ def build_index(vectors: DataFrame, max_sample: int = 65_536, block_width: int =
     )
     lists_per_cell = max(1, _CELL_NUMBERS // (dimension * n_lists))
     shelf_lists = 2 ** min(lists_per_cell.bit_length() - 1, _MOST_SHELF_BITS)
-    return VectorIndex(quantizer, regions, materialize(cells), shelf_lists)
+    return VectorIndex(quantizer, regions, materialize(cells), shelf_lists, tasks)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -313,7 +319,7 @@ def _nearest_lists(index: VectorIndex, queries: DataFrame, probes: Probes) -> Da
 
     in_order = f"slice(sort_array(arrays_zip(gaps, lists)), 1, {probes.lists}).lists AS lists"
     return (
-        _in_regions(queries, index.quantizer, index.regions, probes.regions)
+        _in_regions(queries.coalesce(index.tasks), index.quantizer, index.regions, probes.regions)
         .mapInArrow(offer, "id bigint, gaps array<float>, lists array<bigint>")
         .groupBy("id")
         .agg(F.expr("collect_list(struct(gaps, lists)) AS offers"))
@@ -324,7 +330,7 @@ def _nearest_lists(index: VectorIndex, queries: DataFrame, probes: Probes) -> Da
 
 def _fitting(index: VectorIndex, queries: DataFrame) -> DataFrame:
     dimension = index.quantizer.rotation.shape[1]
-    return materialize(_usable(queries).where(F.size("vector") == dimension))
+    return materialize(_usable(queries).where(F.size("vector") == dimension).coalesce(index.tasks))
 
 
 def _probes_needed(
@@ -418,27 +424,31 @@ def search(
             partial(_route, shelf_lists=shelf_lists),
             "shelf bigint, query_ids binary, queries binary, floors binary, wants binary",
         )
-        return lookup_join(parties, cells, ["shelf"], "inner").mapInArrow(
+        meetings = lookup_join(parties, cells, ["shelf"], "inner").coalesce(index.tasks)
+        return meetings.mapInArrow(
             partial(_scan_cells, rotation=rotation, k=k, shares=shares), _FOUND
         )
 
+    def gathered(rows: DataFrame) -> DataFrame:
+        """Queries that lie together probe the same lists, and so make few and full parties."""
+        order = (F.col("lists")[0], "id")
+        stored = materialize(rows.coalesce(index.tasks))
+        return stored.repartitionByRange(query_tasks, *order).sortWithinPartitions(*order)
+
     asked = _fitting(index, queries)
     probes = _probes_needed(index, asked, k, recall, trials)
     early = f"slice(lists, 1, {math.ceil(probes.lists / 10)})"
-    # Queries that lie together probe the same lists, and so make few and full parties.
-    together = (F.col("lists")[0], "id")
-    planned = asked.join(materialize(_nearest_lists(index, asked, probes)), "id")
-    planned = materialize(planned.repartitionByRange(*together).sortWithinPartitions(*together))
+    query_tasks = min(index.tasks, 1 + asked.count() * rotation.shape[1] // _CELL_NUMBERS)
+    planned = gathered(asked.join(_nearest_lists(index, asked, probes), "id"))
     unfloored = planned.selectExpr("id", "vector", f"{early} AS lists", "double(NULL) AS floor")
-    nearby = materialize(_ranked(visit(unfloored), k))
+    nearby = materialize(_ranked(visit(unfloored), k).coalesce(index.tasks))
 
     # A query whose nearest lists hold fewer than k candidates goes on through all the others.
     floors = nearby.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
     everywhere = _nearest_lists(index, asked.join(floors, "id", "left_anti"), _EVERYTHING)
-    floored = materialize(
+    floored = gathered(
         planned.join(floors, "id", "left").join(everywhere.toDF("id", "all_lists"), "id", "left")
     )
     later = f"array_except(coalesce(all_lists, lists), {early}) AS lists"
-    ordered = floored.repartitionByRange(*together).sortWithinPartitions(*together)
-    found = nearby.drop("rank").union(visit(ordered.selectExpr("id", "vector", later, "floor")))
+    found = nearby.drop("rank").union(visit(floored.selectExpr("id", "vector", later, "floor")))
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
