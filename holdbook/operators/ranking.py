@@ -3,13 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdbook.functions.columns import look_up
 from holdbook.operators.joins import with_group_totals
 from holdbook.session import materialize
 
+# Spark's increasing ids hold the partition above this many bits, and the row within it below.
+_ROW_BITS = 33
+
+
+def number_in_place(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Number all rows without gaps from one above ``after``, in the order in which they lie.
+
+    Each partition numbers its own rows on from those before it, which needs no sort.
+    """
+    placed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    before = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)
+    number = look_up(before, partition) + F.col(name) % 2**_ROW_BITS + (after + 1)
+    return placed.withColumn(name, number)
+
 
 def number_rows(
     rows: DataFrame,
