@@ -226,17 +226,26 @@ def unplaced_fills(fills: DataFrame) -> DataFrame:
     return unplaced.selectExpr("*", reason).drop("source_rank")
 
 
+def placed_fills(fills: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The fills that can enter the ledger, with their ``ticker``."""
+    return resolve_tickers(fills, lookups).where(
+        "ticker_raw IS NOT NULL AND transaction_date IS NOT NULL"
+    )
+
+
 def consolidate(fills: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The ledger rows of all fills that can be placed; see :func:`merge_days`."""
+    return merge_days(placed_fills(fills, lookups))
+
+
+def merge_days(placed: DataFrame) -> DataFrame:
     """Merge fills into one ledger row per investor, day and ticker, across sides and sources.
 
     Quantities, fees and cash are summed. The price is weighted by signed quantity, and is
-    null for a day that nets to nothing. It is one partial aggregate, and works on streams.
+    null for a day that nets to nothing. It is one partial aggregate.
     """
-    placed = resolve_tickers(fills, lookups).where(
-        "ticker_raw IS NOT NULL AND transaction_date IS NOT NULL"
-    )
     labels = F.struct(*TRADE_LABELS, "transaction_exchange_rate")
-    place = F.struct(*(name for name in _STACKING_ORDER if name in fills.columns))
+    place = F.struct(*(name for name in _STACKING_ORDER if name in placed.columns))
     priced_quantity = "sum(if(transaction_price IS NULL, NULL, quantity))"
     days = placed.groupBy(*TRADE_DAY_KEY).agg(
         F.max_by(labels, place).alias("last_fill"),

@@ -434,7 +434,16 @@ LIVE_VALUATIONS = Table(
     },
     key=("investor_id",),
 )
-LIVE_LEDGER = Table("live_ledger", TRADE_TYPES, key=TRADE_DAY_KEY)
+LIVE_LEDGER = Table(
+    "live_ledger", TRADE_TYPES, key=TRADE_DAY_KEY, partitions=TRADE_LEDGER.partitions
+)
+LIVE_FILLS = Table(
+    "live_fills",
+    {"export_id": "bigint", **_typed("int", "row_seq", "source_rank"), **TRADE_TYPES},
+    key=BROKER_EXPORTS.key,
+    partitions=TRADE_LEDGER.partitions,
+    order=("transaction_date", "investor_id"),
+)
 FILLS_SET_ASIDE = Table(
     "fills_set_aside",
     {

@@ -1,7 +1,8 @@
 """Streams of export rows and ledger rows.
 
-Trades can arrive months late and must still count, so neither stream has a watermark. Their
-state grows with the fills and positions, which is what the RocksDB state store is for.
+Trades can arrive months late and must still count, so neither stream has a watermark. The ledger's
+stream keeps no state: it files each fill in a table, and merges a day again when it gets another.
+That of the holdings has a row per position, which is what the RocksDB state store is for.
 """
 
 from __future__ import annotations
@@ -13,34 +14,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdbook.defaults import VALUATION_DATE
+from holdbook.functions.dates import within
 from holdbook.operators import positions, trades
+from holdbook.operators.joins import KeySet, lookup_join
 from holdbook.plans.book import Book
+from holdbook.plans.summaries import read_years
 from holdbook.schemas import (
     BROKER_EXPORTS,
     FILLS_SET_ASIDE,
+    LIVE_FILLS,
     LIVE_HOLDINGS,
     LIVE_LEDGER,
+    TRADE_DAY_KEY,
     TRADE_LEDGER,
 )
-from holdbook.session import materialize
+from holdbook.session import materialize, run_together
 from holdbook.sources import exports
 from holdbook.sources.store import TableStore
 from holdbook.streaming.runner import REPLAY_BATCHES, batch_sink, replay, upsert_sink
 
 
+def _merge_fills(store: TableStore, placed: DataFrame) -> None:
+    """Merge again the days that get an unseen fill, and then file those fills.
+
+    In that order, a batch that is repeated after a stop writes the same days, or finds its fills
+    filed and writes nothing. A redelivered fill has the day of its first copy, so only the stored
+    fills of the batch's own days are needed.
+    """
+    days = KeySet(placed, TRADE_DAY_KEY)
+    if days.is_empty:
+        return
+    dates = days.rows.selectExpr("min(transaction_date)", "max(transaction_date)").first()
+    years = read_years(store, LIVE_FILLS, days.rows, "transaction_date")
+    filed = materialize(days.inside(years.where(within("transaction_date", *dates))))
+    new = placed.join(filed, list(LIVE_FILLS.key), "left_anti").select(*LIVE_FILLS.columns)
+    new = materialize(new)
+    if not new.isEmpty():
+        changed = new.select(*TRADE_DAY_KEY).distinct()
+        earlier = lookup_join(filed, changed, TRADE_DAY_KEY, "left_semi")
+        store.upsert(LIVE_LEDGER, trades.merge_days(new.unionByName(earlier)))
+        store.append(LIVE_FILLS, new)
+
+
 def track_ledger(rows: DataFrame, store: TableStore, lookups: DataFrame) -> list[DataStreamWriter]:
-    """Merge broker, bank and fund export rows into ``live_ledger``, upserting changed days."""
+    """Merge broker, bank and fund export rows into ``live_ledger``, upserting changed days.
+
+    The copies of a row shrink to one in each task before they are shuffled, however many they are.
+    """
     institutions = trades.SECURITY_INSTITUTIONS
-    fills = trades.normalize_fills(exports.typed_rows(rows, institutions), institutions)
 
-    def set_aside(batch: DataFrame) -> None:
-        store.upsert(FILLS_SET_ASIDE, batch.distinct())
+    def set_aside(unplaced: DataFrame) -> None:
+        if not unplaced.isEmpty():
+            store.upsert(FILLS_SET_ASIDE, unplaced)
+
+    def merge(batch: DataFrame) -> None:
+        typed = exports.typed_rows(batch, institutions)
+        fills = materialize(trades.normalize_fills(typed, institutions))
+        run_together(
+            store.spark,
+            lambda: _merge_fills(store, trades.placed_fills(fills, lookups)),
+            lambda: set_aside(trades.unplaced_fills(fills)),
+        )
 
-    delivered = trades.normalize_fills(exports.type_cells(rows, institutions), institutions)
-    return [
-        upsert_sink(trades.consolidate(fills, lookups), store, LIVE_LEDGER),
-        batch_sink(trades.unplaced_fills(delivered), store, FILLS_SET_ASIDE, set_aside),
-    ]
+    return [batch_sink(rows, store, LIVE_LEDGER, merge)]
 
 
 def stream_ledger_upsert(
@@ -52,7 +88,8 @@ def stream_ledger_upsert(
 ) -> DataFrame:
     """A consolidated securities ledger, however late, disordered or often its fills arrive.
 
-    Fills without a ticker or date go to ``fills_set_aside``.
+    The fills behind its rows are in ``live_fills``, each once. Those without a ticker or date go
+    to ``fills_set_aside``.
     """
     book = Book(spark, data_dir, warehouse_dir)
     job = partial(track_ledger, store=book.warehouse, lookups=book.lookups)

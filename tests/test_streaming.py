@@ -193,6 +193,62 @@ def test_a_redelivered_fill_is_set_aside_once(spark, make_tables, warehouse):
     assert values(set_aside, "ticker_raw", "reason") == [("f", "no date")]
 
 
+def fund_order(export_id: int, on: str, units: int, symbol: str = "f") -> dict:
+    cells = {"date_text": on, "symbol": symbol, "quantity_text": str(units), "total_text": "-1"}
+    place = {"export_id": export_id, "row_seq": 1}
+    return {**place, "investor_id": 1, "institution": "fund_house", **cells}
+
+
+@pytest.fixture
+def deliver_orders(spark, warehouse, tmp_path):
+    """Lands export rows as one more file, and lets the ledger's stream catch up."""
+    inbox, store = tmp_path / "exports", TableStore(spark, warehouse)
+    inbox.mkdir()
+    rows = spark.readStream.schema(schemas.BROKER_EXPORTS.ddl).json(str(inbox))
+
+    def deliver(*orders: dict) -> TableStore:
+        if orders:
+            file = inbox / f"{len(list(inbox.iterdir()))}.json"
+            file.write_text("\n".join(map(json.dumps, orders)))
+        catch_up(spark, ledger.track_ledger(rows, store, store.read(schemas.TICKER_LOOKUPS)))
+        return store
+
+    return deliver
+
+
+def test_only_a_day_with_an_unseen_fill_is_written_again(warehouse, deliver_orders):
+    first = [fund_order(1, "2023-05-02", 1), fund_order(2, "2024-05-02", 10)]
+    deliver_orders(*first, fund_order(3, "2023-05-02", 100, "g"))
+    before = commits(warehouse)
+    deliver_orders(*first * 50)
+    assert commits(warehouse) == before
+
+    store = deliver_orders(*first, *[fund_order(4, "2023-05-02", 2)] * 50)
+    assert written(commits(warehouse) - before, schemas.LIVE_LEDGER, "quantity") == [(3,)]
+    assert values(store.read(schemas.LIVE_LEDGER), "quantity") == [(3,), (10,), (100,)]
+    assert values(store.read(schemas.LIVE_FILLS), "export_id") == [(1,), (2,), (3,), (4,)]
+    assert not Path(warehouse, "_progress", "live_ledger", "state").exists()
+
+
+@pytest.mark.parametrize("last", [schemas.LIVE_LEDGER, schemas.LIVE_FILLS], ids=lambda t: t.name)
+def test_a_late_fill_counts_once_after_a_stop_behind_either_write(deliver_orders, last):
+    deliver_orders(fund_order(1, "2023-05-02", 1))
+    commit = TableStore._commit
+
+    def commit_then_fail(store, table, rows, kind, **about):
+        path = commit(store, table, rows, kind, **about)
+        if table is last:
+            raise InterruptedError
+        return path
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(TableStore, "_commit", commit_then_fail)
+        deliver_orders(fund_order(2, "2023-05-02", 2))
+    store = deliver_orders()
+    assert values(store.read(schemas.LIVE_LEDGER), "quantity") == [(3,)]
+    assert values(store.read(schemas.LIVE_FILLS), "quantity") == [(1,), (2,)]
+
+
 def test_a_running_stream_follows_polls_as_they_land(spark, warehouse, tmp_path):
     inbox, store = tmp_path / "polls", TableStore(spark, warehouse)
     inbox.mkdir()
