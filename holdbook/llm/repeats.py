@@ -14,6 +14,9 @@ A passage in very many documents thus costs its bucket one entry per block. If a
 crowded, as that of a stock phrase in ever new surroundings is, its fragments are taken apart
 into single windows, which scatter over all buckets. Hashes only decide where bytes go; every
 match is made on the bytes themselves.
+
+Repeats within fragments settle which bytes repeat, which is all that removal needs. To list the
+repeats of the whole texts, :mod:`~holdbook.llm.interval_tree` sorts on from where those begin.
 """
 
 from __future__ import annotations
@@ -22,13 +25,12 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -46,20 +48,15 @@ from holdbook.llm.arrays import (
 )
 from holdbook.llm.fragments import Fragments, cut_fragments, single_windows
 from holdbook.llm.frames import text_bytes
+from holdbook.llm.interval_tree import RepeatTree, interval_tree
 from holdbook.llm.memory import reclaim_memory
 from holdbook.llm.suffix_array import Occurrences, maximal_repeats, substrings
-from holdbook.operators.joins import lookup_join
-from holdbook.operators.rows import stack
-from holdbook.session import materialize
 
 _UNIQUE, _SHARED, _CROWDED = range(3)
 # A bucket is searched in parts, which eight further bits of the mark keep apart.
 _PARTS = 256
 _SUFFIXES_AT_ONCE = 2**15
 
-# A group first looks this many bytes to either side, and this many times as far in each round.
-_FIRST_REACH, _REACH_GROWTH = 256, 16
-
 _ENVELOPE = "address bigint, sender bigint"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -163,22 +160,21 @@ class _Block:
             first_ids=lists(self.ids[self._document_at(first.start)], letters),
         )
 
-    def place_groups(self, mail: pa.Table) -> pa.Table:
-        """Per distinct fragment: where its copies lie, and the groups that occur inside it."""
+    def place_starts(self, mail: pa.Table) -> pa.Table:
+        """The texts in which any repeat begins, each with the offsets at which one does."""
         _, copies, copy_bounds = self._wording(mail)
-        found = mail.filter(mail["entries"].is_valid())
-        sent_to = copies.mark[copy_bounds[:-1]] >> 32
-        letter_starts = np.searchsorted(sent_to, found["sender"].to_numpy())
-        sizes = np.diff(_letter_bounds(found, "entries"))
-        fragment = np.repeat(letter_starts, sizes) + _contents(found, "entries")
-        order = np.argsort(fragment)
-        groups = found["groups"].combine_chunks().flatten().take(order)
-        group_bounds = np.searchsorted(fragment[order], np.arange(len(copy_bounds)))
-        document = self._document_at(copies.start)
-        places = structs(doc_id=self.ids[document], start=copies.start - self.bounds[document])
-        return pa.table(
-            {"places": lists(places, copy_bounds), "groups": lists(groups, group_bounds)}
-        )
+        verdicts = _contents(mail.sort_by("sender"), "opens")
+        verdict_starts = bounds_of(copies.windows[copy_bounds[:-1]])[:-1]
+        opens = verdicts[ranges(np.repeat(verdict_starts, np.diff(copy_bounds)), copies.windows)]
+        starts = np.sort(ranges(copies.start, copies.windows)[opens])
+        bounds = np.searchsorted(starts, self.bounds)
+        texts = {
+            "text_no": (self.number << 32) + np.arange(len(self.ids)),
+            "doc_id": self.ids,
+            "bytes": self.rows["bytes"],
+            "starts": lists(starts - np.repeat(self.bounds[:-1], np.diff(bounds)), bounds),
+        }
+        return pa.table(texts).filter(np.diff(bounds) > 0)
 
     def _covered_bytes(self, mail: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the longest runs of bytes that earlier documents have."""
@@ -253,29 +249,15 @@ class _Bucket:
             several = np.bincount(text, 1 + repeated[entries]) > 1
             yield _Part(entries, text, maximal_repeats(coded.dictionary, several, self.window))
 
-    def report_groups(self) -> pa.Table:
-        """To each block, the occurrences of the groups inside its entries."""
-        letters, next_group = [], self.mail["address"][0].as_py() << 32
+    def report_starts(self) -> pa.Table:
+        """For each window of each entry: does a repeat begin with it?"""
+        window_bounds, stride = bounds_of(self.windows), self.window // 2 + 1
+        opens = np.zeros(window_bounds[-1], bool)
         for entries, text, found in self._search():
-            holders = np.bincount(text)
-            sizes = holders[found.text]
-            entry = entries[np.argsort(text)][ranges(bounds_of(holders)[found.text], sizes)]
-            group_ids = next_group + np.arange(len(found.bounds) - 1)
-            next_group += len(group_ids)
-            groups = structs(
-                group_id=np.repeat(group_ids, np.diff(found.bounds)),
-                length=found.length,
-                shift=found.offset,
-            )
-            order = np.argsort(entry)
-            entry, groups = entry[order], groups.take(np.repeat(range(len(sizes)), sizes)[order])
-            bounds = np.searchsorted(entry, self.letters)
-            in_letter = entry - np.repeat(self.letters[:-1], np.diff(bounds))
-            reply = _reply(
-                self.mail, entries=lists(in_letter, bounds), groups=lists(groups, bounds)
-            )
-            letters.append(reply.filter(np.diff(bounds) > 0))
-        return pa.concat_tables(letters)
+            begun, windows = np.zeros(len(text) * stride, bool), self.windows[entries]
+            begun[found.text * stride + found.offset] = True
+            opens[ranges(window_bounds[entries], windows)] = begun[ranges(text * stride, windows)]
+        return _reply(self.mail, opens=lists(pa.array(opens), window_bounds[self.letters]))
 
     def report_seen(self) -> pa.Table:
         """For each window of each entry: is it inside a group that an earlier document has?"""
@@ -399,99 +381,32 @@ def kept_text(cut: DataFrame) -> DataFrame:
     return cut.withColumn("text", F.coalesce(F.try_validate_utf8(kept), mended)).drop("kept")
 
 
-def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """Every occurrence of every repeat: ``group_id``, ``length``, ``doc_id``, ``offset`` in bytes.
+def repeat_tree(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> RepeatTree:
+    """Every maximal repeat of the whole texts, as an interval of their sorted suffixes.
 
-    Buckets find repeats that are maximal within fragments. Those that overlap and occur at the
-    very same places are joined, and each then grows both ways for as long as all its occurrences
-    agree. So every group is a maximal repeat of the whole texts. Where a further document shares
-    only part of a passage, that part is a group too. A maximal repeat is left out only if each of
-    its fragments also occurs elsewhere; its bytes then lie in groups with more occurrences.
-    Periodic text, such as a long rule of dashes, gives many short groups.
+    A repeat is maximal if its occurrences neither all follow nor all precede one byte. So where a
+    further document shares only part of a passage, that part is a group too. Such a repeat also
+    begins one within fragments, and only the suffixes that do are sorted. Each is read about as
+    far as its longest repeat, so the work on one periodic stretch grows with its length squared.
 
-    Repeats inside one document count. Rows without an id or text take no part.
+    Repeats inside one document count, and so do repeated rows. Rows without an id or text take no
+    part, other columns are ignored, and an empty table has no groups.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("bytes"))
-    groups = "groups array<struct<group_id: bigint, length: bigint, shift: bigint>>"
-    placed = _exchange(
+    texts = _exchange(
         rows.where("doc_id IS NOT NULL"),
         search,
-        (_Bucket.report_groups, f"entries array<bigint>, {groups}"),
-        (_Block.place_groups, f"places array<struct<doc_id: bigint, start: bigint>>, {groups}"),
-    )
-    pieces = materialize(
-        placed.selectExpr("groups", "inline(places)")
-        .selectExpr("doc_id", "start", "inline(groups)")
-        .selectExpr("group_id", "length", "doc_id", "start + shift AS offset")
-    )
-    return _extended(_join_overlapping(pieces), rows)
-
-
-def _join_overlapping(pieces: DataFrame) -> DataFrame:
-    """Groups that are shifted images of each other and overlap or touch, as one group."""
-    origins = pieces.groupBy("group_id").agg(F.min("offset").alias("origin"))
-    patterns = (
-        lookup_join(pieces, origins, ["group_id"])
-        .groupBy("group_id", "origin", "length")
-        .agg(
-            *(
-                F.expr(f"sum(CAST(xxhash64({seed}, doc_id, offset - origin) AS decimal(20)))")
-                for seed in range(2)
-            )
-        )
-        .toDF("group_id", "origin", "length", "pattern", "check")
-    )
-    # The groups of one pattern all lie in one document, which bounds these windows.
-    along = Window.partitionBy("pattern", "check").orderBy("origin", "group_id")
-    reach = F.max(F.expr("origin + length")).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    opener = F.when(reach.isNull() | (F.col("origin") > reach), F.col("group_id"))
-    passages = (
-        patterns.withColumn("opener", opener)
-        .withColumn("opener", F.last("opener", ignorenulls=True).over(along))
-        .groupBy(F.col("opener").alias("group_id"))
-        .agg(F.expr("max(origin + length) - min(origin) AS length"))
+        (_Bucket.report_starts, "opens array<boolean>"),
+        (_Block.place_starts, "text_no bigint, doc_id bigint, bytes binary, starts array<bigint>"),
     )
-    whole = lookup_join(pieces.drop("length"), passages, ["group_id"], "inner")
-    return whole.select("group_id", "length", "doc_id", "offset")
+    return interval_tree(texts, search.min_length, search.block_bytes, search.crowd)
 
 
-def _extended(groups: DataFrame, rows: DataFrame) -> DataFrame:
-    """Grow each group until its occurrences differ on both sides, and merge those that meet.
+def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+    """Every occurrence of every repeat: ``group_id``, ``length``, ``doc_id``, ``offset`` in bytes.
 
-    All of some strings share just what the least and the greatest of them share. So a group's
-    surroundings shrink to four strings before the shuffle, however often it occurs.
+    This spells out all of :func:`repeat_tree`. Groups nest, deeply so in periodic text and among
+    many near copies, and their occurrences can then far outnumber the bytes. For such a corpus,
+    choose among the tree's groups first.
     """
-
-    @F.arrow_udf("bigint")
-    def shared_bytes(least: pa.Array, greatest: pa.Array) -> pa.Array:
-        pairs = zip(least.to_pylist(), greatest.to_pylist())
-        return pa.array([len(commonprefix(pair)) // 2 for pair in pairs], pa.int64())
-
-    growing, finished, reach = materialize(groups), [], _FIRST_REACH
-    while not finished or not growing.isEmpty():
-        room = f"int(least(offset, {reach}))"
-        sides = {
-            "before": f"reverse(hex(substr(bytes, int(offset) - {room} + 1, {room})))",
-            "after": f"hex(substr(bytes, int(offset + length) + 1, {min(reach, 2**30)}))",
-        }
-        extremes = ((name, F.min(F.expr(own)), F.max(F.expr(own))) for name, own in sides.items())
-        gains = (
-            growing.join(rows, "doc_id")
-            .groupBy("group_id")
-            .agg(*(shared_bytes(least, greatest).alias(name) for name, least, greatest in extremes))
-        )
-        grown = materialize(
-            lookup_join(growing, gains, ["group_id"]).selectExpr(
-                "group_id",
-                "before + length + after AS length",
-                "doc_id",
-                "offset - before AS offset",
-                f"greatest(before, after) = {reach} AS goes_on",
-            )
-        )
-        finished.append(grown.where("NOT goes_on").drop("goes_on"))
-        growing, reach = grown.where("goes_on").drop("goes_on"), reach * _REACH_GROWTH
-    whole = stack(finished)
-    firsts = whole.groupBy("group_id", "length").agg(F.expr("min(struct(doc_id, offset)) AS first"))
-    distinct = firsts.groupBy("first", "length").agg(F.expr("min(group_id) AS group_id"))
-    return lookup_join(whole, distinct.select("group_id"), ["group_id"], "left_semi")
+    return repeat_tree(docs, search).occurrences()

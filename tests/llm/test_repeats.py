@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from holdbook.llm.arrays import byte_view
 from holdbook.llm.fragments import cut_fragments
+from holdbook.llm.interval_tree import Span, scan_spans
 from holdbook.llm.repeats import (
     RepeatSearch,
     block_number,
     kept_text,
     remove_repeats,
     repeat_groups,
+    repeat_tree,
 )
 from holdbook.llm.suffix_array import maximal_repeats
 from tests.llm.corpora import documents, prose, with_clashes
@@ -47,6 +49,35 @@ def plain_removal(rows, window):
         yield doc_id, tuple(spans), None if text is None else kept
 
 
+def plain_groups(rows, window):
+    """The length and places of every maximal repeat, by growing each window a byte at a time."""
+    growing, length = defaultdict(list), window
+    for doc_id, text in (row for row in rows if None not in row):
+        data = text.encode()
+        for at in range(len(data) - window + 1):
+            growing[data[at : at + window]].append((doc_id, at, data))
+    while growing:
+        groups, growing = growing.values(), defaultdict(list)
+        for number, places in enumerate(groups):
+            before = {data[max(at - 1, 0) : at] for _, at, data in places}
+            if len(places) == 1 or (len(before) == 1 and b"" not in before):
+                continue
+            after = [data[at + length : at + length + 1] for _, at, data in places]
+            if len(set(after)) > 1 or b"" in after:
+                yield length, tuple(sorted(place[:2] for place in places))
+            for byte, place in zip(after, places):
+                if byte:
+                    growing[number, byte].append(place)
+        length += 1
+
+
+def found_groups(occurrences):
+    places = defaultdict(list)
+    for group_id, length, doc_id, offset in occurrences.collect():
+        places[group_id, length].append((doc_id, offset))
+    return Counter((length, tuple(sorted(own))) for (_, length), own in places.items())
+
+
 def tangled_corpus():
     random = Random(3)
     passage, phrase, original = prose(random, 60), prose(random, 7), prose(random, 150)
@@ -163,6 +194,45 @@ def test_a_passage_stays_one_group_when_a_third_text_shares_its_middle(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "search",
+    [RepeatSearch(), RepeatSearch(21, block_bytes=20_000, crowd=6)],
+    ids=["one slice", "large nodes and many slices"],
+)
+def test_groups_are_all_maximal_repeats_of_the_whole_texts(spark, search):
+    passage = "".join(Random(5).choices("abcdefghijklmnopqrstuvwxyz", k=400))
+    # Every window of the passage also occurs in a third text, but the passage as a whole does not.
+    texts = [f"<{passage}>", f"[{passage}]", passage[:260], passage[140:]]
+    rows = tangled_corpus() + list(enumerate(texts, 1000))
+    tree = repeat_tree(with_clashes(documents(spark, rows), "node", "rank", "starts"), search)
+    expected = Counter(plain_groups(rows, search.min_length))
+    assert (400, ((1000, 1), (1001, 1))) in expected
+    assert found_groups(tree.occurrences()) == expected
+
+    sizes = Counter(map(tuple, tree.groups.select("length", "occurrences").collect()))
+    assert sizes == Counter((length, len(places)) for length, places in expected.elements())
+    chosen = found_groups(tree.occurrences(tree.groups.where("length >= 400")))
+    assert chosen == {group: count for group, count in expected.items() if group[0] >= 400}
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(-1, 1)), max_size=60), st.integers(1, 25))
+def test_scanning_slices_and_then_their_remains_equals_one_scan(neighbours, width):
+    shared = [0, *(length for length, _ in neighbours[1:]), 0]
+    spans = [
+        Span(at, at, 1, before, *shared[at : at + 2]) for at, (_, before) in enumerate(neighbours)
+    ]
+    closed, remains = [], []
+    for at in range(0, len(spans), width):
+        found = list(scan_spans(spans[at : at + width]))
+        closed += [span for span in found if span.length]
+        remains += (still_open := [span for span in found if not span.length])
+        assert len(still_open) <= 2 * max(shared)
+    sliced, whole = [*closed, *scan_spans(remains)], scan_spans(spans)
+    assert len({span.group_id for span in sliced}) == len(sliced)
+    assert sorted((*s[:3], s.length) for s in sliced) == sorted((*s[:3], s.length) for s in whole)
+
+
 def test_groups_hold_equal_bytes_and_explain_all_that_is_removed(spark):
     texts = {doc_id: text for doc_id, text in tangled_corpus() if doc_id is not None}
     rows, groups = list(texts.items()), defaultdict(list)
