@@ -109,8 +109,8 @@ def with_token_ids(
     the bytes between its offsets. Special strings are ordinary text.
 
     A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Texts are
-    worked through ``batch_bytes`` at a time, a long one too; only a single piece, such as an
-    unbroken run of letters, is always merged whole. Repeated rows each get their ids, an empty
+    worked through ``batch_bytes`` at a time, a long one too, and a long piece, such as an unbroken
+    run of letters, is merged a few kilobytes at a time. Repeated rows each get their ids, an empty
     table gives an empty one, and columns that have the new names are replaced.
     """
 

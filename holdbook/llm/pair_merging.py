@@ -24,6 +24,8 @@ _PLACE_MASK = 2**_PLACE_BITS - 1
 # Short pieces merge side by side, in a round per merge. Longer ones would need too many rounds.
 _LONGEST_IN_STEP = 128
 _CACHED_PIECES = 250_000
+# A long piece is merged this many bytes at a time, at first from this many tokens back.
+_STRETCH_BYTES, _OVERLAP_TOKENS = 2**12, 4
 
 
 class MergeTable:
@@ -73,8 +75,32 @@ class MergeTable:
         numbers, sizes, ids = map(np.concatenate, zip(*finished))
         return lists(ids, bounds_of(sizes)).take(np.argsort(numbers))
 
-    def merge_long(self, piece: bytes, ranks: Mapping[bytes, int]) -> np.ndarray:
-        """The ids of one piece, by a heap of pairs over a linked list, in n log n steps."""
+    def merge_long(
+        self, piece: bytes, ranks: Mapping[bytes, int], stretch: int = _STRETCH_BYTES
+    ) -> np.ndarray:
+        """The ids of one piece of any length, merged a ``stretch`` of bytes at a time.
+
+        Tokens are a piece's encoding exactly if every two neighbours are that of their own bytes:
+        the first merge across a border would also happen between those two alone. So each stretch
+        starts a few tokens back. If it gives the first of those again, all neighbours are sound.
+        Otherwise it starts twice as far back.
+        """
+        ids, sizes, count = np.empty(len(piece), np.int32), np.empty(len(piece), np.int32), 0
+        for done in range(0, len(piece), stretch):
+            first = max(count - _OVERLAP_TOKENS, 0)
+            while True:
+                part = piece[done - sizes[first:count].sum() : done + stretch]
+                placed = self._merge_by_heap(part, ranks)
+                if not first or placed[0] == ids[first]:
+                    break
+                first = max(2 * first - count, 0)
+            starts = np.flatnonzero(placed >= 0)
+            count = first + len(starts)
+            ids[first:count], sizes[first:count] = placed[starts], np.diff(starts, append=len(part))
+        return ids[:count]
+
+    def _merge_by_heap(self, piece: bytes, ranks: Mapping[bytes, int]) -> np.ndarray:
+        """The id that starts at each byte, or -1, by a heap of pairs over a linked list."""
         size = len(piece)
         ids, merges = self._single_bytes(np.frombuffer(piece, np.uint8), np.array([size]))
         places = np.flatnonzero(merges != _NO_MERGE)
@@ -93,7 +119,7 @@ class MergeTable:
                     pending[left] = ranks.get(piece[left : after[after[left]]], _NO_MERGE)
                     if pending[left] != _NO_MERGE:
                         heapq.heappush(heap, pending[left] << _PLACE_BITS | left)
-        return ids[ids >= 0]
+        return ids
 
 
 class PieceCache:

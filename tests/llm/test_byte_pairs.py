@@ -97,6 +97,28 @@ def test_merges_follow_any_order_of_ranks_and_ties_go_left(monkeypatch, longest)
     assert_encodes_as_the_library(texts, RankedVocabulary(SINGLE_BYTES | ranks))
 
 
+@pytest.mark.parametrize("stretch", [1, 3, 16])
+def test_merging_in_stretches_is_exact_under_any_order_of_ranks(monkeypatch, stretch):
+    monkeypatch.setattr(pair_merging, "_OVERLAP_TOKENS", 1)
+    random = Random(stretch)
+    words = [bytes(letters) for n in range(2, 6) for letters in product(b"ab", repeat=n)]
+    ranks = {word: rank for rank, word in enumerate(random.sample(words, 45), 300)}
+    own = RankedVocabulary(SINGLE_BYTES | ranks)
+    for text in ("".join(random.choices("aab", k=60)) for _ in range(60)):
+        found = own.merges.merge_long(text.encode(), own.ranks, stretch)
+        assert found.tolist() == library(own).encode_ordinary(text)
+
+
+@pytest.mark.parametrize("size", [200, 201])
+def test_the_last_byte_of_a_piece_can_change_every_token_before_it(size):
+    # Later pairs merge first, so the piece is paired off from its end.
+    piece = bytes(range(size))
+    ranks = SINGLE_BYTES | {piece[at : at + 2]: 1_000 - at for at in range(size - 1)}
+    pairs = [ranks[piece[at : at + 2]] for at in range(size % 2, size, 2)]
+    found = pair_merging.MergeTable(ranks).merge_long(piece, ranks, stretch=25)
+    assert found.tolist() == [*piece[: size % 2], *pairs]
+
+
 def test_long_texts_and_long_pieces_pass_through_a_small_cache(monkeypatch):
     monkeypatch.setattr(pair_merging, "_CACHED_PIECES", 50)
     random = Random(3)
