@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from holdbook.functions.dates import weekdays_between
 from holdbook.functions.numbers import NEGLIGIBLE
-from holdbook.operators.positions import countable_trades
+from holdbook.operators.joins import KeySet
+from holdbook.operators.positions import countable_trades, expand_days
 from holdbook.operators.rows import stack
-from holdbook.operators.timeseries import in_date_order
+from holdbook.operators.timeseries import align_days, condense_differences, day_runs, in_date_order
 from holdbook.schemas import BAR_KEY, POSITION_KEY, TRADE_COLUMNS, TRADE_DAY_KEY
 
 MAX_PRICE_AGE_DAYS = 7
@@ -89,27 +90,36 @@ def price_restatements(closes: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The position days that were ``added``, ``removed`` or ``changed`` in shares or cash."""
-    key = [*POSITION_KEY, "panel_date"]
-
-    def side(panel: DataFrame, name: str) -> DataFrame:
-        return panel.selectExpr(
-            *key, f"quantity_cum AS quantity_{name}", f"trade_cash_eur AS cash_{name}"
-        )
+def panel_changes(before: DataFrame, after: DataFrame, among: KeySet | None = None) -> DataFrame:
+    """The position days that were ``added``, ``removed`` or ``changed`` in shares or cash.
 
+    Shares and cash stay the same for days on end. So days are condensed before they are sifted
+    for the positions ``among`` some keys and compared, and only the changes are spelled out again.
+    """
+    key = [*POSITION_KEY, "panel_date"]
+    held = (panel.select(*key, "quantity_cum", "trade_cash_eur") for panel in (before, after))
+    old, new = condense_differences(*held, "panel_date")
+    if among is not None:
+        old, new = among.inside(old), among.inside(new)
+    figures = {
+        "quantity_before": F.col("old.quantity_cum"),
+        "quantity_after": F.col("new.quantity_cum"),
+        "cash_before": F.col("old.trade_cash_eur"),
+        "cash_after": F.col("new.trade_cash_eur"),
+    }
     outcome = f"""CASE
         WHEN quantity_before IS NULL THEN 'added'
         WHEN quantity_after IS NULL THEN 'removed'
         WHEN abs(quantity_after - quantity_before) > {NEGLIGIBLE}
           OR abs(cash_after - cash_before) > {NEGLIGIBLE} THEN 'changed'
     END AS outcome"""
-    return (
-        side(before, "before")
-        .join(side(after, "after"), key, "full")
-        .selectExpr(*key, outcome, "quantity_before", "quantity_after", "cash_before", "cash_after")
+    changes = (
+        align_days(old, new, POSITION_KEY, "panel_date")
+        .withColumns(figures)
+        .selectExpr(*key, "day_bits", outcome, *figures)
         .where("outcome IS NOT NULL")
     )
+    return expand_days(day_runs(changes, "panel_date")).select(*key, "outcome", *figures)
 
 
 def repeated_trades(ledger: DataFrame) -> DataFrame:

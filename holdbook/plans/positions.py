@@ -156,15 +156,15 @@ def position_panel_increment(
         lambda: fresh_ledger_rows(loading),
     )
     touched = KeySet(fresh, POSITION_KEY)
-    before, trades = touched.inside(stored), touched.inside(upsert_ledger(book, fresh))
+    trades = touched.inside(upsert_ledger(book, fresh))
     if has_end_states(store):
         advance_panel(book.reopened())
-        return audits.panel_changes(before, touched.inside(store.read(POSITION_PANEL)))
+        return audits.panel_changes(stored, store.read(POSITION_PANEL), touched)
     spans = positions.holding_spans(positions.position_events(trades, book.actions, as_of), as_of)
     panel = build_panel(spans, book.market(*ADJUSTED_CLOSES, held=fresh))
-    months = before.selectExpr(*POSITION_KEY, "trunc(panel_date, 'month') AS panel_date")
-    rebuilt = store.upsert(POSITION_PANEL, panel, cleared=months, note=ending_on(as_of))
-    return audits.panel_changes(before, rebuilt)
+    months = stored.selectExpr(*POSITION_KEY, "trunc(panel_date, 'month') AS panel_date").distinct()
+    rebuilt = store.upsert(POSITION_PANEL, panel, touched.inside(months), ending_on(as_of))
+    return audits.panel_changes(stored, rebuilt, touched)
 
 
 def institution_panel(

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
+from holdbook.operators import audits
+from holdbook.operators.joins import KeySet
 from holdbook.plans.book import Book
 from holdbook.plans.panel_upkeep import advance_panel, take_sources_along
-from holdbook.schemas import ADJUSTED_CLOSES, POSITION_PANEL, PRICE_BARS
+from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY, POSITION_PANEL, PRICE_BARS
 from tests.comparison import assert_same_rows
 from tests.stages import recorded_stages
 from tests.tables import action, bar, day, trade, values
@@ -49,3 +51,26 @@ def test_restated_prices_reach_all_days_without_shuffling_them(plain, held_all_y
         assert 0 < max(stage.shuffled_rows for stage in stages) < INVESTORS * DAYS / 10
     rebuilt = book.reopened().panel(*ADJUSTED_CLOSES).select(*POSITION_PANEL.columns)
     assert_same_rows(book.warehouse.read(POSITION_PANEL), rebuilt, tolerance=0)
+
+
+def test_changed_days_are_found_without_shuffling_the_others(plain):
+    def panel(first: int, last: int, quantity: str):
+        return plain.range(first, last + 1, numPartitions=2).selectExpr(
+            f"explode(sequence(1L, {INVESTORS})) AS investor_id",
+            "'A' AS ticker",
+            f"date_add(DATE '{day(0)}', int(id)) AS panel_date",
+            f"double({quantity}) AS quantity_cum",
+            "0D AS trade_cash_eur",
+        )
+
+    before = panel(1, DAYS - 1, "1")
+    after = panel(2, DAYS, "if(id IN (29, 31, 32), 3, 1 + 1e-9)")
+    with recorded_stages(plain) as stages:
+        assert len(values(audits.panel_changes(before, after))) == 5 * INVESTORS
+    assert 0 < max(stage.shuffled_rows for stage in stages) < INVESTORS * DAYS / 10
+    one = KeySet(before.where("investor_id = 7"), POSITION_KEY)
+    assert values(audits.panel_changes(before, after, one)) == [
+        (7, "A", day(1), "removed", 1, None, 0, None),
+        *((7, "A", day(on), "changed", 1, 3, 0, 0) for on in (29, 31, 32)),
+        (7, "A", day(DAYS), "added", None, 1 + 1e-9, None, 0),
+    ]
