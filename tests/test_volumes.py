@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from holdbook.catalog import JOBS
 from holdbook.operators import audits
 from holdbook.operators.joins import KeySet
 from holdbook.plans.book import Book
@@ -74,3 +78,22 @@ def test_changed_days_are_found_without_shuffling_the_others(plain):
         *((7, "A", day(on), "changed", 1, 3, 0, 0) for on in (29, 31, 32)),
         (7, "A", day(DAYS), "added", None, 1 + 1e-9, None, 0),
     ]
+
+
+def spilled_by(session: SparkSession, job: str, *folders: str) -> int:
+    """The bytes that a job spills if a task can sort everything but the days of the panel."""
+    settings = session._jvm.org.apache.spark.SparkEnv.get().conf()
+    threshold = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(threshold, str(INVESTORS * DAYS // 4))
+    try:
+        with recorded_stages(session) as stages:
+            assert JOBS[job](session, *folders).count() > 0
+    finally:
+        settings.remove(threshold)
+    return sum(stage.spilled_bytes for stage in stages)
+
+
+def test_a_refresh_writes_compact_files_without_sorting_days(plain, held_all_year, warehouse):
+    assert spilled_by(plain, "warehouse_refresh", held_all_year, warehouse) == 0
+    files = [pq.read_metadata(path) for path in Path(warehouse).rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
