@@ -97,3 +97,7 @@ def test_a_refresh_writes_compact_files_without_sorting_days(plain, held_all_yea
     assert spilled_by(plain, "warehouse_refresh", held_all_year, warehouse) == 0
     files = [pq.read_metadata(path) for path in Path(warehouse).rglob("part-*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_fetching_run_does_not_sort_days(plain, held_all_year):
+    assert spilled_by(plain, "warehouse_fetch_run", held_all_year) == 0
