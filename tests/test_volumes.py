@@ -101,3 +101,7 @@ def test_a_refresh_writes_compact_files_without_sorting_days(plain, held_all_yea
 
 def test_a_fetching_run_does_not_sort_days(plain, held_all_year):
     assert spilled_by(plain, "warehouse_fetch_run", held_all_year) == 0
+
+
+def test_moving_the_panel_on_does_not_sort_days(plain, held_all_year):
+    assert spilled_by(plain, "position_panel_advance", held_all_year) == 0
