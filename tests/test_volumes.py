@@ -105,3 +105,9 @@ def test_a_fetching_run_does_not_sort_days(plain, held_all_year):
 
 def test_moving_the_panel_on_does_not_sort_days(plain, held_all_year):
     assert spilled_by(plain, "position_panel_advance", held_all_year) == 0
+
+
+def test_the_panel_is_sorted_only_in_a_session_that_asks_for_it(plain, held_all_year):
+    assert spilled_by(plain, "position_panel", held_all_year) == 0
+    plain.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
+    assert spilled_by(plain, "position_panel", held_all_year) > 0
