@@ -61,7 +61,8 @@ def security_returns(
 
 
 def _group_returns(book: Book, *labels: str) -> DataFrame:
-    panel = returns.panel_with_returns(book.spans, book.market(*ADJUSTED_CLOSES), book.classes)
+    market = book.market_for_sums(*ADJUSTED_CLOSES)
+    panel = returns.panel_with_returns(book.spans, market, book.classes)
     return returns.group_returns(panel, labels)
 
 

@@ -14,7 +14,7 @@ from holdbook.operators.joins import KeySet
 from holdbook.plans.book import Book
 from holdbook.plans.panel_upkeep import advance_panel, take_sources_along
 from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY, POSITION_PANEL, PRICE_BARS
-from tests.comparison import assert_same_rows
+from tests.comparison import SqlResults, assert_same_rows
 from tests.stages import recorded_stages
 from tests.tables import action, bar, day, trade, values
 
@@ -111,3 +111,16 @@ def test_the_panel_is_sorted_only_in_a_session_that_asks_for_it(plain, held_all_
     assert spilled_by(plain, "position_panel", held_all_year) == 0
     plain.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
     assert spilled_by(plain, "position_panel", held_all_year) > 0
+
+
+def assert_sums_spread_with_the_ledger(session, folder: str, monkeypatch, job: str) -> None:
+    size = Path(folder, "trade_ledger.parquet").stat().st_size
+    tasks = 3 * max(8, session.sparkContext.defaultParallelism)
+    monkeypatch.setattr("holdbook.plans.book.LEDGER_BYTES_PER_TASK", size // tasks, raising=False)
+    with recorded_stages(session) as stages:
+        assert_same_rows(JOBS[job](session, folder), SqlResults(folder)[job])
+    assert max(stage.tasks for stage in stages if stage.shuffled_rows) >= tasks
+
+
+def test_more_tasks_sum_the_industries_of_a_larger_ledger(plain, awkward_dir, monkeypatch):
+    assert_sums_spread_with_the_ledger(plain, awkward_dir, monkeypatch, "industry_returns")
