@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from holdbook.operators.market import Market
 from holdbook.operators.panel import value_pieces_with_previous
-from holdbook.operators.positions import mark_previous_days
 from holdbook.operators.rows import stack
-from holdbook.operators.timeseries import in_date_order, join_month, pack_months
+from holdbook.operators.timeseries import in_date_order, join_own_days, own_day
 from holdbook.session import materialize
 
 _YEAR_KEY = ("investor_id", "calendar_year")
@@ -37,25 +36,23 @@ def _points_per_euro(index: DataFrame) -> DataFrame:
     return days.where("has_return").drop("has_return")
 
 
-def yearly_contributions(index: DataFrame, spans: DataFrame, market: Market) -> DataFrame:
-    """Each security's ``contribution_pct`` to each year's return in the ``index`` of ``spans``.
+def yearly_contributions(index: DataFrame, pieces: DataFrame, market: Market) -> DataFrame:
+    """Each security's ``contribution_pct`` to each year's return in the ``index`` of ``pieces``.
 
     A row with a null ticker holds the rest, so a year's rows add up to its return. It is not zero
     where dividends were spent on the day they were paid, which the index leaves out. The daily
-    weights join the spans a month at a time, so the panel is never shuffled.
+    weights join the pieces of :func:`.positions.mark_previous_days` a month at a time, so the panel
+    is never shuffled.
     """
     days = materialize(_points_per_euro(index))
-    weights = pack_months(
-        days.select("investor_id", "panel_date", "points"), ["investor_id"], "panel_date", "weights"
-    )
-    pieces = join_month(mark_previous_days(spans), weights, ["investor_id"], "month")
+    pieces = join_own_days(pieces, days, ["investor_id"], "panel_date", "points")
     eve_value = """if(previous_date = date_sub(panel_date, 1),
         previous_quantity * previous_closing_price * previous_market_exchange_rate, NULL)"""
     gain = f"coalesce(value_eur, 0) - coalesce({eve_value}, 0) + trade_cash_eur + dividend_eur"
     securities = materialize(
-        value_pieces_with_previous(pieces.where("weights IS NOT NULL"), market)
+        value_pieces_with_previous(pieces.where("points IS NOT NULL"), market)
         .groupBy("investor_id", F.year("panel_date").alias("calendar_year"), "ticker")
-        .agg(F.expr(f"sum(weights[panel_date].points * ({gain})) AS contribution_pct"))
+        .agg(F.expr(f"sum({own_day('points', 'panel_date')} * ({gain})) AS contribution_pct"))
     )
     returns = days.groupBy(*_YEAR_KEY).agg((100 * (F.product("twr_factor") - 1)).alias("part"))
     rest = (

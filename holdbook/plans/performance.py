@@ -11,7 +11,7 @@ from holdbook.defaults import COMPARISON_INDICES, VALUATION_DATE
 from holdbook.operators import attribution, costs, performance, positions, risk
 from holdbook.operators.benchmarks import benchmark_levels, compare_to_benchmarks
 from holdbook.operators.money_weighted import money_weighted_returns
-from holdbook.operators.panel import build_panel
+from holdbook.operators.panel import build_panel, materialize_holdings, value_pieces
 from holdbook.operators.peers import index_percentiles
 from holdbook.operators.performance import INDEX_COLUMNS, Dividends
 from holdbook.operators.selection import Selection
@@ -155,9 +155,10 @@ def return_attribution(
 ) -> DataFrame:
     """The percentage points that each security added to each investor's yearly return."""
     book = Book(spark, data_dir, as_of=as_of)
-    spans, market = materialize(book.spans), book.market()
-    index = performance.time_weighted_index(performance.daily_totals(build_panel(spans, market)))
-    return attribution.yearly_contributions(index, spans, market)
+    marked, market = positions.mark_previous_days(book.spans), book.market()
+    pieces = materialize_holdings(marked, "trade_cash_eur", "dividend")
+    index = performance.time_weighted_index(performance.daily_totals(value_pieces(pieces, market)))
+    return attribution.yearly_contributions(index, pieces, market)
 
 
 def value_at_risk(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:

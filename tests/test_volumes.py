@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from holdbook.plans.panel_upkeep import advance_panel, take_sources_along
 from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY, POSITION_PANEL, PRICE_BARS
 from tests.comparison import SqlResults, assert_same_rows
 from tests.stages import recorded_stages
-from tests.tables import action, bar, day, trade, values
+from tests.tables import action, bar, day, trade, usd_rate, values
 
 INVESTORS, DAYS = 40, 366
 
@@ -124,3 +125,53 @@ def assert_sums_spread_with_the_ledger(session, folder: str, monkeypatch, job: s
 
 def test_more_tasks_sum_the_industries_of_a_larger_ledger(plain, awkward_dir, monkeypatch):
     assert_sums_spread_with_the_ledger(plain, awkward_dir, monkeypatch, "industry_returns")
+
+
+@pytest.fixture(scope="module")
+def traded_often(make_tables) -> str:
+    """Short spans, and a position that changes currency on a month's first, closes and reopens."""
+    random, dollars = Random(0), {"transaction_currency": "USD"}
+    trades = [
+        trade(on, 1, -10, ticker, investor_id=n, **dollars)
+        for n in range(INVESTORS)
+        for ticker in "ABC"
+        for on in random.sample(range(1, DAYS), 12)
+    ]
+    moved = [trade(3, 2, -9, "D", **dollars), trade(32, 1, -9, "D"), trade(40, -3, 30, "D")]
+    return make_tables(
+        trade_ledger=[*trades, *moved, trade(130, 1, -9, "D")],
+        price_bars=[bar(on, 9 + random.random(), t) for on in range(1, DAYS, 2) for t in "ABCD"],
+        fx_series=[usd_rate(on, 1 + random.random()) for on in range(1, DAYS)],
+    )
+
+
+def shuffled_columns(rows) -> list[dict[str, str]]:
+    """The names and types of the columns in each shuffle of a plan that has not run yet."""
+    nodes, found = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += (node.children().apply(at) for at in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            found.append({f.name(): f.dataType().typeName() for f in node.schema().fields()})
+    return found
+
+
+def assert_only_light_spans_are_shuffled(session, folder: str, monkeypatch, job: str) -> None:
+    """No shuffle has a position's single days, or a whole month's figures for each of its spans."""
+    frame, shuffles = type(session.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def watched(rows):
+        shuffles.extend(shuffled_columns(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    result = JOBS[job](session, folder)
+    shuffles += shuffled_columns(result)
+    assert_same_rows(result, SqlResults(folder)[job])
+    held = [columns for columns in shuffles if "quantity_cum" in columns]
+    assert held and not [own for own in held if "map" in own.values() or "panel_date" in own]
+
+
+def test_attribution_takes_along_only_the_weights_of_a_span(plain, traded_often, monkeypatch):
+    assert_only_light_spans_are_shuffled(plain, traded_often, monkeypatch, "return_attribution")
