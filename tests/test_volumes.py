@@ -175,3 +175,8 @@ def assert_only_light_spans_are_shuffled(session, folder: str, monkeypatch, job:
 
 def test_attribution_takes_along_only_the_weights_of_a_span(plain, traded_often, monkeypatch):
     assert_only_light_spans_are_shuffled(plain, traded_often, monkeypatch, "return_attribution")
+
+
+@pytest.mark.parametrize("job", ["sector_returns", "country_returns"])
+def test_more_tasks_sum_the_wider_groups_of_a_larger_ledger(plain, awkward_dir, monkeypatch, job):
+    assert_sums_spread_with_the_ledger(plain, awkward_dir, monkeypatch, job)
