@@ -13,18 +13,22 @@ from pyspark.sql import functions as F
 
 from holdbook.functions.numbers import ratio
 from holdbook.operators.market import Market
-from holdbook.operators.panel import build_panel, value_pieces, value_pieces_with_previous
+from holdbook.operators.panel import (
+    build_panel,
+    materialize_holdings,
+    value_pieces,
+    value_pieces_with_previous,
+)
 from holdbook.operators.performance import daily_totals
 from holdbook.operators.positions import cut_at_months, mark_previous_days
 from holdbook.operators.timeseries import (
     in_date_order,
     in_each_period,
-    join_month,
-    pack_months,
+    join_own_days,
+    own_day,
     so_far,
 )
 from holdbook.schemas import POSITION_KEY
-from holdbook.session import materialize
 
 
 def trade_totals() -> list[Column]:
@@ -39,19 +43,14 @@ def position_weights(spans: DataFrame, market: Market) -> DataFrame:
     """Every position's daily value and its ``weight`` in the investor's total.
 
     The totals come back a month at a time, like prices, instead of through a window that
-    would shuffle the whole panel.
+    would shuffle the whole panel. Each span takes along only those of its own days.
     """
-    pieces = cut_at_months(materialize(spans))
-    daily = daily_totals(value_pieces(pieces, market)).drop("trade_flow", "dividend_flow")
-    totals = pack_months(daily, ["investor_id"], "panel_date", "totals")
+    pieces, total = cut_at_months(materialize_holdings(spans)), "total_value_eur"
+    daily = daily_totals(value_pieces(pieces, market))
     return (
-        value_pieces(join_month(pieces, totals, ["investor_id"], "month"), market)
-        .selectExpr(
-            *POSITION_KEY,
-            "panel_date",
-            "value_eur",
-            "totals[panel_date].total_value_eur AS total_value_eur",
-        )
+        value_pieces(join_own_days(pieces, daily, ["investor_id"], "panel_date", total), market)
+        .withColumn(total, F.expr(own_day(total, "panel_date")))
+        .select(*POSITION_KEY, "panel_date", "value_eur", total)
         .withColumn("weight", ratio("value_eur", "total_value_eur"))
     )
 

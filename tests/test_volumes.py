@@ -180,3 +180,7 @@ def test_attribution_takes_along_only_the_weights_of_a_span(plain, traded_often,
 @pytest.mark.parametrize("job", ["sector_returns", "country_returns"])
 def test_more_tasks_sum_the_wider_groups_of_a_larger_ledger(plain, awkward_dir, monkeypatch, job):
     assert_sums_spread_with_the_ledger(plain, awkward_dir, monkeypatch, job)
+
+
+def test_weights_take_along_only_the_totals_of_a_span(plain, traded_often, monkeypatch):
+    assert_only_light_spans_are_shuffled(plain, traded_often, monkeypatch, "position_weights")
