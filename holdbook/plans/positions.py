@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -117,7 +118,8 @@ def position_panel_legacy(
     """
     book = Book(spark, data_dir, as_of=as_of)
     spans = positions.holding_spans(book.events, as_of, compound_splits=compound_splits)
-    build = build_panel_from_held_days if fill_from_held_days else build_panel
+    from_held_days = partial(build_panel_from_held_days, event_columns=())
+    build = from_held_days if fill_from_held_days else build_panel
     return build(spans, book.market()).select(
         *_DAY_KEY,
         "quantity_cum",

@@ -184,3 +184,7 @@ def test_more_tasks_sum_the_wider_groups_of_a_larger_ledger(plain, awkward_dir,
 
 def test_weights_take_along_only_the_totals_of_a_span(plain, traded_often, monkeypatch):
     assert_only_light_spans_are_shuffled(plain, traded_often, monkeypatch, "position_weights")
+
+
+def test_quotes_of_held_days_are_carried_from_span_to_span(plain, traded_often, monkeypatch):
+    assert_only_light_spans_are_shuffled(plain, traded_often, monkeypatch, "position_panel_legacy")
