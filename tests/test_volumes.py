@@ -13,11 +13,12 @@ from holdbook.catalog import JOBS
 from holdbook.operators import audits
 from holdbook.operators.joins import KeySet
 from holdbook.plans.book import Book
+from holdbook.plans.fetching import feed_fetch_outcomes
 from holdbook.plans.panel_upkeep import advance_panel, take_sources_along
 from holdbook.schemas import ADJUSTED_CLOSES, POSITION_KEY, POSITION_PANEL, PRICE_BARS
 from tests.comparison import SqlResults, assert_same_rows
 from tests.stages import recorded_stages
-from tests.tables import action, bar, day, trade, usd_rate, values
+from tests.tables import action, bar, day, feed_file, trade, usd_rate, values
 
 INVESTORS, DAYS = 40, 366
 
@@ -188,3 +189,32 @@ def test_weights_take_along_only_the_totals_of_a_span(plain, traded_often, monke
 
 def test_quotes_of_held_days_are_carried_from_span_to_span(plain, traded_often, monkeypatch):
     assert_only_light_spans_are_shuffled(plain, traded_often, monkeypatch, "position_panel_legacy")
+
+
+@pytest.fixture(scope="module")
+def mostly_trades(make_tables) -> str:
+    trades = [trade(on, 1, investor_id=n) for n in range(INVESTORS) for on in range(1, DAYS, 9)]
+    return make_tables(trade_ledger=trades, price_bars=[bar(1, 5)])
+
+
+def large_shuffles(session, job: str, folder: str, table: str) -> int:
+    """How often a job shuffles over half as many rows as one of its tables has."""
+    with recorded_stages(session) as stages:
+        assert JOBS[job](session, folder).count() > 0
+    rows = pq.read_metadata(Path(folder, f"{table}.parquet")).num_rows
+    return sum(stage.shuffled_rows > rows / 2 for stage in stages)
+
+
+def test_a_fetching_run_shuffles_trades_once_for_days_and_once_for_end_states(plain, mostly_trades):
+    assert large_shuffles(plain, "warehouse_fetch_run", mostly_trades, "trade_ledger") == 2
+
+
+def test_replayed_answers_are_picked_without_shuffling_their_bodies(plain, make_tables):
+    # The bodies are made up for the test, and cannot be compressed.
+    bodies = [Random(n).randbytes(50_000 + n).hex() for n in range(3)]
+    files = [feed_file("eod", "A", body) for body in bodies]
+    folder = make_tables(trade_ledger=[trade(1, 1)], feed_files=files)
+    with recorded_stages(plain) as stages:
+        outcomes = feed_fetch_outcomes(plain, folder).where("outcome = 'ok'")
+        assert values(outcomes, "body_bytes") == [(len(bodies[-1]),)]
+    assert sum(stage.shuffled_bytes for stage in stages) < len(bodies[0]) / 10
