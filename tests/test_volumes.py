@@ -218,3 +218,13 @@ def test_replayed_answers_are_picked_without_shuffling_their_bodies(plain, make_
         outcomes = feed_fetch_outcomes(plain, folder).where("outcome = 'ok'")
         assert values(outcomes, "body_bytes") == [(len(bodies[-1]),)]
     assert sum(stage.shuffled_bytes for stage in stages) < len(bodies[0]) / 10
+
+
+def test_moving_the_panel_on_shuffles_bars_once_for_each_of_its_two_steps(plain, make_tables):
+    last_year = [bar(-3, 7, "D")]
+    bars = [bar(on, on, ticker) for on in range(1, DAYS) for ticker in "ABC"]
+    trades = [trade(1, 1, -1, ticker) for ticker in "ABCD"]
+    folder = make_tables(trade_ledger=trades, price_bars=bars + last_year)
+    job = "position_panel_advance"
+    assert large_shuffles(plain, job, folder, "price_bars") == 2
+    assert_same_rows(JOBS[job](plain, folder), SqlResults(folder)[job])
