@@ -228,3 +228,7 @@ def test_moving_the_panel_on_shuffles_bars_once_for_each_of_its_two_steps(plain,
     job = "position_panel_advance"
     assert large_shuffles(plain, job, folder, "price_bars") == 2
     assert_same_rows(JOBS[job](plain, folder), SqlResults(folder)[job])
+
+
+def test_the_panel_is_stored_after_one_shuffle_of_the_trades(plain, mostly_trades):
+    assert large_shuffles(plain, "position_panel", mostly_trades, "trade_ledger") == 1
