@@ -46,8 +46,14 @@ def panel_with_returns(spans: DataFrame, market: Market, classes: DataFrame) ->
     ``annualized_pct`` its yearly rate. ``total_return_eur`` is the total return in EUR as a
     fraction, and ``return_eur_pct`` the rounded return of the adjusted close in EUR.
     """
-    based = with_quotes(mark_first_days(spans), market, "first")
-    return _with_returns(build_panel(with_classes(based, classes), market))
+    marked = mark_first_days(spans)
+    if market.is_gathered and market.tasks:
+        marked, classes = (rows.repartition(market.tasks, "ticker") for rows in (marked, classes))
+        based = with_quotes(marked, market, "first")
+        labelled = based.join(classes.hint("merge"), "ticker", "left")
+    else:
+        labelled = with_classes(with_quotes(marked, market, "first"), classes)
+    return _with_returns(build_panel(labelled, market))
 
 
 def final_returns(spans: DataFrame, market: Market) -> DataFrame:
@@ -70,11 +76,11 @@ def return_series(spans: DataFrame, market: Market) -> DataFrame:
     )
 
 
-def group_returns(returns: DataFrame, labels: Sequence[str]) -> DataFrame:
+def group_returns(returns: DataFrame, labels: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Per investor, group and day, the mean EUR total return weighted by that day's values.
 
     Only ``positions`` with both a value and a return count, so an unpriced one never
-    blanks its group.
+    blanks its group. Returns that are partitioned by ticker can be summed in a number of ``tasks``.
     """
     group = ["investor_id", *labels]
     terms = {
@@ -83,7 +89,7 @@ def group_returns(returns: DataFrame, labels: Sequence[str]) -> DataFrame:
         "weights": "if(total_return_eur IS NULL, NULL, value_eur)",
     }
     mean = round_half_even(ratio("100 * weighted", "weights"), 2)
-    return sum_by_day(returns, group, "panel_date", terms).select(
+    return sum_by_day(returns, group, "panel_date", terms, tasks, ["ticker"]).select(
         *group, "panel_date", "positions", mean.alias("return_pct")
     )
 

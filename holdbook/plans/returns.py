@@ -6,6 +6,7 @@ A report that takes a ``selection`` covers each investor's whole history unless
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,9 +62,12 @@ def security_returns(
 
 
 def _group_returns(book: Book, *labels: str) -> DataFrame:
-    market = book.market_for_sums(*ADJUSTED_CLOSES)
-    panel = returns.panel_with_returns(book.spans, market, book.classes)
-    return returns.group_returns(panel, labels)
+    market = book.in_lanes(book.market_for_sums(*ADJUSTED_CLOSES))
+    # A task holds its sums twice over, so they take twice as many tasks as the lanes.
+    tasks = 2 * book.lanes.tasks if market.is_gathered else None
+    market, classes = replace(market, tasks=tasks or market.tasks), book.lanes.copy(book.classes)
+    panel = returns.panel_with_returns(book.spans_in_lanes, market, classes)
+    return returns.group_returns(panel, labels, tasks)
 
 
 def country_returns(

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdbook.operators import lanes
+from holdbook.operators.returns import group_returns, panel_with_returns
+from holdbook.operators.selection import Selection
 from holdbook.plans.book import Book
 from holdbook.plans.panel_upkeep import advance_panel
+from holdbook.plans.returns import sector_returns
 from holdbook.schemas import ADJUSTED_CLOSES, POSITION_PANEL
 from tests.comparison import assert_same_rows
 from tests.tables import action, bar, day, trade, values
@@ -49,3 +52,13 @@ def test_a_position_too_large_for_a_task_is_not_gathered(spark, one_popular_shar
     book = Book(spark, one_popular_share, as_of=day(DAYS))
     assert book.lanes.gather(book.ledger) is book.ledger
     assert_stores_the_whole_panel(book)
+
+
+def test_a_selection_holds_in_every_lane(spark, one_popular_share, monkeypatch):
+    monkeypatch.setattr(lanes, "DAYS_PER_LANE", 5 * DAYS)
+    [(name,)] = values(Book(spark, one_popular_share).classes.where("ticker = 'A'"), "display_name")
+    scope = {"as_of": day(DAYS), "selection": Selection(day(10), day(50), securities=[name])}
+    book = Book(spark, one_popular_share, **scope)
+    panel = panel_with_returns(book.spans, book.market(*ADJUSTED_CLOSES), book.classes)
+    found = values(sector_returns(spark, one_popular_share, **scope))
+    assert len(found) == HOLDERS * 41 and found == values(group_returns(panel, ["sector"]))

@@ -232,3 +232,12 @@ def test_moving_the_panel_on_shuffles_bars_once_for_each_of_its_two_steps(plain,
 
 def test_the_panel_is_stored_after_one_shuffle_of_the_trades(plain, mostly_trades):
     assert large_shuffles(plain, "position_panel", mostly_trades, "trade_ledger") == 1
+
+
+def test_final_sums_of_sectors_take_tasks_by_the_days(plain, mostly_trades, monkeypatch):
+    tasks = 24
+    for limit in ("DAYS_PER_TASK", "DAYS_PER_LANE"):
+        monkeypatch.setattr(f"holdbook.operators.lanes.{limit}", INVESTORS * DAYS // tasks)
+    result = JOBS["sector_returns"](plain, mostly_trades)
+    assert result.rdd.getNumPartitions() >= tasks
+    assert_same_rows(result, SqlResults(mostly_trades)["sector_returns"])
